@@ -10,9 +10,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallybook.functions.numbers import or_zero
 from tallybook.session import shuffle_tasks
 from tallybook.sources.scratch import materialize_measuring
 
+# Salts land on tasks at random, so it takes many small pieces per task to load them evenly.
+SALTS_PER_TASK = 16
+
 
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -36,15 +40,15 @@ def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], size: s
         return join_null_safe(rows, groups, keys)
 
     is_hot = F.col(size) > fair_share
-    hot_keys = F.broadcast(groups.where(is_hot).select(*keys, F.lit(True).alias("_hot")))
+    salts = F.when(is_hot, F.ceil(SALTS_PER_TASK * F.col(size) / fair_share)).otherwise(1)
+    hot_keys = F.broadcast(groups.where(is_hot).select(*keys, salts.alias("_salts")))
     # The input partition tells exact copies apart, and is the same when a task is retried.
-    scatter = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(tasks))
+    scatter = F.xxhash64(F.spark_partition_id(), *rows.columns)
     salted_rows = join_null_safe(rows, hot_keys, keys, "left").withColumn(
-        "_salt", F.when(F.col("_hot"), scatter).otherwise(0)
+        "_salt", or_zero(F.pmod(scatter, F.col("_salts")))
     )
-    salts = F.sequence(F.lit(0), F.when(is_hot, tasks - 1).otherwise(0))
-    salted_groups = groups.withColumn("_salt", F.explode(salts))
-    return join_null_safe(salted_rows, salted_groups, [*keys, "_salt"]).drop("_hot", "_salt")
+    salted_groups = groups.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return join_null_safe(salted_rows, salted_groups, [*keys, "_salt"]).drop("_salts", "_salt")
 
 
 def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:

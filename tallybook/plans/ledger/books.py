@@ -62,6 +62,13 @@ class Books:
         schema = record(MASTERS[name], put_id=LONG)
         return VersionedTable(self.spark, f"{self.path}/{name}", schema, schema.names[:1])
 
+    def accounts(self) -> DataFrame:
+        """The current account master. Without one, every line would get a null account."""
+        master = self.master("accounts")
+        if not master.exists():
+            raise FileNotFoundError(f"{self.path} has no account master; create the books first")
+        return master.read()
+
     def create(
         self,
         accounts: DataFrame | None = None,

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallybook.functions.file_keys import PARQUET
 from tallybook.plans.intake.quality import is_postable
+from tallybook.plans.ledger.books import Books
 from tallybook.plans.ledger.posting import last_txn_id, number_standard_lines
 from tallybook.sources.csv_files import read_csv, write_csv
 from tallybook.sources.reject_files import write_reject_files
@@ -43,6 +44,11 @@ class PostingJob:
     accounts: DataFrame
     output_dir: str
 
+    @classmethod
+    def for_books(cls, books: Books, output_dir: str) -> "PostingJob":
+        """A job on the ledger and the account master of ``books``."""
+        return cls(books.ledger, books.accounts(), output_dir)
+
     def post_file(self, location: str, key: str, file_format: str) -> PostingRun:
         """Post the file ``location/key``. A format other than Parquet posts nothing."""
         if file_format != PARQUET:

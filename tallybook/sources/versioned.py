@@ -164,3 +164,11 @@ def publish(rows: DataFrame, path: str, file_format: str = "parquet") -> DataFra
     """Make ``rows`` the contents of the table at ``path`` and return them as stored."""
     table = VersionedTable(rows.sparkSession, path, rows.schema, file_format=file_format)
     return table.replace(rows)
+
+
+def read_published(spark: SparkSession, path: str) -> DataFrame:
+    """The Parquet table last published at ``path``."""
+    commits = CommitFolders(spark, path, StructType()).current()
+    if [commit.kind for commit in commits] != [FULL]:
+        raise FileNotFoundError(f"{path} holds no table that was published as a whole")
+    return spark.read.parquet(commits[0].path)

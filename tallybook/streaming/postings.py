@@ -67,8 +67,8 @@ def _post_files(books: Books, named: DataFrame, transactions: DataFrame, label:
     if not books.ledger.has(label):
         rows = rows_for_keys(transactions, new_files.where("posted").select("file_key"))
         write_reject_files(rows.where(~is_postable()), books.path)
-        accounts, after = books.master("accounts").read(), last_txn_id(books.ledger.read())
-        books.ledger.append(number_standard_lines(rows, accounts, after), label)
+        lines = number_standard_lines(rows, books.accounts(), last_txn_id(books.ledger.read()))
+        books.ledger.append(lines, label)
     log.append(new_files, label)
 
 

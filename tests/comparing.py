@@ -40,14 +40,15 @@ def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     return sort_rows(zip(*(column.to_pylist() for column in table.columns)))
 
 
-def assert_same_as_sql(result: DataFrame, sql: str, data_dir: str) -> None:
-    """Names, types and rows agree; doubles may differ in their last digits."""
+def assert_same_as_sql(result: DataFrame, sql: str, data_dir: str) -> int:
+    """Names, types and rows agree, doubles up to their last digits. Returns the row count."""
     actual, expected = result.toArrow(), run_sql(sql, data_dir)
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows
     for got, wanted in zip(rows_of(actual), rows_of(expected)):
         assert got == wanted or all(map(_close, got, wanted)), f"{got} != {wanted}"
+    return actual.num_rows
 
 
 def _close(one: object, other: object) -> bool:
