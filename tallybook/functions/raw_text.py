@@ -19,7 +19,7 @@ def csv_fields(line: Column, width: int) -> Column:
     """The line's fields, still quoted, if it has exactly ``width`` well-formed ones; else null."""
     well_formed = line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{width - 1}}}\z")
     fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
-    return F.when(well_formed, fields)
+    return F.when(well_formed, F.when(line.contains('"'), fields).otherwise(F.split(line, ",")))
 
 
 def unquote(field: Column) -> Column:

@@ -1,22 +1,28 @@
-"""Putting a group's figures beside each of its rows.
+"""Work per group of rows, when a few groups may be far larger than the rest.
 
-``sum(...).over(Window.partitionBy(key))`` would do this by sending every row of a key to one task.
-Here the figures come from an ordinary aggregation, which combines before it shuffles, and the join
-back salts exactly those keys that were measured to be hot.
+A window sends every row of a key to one task. That is the cheapest plan for ordinary keys and a
+hopeless one for a *hot* key, which alone would fill more than one task's fair share. There are
+fewer hot keys than shuffle tasks, which bounds every list of them that is collected or broadcast.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallybook.functions.numbers import or_zero
 from tallybook.session import shuffle_tasks
 from tallybook.sources.scratch import materialize_measuring
 
+# A group with no more rows than this fits in any task, whatever its share.
+SMALL_GROUP_ROWS = 10_000
+# How many rows of a group of that size are looked at to estimate it.
+PROBED_ROWS = 100
 # Salts land on tasks at random, so it takes many small pieces per task to load them evenly.
 SALTS_PER_TASK = 16
 
+Transform = Callable[[DataFrame], DataFrame]
+
 
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -27,15 +33,65 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def by_group_size(
+    rows: DataFrame,
+    keys: Sequence[str],
+    ordinary: Transform,
+    hot: Transform,
+    sizes: DataFrame | None = None,
+) -> DataFrame:
+    """Give the rows of hot groups to ``hot`` and all others to ``ordinary``, and unite the results.
+
+    The two must compute the same thing. Group sizes then only choose the plan, never the result,
+    so they are estimated unless ``sizes`` has them, as the keys and their ``group_rows``.
+
+    ``rows`` is read more than once, so materialize it first if it is expensive.
+    """
+    if sizes is None:
+        fraction = min(1.0, PROBED_ROWS / SMALL_GROUP_ROWS)
+        sizes = rows.select(*keys, F.lit(1 / fraction).alias("group_rows")).sample(fraction, seed=0)
+    digest = F.xxhash64(*keys)
+    hot_digests = _hot_digests(sizes.select(digest.alias("digest"), "group_rows"))
+    if not hot_digests:
+        return ordinary(rows)
+    is_hot = digest.isin(hot_digests)
+    return ordinary(rows.where(~is_hot)).unionByName(hot(rows.where(is_hot)))
+
+
+def _hot_digests(sizes: DataFrame) -> list[int]:
+    tasks = shuffle_tasks(sizes.sparkSession)
+    counted = sizes.rollup("digest").agg(F.sum("group_rows").alias("rows"))
+    largest = counted.where(F.col("rows") > SMALL_GROUP_ROWS).orderBy(F.desc("rows"))
+    rows_of = dict(largest.take(tasks + 1))
+    fair_share = rows_of.pop(None, 0) / tasks
+    return [digest for digest, rows in rows_of.items() if rows > fair_share]
+
+
+def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
+    """Add aggregate functions over each row's group, null being a key like any other.
+
+    Ordinary groups take one shuffle. The rows of hot groups stay where they are.
+    """
+
+    def in_a_window(part: DataFrame) -> DataFrame:
+        group = Window.partitionBy(*keys)
+        return part.withColumns({name: total.over(group) for name, total in totals.items()})
+
+    def by_broadcast(part: DataFrame) -> DataFrame:
+        groups = part.groupBy(*keys).agg(*(total.alias(name) for name, total in totals.items()))
+        return join_null_safe(part, F.broadcast(groups), keys)
+
+    return by_group_size(rows, keys, in_a_window, by_broadcast)
+
+
 def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], size: str) -> DataFrame:
     """Inner-join ``rows`` to ``groups``, which has one row per key and its row count in ``size``.
 
-    A key is hot when it alone would fill more than one task's fair share. There are fewer such
-    keys than shuffle tasks, which bounds the list of them that is broadcast.
+    This suits few groups: once they are stored, Spark sees whether they are small enough to
+    broadcast, and then ``rows`` is not shuffled at all. Hot keys are salted in case they are not.
     """
-    tasks = shuffle_tasks(rows.sparkSession)
     groups, counts = materialize_measuring(groups, total=F.sum(size), largest=F.max(size))
-    fair_share = (counts["total"] or 0) / tasks
+    fair_share = max((counts["total"] or 0) / shuffle_tasks(rows.sparkSession), SMALL_GROUP_ROWS)
     if (counts["largest"] or 0) <= fair_share:
         return join_null_safe(rows, groups, keys)
 
@@ -49,13 +105,3 @@ def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], size: s
     )
     salted_groups = groups.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return join_null_safe(salted_rows, salted_groups, [*keys, "_salt"]).drop("_salts", "_salt")
-
-
-def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
-    """Add aggregates over each row's group, null being a key like any other.
-
-    ``rows`` is read twice, so materialize it first if it is expensive.
-    """
-    named = [total.alias(name) for name, total in totals.items()]
-    groups = rows.groupBy(*keys).agg(F.count("*").alias("_group_rows"), *named)
-    return join_groups(rows, groups, keys, "_group_rows").drop("_group_rows")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 KEPT, REPLACED, INSERTED = "kept", "replaced", "inserted"
-# Up to this many wanted values are handed to the scan one by one.
+# Up to about this many wanted values are handed to the scan one by one.
 PUSHED_VALUES = 200
 
 
@@ -41,9 +41,11 @@ def rows_for_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     their range if there are many. A small batch then skips most files of a large table.
     """
     column = keys.columns[0]
-    wanted = [row[0] for row in keys.select(column).distinct().take(PUSHED_VALUES + 1)]
-    if len(wanted) <= PUSHED_VALUES:
-        nearby = F.col(column).isin(wanted)
+    lowest, highest, values = keys.agg(
+        F.min(column), F.max(column), F.approx_count_distinct(column, rsd=0.2)
+    ).first()
+    if values <= PUSHED_VALUES:
+        nearby = F.col(column).isin(keys.agg(F.collect_set(column)).first()[0])
     else:
-        nearby = F.col(column).between(*keys.agg(F.min(column), F.max(column)).first())
+        nearby = F.col(column).between(lowest, highest)
     return rows.where(nearby).join(keys, keys.columns, "left_semi")

@@ -5,12 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallybook.operators import groups
 from tallybook.operators.ordered import group_sum, over_groups, over_small_groups, running_sum
 from tallybook.sources.scratch import materialize_measuring
 
-# A racer with more events than this is spread over several tasks.
-EVENTS_PER_TASK = 100_000
-
 
 def first_to_reach(
     events: DataFrame,
@@ -29,31 +27,11 @@ def first_to_reach(
     The result has the keys, ``target``, ``events_taken``, ``total_then``, the ``order_by``
     columns of the deciding event, and the racer's ``final_total``.
     """
-    # Most racers never come close, and a cheap aggregate rules them out before anything is sorted.
-    contenders, sizes = materialize_measuring(
-        events.groupBy(*keys)
-        .agg(F.sum(F.greatest(value, F.lit(0))).alias("_gains"), F.count("*").alias("_events"))
-        .where(F.col("_gains") >= F.array_min(_as_array(targets))),
-        largest=F.max("_events"),
-    )
-    # Copies of one event are one step, so a flood of repeats shrinks before the shuffle.
-    steps = (
-        events.groupBy(*keys, *order_by, value)
-        .agg(F.count("*").alias("_copies"))
-        .join(contenders, list(keys), "left_semi")
-    )
-    gain = F.col("_copies") * F.col(value)
-    over = over_groups if (sizes["largest"] or 0) > EVENTS_PER_TASK else over_small_groups
-    steps = over(
-        steps,
-        keys,
-        [*order_by, value],
-        _events=running_sum("_copies"),
-        _total=running_sum(gain),
-        final_total=group_sum(gain),
-    ).withColumn("target", F.explode(_as_array(targets)))
+    all_targets = F.array(*map(F.lit, targets))
+    steps = _running_totals(events, list(keys), [*order_by, value], F.array_min(all_targets))
+    steps = steps.withColumn("target", F.explode(all_targets))
 
-    before = F.col("_total") - gain
+    before = F.col("_total") - F.col("_copies") * F.col(value)
     copies = _copies_needed(before, F.col(value), overshoot)
     total = before + copies * F.col(value)
     arrived = (copies <= F.col("_copies")) & (total >= F.col("target"))
@@ -69,8 +47,37 @@ def first_to_reach(
     return finishes.select(*keys, "target", "_first.*")
 
 
-def _as_array(targets: Sequence[int | Column]) -> Column:
-    return F.array(*map(F.lit, targets))
+def _running_totals(
+    events: DataFrame, keys: list[str], order: list[str], lowest_target: Column
+) -> DataFrame:
+    """The steps of the racers in contention, each ``_copies`` equal events, with totals so far."""
+    value = order[-1]
+    events = events.select(*keys, *order)
+    # Most racers never come close, and a cheap aggregate rules them out before anything is sorted.
+    contenders, sizes = materialize_measuring(
+        events.groupBy(keys)
+        .agg(F.sum(F.greatest(value, F.lit(0))).alias("_gains"), F.count("*").alias("group_rows"))
+        .where(F.col("_gains") >= lowest_target),
+        largest=F.max("group_rows"),
+    )
+    gain = F.col("_copies") * F.col(value)
+    measures = {
+        "_events": running_sum("_copies"),
+        "_total": running_sum(gain),
+        "final_total": group_sum(gain),
+    }
+
+    def event_by_event(part: DataFrame) -> DataFrame:
+        steps = part.join(contenders, keys, "left_semi").withColumn("_copies", F.lit(1))
+        return over_small_groups(steps, keys, order, **measures)
+
+    def copies_together(part: DataFrame) -> DataFrame:
+        steps = part.groupBy(part.columns).agg(F.count("*").alias("_copies"))
+        return over_groups(steps, keys, order, **measures)
+
+    if (sizes["largest"] or 0) <= groups.SMALL_GROUP_ROWS:
+        return event_by_event(events)
+    return groups.by_group_size(events, keys, event_by_event, copies_together, contenders)
 
 
 def _copies_needed(before: Column, value: Column, overshoot: int | None) -> Column:

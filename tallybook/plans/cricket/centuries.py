@@ -12,11 +12,13 @@ from tallybook.functions.scoring import BALL_ORDER, CENTURY
 from tallybook.operators.race import first_to_reach
 from tallybook.operators.ranking import rank_in_order
 from tallybook.plans.cricket.scorecard import knocks, sums, with_match, with_team_code
+from tallybook.sources.scratch import materialize
 
 KNOCK = ["match_id", "batter"]
 INNINGS_MILESTONES = (50, 100, 150)
 # A six from 99 lands on 105, the highest score that the classic report takes as reaching 100.
 CLASSIC_OVERSHOOT = 5
+_CLASSIC_COLUMNS = ("batter_runs", "extra_type", "batting_team", "player_out")
 
 
 def milestone_race(
@@ -71,7 +73,9 @@ def classic_century_report(
     """
     in_year = F.col("match_date").between(datetime.date(year, 1, 1), datetime.date(year, 12, 31))
     matches = matches.where(in_year)
-    balls = deliveries.join(matches, "match_id", "left_semi")
+    needed = deliveries.select(*KNOCK, *BALL_ORDER, *_CLASSIC_COLUMNS)
+    # The year's balls are read three times; the whole export, often CSV text, only this once.
+    balls = materialize(needed.join(matches, "match_id", "left_semi"))
     races = first_to_reach(
         balls.where(F.col("extra_type") != "wides"),
         KNOCK,

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallybook.plans.cricket.centuries import classic_century_report
 from tallybook.plans.cricket.leaderboards import classic_batting_leaderboard
-from tallybook.plans.cricket.season_reports import HONOURS, season_honours
+from tallybook.plans.cricket.season_reports import HONOURS, HONOURS_READ, season_honours
 from tallybook.sources.scorecards import franchise_codes, open_scorecards
 from tallybook.sources.scratch import materialize
 from tallybook.sources.season_store import SeasonStore
@@ -52,8 +52,8 @@ def export_season_reports(
 ) -> SeasonStore:
     """Write every season's four rankings as CSV, in place of any earlier export to the folder."""
     deliveries, matches = open_scorecards(spark, deliveries_path, matches_path, multiline)
-    # The rankings take four narrow passes, which cost less than parsing the text a second time.
-    deliveries = materialize(deliveries.drop("non_striker", "batting_team"))
+    # The rankings take three narrow passes, which cost less than parsing the text a second time.
+    deliveries = materialize(deliveries.select(*HONOURS_READ))
     store = SeasonStore(spark, output_dir, HONOURS, split_by=["report"])
     store.replace_all(season_honours(deliveries, matches))
     return store

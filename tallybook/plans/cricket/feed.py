@@ -1,6 +1,6 @@
 """Checking the ball feed, and working the scorers' later corrections into it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.functions.numbers import or_zero
@@ -14,45 +14,66 @@ from tallybook.sources.versioned import publish
 
 OK = "ok"
 MAY_BE_EMPTY = ("non_striker", "extra_runs", "extra_type", "player_out")
+_OVER = ["match_id", "innings", "over_no"]
 
 
 def audit_feed(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
     """For every match in either table: repeats, conflicting balls, strange teams and lost overs."""
-    versions = deliveries.groupBy(DELIVERIES.names).agg(F.count("*").alias("ball_rows"))
-    positions = versions.groupBy(*BALL_POSITION).agg(
-        *sums("ball_rows"), F.count("*").alias("versions")
+    ball_bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("ball_no"))
+    team_overs = materialize(
+        deliveries.groupBy(*_OVER, "batting_team").agg(
+            F.count("*").alias("ball_rows"), F.bit_or(ball_bit).alias("ball_bits")
+        )
     )
-    overs = positions.groupBy("match_id", "innings", "over_no").agg(
-        *sums("ball_rows", "versions"), F.count_if(F.col("versions") > 1).alias("conflicts")
+    overs = team_overs.groupBy(_OVER).agg(
+        *sums("ball_rows"), F.bit_count(F.bit_or("ball_bits")).alias("ball_numbers")
     )
-    overs_due = F.greatest(F.max("over_no").cast("long") + 1, F.lit(0))
-    innings = overs.groupBy("match_id", "innings").agg(
-        *sums("ball_rows", "versions", "conflicts"),
-        (overs_due - F.count_if(F.col("over_no") >= 0)).alias("missing"),
-    )
-    fed = innings.groupBy("match_id").agg(*sums("ball_rows", "versions", "conflicts", "missing"))
-    foreign = (
-        deliveries.groupBy("match_id", "batting_team")
-        .agg(F.count("*").alias("foreign_rows"))
-        .join(matches, "match_id")
-        .where(~F.col("batting_team").isin(F.col("team1"), F.col("team2")))
-        .groupBy("match_id")
-        .agg(*sums("foreign_rows"))
+    # An over with as many ball numbers as rows repeats nothing, so only the others are compared.
+    crowded = overs.where(F.col("ball_rows") > F.col("ball_numbers"))
+    findings = [
+        _missing_overs(overs),
+        _repeats_and_conflicts(deliveries, crowded),
+        _foreign_team_rows(team_overs, matches),
+    ]
+    stacked = matches.select("match_id", F.lit(0).alias("foreign_team_rows"))
+    for finding in findings:
+        stacked = stacked.unionByName(finding, allowMissingColumns=True)
+
+    def count(name: str) -> Column:
+        return or_zero(F.sum(name)).alias(name)
+
+    return stacked.groupBy("match_id").agg(
+        F.sum("foreign_team_rows").isNotNull().alias("listed"),
+        count("ball_rows"),
+        count("repeated_rows"),
+        count("conflicting_positions"),
+        *sums("foreign_team_rows"),
+        count("missing_overs"),
     )
-    listed = matches.join(foreign, "match_id", "left").select(
-        "match_id", or_zero("foreign_rows").alias("foreign_team_rows")
+
+
+def _missing_overs(overs: DataFrame) -> DataFrame:
+    overs_due = F.greatest(F.max("over_no").cast("long") + 1, F.lit(0))
+    return overs.groupBy("match_id", "innings").agg(
+        *sums("ball_rows"), (overs_due - F.count_if(F.col("over_no") >= 0)).alias("missing_overs")
     )
-    return listed.join(fed, "match_id", "full").select(
-        "match_id",
-        F.col("foreign_team_rows").isNotNull().alias("listed"),
-        or_zero("ball_rows").alias("ball_rows"),
-        or_zero(F.col("ball_rows") - F.col("versions")).alias("repeated_rows"),
-        or_zero("conflicts").alias("conflicting_positions"),
-        "foreign_team_rows",
-        or_zero("missing").alias("missing_overs"),
+
+
+def _repeats_and_conflicts(deliveries: DataFrame, overs: DataFrame) -> DataFrame:
+    versions = deliveries.groupBy(DELIVERIES.names).agg((F.count("*") - 1).alias("repeated_rows"))
+    return (
+        versions.join(overs, _OVER, "left_semi")
+        .groupBy(*BALL_POSITION)
+        .agg(*sums("repeated_rows"), (F.count("*") > 1).cast("int").alias("conflicting_positions"))
     )
 
 
+def _foreign_team_rows(team_overs: DataFrame, matches: DataFrame) -> DataFrame:
+    is_foreign = ~F.col("batting_team").isin(F.col("team1"), F.col("team2"))
+    foreign = team_overs.join(matches, "match_id").where(is_foreign)
+    return foreign.select("match_id", F.col("ball_rows").alias("foreign_team_rows"))
+
+
 def parse_ball_lines(lines: DataFrame) -> DataFrame:
     """Add a ``status`` to raw CSV lines, and the ball's typed columns where it is ``ok``.
 
@@ -60,12 +81,11 @@ def parse_ball_lines(lines: DataFrame) -> DataFrame:
     ``bad_value`` (a field that does not fit its type, or is empty although required).
     """
     text = F.col("csv_text")
-    split = lines.withColumn("_fields", csv_fields(text, len(DELIVERIES))).withColumns(
-        {name: unquote(F.get("_fields", index)) for index, name in enumerate(DELIVERIES.names)}
-    )
-    ball = F.struct(*(strict_cast(F.col(f.name), f.dataType).alias(f.name) for f in DELIVERIES))
+    split = lines.withColumn("_fields", F.transform(csv_fields(text, len(DELIVERIES)), unquote))
+    field = {name: F.get("_fields", index) for index, name in enumerate(DELIVERIES.names)}
+    ball = F.struct(*(strict_cast(field[f.name], f.dataType).alias(f.name) for f in DELIVERIES))
     unreadable = [
-        F.col("_ball")[name].isNull() & (F.col(name).isNotNull() | F.lit(name not in MAY_BE_EMPTY))
+        F.col("_ball")[name].isNull() & (field[name].isNotNull() | F.lit(name not in MAY_BE_EMPTY))
         for name in DELIVERIES.names
     ]
     status = (

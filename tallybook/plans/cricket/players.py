@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallybook.functions import scoring
 from tallybook.functions.numbers import ratio
 from tallybook.functions.sketches import distinct_sketch
-from tallybook.operators.groups import join_null_safe, with_group_totals
+from tallybook.operators.groups import join_groups, join_null_safe
 from tallybook.operators.ordered import earlier_max, over_groups
 from tallybook.plans.cricket.scorecard import knocks, sums, with_match
 from tallybook.sources.scratch import materialize
@@ -36,6 +36,7 @@ def _spellings(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
     )
     appearances = (
         deliveries.select("match_id", "batting_team", roles.alias("fielding", "spelling"))
+        .where(F.col("spelling").isNotNull())
         .groupBy("match_id", "batting_team", "fielding", "spelling")
         .agg(F.count("*").alias("mentions"))
     )
@@ -65,16 +66,16 @@ def resolve_names(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
         F.min("first_match").alias("began"),
         F.max("last_match").alias("ended"),
         F.max(F.struct("mentions", "spelling")).alias("commonest"),
+        F.count("*").alias("spellings"),
     )
     spells = over_groups(spells, ["name_key"], ["began", "team"], busy_until=earlier_max("ended"))
-    people = with_group_totals(
-        spells,
-        ["name_key"],
-        shared_name=F.count_if(F.col("began") <= F.col("busy_until")) > 0,
-        player=_tidy(F.max("commonest")["spelling"]),
+    names = spells.groupBy("name_key").agg(
+        (F.count_if(F.col("began") <= F.col("busy_until")) > 0).alias("shared_name"),
+        _tidy(F.max("commonest")["spelling"]).alias("player"),
+        *sums("spellings"),
     )
     own_team = F.when(F.col("shared_name"), F.col("team"))
-    return join_null_safe(spellings, people, ["name_key", "team"]).select(
+    return join_groups(spellings, names, ["name_key"], "spellings").select(
         "spelling",
         "team",
         F.md5(F.concat_ws("\n", "name_key", own_team)).alias("player_id"),

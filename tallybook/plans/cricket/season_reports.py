@@ -3,16 +3,17 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallybook.functions.scoring import CENTURY
+from tallybook.functions import scoring
+from tallybook.functions.scoring import BALL_POSITION, CENTURY
 from tallybook.operators.ranking import rank_in_order
 from tallybook.plans.cricket.centuries import milestone_race
 from tallybook.plans.cricket.feed import apply_corrections
-from tallybook.plans.cricket.leaderboards import bowling_spells
 from tallybook.plans.cricket.scorecard import knocks, sums, with_match
 from tallybook.sources.schemas import INT, LONG, TEXT, record
 from tallybook.sources.season_store import SeasonStore
 
 FASTEST_CENTURIES = "fastest_centuries"
+HONOURS_READ = (*BALL_POSITION, "batter", "batter_runs", "extra_type", "bowler", "bowler_wicket")
 HONOURS = record(season_year=INT, report=TEXT, pos=LONG, player=TEXT, match_id=LONG, figure=LONG)
 BATTING_TOTALS = record(season_year=INT, player=TEXT, runs=LONG, fours=LONG, sixes=LONG)
 
@@ -22,16 +23,19 @@ def season_honours(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
 
     ``figure`` is the count, or the balls that a century took. Ties go by player, then match.
     """
-    hitting = (
-        batting_totals(deliveries, matches)
-        .withColumnsRenamed({"sixes": "most_sixes", "fours": "most_fours"})
-        .unpivot(["season_year", "player"], ["most_sixes", "most_fours"], "report", "figure")
-    )
-    bowling = (
-        with_match(bowling_spells(deliveries.where("bowler_wicket")), matches)
-        .groupBy("season_year", F.col("bowler").alias("player"))
-        .agg(F.lit("most_wickets").alias("report"), F.sum("wickets").alias("figure"))
+    credited = {
+        "most_sixes": F.when(scoring.scored(6), F.col("batter")),
+        "most_fours": F.when(scoring.scored(4), F.col("batter")),
+        "most_wickets": F.when(F.col("bowler_wicket"), F.col("bowler")),
+    }
+    per_match = (
+        deliveries.withColumns(credited)
+        .unpivot("match_id", list(credited), "report", "player")
+        .where(F.col("player").isNotNull())
+        .groupBy("match_id", "report", "player")
+        .agg(F.count("*").alias("figure"))
     )
+    counts = with_match(per_match, matches).groupBy("season_year", "report", "player")
     centuries = with_match(milestone_race(deliveries, [CENTURY]), matches).select(
         "season_year",
         F.lit(FASTEST_CENTURIES).alias("report"),
@@ -40,8 +44,7 @@ def season_honours(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
         F.col("balls_taken").alias("figure"),
     )
     figure = F.col("figure")
-    counts = hitting.unionByName(bowling).where(figure > 0)
-    entries = centuries.unionByName(counts, allowMissingColumns=True)
+    entries = centuries.unionByName(counts.agg(*sums("figure")), allowMissingColumns=True)
     best_first = F.when(F.col("report") == FASTEST_CENTURIES, figure).otherwise(-figure)
     ranked = rank_in_order(entries, ["season_year", "report"], [best_first, "player", "match_id"])
     return ranked.select(HONOURS.names)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallybook.functions.money import CREDIT, DEBIT, money_sum
 from tallybook.functions.numbers import or_zero
 from tallybook.operators.components import connected_components
-from tallybook.operators.groups import join_groups, with_group_totals
+from tallybook.operators.groups import with_group_totals
 from tallybook.operators.ordered import number_rows, over_groups, running_sum
 from tallybook.plans.intake.quality import is_postable
 from tallybook.plans.ledger.posting import AMOUNT_COLUMNS, SHOP_SYSTEM_ID, last_txn_id
@@ -65,13 +65,8 @@ def surplus_copies(ledger: DataFrame) -> DataFrame:
     """
     has_side = F.col("txn_type").isin(CREDIT, DEBIT)
     lines = ledger.where(F.col("source_system_txn_id").isNotNull() & has_side).select(LEDGER.names)
-    repeated = (
-        lines.groupBy(LINE_ATTRIBUTES.names)
-        .agg(F.min("txn_id").alias("original_txn_id"), F.count("*").alias("copies"))
-        .where(F.col("copies") > 1)
-    )
-    copies = join_groups(lines, repeated, LINE_ATTRIBUTES.names, "copies")
-    return copies.where(F.col("txn_id") != F.col("original_txn_id")).drop("copies")
+    copies = with_group_totals(lines, LINE_ATTRIBUTES.names, original_txn_id=F.min("txn_id"))
+    return copies.where(F.col("txn_id") != F.col("original_txn_id"))
 
 
 def reverse_double_postings(ledger: VersionedTable) -> DataFrame:
@@ -104,8 +99,8 @@ def monetary_unit_sample(ledger: DataFrame, interval: Decimal = SAMPLING_INTERVA
     )
     return (
         over_groups(lines, [], ["txn_id"], running_amount=running_sum(size))
+        .where(running % interval < size)
         .select(*lines.columns, running, (points_so_far - points_before).alias("hits"))
-        .where(F.col("hits") > 0)
     )
 
 
@@ -149,7 +144,7 @@ def linked_groups(ledger: DataFrame) -> DataFrame:
     lines = with_group_totals(lines, [*SALE, "lone_line"], node=F.min("txn_id"))
     lines = materialize(lines.select("txn_id", "voucher_code", "node"))
 
-    vouchers = lines.where(F.col("voucher_code") != "").select("voucher_code", "node").distinct()
+    vouchers = lines.where(F.col("voucher_code") != "").select("voucher_code", "node")
     links = with_group_totals(vouchers, ["voucher_code"], lowest=F.min("node"))
     components = connected_components(links.select("node", "lowest"))
     grouped = lines.join(components, "node", "left").select(

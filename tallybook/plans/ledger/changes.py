@@ -4,14 +4,22 @@ The put with the latest ``put_at`` wins, then the highest ``put_id``. Its nulls
 """
 
 import datetime
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.functions.dates import month_start
 from tallybook.functions.money import money_sum, signed_amount
+from tallybook.operators.groups import by_group_size
 from tallybook.operators.keyed import latest_per_key, upsert
-from tallybook.operators.ordered import following, over_groups, previous, row_number
+from tallybook.operators.ordered import (
+    following,
+    over_groups,
+    over_small_groups,
+    previous,
+    row_number,
+)
 from tallybook.sources.schemas import LEDGER, LINE_ATTRIBUTES, MONEY_TOTAL
 from tallybook.sources.scratch import materialize
 from tallybook.sources.versioned import publish
@@ -45,18 +53,14 @@ def version_history(ledger: DataFrame, puts: DataFrame) -> DataFrame:
 
     A put that changes nothing makes no version. Only lines that have puts are sorted.
     """
-    puts = _keyed(puts).distinct()
-    changed_ids = materialize(puts.select("txn_id").distinct())
+    changed_ids = materialize(_keyed(puts).groupBy("txn_id").agg(F.count("*").alias("group_rows")))
     originals = ledger.join(changed_ids, "txn_id", "left_semi")
-    content = F.struct(*LINE_ATTRIBUTES.names)
-    states = puts.unionByName(originals, allowMissingColumns=True)
-    states = over_groups(states, ["txn_id"], PUT_ORDER, before=previous(content))
-    versions = over_groups(
-        states.where(~content.eqNullSafe(F.col("before"))).drop("before"),
+    versions = by_group_size(
+        _keyed(puts).unionByName(originals, allowMissingColumns=True),
         ["txn_id"],
-        PUT_ORDER,
-        version_no=row_number(),
-        valid_to=following("put_at"),
+        ordinary=lambda states: _versions(states, over_small_groups),
+        hot=lambda states: _versions(states.distinct(), over_groups),
+        sizes=changed_ids,
     )
     untouched = ledger.join(changed_ids, "txn_id", "left_anti").withColumn("version_no", F.lit(1))
     return versions.unionByName(untouched, allowMissingColumns=True).select(
@@ -68,6 +72,14 @@ def version_history(ledger: DataFrame, puts: DataFrame) -> DataFrame:
     )
 
 
+def _versions(states: DataFrame, over: Callable[..., DataFrame]) -> DataFrame:
+    """The states that differ from the one before, which a repeated put never does."""
+    content = F.struct(*LINE_ATTRIBUTES.names)
+    states = over(states, ["txn_id"], PUT_ORDER, before=previous(content))
+    changes = states.where(~content.eqNullSafe(F.col("before"))).drop("before")
+    return over(changes, ["txn_id"], PUT_ORDER, version_no=row_number(), valid_to=following("put_at"))
+
+
 def as_of(history: DataFrame, moment: datetime.datetime) -> DataFrame:
     """The ledger as it stood at a local time, read from its :func:`version_history`."""
     at = F.lit(moment.isoformat()).cast("timestamp_ntz")

@@ -14,7 +14,7 @@ from tallybook.plans.ledger.posting import last_txn_id, number_standard_lines
 from tallybook.sources.csv_files import read_csv, write_csv
 from tallybook.sources.reject_files import write_reject_files
 from tallybook.sources.schemas import LEDGER, LINE_ATTRIBUTES, TEXT, TRANSACTIONS, record
-from tallybook.sources.scratch import materialize, materialize_measuring
+from tallybook.sources.scratch import materialize_measuring
 from tallybook.sources.tables import literal_table
 from tallybook.sources.versioned import VersionedTable
 
@@ -79,9 +79,10 @@ class PostingJob:
 
         Replaying again adds nothing. Raises :class:`IdsTaken` rather than overwrite other lines.
         """
-        saved = materialize(read_csv(self.accounts.sparkSession, dead_letter, DEAD_LETTER))
+        saved = read_csv(self.accounts.sparkSession, dead_letter, DEAD_LETTER)
+        in_range = F.col("txn_id").between(*saved.agg(F.min("txn_id"), F.max("txn_id")).first())
         content, stored = F.struct(*LINE_ATTRIBUTES.names), F.col("stored")
-        present = self.ledger.read(saved.select("txn_id")).select("txn_id", content.alias("stored"))
+        present = self.ledger.read().where(in_range).select("txn_id", content.alias("stored"))
         compared, counts = materialize_measuring(
             saved.join(present, "txn_id", "left").where(~stored.eqNullSafe(content)),
             clashes=F.count(stored),

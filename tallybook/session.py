@@ -11,6 +11,10 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split an oversized join partition even when that costs one more shuffle afterwards.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Parquet files grow in memory, so judge what is small enough to broadcast more cautiously.
+    "spark.sql.sources.fileCompressionFactor": "4",
+    # The steps of an iteration or a stream repeat more generated classes than the default keeps.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every expression slows the iterative jobs down.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -22,6 +26,8 @@ def local_settings(cores: int) -> dict[str, str]:
         "spark.master": f"local[{cores}]",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
+        "spark.sql.files.openCostInBytes": str(256 * 2**10),
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
 

@@ -12,6 +12,9 @@ from pyspark.sql.types import StringType, StructType
 
 from tallybook.sources.tables import conform
 
+# A file whose values may hold line breaks cannot be split, so its size is what one task reads.
+ROWS_PER_FILE = 1_000_000
+
 WRITE_OPTIONS = {
     "header": "true",
     "escape": '"',
@@ -28,9 +31,9 @@ READ_OPTIONS = {
 }
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
+def write_csv(rows: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> None:
     """Write a new folder of CSV files; an existing folder is an error."""
-    rows.write.options(**WRITE_OPTIONS).csv(path)
+    rows.write.options(**WRITE_OPTIONS, maxRecordsPerFile=rows_per_file).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:

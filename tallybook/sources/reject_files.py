@@ -21,11 +21,11 @@ from pyspark.sql import functions as F
 from tallybook.functions.file_keys import REJECT_FOLDER, reject_path
 from tallybook.operators.groups import with_group_totals
 from tallybook.sources import csv_files, folders
+from tallybook.sources.csv_files import ROWS_PER_FILE
 from tallybook.sources.schemas import LANDED_TRANSACTIONS
 from tallybook.sources.scratch import materialize_measuring
 from tallybook.sources.tables import literal_table
 
-ROWS_PER_FILE = 1_000_000
 # File systems refuse names much longer than this.
 _LONGEST_PATH_BYTES = 255
 
@@ -39,8 +39,8 @@ def write_reject_files(rejects: DataFrame, root: str, rows_per_file: int = ROWS_
     if not found["rows"]:
         return 0
 
-    sized = with_group_totals(rejects, ["file_key"], parts=F.ceil(F.count("*") / rows_per_file))
-    part = F.pmod(F.xxhash64(*columns), F.col("parts"))
+    sized = with_group_totals(rejects, ["file_key"], file_rows=F.count("*"))
+    part = F.pmod(F.xxhash64(*columns), F.ceil(F.col("file_rows") / rows_per_file))
     lines = sized.select(
         F.format_string("%s/%s-%05d.csv", _folder(), F.md5("file_key"), part).alias("target"),
         F.to_csv(F.struct(*columns), csv_files.WRITE_OPTIONS).alias("line"),

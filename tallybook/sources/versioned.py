@@ -92,9 +92,10 @@ class CommitFolders:
 
 
 class VersionedTable:
-    """A table that can be replaced, appended to and, if it has a ``key``, written by key.
+    """A table that can be replaced, appended to and, if it has a non-null ``key``, written by key.
 
-    Each write returns the rows that it stored, read back from storage.
+    Each write returns the rows that it stored, read back from storage. Puts are merged when the
+    table is read; with ``compact_after``, it compacts itself once that many commits have piled up.
     """
 
     def __init__(
@@ -104,9 +105,11 @@ class VersionedTable:
         schema: StructType,
         key: Sequence[str] = (),
         file_format: str = "parquet",
+        compact_after: int | None = None,
     ):
         self.schema = schema
         self.key = list(key)
+        self.compact_after = compact_after
         self.commits = CommitFolders(spark, path, schema, file_format)
 
     def exists(self) -> bool:
@@ -134,6 +137,8 @@ class VersionedTable:
         """Add rows, one per key, each replacing the stored row of its key."""
         if not self.key:
             raise ValueError(f"{self.commits.path} has no key to put rows by")
+        if self.compact_after and len(self.commits.current()) >= self.compact_after:
+            self.compact()
         return self._write(rows, PUT, label)
 
     def read(self, keys: DataFrame | None = None, before: str | None = None) -> DataFrame:
@@ -141,15 +146,15 @@ class VersionedTable:
         commits = self.commits.current(before)
 
         def scan(*kinds: str) -> DataFrame:
-            rows = self.commits.scan([commit.path for commit in commits if commit.kind in kinds])
-            return rows if keys is None else rows_for_keys(rows, keys)
+            return self.commits.scan([commit.path for commit in commits if commit.kind in kinds])
 
         rows = scan(FULL, APPEND)
-        if any(commit.kind == PUT for commit in commits):
+        if put_count := sum(commit.kind == PUT for commit in commits):
             puts = scan(PUT)
-            latest = latest_per_key(puts, self.key, ["commit"])
-            same_key = [rows[name].eqNullSafe(puts[name]) for name in self.key]
-            rows = rows.join(puts, same_key, "left_anti").unionByName(latest)
+            latest = puts if put_count == 1 else latest_per_key(puts, self.key, ["commit"])
+            rows = rows.join(puts, self.key, "left_anti").unionByName(latest)
+        if commits and keys is not None:
+            rows = rows_for_keys(rows, keys)
         return rows.select(self.schema.names)
 
     def compact(self) -> None:

@@ -1,15 +1,13 @@
-"""What all streaming jobs share: restarts, replayed batches and rows that are sent again."""
+"""Starting, resuming and replaying a streaming job."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallybook.sources.scratch import materialize, scratch_path, scratch_scope
-from tallybook.sources.versioned import VersionedTable
+from tallybook.sources.scratch import scratch_scope
 
 # State is never evicted, so unless the session says otherwise it is kept on disk, not on the heap.
 STATE_DEFAULTS = {
@@ -50,10 +48,7 @@ class StreamJob:
         spark = self.updates.sparkSession
         query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         with scratch_scope(spark):
-            # State is committed by reading the batch, which must happen once and in full.
-            path = scratch_path(spark)
-            batch.write.parquet(path)
-            self.store(spark.read.schema(batch.schema).parquet(path), f"{query_id}-{batch_id}")
+            self.store(batch, f"{query_id}-{batch_id}")
 
 
 @contextmanager
@@ -66,26 +61,3 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
     finally:
         for name in unset:
             spark.conf.unset(name)
-
-
-def first_sightings(stream: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Each distinct combination of ``columns`` once, in the batch in which it first arrives.
-
-    ``dropDuplicates`` shuffles every copy to one task. An aggregation merges copies beforehand,
-    and a combination is new exactly when its first and its last batch time are the same.
-    """
-    return (
-        stream.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(*columns)
-        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
-        .where("_is_new")
-        .drop("_is_new")
-    )
-
-
-def add_to_totals(totals: VersionedTable, increments: DataFrame, label: str) -> None:
-    """Add rows of ``increments`` to the stored totals of their keys, rewriting only those."""
-    sums = [F.sum(name).alias(name) for name in totals.schema.names if name not in totals.key]
-    added = materialize(increments.groupBy(totals.key).agg(*sums))
-    so_far = totals.read(added.select(totals.key), before=label)
-    totals.put(added.unionByName(so_far).groupBy(totals.key).agg(*sums), label)

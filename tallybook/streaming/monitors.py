@@ -9,7 +9,14 @@ from tallybook.functions.numbers import or_zero, ratio
 from tallybook.plans.intake.quality import POSTING_FAULTS, is_postable, posting_fault
 from tallybook.sources.schemas import LOCAL_TIME, LONG, TRANSACTIONS, record
 from tallybook.sources.versioned import VersionedTable
-from tallybook.streaming.job import StreamJob, add_to_totals, first_sightings
+from tallybook.streaming.job import StreamJob
+from tallybook.streaming.once import (
+    add_to_totals,
+    append_unseen,
+    first_sightings,
+    live_table,
+    stateful_sink,
+)
 
 # A file looks broken if it has at least this many rows and more than one in five is invalid.
 ALERT_MIN_ROWS = 10
@@ -32,7 +39,7 @@ def pass_on_once(transactions: DataFrame, output_dir: str) -> StreamJob:
     table = VersionedTable(transactions.sparkSession, path, TRANSACTIONS)
     new_rows = first_sightings(transactions, TRANSACTIONS.names)
     checkpoint = f"{output_dir}/checkpoints/unique_transactions"
-    return StreamJob(new_rows, table.append, table.read, checkpoint)
+    return StreamJob(new_rows, stateful_sink(table), table.read, checkpoint)
 
 
 def reject_monitor(transactions: DataFrame, output_dir: str) -> StreamJob:
@@ -50,8 +57,9 @@ def reject_monitor(transactions: DataFrame, output_dir: str) -> StreamJob:
         .withColumn("alert", (rows >= ALERT_MIN_ROWS) & (ALERT_ONE_IN * invalid > rows))
     )
     path = f"{output_dir}/reject_rates"
-    table = VersionedTable(transactions.sparkSession, path, files.schema, ["file_key"])
-    return StreamJob(files, table.put, table.read, f"{output_dir}/checkpoints/reject_rates")
+    table = live_table(transactions.sparkSession, path, files.schema, ["file_key"])
+    checkpoint = f"{output_dir}/checkpoints/reject_rates"
+    return StreamJob(files, stateful_sink(table), table.read, checkpoint)
 
 
 def arrival_windows(events: DataFrame, output_dir: str) -> StreamJob:
@@ -71,11 +79,11 @@ def arrival_windows(events: DataFrame, output_dir: str) -> StreamJob:
         files(OTHER).alias("other_files"),
         files(None).alias("broken_records"),
     )
-    path = f"{output_dir}/arrival_windows"
-    windows = VersionedTable(events.sparkSession, path, ARRIVAL_WINDOWS, ["window_start"])
-    return StreamJob(
-        first_sightings(counted, counted.columns),
-        lambda new_events, label: add_to_totals(windows, new_events, label),
-        windows.read,
-        f"{output_dir}/checkpoints/arrival_windows",
-    )
+    spark = events.sparkSession
+    seen = VersionedTable(spark, f"{output_dir}/counted_events", counted.schema)
+    windows = live_table(spark, f"{output_dir}/arrival_windows", ARRIVAL_WINDOWS, ["window_start"])
+
+    def store(batch: DataFrame, label: str) -> None:
+        add_to_totals(windows, append_unseen(seen, batch, "event_id", label), label)
+
+    return StreamJob(counted, store, windows.read, f"{output_dir}/checkpoints/arrival_windows")

@@ -11,9 +11,9 @@ from tallybook.plans.cricket.centuries import KNOCK
 from tallybook.plans.cricket.leaderboards import bowling_spells
 from tallybook.plans.cricket.scorecard import knocks, with_match
 from tallybook.sources.schemas import DELIVERIES, INT, LONG, TEXT, record
-from tallybook.sources.scratch import materialize
 from tallybook.sources.versioned import VersionedTable
-from tallybook.streaming.job import StreamJob, add_to_totals, first_sightings
+from tallybook.streaming.job import StreamJob
+from tallybook.streaming.once import add_to_totals, append_unseen, live_table
 
 SEASON_TOTALS = record(
     season_year=INT, player=TEXT, runs=LONG, fours=LONG, sixes=LONG, wickets=LONG
@@ -31,11 +31,14 @@ CENTURY_ALERTS = record(
 
 def season_leaderboard(balls: DataFrame, matches: DataFrame, output_dir: str) -> StreamJob:
     """Keep table ``season_totals`` current: each player's runs, fours, sixes and wickets."""
-    totals = VersionedTable(
-        balls.sparkSession, f"{output_dir}/season_totals", SEASON_TOTALS, ["season_year", "player"]
+    spark = balls.sparkSession
+    counted = VersionedTable(spark, f"{output_dir}/counted_balls", DELIVERIES)
+    totals = live_table(
+        spark, f"{output_dir}/season_totals", SEASON_TOTALS, ["season_year", "player"]
     )
 
-    def store(new_balls: DataFrame, label: str) -> None:
+    def store(batch: DataFrame, label: str) -> None:
+        new_balls = append_unseen(counted, batch, "match_id", label)
         batting = knocks(new_balls).withColumnRenamed("batter", "player")
         bowling = bowling_spells(new_balls).withColumnRenamed("bowler", "player")
         figures = batting.unionByName(bowling, allowMissingColumns=True).fillna(0)
@@ -45,8 +48,7 @@ def season_leaderboard(balls: DataFrame, matches: DataFrame, output_dir: str) ->
         table = rank_with_ties(totals.read(), ["season_year"], "runs")
         return table.withColumnRenamed("pos", "runs_pos")
 
-    new_balls = first_sightings(balls, DELIVERIES.names)
-    return StreamJob(new_balls, store, ranked, f"{output_dir}/checkpoints/season_totals")
+    return StreamJob(balls, store, ranked, f"{output_dir}/checkpoints/season_totals")
 
 
 def century_alerts(balls: DataFrame, output_dir: str) -> StreamJob:
@@ -56,25 +58,23 @@ def century_alerts(balls: DataFrame, output_dir: str) -> StreamJob:
     alert that no longer holds is overwritten with null figures.
     """
     spark = balls.sparkSession
-    new_balls = first_sightings(balls.where(scoring.is_faced()), DELIVERIES.names)
-    new_balls = new_balls.select(*KNOCK, *BALL_ORDER, "batter_runs")
-    faced = VersionedTable(spark, f"{output_dir}/faced_balls", new_balls.schema)
-    alerts = VersionedTable(spark, f"{output_dir}/century_alerts", CENTURY_ALERTS, KNOCK)
+    faced = VersionedTable(spark, f"{output_dir}/faced_balls", DELIVERIES)
+    alerts = live_table(spark, f"{output_dir}/century_alerts", CENTURY_ALERTS, KNOCK)
     figures = F.struct(*(name for name in CENTURY_ALERTS.names if name not in KNOCK))
 
     def store(batch: DataFrame, label: str) -> None:
-        touched = batch.select(KNOCK).distinct()
-        whole_knocks = batch.unionByName(faced.read(touched, before=label))
+        new_balls = append_unseen(faced, batch.where(scoring.is_faced()), "match_id", label)
+        touched = new_balls.select(KNOCK).distinct()
+        whole_knocks = new_balls.unionByName(faced.read(touched, before=label))
         now = _centuries(whole_knocks).select(*KNOCK, figures.alias("now"))
         earlier = alerts.read(touched, before=label).select(*KNOCK, figures.alias("earlier"))
         changed = now.join(earlier, KNOCK, "full").where(~F.equal_null("now", "earlier"))
         alerts.put(changed.select(*KNOCK, "now.*"), label)
-        faced.append(batch, label)
 
     def standing() -> DataFrame:
         return alerts.read().where(F.col("runs").isNotNull())
 
-    return StreamJob(new_balls, store, standing, f"{output_dir}/checkpoints/century_alerts")
+    return StreamJob(balls, store, standing, f"{output_dir}/checkpoints/century_alerts")
 
 
 def _centuries(faced_balls: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from tallybook.operators import groups
 from tallybook.session import build_session, local_settings
 from tallybook.sources.schemas import TABLES
 from tests.awkward_tables import awkward_tables
@@ -28,8 +29,9 @@ def spark():
 
 
 @pytest.fixture
-def like_a_cluster(spark):
+def like_a_cluster(spark, monkeypatch):
     """Make small inputs take the plans that large ones would."""
+    monkeypatch.setattr(groups, "SMALL_GROUP_ROWS", 5)
     usual = {name: spark.conf.get(name) for name in CLUSTER_LIKE}
     for name, value in CLUSTER_LIKE.items():
         spark.conf.set(name, value)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tallybook.operators import keyed, ordered, race
+from tallybook.operators import groups, keyed, ordered, race
 from tallybook.operators.components import connected_components
 from tallybook.operators.fixed_point import NotConverged, solve_fixed_point
 from tallybook.operators.groups import with_group_totals
@@ -101,9 +101,9 @@ def test_ranks_equal_plain_windows(skewed):
 
 
 @pytest.mark.parametrize("overshoot", [None, 2])
-@pytest.mark.parametrize("events_per_task", [race.EVENTS_PER_TASK, 5])
-def test_race_equals_walking_event_by_event(spark, monkeypatch, overshoot, events_per_task):
-    monkeypatch.setattr(race, "EVENTS_PER_TASK", events_per_task)
+@pytest.mark.parametrize("tasks", [1, 60, 1000], ids=["none hot", "some hot", "all hot"])
+def test_race_equals_walking_event_by_event(spark, monkeypatch, overshoot, tasks):
+    monkeypatch.setattr(groups, "shuffle_tasks", lambda session: tasks)
     dice = random.Random(3)
     events = [
         (dice.randrange(60), dice.randrange(4), dice.choice([-4, -1, 0, 1, 3, 7]))
