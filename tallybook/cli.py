@@ -1,6 +1,7 @@
 """Run cricket reports and ledger jobs on Spark."""
 
 import argparse
+import functools
 import inspect
 import logging
 from argparse import Namespace
@@ -84,15 +85,19 @@ def _post_arrivals(spark: SparkSession, args: Namespace) -> None:
     books = Books(spark, args.books)
     if args.notifications:
         events = spark.readStream.schema(schemas.ARRIVAL_EVENTS).parquet(args.notifications)
-        job = postings.post_announced_files(events, lambda: read_landing(spark, args.landing), books)
+        landed = functools.partial(read_landing, spark, args.landing)
+        job = postings.post_announced_files(events, landed, books)
     else:
         job = postings.post_landed_files(stream_landing(spark, args.landing), books)
     job.start(args.every).awaitTermination()
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
-    """Fold the ledger's writes into one folder, which speeds up reading it."""
-    Books(spark, args.books).ledger.compact()
+    """Fold the ledger's writes into one folder, and list the folders it no longer needs."""
+    ledger = Books(spark, args.books).ledger
+    ledger.compact()
+    for commit in ledger.commits.superseded():
+        print(commit.path)
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -1,4 +1,4 @@
-"""Quotients that are null on a zero divisor, whether or not ANSI mode is on."""
+"""Arithmetic helpers. Quotients are null on a zero divisor, whether or not ANSI mode is on."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,3 +27,8 @@ def two_decimal_ratio(dividend: Column | str, divisor: Column | str) -> Column:
 def or_zero(value: Column | str) -> Column:
     """The value, with null read as 0."""
     return F.coalesce(value, F.lit(0))
+
+
+def bit_set(place: Column | str) -> Column:
+    """An aggregate with one bit for each ``place`` that occurs; places 64 apart share a bit."""
+    return F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), as_column(place)))

@@ -13,6 +13,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallybook.functions.numbers import or_zero
 from tallybook.sources.scratch import materialize_measuring
 
 HISTORY = 12
@@ -20,6 +21,7 @@ HISTORY = 12
 SETBACK = 4.0
 
 Sweep = Callable[[DataFrame], DataFrame]
+_Step = Callable[[DataFrame, np.ndarray], tuple[DataFrame, float, list[float]]]
 
 
 class NotConverged(RuntimeError):
@@ -27,18 +29,24 @@ class NotConverged(RuntimeError):
 
 
 def solve_fixed_point(
-    start: DataFrame, sweep: Sweep, tolerance: float = 1e-8, max_steps: int = 500
+    start: DataFrame,
+    sweep: Sweep,
+    sweeps_per_step: int = 2,
+    tolerance: float = 1e-8,
+    max_steps: int = 500,
 ) -> DataFrame:
     """Improve ``start``, key columns and a double ``value``, until ``sweep`` no longer moves it.
 
-    ``sweep`` must be a contraction that returns the same keys. Values count as settled when none
-    moves by more than ``tolerance``, taken relative to the value where that exceeds 1.
+    ``sweep`` must be a contraction that returns the same keys. Values count as settled when a step
+    moves none by more than ``tolerance``, taken relative to the value where that exceeds 1. Each
+    step is one Spark job whose outcome is stored, so a lost executor repeats one step at most.
     """
     keys = [name for name in start.columns if name != "value"]
+    step = _stepper(keys, sweep, sweeps_per_step)
     state = start.select(*keys, F.array("value").alias("results"), F.lit([0.0]).alias("errors"))
     weights, products, smallest = np.ones(1), np.empty((0, 0)), math.inf
     for _ in range(max_steps):
-        advanced, movement, new_products = _step(state, keys, weights, sweep)
+        advanced, movement, new_products = step(state, weights)
         if movement <= tolerance:
             return advanced.select(*keys, F.col("results")[0].alias("value"))
         error = math.sqrt(new_products[0])
@@ -51,30 +59,31 @@ def solve_fixed_point(
     raise NotConverged(f"values still move by {movement:.1e} after {max_steps} steps")
 
 
-def _step(
-    state: DataFrame, keys: list[str], weights: np.ndarray, sweep: Sweep
-) -> tuple[DataFrame, float, list[float]]:
-    """Sweep twice from the weighted mix of recent results, newest first, and store the outcome.
+def _stepper(keys: list[str], sweep: Sweep, sweeps: int) -> _Step:
+    """A function that sweeps on from the weighted mix of recent results, newest first.
 
-    Also returns the largest movement, and the new error's inner products with the recent errors.
+    It returns the stored new state, the largest movement, and the inner products of the new error
+    with the recent ones.
     """
-    terms = F.zip_with(F.slice("results", 1, len(weights)), F.lit(weights), lambda x, w: x * w)
-    mixed = state.withColumn("_mix", F.aggregate(terms, F.lit(0.0), lambda total, x: total + x))
-    swept = sweep(sweep(mixed.select(*keys, F.col("_mix").alias("value"))))
+    terms = F.zip_with("results", "_weights", lambda result, weight: or_zero(result * weight))
+    mix = F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
     error = F.coalesce(F.col("value") - F.col("_mix"), F.lit(math.inf))
-    advanced = swept.join(mixed, keys).select(
-        *keys,
-        F.slice(F.concat(F.array("value"), "results"), 1, HISTORY).alias("results"),
-        F.slice(F.concat(F.array(error), "errors"), 1, HISTORY).alias("errors"),
-    )
+    results = F.slice(F.concat(F.array("value"), "results"), 1, HISTORY).alias("results")
+    errors = F.slice(F.concat(F.array(error), "errors"), 1, HISTORY).alias("errors")
     newest = F.get("errors", 0)
-    advanced, measured = materialize_measuring(
-        advanced,
-        movement=F.max(F.abs(newest) / F.greatest(F.abs(F.get("results", 0)), F.lit(1.0))),
-        **{f"product_{age}": F.sum(newest * F.get("errors", age)) for age in range(HISTORY)},
-    )
-    products = [measured[f"product_{age}"] for age in range(HISTORY)]
-    return advanced, measured["movement"] or 0.0, products
+    movement = F.max(F.abs(newest) / F.greatest(F.abs(F.get("results", 0)), F.lit(1.0)))
+    products = {f"product_{age}": F.sum(newest * F.get("errors", age)) for age in range(HISTORY)}
+
+    def step(state: DataFrame, weights: np.ndarray) -> tuple[DataFrame, float, list[float]]:
+        mixed = state.withColumn("_weights", F.lit(weights)).withColumn("_mix", mix)
+        values = mixed.select(*keys, F.col("_mix").alias("value"))
+        for _ in range(sweeps):
+            values = sweep(values)
+        advanced = values.join(mixed, keys).select(*keys, results, errors)
+        advanced, seen = materialize_measuring(advanced, movement=movement, **products)
+        return advanced, seen["movement"] or 0.0, [seen[name] for name in products]
+
+    return step
 
 
 def _extend(products: np.ndarray, newest: list[float]) -> np.ndarray:

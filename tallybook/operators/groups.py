@@ -1,76 +1,62 @@
-"""Work per group of rows, when a few groups may be far larger than the rest.
+"""Joins and totals per key that stay parallel when one key holds a large share of the rows."""
 
-A window sends every row of a key to one task. That is the cheapest plan for ordinary keys and a
-hopeless one for a *hot* key, which alone would fill more than one task's fair share. There are
-fewer hot keys than shuffle tasks, which bounds every list of them that is collected or broadcast.
-"""
-
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallybook.functions.numbers import or_zero
-from tallybook.session import shuffle_tasks
+from tallybook.operators.hot_keys import HotKeys, is_large
 from tallybook.sources.scratch import materialize_measuring
 
-# A group with no more rows than this fits in any task, whatever its share.
-SMALL_GROUP_ROWS = 10_000
-# How many rows of a group of that size are looked at to estimate it.
-PROBED_ROWS = 100
-# Salts land on tasks at random, so it takes many small pieces per task to load them evenly.
-SALTS_PER_TASK = 16
-
-Transform = Callable[[DataFrame], DataFrame]
+# A table that is measured at no more than this may be copied to every executor.
+BROADCAST_BYTES = 64 * 2**20
+# What a value takes in Spark's memory at most, apart from its text.
+BYTES_PER_VALUE = 24
 
 
-def join_null_safe(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join on equally named ``keys``, null matching null, and keep the left side's key columns."""
-    renamed = {key: f"_right_{key}" for key in keys}
-    matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+    """Inner- or left-join ``rows`` to a table that has only a few rows for each key.
 
+    The lookup is measured, and broadcast if it is small. Otherwise both sides are shuffled, with
+    hot keys salted. Either side may be read twice, so materialize one that is expensive.
+    """
+    if lookup.agg(_size_in_bytes(lookup)).first()[0] <= BROADCAST_BYTES:
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return HotKeys.estimate(rows, keys).join(rows, lookup, how)
 
-def by_group_size(
-    rows: DataFrame,
-    keys: Sequence[str],
-    ordinary: Transform,
-    hot: Transform,
-    sizes: DataFrame | None = None,
-) -> DataFrame:
-    """Give the rows of hot groups to ``hot`` and all others to ``ordinary``, and unite the results.
 
-    The two must compute the same thing. Group sizes then only choose the plan, never the result,
-    so they are estimated unless ``sizes`` has them, as the keys and their ``group_rows``.
+def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], size: str) -> DataFrame:
+    """Inner-join ``rows`` to ``groups``, which has one row per key and its row count in ``size``.
 
-    ``rows`` is read more than once, so materialize it first if it is expensive.
+    This is :func:`join_lookup` for aggregates of ``rows`` itself: null is a key like any other,
+    and the hot keys are known without a probe.
     """
-    if sizes is None:
-        fraction = min(1.0, PROBED_ROWS / SMALL_GROUP_ROWS)
-        sizes = rows.select(*keys, F.lit(1 / fraction).alias("group_rows")).sample(fraction, seed=0)
-    digest = F.xxhash64(*keys)
-    hot_digests = _hot_digests(sizes.select(digest.alias("digest"), "group_rows"))
-    if not hot_digests:
-        return ordinary(rows)
-    is_hot = digest.isin(hot_digests)
-    return ordinary(rows.where(~is_hot)).unionByName(hot(rows.where(is_hot)))
-
-
-def _hot_digests(sizes: DataFrame) -> list[int]:
-    tasks = shuffle_tasks(sizes.sparkSession)
-    counted = sizes.rollup("digest").agg(F.sum("group_rows").alias("rows"))
-    largest = counted.where(F.col("rows") > SMALL_GROUP_ROWS).orderBy(F.desc("rows"))
-    rows_of = dict(largest.take(tasks + 1))
-    fair_share = rows_of.pop(None, 0) / tasks
-    return [digest for digest, rows in rows_of.items() if rows > fair_share]
+    groups, hot = materialize_groups(groups, keys, size)
+    return hot.unsalt(join_null_safe(hot.scatter(rows), hot.repeat(groups), hot.salted_keys))
+
+
+def materialize_groups(
+    groups: DataFrame, keys: Sequence[str], size: str
+) -> tuple[DataFrame, HotKeys]:
+    """Materialize rows that each describe a group of ``size`` rows, and find the hot ones.
+
+    If the stored rows prove small, they come marked for broadcast.
+    """
+    groups, seen = materialize_measuring(
+        groups, large=F.count_if(is_large(size)), bytes=_size_in_bytes(groups)
+    )
+    hot = HotKeys.count(groups, keys, F.col(size)) if seen["large"] else HotKeys.none(groups, keys)
+    return (F.broadcast(groups) if seen["bytes"] <= BROADCAST_BYTES else groups), hot
 
 
 def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
     """Add aggregate functions over each row's group, null being a key like any other.
 
-    Ordinary groups take one shuffle. The rows of hot groups stay where they are.
+    Ordinary groups take one shuffle. The rows of hot groups stay where they are. ``rows`` is read
+    more than once, so materialize it first if it is expensive.
     """
 
     def in_a_window(part: DataFrame) -> DataFrame:
@@ -81,27 +67,19 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) ->
         groups = part.groupBy(*keys).agg(*(total.alias(name) for name, total in totals.items()))
         return join_null_safe(part, F.broadcast(groups), keys)
 
-    return by_group_size(rows, keys, in_a_window, by_broadcast)
+    return HotKeys.estimate(rows, keys).route(rows, in_a_window, by_broadcast)
 
 
-def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], size: str) -> DataFrame:
-    """Inner-join ``rows`` to ``groups``, which has one row per key and its row count in ``size``.
+def join_null_safe(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join on equally named ``keys``, null matching null, and keep the left side's key columns."""
+    renamed = {key: f"_right_{key}" for key in keys}
+    matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
-    This suits few groups: once they are stored, Spark sees whether they are small enough to
-    broadcast, and then ``rows`` is not shuffled at all. Hot keys are salted in case they are not.
-    """
-    groups, counts = materialize_measuring(groups, total=F.sum(size), largest=F.max(size))
-    fair_share = max((counts["total"] or 0) / shuffle_tasks(rows.sparkSession), SMALL_GROUP_ROWS)
-    if (counts["largest"] or 0) <= fair_share:
-        return join_null_safe(rows, groups, keys)
-
-    is_hot = F.col(size) > fair_share
-    salts = F.when(is_hot, F.ceil(SALTS_PER_TASK * F.col(size) / fair_share)).otherwise(1)
-    hot_keys = F.broadcast(groups.where(is_hot).select(*keys, salts.alias("_salts")))
-    # The input partition tells exact copies apart, and is the same when a task is retried.
-    scatter = F.xxhash64(F.spark_partition_id(), *rows.columns)
-    salted_rows = join_null_safe(rows, hot_keys, keys, "left").withColumn(
-        "_salt", or_zero(F.pmod(scatter, F.col("_salts")))
-    )
-    salted_groups = groups.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return join_null_safe(salted_rows, salted_groups, [*keys, "_salt"]).drop("_salts", "_salt")
+
+def _size_in_bytes(table: DataFrame) -> Column:
+    """An aggregate of the memory that a table of plain values needs."""
+    texts = [or_zero(F.octet_length(name)) for name, kind in table.dtypes if kind == "string"]
+    return or_zero(F.sum(sum(texts, F.lit(BYTES_PER_VALUE * len(table.columns)))))

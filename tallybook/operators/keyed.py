@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallybook.operators.groups import join_lookup
+
 KEPT, REPLACED, INSERTED = "kept", "replaced", "inserted"
 # Up to about this many wanted values are handed to the scan one by one.
 PUSHED_VALUES = 200
@@ -24,18 +26,18 @@ def upsert(
 
     ``merge_action`` tells ``kept`` and ``replaced`` rows from new ones, which say ``inserted``.
     Columns that only ``updates`` has are null in kept rows. Unlike a full outer join, this leaves
-    ``base`` unshuffled whenever Spark finds the updates small enough to broadcast.
+    ``base`` unshuffled whenever the updated keys are few enough to broadcast.
     """
-    key = list(key)
-    kept = base.join(updates, key, "left_anti").withColumn("merge_action", F.lit(KEPT))
-    known = base.select(key).join(updates, key, "left_semi").distinct()
-    written = updates.join(known.withColumn("merge_action", F.lit(REPLACED)), key, "left")
-    written = written.fillna({"merge_action": inserted})
+    action = "merge_action"
+    marked = join_lookup(base, updates.select(*key, F.lit(REPLACED).alias(action)), key, "left")
+    kept = marked.where(F.col(action).isNull()).fillna({action: KEPT})
+    replaced = marked.where(F.col(action).isNotNull()).select(*key, action).distinct()
+    written = updates.join(replaced, list(key), "left").fillna({action: inserted})
     return written.unionByName(kept, allowMissingColumns=True)
 
 
 def rows_for_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The ``rows`` that agree with a row of ``keys`` in all its columns.
+    """The ``rows`` that agree with one of the distinct rows of ``keys`` in all its columns.
 
     This is a semi-join, but it also gives the scan the wanted values of the first key column, or
     their range if there are many. A small batch then skips most files of a large table.
@@ -48,4 +50,4 @@ def rows_for_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
         nearby = F.col(column).isin(keys.agg(F.collect_set(column)).first()[0])
     else:
         nearby = F.col(column).between(lowest, highest)
-    return rows.where(nearby).join(keys, keys.columns, "left_semi")
+    return join_lookup(rows.where(nearby), keys, keys.columns, "left_semi")

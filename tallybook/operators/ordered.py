@@ -168,8 +168,11 @@ def number_rows(
         )
     )
     sizes = sliced.groupBy(_SLICE).agg(F.count("*").alias("rows"), F.min("_counter").alias("start"))
-    rows_before = or_zero(F.sum("rows").over(_earlier(Window.orderBy(_SLICE))))
-    # One row per slice.
-    shifts = F.broadcast(sizes.select(_SLICE, (rows_before - F.col("start")).alias("_shift")))
-    number = F.col("_counter") + F.col("_shift") + first
-    return sliced.join(shifts, _SLICE).select(*rows.columns, number.alias(name))
+    # Only one row per shuffle task is collected.
+    shift_of, next_number = {}, first
+    for index, size, start in sorted(sizes.collect()):
+        shift_of[index] = next_number - start
+        next_number += size
+    shifts = [shift_of.get(index, 0) for index in range(max(shift_of, default=0) + 1)]
+    number = F.col("_counter") + F.lit(shifts)[F.col(_SLICE)]
+    return sliced.select(*rows.columns, number.alias(name))

@@ -4,17 +4,27 @@ Spark's ``percentile`` and ``median`` gather all distinct values of a group in o
 work on a histogram, one row per group and value, whose counts are accumulated in parallel.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.operators.ordered import group_sum, over_groups, running_sum
 
+# The sketch misplaces a quantile by one in this many rows at most: a tenth of the margin below.
+SKETCH_ACCURACY = 10_000
+MIDDLE_MARGIN = 0.001
 
-def accumulate(histogram: DataFrame, keys: Sequence[str], value: str, count: str) -> DataFrame:
+
+def accumulate(
+    histogram: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    count: str,
+    over: Callable[..., DataFrame] = over_groups,
+) -> DataFrame:
     """Prepare a histogram for the :func:`percentile` and :func:`median` aggregates."""
-    return over_groups(histogram, keys, [value], _up_to=running_sum(count), _all=group_sum(count))
+    return over(histogram, keys, [value], _up_to=running_sum(count), _all=group_sum(count))
 
 
 def percentile(value: str, percent: int) -> Column:
@@ -26,3 +36,13 @@ def median(value: str) -> Column:
     """The middle value, or the mean of the middle two."""
     upper_middle = F.min(F.when(2 * F.col("_up_to") > F.col("_all"), F.col(value)))
     return (percentile(value, 50) + upper_middle) / 2
+
+
+def middle_range(value: str) -> Column:
+    """An aggregate of two values, close to the group's median, that enclose its middle values."""
+    return F.percentile_approx(value, [0.5 - MIDDLE_MARGIN, 0.5 + MIDDLE_MARGIN], SKETCH_ACCURACY)
+
+
+def clamp(value: str, middle: str) -> Column:
+    """The value moved into a :func:`middle_range`. The median stays, and the histogram shrinks."""
+    return F.least(F.greatest(value, F.col(middle)[0]), F.col(middle)[1])

@@ -1,13 +1,22 @@
-"""The threshold race: how many events it took until a running total reached a target."""
+"""The threshold race: how many events it took until a running total reached a target.
+
+A racer is a group of non-null ``keys``. Its events follow ``order_by`` and then their whole-number
+``value``. With ``overshoot``, a total more than that far beyond the target does not reach it.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallybook.operators import groups
-from tallybook.operators.ordered import group_sum, over_groups, over_small_groups, running_sum
-from tallybook.sources.scratch import materialize_measuring
+from tallybook.operators.groups import materialize_groups
+from tallybook.operators.hot_keys import is_large
+from tallybook.operators.ordered import over_groups, over_small_groups, running_sum
+
+
+def racer_figures(value: Column | str) -> list[Column]:
+    """Aggregates over a racer: its ``events``, and the ``gains`` that its total cannot exceed."""
+    return [F.count(value).alias("events"), F.sum(F.greatest(value, F.lit(0))).alias("gains")]
 
 
 def first_to_reach(
@@ -15,22 +24,34 @@ def first_to_reach(
     keys: Sequence[str],
     order_by: Sequence[str],
     value: str,
-    targets: Sequence[int | Column],
+    targets: Sequence[int],
     overshoot: int | None = None,
 ) -> DataFrame:
-    """One row per racer and target that the running total of the integer ``value`` reaches.
-
-    A racer is a group of non-null ``keys``; its events follow ``order_by``, then ``value``. A
-    target is positive, and is a constant or an expression over the keys. With ``overshoot``, a
-    total that lies more than that far beyond the target does not count as reaching it.
+    """One row per racer and positive target that it reaches.
 
     The result has the keys, ``target``, ``events_taken``, ``total_then``, the ``order_by``
     columns of the deciding event, and the racer's ``final_total``.
     """
-    all_targets = F.array(*map(F.lit, targets))
-    steps = _running_totals(events, list(keys), [*order_by, value], F.array_min(all_targets))
-    steps = steps.withColumn("target", F.explode(all_targets))
+    racers = events.groupBy(*keys).agg(*racer_figures(value), F.sum(value).alias("final_total"))
+    races = racers.withColumn("target", F.explode(F.lit(sorted(set(targets)))))
+    return run_races(events, races, keys, order_by, value, overshoot).select(
+        *keys, "target", "events_taken", "total_then", *order_by, "final_total"
+    )
+
+
+def run_races(
+    events: DataFrame,
+    races: DataFrame,
+    keys: Sequence[str],
+    order_by: Sequence[str],
+    value: str,
+    overshoot: int | None = None,
+) -> DataFrame:
+    """The ``races`` that are finished, with ``events_taken``, ``total_then`` and ``order_by``.
 
+    ``races`` has one row per racer and ``target``, with the :func:`racer_figures`.
+    """
+    steps = _running_totals(events.select(*keys, *order_by, value), races, list(keys))
     before = F.col("_total") - F.col("_copies") * F.col(value)
     copies = _copies_needed(before, F.col(value), overshoot)
     total = before + copies * F.col(value)
@@ -41,43 +62,33 @@ def first_to_reach(
         (F.col("_events") - F.col("_copies") + copies).alias("events_taken"),
         total.alias("total_then"),
         *order_by,
-        "final_total",
     )
-    finishes = steps.where(arrived).groupBy(*keys, "target").agg(F.min(arrival).alias("_first"))
-    return finishes.select(*keys, "target", "_first.*")
+    finishes = steps.where(arrived).groupBy(races.columns).agg(F.min(arrival).alias("_first"))
+    return finishes.select(*races.columns, "_first.*")
 
 
-def _running_totals(
-    events: DataFrame, keys: list[str], order: list[str], lowest_target: Column
-) -> DataFrame:
-    """The steps of the racers in contention, each ``_copies`` equal events, with totals so far."""
-    value = order[-1]
-    events = events.select(*keys, *order)
-    # Most racers never come close, and a cheap aggregate rules them out before anything is sorted.
-    contenders, sizes = materialize_measuring(
-        events.groupBy(keys)
-        .agg(F.sum(F.greatest(value, F.lit(0))).alias("_gains"), F.count("*").alias("group_rows"))
-        .where(F.col("_gains") >= lowest_target),
-        largest=F.max("group_rows"),
-    )
-    gain = F.col("_copies") * F.col(value)
+def _running_totals(events: DataFrame, races: DataFrame, keys: list[str]) -> DataFrame:
+    """The steps of each open race, each step ``_copies`` equal events, with the totals so far."""
+    order = events.columns[len(keys) :]
+    # Most targets are out of reach, which rules their events out before anything is sorted. Large
+    # racers stay on the list regardless, so that a hot one is kept out of the ordinary join.
+    is_open = F.col("target").between(1, F.col("gains"))
+    races, hot = materialize_groups(races.where(is_open | is_large("events")), keys, "events")
     measures = {
         "_events": running_sum("_copies"),
-        "_total": running_sum(gain),
-        "final_total": group_sum(gain),
+        "_total": running_sum(F.col("_copies") * F.col(order[-1])),
     }
 
     def event_by_event(part: DataFrame) -> DataFrame:
-        steps = part.join(contenders, keys, "left_semi").withColumn("_copies", F.lit(1))
-        return over_small_groups(steps, keys, order, **measures)
+        steps = part.withColumn("_copies", F.lit(1)).join(races.where(is_open), keys)
+        return over_small_groups(steps, [*keys, "target"], order, **measures)
 
     def copies_together(part: DataFrame) -> DataFrame:
         steps = part.groupBy(part.columns).agg(F.count("*").alias("_copies"))
-        return over_groups(steps, keys, order, **measures)
+        steps = steps.join(F.broadcast(races.where(is_open & hot.match())), keys)
+        return over_groups(steps, [*keys, "target"], order, **measures)
 
-    if (sizes["largest"] or 0) <= groups.SMALL_GROUP_ROWS:
-        return event_by_event(events)
-    return groups.by_group_size(events, keys, event_by_event, copies_together, contenders)
+    return hot.route(events, event_by_event, copies_together)
 
 
 def _copies_needed(before: Column, value: Column, overshoot: int | None) -> Column:

@@ -9,9 +9,9 @@ from tallybook.functions import scoring
 from tallybook.functions.numbers import or_zero, ratio
 from tallybook.functions.scoring import BALL_ORDER, CENTURY, FIFTY
 from tallybook.operators.ordered import earlier_max, over_groups, row_number, running_sum
-from tallybook.operators.race import first_to_reach
+from tallybook.operators.race import racer_figures, run_races
 from tallybook.operators.ranking import rank_with_ties
-from tallybook.plans.cricket.scorecard import knocks, sums, with_match
+from tallybook.plans.cricket.scorecard import KNOCK, knocks, sums, with_match
 from tallybook.sources.scratch import materialize
 
 CAREER_MILESTONES = (250, 500, 1000, 2000, 5000)
@@ -57,40 +57,28 @@ def career_milestone_race(
     are then followed ball by ball.
     """
     faced = deliveries.where(scoring.is_faced())
-    per_match = faced.groupBy("match_id", "batter").agg(
-        F.count("*").alias("balls"),
-        F.sum("batter_runs").alias("runs"),
-        F.sum(F.greatest("batter_runs", F.lit(0))).alias("gains"),
+    per_match = faced.groupBy(KNOCK).agg(
+        *racer_figures("batter_runs"), F.sum("batter_runs").alias("runs")
     )
     careers = over_groups(
         with_match(per_match, matches).select(*per_match.columns, "match_date"),
         ["batter"],
         _MATCH_ORDER,
         matches_taken=row_number(),
-        career_balls=running_sum("balls"),
+        career_balls=running_sum("events"),
         career_runs=running_sum("runs"),
     )
-    needed = F.col("milestone") - (F.col("career_runs") - F.col("runs"))
-    candidates = materialize(
-        careers.withColumn("milestone", F.explode(F.lit(list(milestones))))
-        .where(needed.between(1, F.col("gains")))
-        .select(
-            "batter",
-            "milestone",
-            *_MATCH_ORDER,
-            "matches_taken",
-            needed.alias("needed"),
-            (F.col("career_balls") - F.col("balls")).alias("balls_before"),
-        )
-    )
-    balls = faced.join(candidates, ["match_id", "batter"])
-    crossings = first_to_reach(
-        balls, candidates.columns, BALL_ORDER, "batter_runs", [F.col("needed")]
+    races = careers.withColumn("milestone", F.explode(F.lit(sorted(set(milestones)))))
+    races = races.withColumn("target", F.col("milestone") - F.col("career_runs") + F.col("runs"))
+    balls_taken = F.col("career_balls") - F.col("events") + F.col("events_taken")
+    crossing = F.struct(balls_taken.alias("balls_taken"), "matches_taken", "match_id", "match_date")
+    # Deducted runs can take a career below a milestone again, so it may be crossed more than once.
+    reached = (
+        run_races(faced, races, KNOCK, BALL_ORDER, "batter_runs")
+        .groupBy(F.col("batter").alias("player"), "milestone")
+        .agg(F.min(crossing).alias("earliest"))
+        .select("player", "milestone", "earliest.*")
     )
-    balls_taken = (F.col("balls_before") + F.col("events_taken")).alias("balls_taken")
-    earliest = F.min(F.struct(balls_taken, "matches_taken", "match_id", "match_date"))
-    reached = crossings.groupBy("batter", "milestone").agg(earliest.alias("earliest"))
-    reached = reached.select(F.col("batter").alias("player"), "milestone", "earliest.*")
     return rank_with_ties(reached, ["milestone"], "balls_taken", ascending=True).select(
         "player", "milestone", "pos", "balls_taken", "matches_taken", "match_id", "match_date"
     )

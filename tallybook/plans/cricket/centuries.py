@@ -9,12 +9,19 @@ from pyspark.sql import functions as F
 from tallybook.functions import scoring
 from tallybook.functions.dates import format_short_date
 from tallybook.functions.scoring import BALL_ORDER, CENTURY
-from tallybook.operators.race import first_to_reach
+from tallybook.operators.race import first_to_reach, racer_figures, run_races
 from tallybook.operators.ranking import rank_in_order
-from tallybook.plans.cricket.scorecard import knocks, sums, with_match, with_team_code
+from tallybook.plans.cricket.scorecard import (
+    KNOCK,
+    balls_of,
+    batting_figures,
+    knocks,
+    sums,
+    with_match,
+    with_team_code,
+)
 from tallybook.sources.scratch import materialize
 
-KNOCK = ["match_id", "batter"]
 INNINGS_MILESTONES = (50, 100, 150)
 # A six from 99 lands on 105, the highest score that the classic report takes as reaching 100.
 CLASSIC_OVERSHOOT = 5
@@ -36,23 +43,27 @@ def fastest_centuries(
     deliveries: DataFrame, matches: DataFrame, team_codes: DataFrame
 ) -> DataFrame:
     """Every season's centuries by the balls needed, with the final score, opponent and ground."""
-    races = milestone_race(deliveries, [CENTURY]).select(*KNOCK, "balls_taken")
-    centuries = (
-        knocks(deliveries, also_by=["batting_team"])
-        .join(races, KNOCK)
-        .groupBy("match_id", F.col("batter").alias("player"), "balls_taken")
-        .agg(*sums("runs", "fours", "sixes"), F.min("batting_team").alias("batting_team"))
+    faced_runs = F.when(scoring.is_faced(), F.col("batter_runs"))
+    races = (
+        deliveries.groupBy(*KNOCK, "batting_team")
+        .agg(*batting_figures(), *racer_figures(faced_runs))
+        .groupBy(KNOCK)
+        .agg(
+            *sums("runs", "fours", "sixes", "events", "gains"),
+            F.min("batting_team").alias("batting_team"),
+            F.lit(CENTURY).alias("target"),
+        )
     )
-    described = with_team_code(
-        with_match(centuries, matches), team_codes, scoring.opponent(), "against"
-    )
-    return rank_in_order(described, ["season_year"], ["balls_taken", "player", "match_id"]).select(
+    faced = deliveries.where(scoring.is_faced())
+    centuries = with_match(run_races(faced, races, KNOCK, BALL_ORDER, "batter_runs"), matches)
+    described = with_team_code(centuries, team_codes, scoring.opponent(), "against")
+    return rank_in_order(described, ["season_year"], ["events_taken", "batter", "match_id"]).select(
         "season_year",
         "pos",
         "match_id",
-        "player",
+        F.col("batter").alias("player"),
         "runs",
-        F.col("balls_taken").alias("balls_to_century"),
+        F.col("events_taken").alias("balls_to_century"),
         "fours",
         "sixes",
         "against",
@@ -75,7 +86,7 @@ def classic_century_report(
     matches = matches.where(in_year)
     needed = deliveries.select(*KNOCK, *BALL_ORDER, *_CLASSIC_COLUMNS)
     # The year's balls are read three times; the whole export, often CSV text, only this once.
-    balls = materialize(needed.join(matches, "match_id", "left_semi"))
+    balls = materialize(balls_of(needed, matches))
     races = first_to_reach(
         balls.where(F.col("extra_type") != "wides"),
         KNOCK,

@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallybook.functions.numbers import or_zero
+from tallybook.functions.numbers import bit_set, or_zero
 from tallybook.functions.raw_text import csv_fields, strict_cast, unquote
 from tallybook.functions.scoring import BALL_POSITION
+from tallybook.operators.groups import join_groups
 from tallybook.operators.keyed import latest_per_key, upsert
 from tallybook.plans.cricket.scorecard import sums
 from tallybook.sources.schemas import DELIVERIES
@@ -19,10 +20,9 @@ _OVER = ["match_id", "innings", "over_no"]
 
 def audit_feed(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
     """For every match in either table: repeats, conflicting balls, strange teams and lost overs."""
-    ball_bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("ball_no"))
     team_overs = materialize(
         deliveries.groupBy(*_OVER, "batting_team").agg(
-            F.count("*").alias("ball_rows"), F.bit_or(ball_bit).alias("ball_bits")
+            F.count("*").alias("ball_rows"), bit_set("ball_no").alias("ball_bits")
         )
     )
     overs = team_overs.groupBy(_OVER).agg(
@@ -60,9 +60,10 @@ def _missing_overs(overs: DataFrame) -> DataFrame:
 
 
 def _repeats_and_conflicts(deliveries: DataFrame, overs: DataFrame) -> DataFrame:
-    versions = deliveries.groupBy(DELIVERIES.names).agg((F.count("*") - 1).alias("repeated_rows"))
     return (
-        versions.join(overs, _OVER, "left_semi")
+        join_groups(deliveries, overs, _OVER, "ball_rows")
+        .groupBy(DELIVERIES.names)
+        .agg((F.count("*") - 1).alias("repeated_rows"))
         .groupBy(*BALL_POSITION)
         .agg(*sums("repeated_rows"), (F.count("*") > 1).cast("int").alias("conflicting_positions"))
     )

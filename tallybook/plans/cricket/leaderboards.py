@@ -7,7 +7,14 @@ from tallybook.functions import scoring
 from tallybook.functions.numbers import ratio, two_decimal_ratio
 from tallybook.functions.scoring import CENTURY, FIFTY
 from tallybook.operators.ranking import leaders, rank_in_order, rank_with_ties
-from tallybook.plans.cricket.scorecard import knocks, sums, with_match
+from tallybook.plans.cricket.scorecard import (
+    KNOCK,
+    batting_figures,
+    bowling_spells,
+    knocks,
+    sums,
+    with_match,
+)
 
 LEADING_PLACES = 20
 _BATTING_FIGURES = ("balls_faced", "strike_rate", "hundreds", "fifties", "fours", "sixes")
@@ -56,9 +63,11 @@ def classic_batting_leaderboard(
     two calendar years gets a table for each.
     """
     labelled = matches.where(F.col("season") == season)
-    balls = deliveries.join(labelled, "match_id", "left_semi")
     faced = F.col("extra_type").isNotNull() & scoring.is_faced()
-    return _ranked_batting(with_match(knocks(balls, faced=faced), labelled)).select(
+    played = deliveries.groupBy(KNOCK).agg(*batting_figures(faced))
+    # Spark moves this semi-join in front of the aggregate whenever it can broadcast the season.
+    played = played.join(labelled, "match_id", "left_semi")
+    return _ranked_batting(with_match(played, labelled)).select(
         "season_year",
         "pos",
         "player",
@@ -91,15 +100,6 @@ def boundary_leaders(
     )
 
 
-def bowling_spells(deliveries: DataFrame) -> DataFrame:
-    """One row per match and bowler."""
-    return deliveries.groupBy("match_id", "bowler").agg(
-        F.count_if("bowler_wicket").alias("wickets"),
-        F.count_if(scoring.is_legal()).alias("legal_balls"),
-        F.sum(scoring.runs_conceded()).alias("runs_conceded"),
-    )
-
-
 def bowling_leaderboard(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
     """Every season's bowlers by wickets. The best match has most wickets, then fewest runs."""
     merit = F.struct("wickets", (-F.col("runs_conceded")).alias("thrift"))

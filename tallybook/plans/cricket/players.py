@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallybook.functions import scoring
 from tallybook.functions.numbers import ratio
 from tallybook.functions.sketches import distinct_sketch
-from tallybook.operators.groups import join_groups, join_null_safe
+from tallybook.operators.groups import join_groups, join_lookup
 from tallybook.operators.ordered import earlier_max, over_groups
 from tallybook.plans.cricket.scorecard import knocks, sums, with_match
 from tallybook.sources.scratch import materialize
@@ -99,7 +99,7 @@ def resolved_career_totals(deliveries: DataFrame, matches: DataFrame) -> DataFra
     batted = _with_listed_team(knocks(deliveries, also_by=["batting_team"]), matches)
     person = ["player_id", "player", "told_apart_by"]
     per_match = (
-        join_null_safe(batted, people, ["batter", "batting_team"])
+        join_lookup(batted, people, ["batter", "batting_team"])
         .groupBy(*person, "match_id")
         .agg(*sums("runs", "balls_faced", "dismissals"))
     )
@@ -115,13 +115,18 @@ def estimate_season_players(deliveries: DataFrame, matches: DataFrame) -> DataFr
     """Estimated numbers of names and of batter-bowler pairings, per season and up to it."""
     pairing = F.struct("batter", "bowler")
     names = [distinct_sketch(F.col(role)) for role in ("batter", "non_striker", "bowler")]
+    per_match = deliveries.groupBy("match_id").agg(
+        F.count("*").alias("ball_rows"),
+        F.hll_union(F.hll_union(names[0], names[1]), names[2]).alias("players"),
+        distinct_sketch(pairing).alias("pairings"),
+    )
     seasons = (
-        with_match(deliveries, matches)
+        with_match(per_match, matches)
         .groupBy("season_year")
         .agg(
-            F.count("*").alias("ball_rows"),
-            F.hll_union(F.hll_union(names[0], names[1]), names[2]).alias("players"),
-            distinct_sketch(pairing).alias("pairings"),
+            *sums("ball_rows"),
+            F.hll_union_agg("players").alias("players"),
+            F.hll_union_agg("pairings").alias("pairings"),
         )
     )
     # One row per year.

@@ -34,6 +34,16 @@ def innings_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return scorecard.innings_summary(*_scorecards(spark, data_dir))
 
 
+def bowling_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bowling scorecard: one line per bowler and match."""
+    return scorecard.bowling_scorecard(*_scorecards(spark, data_dir))
+
+
+def season_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each season in one line: its totals, and its leading batter and bowler."""
+    return season_reports.season_summary(*_scorecards(spark, data_dir))
+
+
 def batting_leaderboard_all_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full batting table of every season."""
     return leaderboards.batting_leaderboard(*_scorecards(spark, data_dir))

@@ -11,6 +11,8 @@ from tallybook.functions import scoring
 from tallybook.functions.numbers import or_zero, ratio
 from tallybook.operators.fixed_point import solve_fixed_point
 from tallybook.operators.groups import with_group_totals
+from tallybook.operators.hot_keys import HotKeys
+from tallybook.operators.links import hold_links
 from tallybook.plans.cricket.results import games
 from tallybook.plans.cricket.scorecard import sums
 from tallybook.sources.scratch import materialize, materialize_measuring
@@ -20,10 +22,6 @@ AVERAGE_BALLS = 100
 DAMPING = 0.85
 
 
-def _win_chance(advantage: Column) -> Column:
-    return 1 / (1 + F.exp(-advantage))
-
-
 def team_strengths(deliveries: DataFrame) -> DataFrame:
     """Bradley-Terry strengths: a team beats another with probability ``s / (s + other s)``.
 
@@ -39,24 +37,34 @@ def team_strengths(deliveries: DataFrame) -> DataFrame:
             F.sum((F.signum(F.col("own.total") - F.col("other.total")) + 1) / 2).alias("wins"),
         )
     )
-    # The value is the logarithm of the strength. It moves by the gap between the team's actual
-    # odds of winning and the odds that the current strengths give it.
-    own, played = F.col("value"), F.col("games")
-    edge = own - F.col("rival_value")
+    teams = pairings.groupBy("team").agg(*sums("games", "wins"))
+    improved = _improved_log_strength().alias("value")
+    busy_teams = HotKeys.estimate(pairings, ["team"])
+
+    with hold_links(pairings, "rival") as [by_rival]:
+
+        def sweep(values: DataFrame) -> DataFrame:
+            rivals = by_rival.join(values.toDF("rival", "rival_value"))
+            return busy_teams.join(rivals, values).groupBy("team").agg(improved)
+
+        solved = solve_fixed_point(teams.select("team", F.lit(0.0).alias("value")), sweep)
+    return teams.join(solved, "team").select(*teams.columns, F.exp("value").alias("strength"))
+
+
+def _improved_log_strength() -> Column:
+    """Moves a team by the gap between its actual odds of winning and the odds it is rated at."""
+    own, played = F.max("value"), F.col("games")
+    edge = F.col("value") - F.col("rival_value")
     actual_odds = (F.sum("wins") + 1) / (F.sum(played - F.col("wins")) + 1)
-    expected_odds = F.try_divide(
+    rated_odds = F.try_divide(
         F.sum(played * _win_chance(edge)) + 2 * _win_chance(own),
         F.sum(played * _win_chance(-edge)) + 2 * _win_chance(-own),
     )
-    improved = (own + F.log(actual_odds) - F.log(expected_odds)).alias("improved")
+    return own + F.log(actual_odds) - F.log(rated_odds)
 
-    def sweep(values: DataFrame) -> DataFrame:
-        rated = pairings.join(values, "team").join(values.toDF("rival", "rival_value"), "rival")
-        return rated.groupBy("team", own).agg(improved).drop("value").toDF("team", "value")
 
-    teams = pairings.groupBy("team").agg(*sums("games", "wins"))
-    solved = solve_fixed_point(teams.select("team", F.lit(0.0).alias("value")), sweep)
-    return teams.join(solved, "team").select(*teams.columns, F.exp("value").alias("strength"))
+def _win_chance(advantage: Column) -> Column:
+    return 1 / (1 + F.exp(-advantage))
 
 
 def adjusted_player_rates(deliveries: DataFrame) -> DataFrame:
@@ -71,28 +79,31 @@ def adjusted_player_rates(deliveries: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("balls"), F.sum("batter_runs").alias("runs")),
         mean=ratio(F.sum("runs"), F.sum("balls")),
     )
-    mean = F.lit(overall["mean"]).cast("double")
-    unexplained = F.col("runs") - F.col("balls") * (mean + F.col("value"))
+    adjusted = F.lit(overall["mean"]).cast("double") + F.col("value")
+    unexplained = F.col("runs") - F.col("balls") * adjusted
     effect = (F.sum(unexplained) / (F.sum("balls") + AVERAGE_BALLS)).alias("value")
+    figures = [effect, *sums("balls", "runs")]
 
-    def best_effects(role: str, opponents: DataFrame) -> DataFrame:
-        return pairings.join(opponents, opponents.columns[0]).groupBy(role).agg(effect)
-
-    def rates(role: str, effects: DataFrame) -> DataFrame:
-        totals = pairings.groupBy(role).agg(*sums("balls", "runs"))
-        return totals.join(effects, role).select(
-            F.col(role).alias("player"),
-            F.lit(role).alias("player_role"),
-            "balls",
-            scoring.strike_rate(F.col("runs"), F.col("balls")).alias("raw_rate"),
-            (100 * (mean + F.col("value"))).alias("adjusted_rate"),
-        )
+    with hold_links(pairings, "batter", "bowler") as [by_batter, by_bowler]:
+
+        def fit_batters(bowlers: DataFrame) -> DataFrame:
+            return by_bowler.join(bowlers.select("bowler", "value")).groupBy("batter").agg(*figures)
 
-    bowlers = solve_fixed_point(
-        pairings.select("bowler", F.lit(0.0).alias("value")).distinct(),
-        lambda effects: best_effects("bowler", best_effects("batter", effects)),
+        def fit_bowlers(batters: DataFrame) -> DataFrame:
+            return by_batter.join(batters.select("batter", "value")).groupBy("bowler").agg(*figures)
+
+        start = pairings.select("bowler", F.lit(0.0).alias("value")).distinct()
+        batters = fit_batters(solve_fixed_point(start, lambda x: fit_bowlers(fit_batters(x))))
+        bowlers = fit_bowlers(batters).withColumn("player_role", F.lit("bowler"))
+        players = materialize(batters.withColumn("player_role", F.lit("batter")).union(bowlers))
+
+    return players.select(
+        F.col("batter").alias("player"),
+        "player_role",
+        "balls",
+        scoring.strike_rate(F.col("runs"), F.col("balls")).alias("raw_rate"),
+        (100 * adjusted).alias("adjusted_rate"),
     )
-    return rates("batter", best_effects("batter", bowlers)).union(rates("bowler", bowlers))
 
 
 def duel_rank(deliveries: DataFrame) -> DataFrame:
@@ -105,26 +116,29 @@ def duel_rank(deliveries: DataFrame) -> DataFrame:
         F.count_if(scoring.is_boundary()).alias("boundaries"),
         F.count_if("bowler_wicket").alias("wickets"),
     )
-    votes = F.stack(
-        F.lit(2), *("bowler", "batter", "boundaries"), *("batter", "bowler", "wickets")
-    ).alias("loser", "player", "duels")
-    links = materialize(meetings.select(votes))
-    won = links.groupBy("player").agg(F.sum("duels").alias("duels_won"))
-    lost = links.groupBy(F.col("loser").alias("player")).agg(F.sum("duels").alias("duels_lost"))
-    players = materialize(won.join(lost, "player"))
-
-    weighted = with_group_totals(links.where(F.col("duels") > 0), ["loser"], lost=F.sum("duels"))
-    # An empty link to themselves keeps players without a win in every sweep.
-    stay = players.select("player", "player", F.lit(0.0))
-    shares = materialize(
-        weighted.select("loser", "player", ratio("duels", "lost").alias("share")).union(stay)
+    both_views = F.stack(
+        F.lit(2),
+        *("batter", "bowler", "boundaries", "wickets"),
+        *("bowler", "batter", "wickets", "boundaries"),
+    )
+    duels = materialize(meetings).select(both_views.alias("player", "rival", "won", "lost"))
+    players = duels.groupBy("player").agg(
+        F.sum("won").alias("duels_won"), F.sum("lost").alias("duels_lost")
     )
+    votes = with_group_totals(duels.where(F.col("won") > 0), ["rival"], cast=F.sum("won"))
+    shares = votes.select("player", "rival", ratio("won", "cast").alias("share"))
+    # An empty vote for themselves keeps players without a win in every sweep.
+    shares = materialize(shares.union(players.select("player", "player", F.lit(0.0))))
     score = (1 - DAMPING + DAMPING * F.sum(F.col("share") * F.col("value"))).alias("value")
 
-    def sweep(scores: DataFrame) -> DataFrame:
-        return shares.join(scores.toDF("loser", "value"), "loser").groupBy("player").agg(score)
+    with hold_links(shares, "rival") as [by_rival]:
+
+        def sweep(scores: DataFrame) -> DataFrame:
+            return by_rival.join(scores.toDF("rival", "value")).groupBy("player").agg(score)
+
+        start = players.select("player", F.lit(1.0).alias("value"))
+        solved = solve_fixed_point(start, sweep, sweeps_per_step=4)
 
-    solved = solve_fixed_point(players.select("player", F.lit(1.0).alias("value")), sweep)
     total = solved.agg(or_zero(F.sum("value"))).first()[0]
     return players.join(solved, "player").select(
         *players.columns, ratio("value", F.lit(total)).alias("score")

@@ -10,6 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.functions import scoring
+from tallybook.operators.groups import join_lookup
+
+KNOCK = ["match_id", "batter"]
 
 
 def with_match(rows: DataFrame, matches: DataFrame) -> DataFrame:
@@ -17,25 +20,49 @@ def with_match(rows: DataFrame, matches: DataFrame) -> DataFrame:
     return rows.join(matches.withColumn("season_year", F.year("match_date")), "match_id")
 
 
+def balls_of(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
+    """Only the balls of the given matches."""
+    return join_lookup(deliveries, matches.select("match_id"), ["match_id"], "left_semi")
+
+
 def with_team_code(rows: DataFrame, team_codes: DataFrame, team: Column, name: str) -> DataFrame:
     """Add column ``name``: the team's short code, or its full name if it has none."""
     coded = rows.join(team_codes, team == F.col("team_name"), "left")
     return coded.withColumn(name, F.coalesce("team_code", team)).drop(*team_codes.columns)
 
 
-def knocks(
-    deliveries: DataFrame, also_by: Sequence[str] = (), faced: Column | None = None
-) -> DataFrame:
-    """One row per match and batter. ``faced`` overrides the rule for counting balls."""
-    return deliveries.groupBy("match_id", "batter", *also_by).agg(
+def batting_figures(faced: Column | None = None) -> list[Column]:
+    """A batter's aggregates over some balls. ``faced`` overrides the rule for counting them."""
+    return [
         F.sum("batter_runs").alias("runs"),
         F.count_if(scoring.is_faced() if faced is None else faced).alias("balls_faced"),
         F.count_if(scoring.scored(4)).alias("fours"),
         F.count_if(scoring.scored(6)).alias("sixes"),
         F.count_if(scoring.is_striker_out()).alias("dismissals"),
+    ]
+
+
+def knocks(deliveries: DataFrame, also_by: Sequence[str] = ()) -> DataFrame:
+    """One row per match and batter."""
+    return deliveries.groupBy(*KNOCK, *also_by).agg(*batting_figures())
+
+
+def bowling_spells(deliveries: DataFrame, also_by: Sequence[str] = ()) -> DataFrame:
+    """One row per match and bowler."""
+    return deliveries.groupBy("match_id", "bowler", *also_by).agg(
+        F.count_if("bowler_wicket").alias("wickets"),
+        F.count_if(scoring.is_legal()).alias("legal_balls"),
+        F.sum(scoring.runs_conceded()).alias("runs_conceded"),
     )
 
 
+def player_matches(deliveries: DataFrame) -> DataFrame:
+    """The knocks and the bowling spells of each ``player``, with 0 for the other role's figures."""
+    batting = knocks(deliveries).withColumnRenamed("batter", "player")
+    bowling = bowling_spells(deliveries).withColumnRenamed("bowler", "player")
+    return batting.unionByName(bowling, allowMissingColumns=True).fillna(0)
+
+
 def innings_totals(deliveries: DataFrame) -> DataFrame:
     """One row per match and innings, with its ``team``, ``total`` and ``legal_balls``.
 
@@ -70,3 +97,20 @@ def innings_summary(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
         "sixes",
         "dismissals",
     )
+
+
+def bowling_scorecard(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
+    """Each bowler's figures in each match. A maiden is a full over that cost no run."""
+    is_maiden = (F.col("legal_balls") >= scoring.BALLS_PER_OVER) & (F.col("runs_conceded") == 0)
+    spells = (
+        bowling_spells(deliveries, also_by=["innings", "over_no"])
+        .groupBy("match_id", "bowler")
+        .agg(
+            *sums("legal_balls", "runs_conceded", "wickets"),
+            F.count_if(is_maiden).alias("maidens"),
+        )
+    )
+    economy = scoring.run_rate(F.col("runs_conceded"), F.col("legal_balls"))
+    return with_match(spells, matches).select(
+        *spells.columns, economy.alias("economy"), "match_date", "season_year"
+    )

@@ -1,6 +1,6 @@
 """Report files per season: writing them all, and rewriting the ones that corrections touch."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.functions import scoring
@@ -8,7 +8,7 @@ from tallybook.functions.scoring import BALL_POSITION, CENTURY
 from tallybook.operators.ranking import rank_in_order
 from tallybook.plans.cricket.centuries import milestone_race
 from tallybook.plans.cricket.feed import apply_corrections
-from tallybook.plans.cricket.scorecard import knocks, sums, with_match
+from tallybook.plans.cricket.scorecard import balls_of, knocks, player_matches, sums, with_match
 from tallybook.sources.schemas import INT, LONG, TEXT, record
 from tallybook.sources.season_store import SeasonStore
 
@@ -50,6 +50,33 @@ def season_honours(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
     return ranked.select(HONOURS.names)
 
 
+def season_summary(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
+    """One row per season: its totals, and who made most runs and took most wickets.
+
+    A tie goes to the first name. Nobody leads in a figure that no player got above zero.
+    """
+
+    def leader(figure: str) -> Column:
+        best_first = F.when(F.col(figure) > 0, F.struct(-F.col(figure), "player"))
+        return F.min_by("player", best_first)
+
+    totals = ("runs", "fours", "sixes", "wickets")
+    return (
+        with_match(player_matches(deliveries), matches)
+        .groupBy("season_year", "player")
+        .agg(*sums(*totals), F.count_if(F.col("runs") >= CENTURY).alias("hundreds"))
+        .groupBy("season_year")
+        .agg(
+            F.count("*").alias("players"),
+            *sums(*totals, "hundreds"),
+            leader("runs").alias("top_batter"),
+            F.max("runs").alias("top_runs"),
+            leader("wickets").alias("top_bowler"),
+            F.max("wickets").alias("top_wickets"),
+        )
+    )
+
+
 def batting_totals(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
     """Runs, fours and sixes per season and batter."""
     return (
@@ -67,6 +94,6 @@ def refresh_batting_totals(
     years = touched.agg(F.sort_array(F.collect_set("season_year"))).first()[0]
     if years:
         matches = matches.where(F.year("match_date").isin(years))
-        balls = deliveries.join(matches, "match_id", "left_semi")
-        store.replace_seasons(batting_totals(apply_corrections(balls, corrections), matches))
+        corrected = apply_corrections(balls_of(deliveries, matches), corrections)
+        store.replace_seasons(batting_totals(corrected, matches))
     return years

@@ -2,7 +2,8 @@ WITH positions AS (
     SELECT match_id, innings, over_no, ball_no, count(*) AS versions
     FROM (SELECT DISTINCT * FROM deliveries) GROUP BY ALL
 ), per_innings AS (
-    SELECT match_id, innings, sum(versions) AS versions, count(*) FILTER (versions > 1) AS conflicts,
+    SELECT match_id, innings, sum(versions) AS versions,
+        count(*) FILTER (versions > 1) AS conflicts,
         greatest(max(over_no) + 1, 0) - count(DISTINCT over_no) FILTER (over_no >= 0) AS missing
     FROM positions GROUP BY ALL
 ), faults AS (

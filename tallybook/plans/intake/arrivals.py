@@ -11,10 +11,12 @@ from tallybook.functions.dates import month_start
 from tallybook.functions.file_keys import OTHER, PARQUET, announced_keys, file_format
 from tallybook.functions.money import money_sum
 from tallybook.functions.numbers import or_zero
-from tallybook.operators.ordered import over_groups, running_sum
+from tallybook.operators.groups import join_lookup
+from tallybook.operators.ordered import over_groups, over_small_groups, running_sum
 from tallybook.operators.quantiles import accumulate, percentile
 from tallybook.plans.intake.quality import is_postable, postable_sales
 from tallybook.sources.schemas import TRANSACTIONS
+from tallybook.sources.scratch import materialize
 
 ACCEPTED = 200
 FAILED = 500
@@ -51,6 +53,7 @@ def posting_runs(
     """
     invalid_row = F.when(~is_postable(), F.struct(*TRANSACTIONS.names))
     files = transactions.groupBy("file_key").agg(
+        F.lit(PARQUET).alias("file_format"),
         F.count("*").alias("rows_read"),
         F.count_distinct(invalid_row).alias("rows_rejected"),
         (lines_per_sale * F.count_if(is_postable())).alias("lines_posted"),
@@ -60,9 +63,8 @@ def posting_runs(
         .where(F.col("status_code") == ACCEPTED)
         .select("event_id", "event_time", "file_key", "file_format")
         .distinct()
-        .join(files.withColumn("file_format", F.lit(PARQUET)), ["file_key", "file_format"], "left")
-        .fillna(0)
     )
+    runs = join_lookup(runs, materialize(files), ["file_key", "file_format"], "left").fillna(0)
     runs = over_groups(runs, [], ["event_time", "event_id"], so_far=running_sum("lines_posted"))
     last = F.when(F.col("lines_posted") > 0, last_txn_id + F.col("so_far"))
     return runs.select(
@@ -138,8 +140,9 @@ def arrival_lag(events: DataFrame, transactions: DataFrame) -> DataFrame:
             money_sum(F.when(month_over, F.col("amount"))).alias("prior_amount"),
         )
     )
+    # A month has no more different lags than there are days in the century of two-digit years.
     return (
-        accumulate(lags, ["arrival_month"], "lag", "rows")
+        accumulate(lags, ["arrival_month"], "lag", "rows", over=over_small_groups)
         .groupBy("arrival_month")
         .agg(
             F.sum("rows").alias("txn_rows"),

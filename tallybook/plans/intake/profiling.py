@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallybook.functions.dates import month_start
 from tallybook.functions.numbers import ratio
-from tallybook.operators.quantiles import accumulate, median
+from tallybook.operators.quantiles import accumulate, clamp, median, middle_range
 from tallybook.plans.intake.quality import postable_sales
 from tallybook.sources.scratch import materialize
 
@@ -20,9 +20,15 @@ CANDIDATES = 200
 
 
 def _monthly_median(rates: DataFrame, value: Column, name: str) -> DataFrame:
-    histogram = rates.groupBy("txn_month", value.alias("value")).agg(F.sum("rows").alias("rows"))
-    months = accumulate(histogram, ["txn_month"], "value", "rows").groupBy("txn_month")
-    # Two-digit years allow 1,200 months at most.
+    """One row per month. Two-digit years allow 1,200 months at most, so they can be broadcast."""
+    values = rates.select("txn_month", value.alias("value"))
+    middles = values.groupBy("txn_month").agg(middle_range("value").alias("middle"))
+    histogram = (
+        values.join(F.broadcast(middles), "txn_month")
+        .groupBy("txn_month", clamp("value", "middle").alias("value"))
+        .count()
+    )
+    months = accumulate(histogram, ["txn_month"], "value", "count").groupBy("txn_month")
     return F.broadcast(materialize(months.agg(median("value").alias(name))))
 
 
@@ -30,11 +36,11 @@ def vat_outliers(transactions: DataFrame, spreads: float = OUTLIER_SPREADS) -> D
     """Sales whose vat rate lies more than ``spreads`` times the spread from the month's median.
 
     The spread is the median distance from that median, so the outliers cannot inflate it. Both
-    medians are exact.
+    medians are exact. Sales without a readable date belong to no month, and are left out.
     """
     sales = (
         postable_sales(transactions)
-        .dropna(subset=["txn_date", "vat"])
+        .dropna(subset=["vat"])
         .select(
             "trn_ref_id",
             "file_key",
@@ -44,7 +50,7 @@ def vat_outliers(transactions: DataFrame, spreads: float = OUTLIER_SPREADS) -> D
             ratio("vat", "trn_amount").alias("vat_rate"),
         )
     )
-    rates = materialize(sales.groupBy("txn_month", "vat_rate").agg(F.count("*").alias("rows")))
+    rates = materialize(sales.select("txn_month", "vat_rate"))
     distance = F.abs(F.col("vat_rate") - F.col("median_rate"))
     medians = _monthly_median(rates, F.col("vat_rate"), "median_rate")
     spread = _monthly_median(rates.join(medians, "txn_month"), distance, "spread")

@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tallybook.functions.dates import parse_short_date, repair_date
+from tallybook.functions.dates import format_short_date, parse_short_date, repair_date
 from tallybook.sources.versioned import publish
 
 POSTING_FAULTS = ("missing_date", "missing_amount", "amount_not_positive")
@@ -72,3 +72,18 @@ def repair_dates(transactions: DataFrame) -> DataFrame:
         .withColumn("repair", repair_date("tdate"))
         .select("trn_ref_id", "file_key", "tdate", "repair.*")
     )
+
+
+def resubmission(transactions: DataFrame) -> DataFrame:
+    """The rows that the gate turned away only for the form of their date, rewritten to pass it.
+
+    ``sent_as`` keeps the old text. A day that two year digits cannot express stays rejected.
+    """
+    misdated = check_transactions(transactions).where(F.col("reject_reason") == BAD_DATE)
+    meant = repair_date("tdate")["repaired_date"]
+    return (
+        misdated.withColumns({"sent_as": F.col("tdate"), "meant": meant})
+        .withColumn("tdate", format_short_date("meant"))
+        .where(parse_short_date("tdate") == F.col("meant"))
+        .select(*transactions.columns, "sent_as")
+    )

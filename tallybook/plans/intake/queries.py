@@ -12,6 +12,7 @@ from tallybook.sources.reject_files import read_reject_files, write_reject_files
 from tallybook.sources.schemas import TRANSACTIONS
 from tallybook.sources.scratch import scratch_path
 from tallybook.sources.tables import read_table, read_tables
+from tallybook.sources.versioned import publish
 
 
 def arrival_dispatch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,6 +63,14 @@ def txn_date_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.repair_dates(read_table(spark, data_dir, "source_txn"))
 
 
+def txn_resubmission(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store the rejects that a repaired date makes valid, ready to be sent in again."""
+    repaired = quality.resubmission(read_table(spark, data_dir, "source_txn"))
+    return publish(repaired, f"{output_dir or scratch_path(spark)}/resubmission")
+
+
 def txn_vat_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions whose vat is far out of line with the sale."""
     return profiling.vat_outliers(read_table(spark, data_dir, "source_txn"))

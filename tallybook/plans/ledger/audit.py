@@ -2,13 +2,13 @@
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.functions.money import CREDIT, DEBIT, money_sum
 from tallybook.functions.numbers import or_zero
 from tallybook.operators.components import connected_components
-from tallybook.operators.groups import with_group_totals
+from tallybook.operators.groups import join_lookup, with_group_totals
 from tallybook.operators.ordered import number_rows, over_groups, running_sum
 from tallybook.plans.intake.quality import is_postable
 from tallybook.plans.ledger.posting import AMOUNT_COLUMNS, SHOP_SYSTEM_ID, last_txn_id
@@ -21,17 +21,18 @@ SAMPLING_INTERVAL = Decimal("10000.00")
 SALE = ["source_system_id", "source_system_txn_id"]
 
 
-def with_master_checks(rows: DataFrame, accounts: DataFrame, source_systems: DataFrame) -> DataFrame:
+def with_master_checks(
+    rows: DataFrame, accounts: DataFrame, source_systems: DataFrame
+) -> DataFrame:
     """Add the flags ``unknown_account`` and ``unknown_system``; null is never known."""
-    known_accounts = accounts.select("acc_no", F.lit(False).alias("unknown_account"))
-    known_systems = source_systems.select(
-        F.col("system_id").alias("source_system_id"), F.lit(False).alias("unknown_system")
-    )
-    return (
-        rows.join(known_accounts, "acc_no", "left")
-        .join(known_systems, "source_system_id", "left")
-        .fillna({"unknown_account": True, "unknown_system": True})
-    )
+    masters = {
+        "unknown_account": accounts.select("acc_no"),
+        "unknown_system": source_systems.select(F.col("system_id").alias("source_system_id")),
+    }
+    for flag, known in masters.items():
+        marked = join_lookup(rows, known.withColumn(flag, F.lit(False)), known.columns, "left")
+        rows = marked.fillna({flag: True})
+    return rows
 
 
 def integrity_findings(
@@ -77,7 +78,7 @@ def reverse_double_postings(ledger: VersionedTable) -> DataFrame:
     stored = ledger.read()
     is_reversal = F.col("reverses_txn_id").isNotNull()
     opposite = F.when(F.col("txn_type") == CREDIT, DEBIT).otherwise(CREDIT)
-    due = (
+    due = materialize(
         surplus_copies(stored.where(~is_reversal))
         .withColumnRenamed("txn_id", "reverses_txn_id")
         .join(stored.where(is_reversal), "reverses_txn_id", "left_anti")
@@ -94,13 +95,17 @@ def monetary_unit_sample(ledger: DataFrame, interval: Decimal = SAMPLING_INTERVA
     """
     size, running = F.abs(or_zero("txn_amt")), F.col("running_amount").cast(MONEY_TOTAL)
     lines = ledger.select("txn_id", "acc_no", "txn_amt")
-    points_so_far, points_before = (
-        F.call_function("div", amount, F.lit(interval)) for amount in (running, running - size)
-    )
+
+    def points_up_to(amount: Column) -> Column:
+        return F.call_function("div", amount, F.lit(interval))
+
+    # Whole-number division of decimals is slow, so an ordinary one rules most lines out first.
+    passes_a_point = F.floor(running / interval).cast("long") * interval > running - size
+    hits = points_up_to(running) - points_up_to(running - size)
     return (
         over_groups(lines, [], ["txn_id"], running_amount=running_sum(size))
-        .where(running % interval < size)
-        .select(*lines.columns, running, (points_so_far - points_before).alias("hits"))
+        .where(passes_a_point & (hits > 0))
+        .select(*lines.columns, running, hits.alias("hits"))
     )
 
 
@@ -147,7 +152,7 @@ def linked_groups(ledger: DataFrame) -> DataFrame:
     vouchers = lines.where(F.col("voucher_code") != "").select("voucher_code", "node")
     links = with_group_totals(vouchers, ["voucher_code"], lowest=F.min("node"))
     components = connected_components(links.select("node", "lowest"))
-    grouped = lines.join(components, "node", "left").select(
+    grouped = join_lookup(lines.drop("voucher_code"), components, ["node"], "left").select(
         "txn_id", F.coalesce("component", "node").alias("group_id")
     )
     return with_group_totals(materialize(grouped), ["group_id"], group_lines=F.count("*"))

@@ -6,12 +6,12 @@ The put with the latest ``put_at`` wins, then the highest ``put_id``. Its nulls
 import datetime
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallybook.functions.dates import month_start
 from tallybook.functions.money import money_sum, signed_amount
-from tallybook.operators.groups import by_group_size
+from tallybook.operators.groups import materialize_groups
 from tallybook.operators.keyed import latest_per_key, upsert
 from tallybook.operators.ordered import (
     following,
@@ -53,14 +53,13 @@ def version_history(ledger: DataFrame, puts: DataFrame) -> DataFrame:
 
     A put that changes nothing makes no version. Only lines that have puts are sorted.
     """
-    changed_ids = materialize(_keyed(puts).groupBy("txn_id").agg(F.count("*").alias("group_rows")))
+    puts_per_line = _keyed(puts).groupBy("txn_id").agg(F.count("*").alias("puts"))
+    changed_ids, busy_lines = materialize_groups(puts_per_line, ["txn_id"], "puts")
     originals = ledger.join(changed_ids, "txn_id", "left_semi")
-    versions = by_group_size(
+    versions = busy_lines.route(
         _keyed(puts).unionByName(originals, allowMissingColumns=True),
-        ["txn_id"],
         ordinary=lambda states: _versions(states, over_small_groups),
         hot=lambda states: _versions(states.distinct(), over_groups),
-        sizes=changed_ids,
     )
     untouched = ledger.join(changed_ids, "txn_id", "left_anti").withColumn("version_no", F.lit(1))
     return versions.unionByName(untouched, allowMissingColumns=True).select(
@@ -77,7 +76,9 @@ def _versions(states: DataFrame, over: Callable[..., DataFrame]) -> DataFrame:
     content = F.struct(*LINE_ATTRIBUTES.names)
     states = over(states, ["txn_id"], PUT_ORDER, before=previous(content))
     changes = states.where(~content.eqNullSafe(F.col("before"))).drop("before")
-    return over(changes, ["txn_id"], PUT_ORDER, version_no=row_number(), valid_to=following("put_at"))
+    return over(
+        changes, ["txn_id"], PUT_ORDER, version_no=row_number(), valid_to=following("put_at")
+    )
 
 
 def as_of(history: DataFrame, moment: datetime.datetime) -> DataFrame:
@@ -88,6 +89,31 @@ def as_of(history: DataFrame, moment: datetime.datetime) -> DataFrame:
     return history.where(begun & not_over).select(LEDGER.names)
 
 
+def balances_as_written(history: DataFrame) -> DataFrame:
+    """Each account as it stood after every day on which a write touched it.
+
+    A version of a line counts from the day it was written, and is taken back on the day it was
+    replaced. The row with a null ``written_on`` is the account before any write.
+    """
+    ends = F.stack(F.lit(2), "valid_from", F.lit(1), "valid_to", F.lit(-1)).alias("at", "sign")
+    movement = money_sum(F.col("sign") * signed_amount())
+    days = (
+        history.select("*", ends)
+        .where((F.col("sign") > 0) | F.col("at").isNotNull())
+        .groupBy("acc_no", F.col("at").cast("date").alias("written_on"))
+        .agg(F.sum("sign").alias("lines"), movement.alias("movement"))
+    )
+    # One row per day, however busy the account.
+    so_far = Window.partitionBy("acc_no").orderBy("written_on")
+    return days.select(
+        "acc_no",
+        "written_on",
+        F.sum("lines").over(so_far).alias("line_count"),
+        "movement",
+        F.sum("movement").over(so_far).cast(MONEY_TOTAL).alias("balance"),
+    )
+
+
 def restatement(ledger: DataFrame, puts: DataFrame) -> DataFrame:
     """The accounts and months whose line count or signed amount the puts changed."""
     winners = materialize(winning_puts(puts))

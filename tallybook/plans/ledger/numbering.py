@@ -4,9 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.functions.money import money_sum
+from tallybook.functions.numbers import bit_set
 from tallybook.operators.ordered import following, number_rows, over_groups
 from tallybook.plans.ledger.posting import last_txn_id
 
+# A block's ids and the edge after them must fit in the bits of one number.
+IDS_PER_BLOCK = 32
+
 
 def renumber(ledger: DataFrame) -> DataFrame:
     """Gap-free new ids by date, undated lines first, starting above the old so none is reused."""
@@ -15,17 +19,10 @@ def renumber(ledger: DataFrame) -> DataFrame:
 
 
 def id_ranges(ledger: DataFrame) -> DataFrame:
-    """The unbroken runs of ids, each with the number of unused ids after it.
-
-    Every id opens a run at itself and closes one at the id after. Inside a run these cancel, mostly
-    before the shuffle, so only the ends of runs are left to be put in order.
-    """
-    txn_id, edge, next_edge = F.col("txn_id"), F.col("edge"), F.col("next_edge")
-    ends = F.stack(F.lit(2), txn_id, F.lit(1), txn_id + 1, F.lit(-1)).alias("edge", "opens")
-    edges = ledger.select(ends).groupBy("edge").agg(F.sum("opens").alias("opens"))
-    edges = over_groups(edges.where(F.col("opens") != 0), [], ["edge"], next_edge=following(edge))
+    """The unbroken runs of ids, each with the number of unused ids after it."""
+    edge, next_edge, opens = F.col("edge"), F.col("next_edge"), F.col("opens") > 0
+    edges = over_groups(_run_edges(ledger), [], ["edge"], next_edge=following(edge))
     # A run and the gap after it meet at the run's closing edge.
-    opens = F.col("opens") > 0
     runs = edges.groupBy(F.when(opens, next_edge).otherwise(edge).alias("end")).agg(
         F.min(edge).alias("first_txn_id"),
         F.max(F.when(~opens, next_edge - edge)).alias("gap_after"),
@@ -39,6 +36,26 @@ def id_ranges(ledger: DataFrame) -> DataFrame:
     )
 
 
+def _run_edges(ledger: DataFrame) -> DataFrame:
+    """Each ``edge`` where a run ``opens`` (1) or has just ended (-1).
+
+    Ids are shuffled as one bitmap per block. A run that goes on in the next block closes and opens
+    at the same edge, and these cancel.
+    """
+    place = F.pmod("txn_id", F.lit(IDS_PER_BLOCK)).cast("int")
+    block_start = (F.col("txn_id") - place).alias("first")
+    blocks = ledger.groupBy(block_start).agg(bit_set(place).alias("used"))
+    changes = F.col("used").bitwiseXOR(F.shiftleft("used", 1))
+    places = F.sequence(F.lit(0), F.lit(IDS_PER_BLOCK))
+    return (
+        blocks.withColumn("place", F.explode(places))
+        .where(F.bit_get(changes, "place") == 1)
+        .groupBy((F.col("first") + F.col("place")).alias("edge"))
+        .agg(F.sum(2 * F.bit_get("used", "place") - 1).alias("opens"))
+        .where(F.col("opens") != 0)
+    )
+
+
 def daily_control_totals(ledger: DataFrame) -> DataFrame:
     """Count, id span and amount of each day's lines, to check that a batch landed once."""
     return ledger.groupBy("txn_date").agg(

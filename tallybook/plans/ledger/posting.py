@@ -1,13 +1,14 @@
 """Turning sales into ledger lines with consecutive ids."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallybook.functions.money import CREDIT, voucher_code
-from tallybook.operators.groups import join_null_safe
-from tallybook.operators.ordered import number_rows
+from tallybook.operators.groups import join_lookup
+from tallybook.operators.ordered import number_rows, over_groups, running_sum
 from tallybook.plans.intake.quality import is_postable, postable_sales
 from tallybook.sources.schemas import LEDGER, LINE_ATTRIBUTES, MONEY
+from tallybook.sources.scratch import materialize
 
 SHOP_SYSTEM_ID = 2
 # The credits that every sale makes: the amount, and the name of the account it goes to.
@@ -20,6 +21,7 @@ AMOUNT_COLUMNS = tuple(STANDARD_POSTINGS)
 POSTED = "posted"
 UNKNOWN_ACCOUNT = "unknown_account"
 
+_SALE_ORDER = ["txn_date", "trn_ref_id", "code", *AMOUNT_COLUMNS, "file_key"]
 _LINE_NAMES = {"trn_ref_id": "source_system_txn_id", "code": "voucher_code"}
 
 
@@ -28,44 +30,16 @@ def last_txn_id(ledger: DataFrame) -> int:
     return ledger.agg(F.max("txn_id")).first()[0] or 0
 
 
-def _standard_lines(sales: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Each sale once per standard posting, which ``posting_no`` counts from 1, in a single pass.
-
-    A name that several accounts share means the highest number, and an unknown name means null.
-    """
-    numbers = accounts.agg(
-        *(
-            F.max(F.when(F.col("acc_name") == name, F.col("acc_no"))).alias(amount)
-            for amount, name in STANDARD_POSTINGS.items()
-        )
-    ).first()
-    postings = [
-        F.struct(
-            F.lit(posting_no).alias("posting_no"),
-            F.lit(numbers[amount]).cast("long").alias("acc_no"),
-            F.col(amount).alias("txn_amt"),
-        )
-        for posting_no, amount in enumerate(AMOUNT_COLUMNS, start=1)
-    ]
-    return sales.withColumnsRenamed(_LINE_NAMES).select(
-        "*",
-        F.inline(F.array(*postings)),
-        F.lit(CREDIT).alias("txn_type"),
-        F.lit(SHOP_SYSTEM_ID).cast("long").alias("source_system_id"),
-    )
-
-
 def number_standard_lines(transactions: DataFrame, accounts: DataFrame, after: int) -> DataFrame:
     """Three lines per postable transaction, with its ``file_key``, under ids above ``after``.
 
     Ids ascend with the date, undated lines first, and are the same whenever the input is. Sales
     are numbered before they are tripled, which keeps their lines together and the shuffle small.
     """
-    order = ["txn_date", "trn_ref_id", "code", *AMOUNT_COLUMNS, "file_key"]
-    sales = number_rows(postable_sales(transactions).select(order), order, "sale_no", first=0)
-    txn_id = after + F.col("sale_no") * len(STANDARD_POSTINGS) + F.col("posting_no")
-    lines = _standard_lines(sales, accounts).withColumn("txn_id", txn_id)
-    return lines.select(*LEDGER.names, "file_key")
+    sales = postable_sales(transactions).select(_SALE_ORDER)
+    numbered = number_rows(sales, _SALE_ORDER, "sale_no", first=0)
+    first_id = after + 1 + F.col("sale_no") * len(STANDARD_POSTINGS)
+    return _lines(numbered, _postings(_account_numbers(accounts)), first_id)
 
 
 def unposted_lines(transactions: DataFrame, accounts: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -73,20 +47,56 @@ def unposted_lines(transactions: DataFrame, accounts: DataFrame, ledger: DataFra
 
     Of several postable rows with one reference, the first by file and then by content counts.
     """
+    numbers = _account_numbers(accounts)
     first = F.min(F.struct("file_key", "tdate", *AMOUNT_COLUMNS, "code")).alias("first")
     originals = transactions.where(is_postable()).groupBy("trn_ref_id").agg(first)
-    proposed = _standard_lines(postable_sales(originals.select("trn_ref_id", "first.*")), accounts)
-
-    identity = ["source_system_txn_id", "acc_no"]
-    held = ledger.where(F.col("source_system_id") == SHOP_SYSTEM_ID).select(identity).distinct()
-    missing = join_null_safe(proposed, held, identity, "left_anti")
-    numbered = number_rows(
-        missing.select(*LINE_ATTRIBUTES.names, "file_key", "posting_no"),
-        ["txn_date", "source_system_txn_id", "posting_no"],
-        "txn_id",
-        first=last_txn_id(ledger) + 1,
+    is_held = [F.bool_or(F.col("acc_no").eqNullSafe(number)) for number in numbers.values()]
+    held = (
+        ledger.where(F.col("source_system_id") == SHOP_SYSTEM_ID)
+        .groupBy(F.col("source_system_txn_id").alias("trn_ref_id"))
+        .agg(F.array(*is_held).alias("held"))
+    )
+    sales = postable_sales(originals.select("trn_ref_id", "first.*")).select(_SALE_ORDER)
+    due = F.filter(_postings(numbers), lambda _, index: ~F.col("held")[index].eqNullSafe(True))
+    numbered = over_groups(
+        sales.join(held, "trn_ref_id", "left").withColumn("lines", F.size(due)),
+        [],
+        ["txn_date", "trn_ref_id"],
+        lines_so_far=running_sum("lines"),
     )
-    return numbered.select(*LEDGER.names, "file_key")
+    return _lines(numbered, due, last_txn_id(ledger) + 1 + F.col("lines_so_far") - F.col("lines"))
+
+
+def _account_numbers(accounts: DataFrame) -> dict[str, int | None]:
+    """The account of each standard posting: the highest of its name, None if there is none."""
+    highest = [
+        F.max(F.when(F.col("acc_name") == name, F.col("acc_no"))).alias(amount)
+        for amount, name in STANDARD_POSTINGS.items()
+    ]
+    return accounts.agg(*highest).first().asDict()
+
+
+def _postings(account_numbers: dict[str, int | None]) -> Column:
+    """A sale's standard postings, as an array of account and amount."""
+    return F.array(
+        *(
+            F.struct(F.lit(number).cast("long").alias("acc_no"), F.col(amount).alias("txn_amt"))
+            for amount, number in account_numbers.items()
+        )
+    )
+
+
+def _lines(sales: DataFrame, postings: Column, first_id: Column) -> DataFrame:
+    """A credit for each of a sale's ``postings``, under consecutive ids from its ``first_id``."""
+    posted = sales.select("*", F.posexplode(postings).alias("index", "posting"))
+    lines = posted.withColumnsRenamed(_LINE_NAMES).select(
+        "*",
+        "posting.*",
+        (first_id + F.col("index")).alias("txn_id"),
+        F.lit(CREDIT).alias("txn_type"),
+        F.lit(SHOP_SYSTEM_ID).cast("long").alias("source_system_id"),
+    )
+    return lines.select(*LEDGER.names, "file_key")
 
 
 def lines_by_rules(transactions: DataFrame, rules: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -98,13 +108,12 @@ def lines_by_rules(transactions: DataFrame, rules: DataFrame, accounts: DataFram
     numbers = accounts.groupBy("acc_name").agg(F.max("acc_no").alias("acc_no"))
     # A sale offers its amounts in slots from 1, and a null in slot 0, where unknown names land.
     slot = F.array_position(F.lit(list(AMOUNT_COLUMNS)), F.col("amount_column"))
-    rules = rules.join(numbers, "acc_name", "left").withColumn("slot", slot)
+    rules = materialize(rules.join(numbers, "acc_name", "left").withColumn("slot", slot))
     slots = F.posexplode(F.array(F.lit(None).cast(MONEY), *AMOUNT_COLUMNS))
     sales = postable_sales(transactions).withColumnsRenamed(_LINE_NAMES)
     status = F.when(F.col("acc_no").isNull(), UNKNOWN_ACCOUNT).otherwise(POSTED)
     return (
-        sales.select("*", slots.alias("slot", "txn_amt"))
-        .join(rules, "slot")
+        join_lookup(sales.select("*", slots.alias("slot", "txn_amt")), rules, ["slot"])
         .where(F.col("txn_amt").isNotNull() | ~F.col("skip_null"))
         .select("rule_no", *LINE_ATTRIBUTES.names, status.alias("status"))
     )

@@ -1,7 +1,7 @@
 """The ledger jobs and reports bound to the tables of a data folder.
 
 Jobs that store something do so under ``output_dir``, or in scratch space if none is given. The
-data folder is never written to: the first run copies ``ledger_txn`` to the stored ledger.
+data folder is never written to: the stored ledger builds on ``ledger_txn`` where it lies.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,14 +13,14 @@ from tallybook.plans.ledger.books import Books, load_master_puts
 from tallybook.plans.ledger.posting_job import PostingJob
 from tallybook.sources.schemas import LEDGER
 from tallybook.sources.scratch import scratch_path
-from tallybook.sources.tables import read_table, read_tables
+from tallybook.sources.tables import read_table, read_tables, table_path
 from tallybook.sources.versioned import publish
 
 
 def open_books(spark: SparkSession, data_dir: str, output_dir: str | None) -> Books:
     """The books under ``output_dir``, whose ledger starts as the data folder's ``ledger_txn``."""
     books = Books(spark, output_dir or scratch_path(spark))
-    books.ledger.create(read_table(spark, data_dir, "ledger_txn"))
+    books.ledger.adopt(table_path(data_dir, "ledger_txn"))
     return books
 
 
@@ -88,6 +88,12 @@ def ledger_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.restatement(*read_tables(spark, data_dir, "ledger_txn", "ledger_puts"))
 
 
+def account_balances_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each account's balance was believed to be after every day of keyed writes."""
+    history = changes.version_history(*read_tables(spark, data_dir, "ledger_txn", "ledger_puts"))
+    return changes.balances_as_written(history)
+
+
 def ledger_renumber(spark: SparkSession, data_dir: str) -> DataFrame:
     """The map from the ledger's ids to gap-free ones in date order."""
     return numbering.renumber(read_table(spark, data_dir, "ledger_txn"))

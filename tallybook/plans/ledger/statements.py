@@ -111,7 +111,8 @@ def monthly_tax_summary(
             *(total(F.col("acc_name") == levy).alias(levy) for levy in LEVIES),
         )
     )
-    return months.join(source_systems, F.col("source_system_id") == F.col("system_id"), "left").select(
+    systems = source_systems.withColumnRenamed("system_id", "source_system_id")
+    return months.join(systems, "source_system_id", "left").select(
         "source_system_id",
         "txn_month",
         "system_name",

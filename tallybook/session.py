@@ -1,6 +1,7 @@
 """The Spark session that the command line starts, and the settings the jobs are tuned for."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -11,12 +12,15 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split an oversized join partition even when that costs one more shuffle afterwards.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Skip sorting both sides of a join when every partition of one side turns out small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Parquet files grow in memory, so judge what is small enough to broadcast more cautiously.
     "spark.sql.sources.fileCompressionFactor": "4",
     # The steps of an iteration or a stream repeat more generated classes than the default keeps.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Recording a Python call site for every expression slows the iterative jobs down.
+    # Recording every expression's call site and every plan in full slows jobs of many steps down.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
 }
 
 
@@ -24,6 +28,7 @@ def local_settings(cores: int) -> dict[str, str]:
     """Settings for a single machine, where Spark's cluster-sized defaults only add overhead."""
     return {
         "spark.master": f"local[{cores}]",
+        "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
         "spark.sql.files.openCostInBytes": str(256 * 2**10),
@@ -34,10 +39,32 @@ def local_settings(cores: int) -> dict[str, str]:
 
 def build_session(name: str = "tallybook", extra: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session; master, memory and parallelism come from ``spark-submit``."""
-    return SparkSession.builder.appName(name).config(map={**SETTINGS, **(extra or {})}).getOrCreate()
+    settings = {**SETTINGS, **(extra or {})}
+    return SparkSession.builder.appName(name).config(map=settings).getOrCreate()
 
 
 def shuffle_tasks(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def tasks_for(spark: SparkSession, rows: int, least_per_task: int) -> int:
+    """As many of the session's shuffle tasks as so many ``rows`` can keep busy."""
+    return min(shuffle_tasks(spark), rows // least_per_task + 1)
+
+
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply ``settings`` to the session for the length of the block."""
+    earlier = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -7,7 +7,6 @@ The options here follow RFC 4180 instead: null is an empty field and empty text
 from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from tallybook.sources.tables import conform

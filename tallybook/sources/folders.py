@@ -1,5 +1,7 @@
 """Folder operations on whichever file system Spark itself would use for a path."""
 
+from contextlib import closing
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -24,9 +26,29 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
-def absolute_uri(spark: SparkSession, path: str) -> str:
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file; an existing file is an error."""
+    file_system, location = locate(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
+    file_system, location = locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def qualified(spark: SparkSession, path: str) -> str:
     """``path`` with its scheme and authority, so that it means the same on every machine."""
     file_system, location = locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def absolute_uri(spark: SparkSession, path: str) -> str:
+    """The :func:`qualified` path, percent-encoded for libraries that expect a strict URI."""
+    file_system, location = locate(spark, path)
     return file_system.makeQualified(location).toUri().toASCIIString()
 
 

@@ -12,7 +12,7 @@ _PARQUET_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": "*.[pP][aA][r
 
 
 def read_landing(spark: SparkSession, root: str) -> DataFrame:
-    """The rows of all Parquet files below ``root``, each with its path from there as ``file_key``."""
+    """The rows of all Parquet files below ``root``, with their path from there as ``file_key``."""
     return _load(spark, spark.read, root)
 
 

@@ -20,12 +20,15 @@ from pyspark.sql import functions as F
 
 from tallybook.functions.file_keys import REJECT_FOLDER, reject_path
 from tallybook.operators.groups import with_group_totals
+from tallybook.session import tasks_for
 from tallybook.sources import csv_files, folders
-from tallybook.sources.csv_files import ROWS_PER_FILE
 from tallybook.sources.schemas import LANDED_TRANSACTIONS
 from tallybook.sources.scratch import materialize_measuring
 from tallybook.sources.tables import literal_table
 
+ROWS_PER_FILE = 50_000
+# Most files have a handful of rejects, so a task's work is in creating files, not in their bytes.
+LEAST_ROWS_PER_TASK = 2_000
 # File systems refuse names much longer than this.
 _LONGEST_PATH_BYTES = 255
 
@@ -34,19 +37,23 @@ _Batches = Iterator[pa.RecordBatch]
 
 def write_reject_files(rejects: DataFrame, root: str, rows_per_file: int = ROWS_PER_FILE) -> int:
     """Write the distinct ``rejects`` of each ``file_key`` under ``root``; return their number."""
-    columns = LANDED_TRANSACTIONS.names
+    spark, columns = rejects.sparkSession, LANDED_TRANSACTIONS.names
     rejects, found = materialize_measuring(rejects.select(columns).distinct(), rows=F.count("*"))
     if not found["rows"]:
         return 0
 
-    sized = with_group_totals(rejects, ["file_key"], file_rows=F.count("*"))
-    part = F.pmod(F.xxhash64(*columns), F.ceil(F.col("file_rows") / rows_per_file))
-    lines = sized.select(
+    part = F.lit(0)
+    if found["rows"] > rows_per_file:
+        # The rejects of one huge file are split into parts, which different tasks can write.
+        rejects = with_group_totals(rejects, ["file_key"], file_rows=F.count("*"))
+        part = F.pmod(F.xxhash64(*columns), F.ceil(F.col("file_rows") / rows_per_file))
+    lines = rejects.select(
         F.format_string("%s/%s-%05d.csv", _folder(), F.md5("file_key"), part).alias("target"),
         F.to_csv(F.struct(*columns), csv_files.WRITE_OPTIONS).alias("line"),
     )
-    writer = _line_writer(folders.absolute_uri(rejects.sparkSession, root), ",".join(columns))
-    by_file = lines.repartition("target").sortWithinPartitions("target", "line")
+    tasks = tasks_for(spark, found["rows"], LEAST_ROWS_PER_TASK)
+    by_file = lines.repartition(tasks, "target").sortWithinPartitions("target", "line")
+    writer = _line_writer(folders.absolute_uri(spark, root), ",".join(columns))
     by_file.mapInArrow(writer, "target string").write.format("noop").mode("append").save()
     return found["rows"]
 

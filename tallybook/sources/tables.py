@@ -1,4 +1,4 @@
-"""The input tables of a data folder, where table ``name`` is the file or folder ``name.parquet``."""
+"""The tables of a data folder, where table ``name`` is the file or folder ``name.parquet``."""
 
 from collections.abc import Iterable
 

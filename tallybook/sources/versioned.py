@@ -18,8 +18,9 @@ from tallybook.operators.keyed import latest_per_key, rows_for_keys
 from tallybook.sources import csv_files, folders
 from tallybook.sources.tables import conform, literal_table
 
-FULL, APPEND, PUT = "full", "append", "put"
-_FOLDER_NAME = re.compile(rf"commit=(\d+)-({FULL}|{APPEND}|{PUT})(?:-(.+))?")
+FULL, ADOPTED, APPEND, PUT = "full", "adopted", "append", "put"
+_FOLDER_NAME = re.compile(rf"commit=(\d+)-({FULL}|{ADOPTED}|{APPEND}|{PUT})(?:-(.+))?")
+_MARKER = "_SUCCESS"
 
 
 @dataclass(frozen=True)
@@ -62,9 +63,7 @@ class CommitFolders:
         """Commit ``rows``, unless ``label`` is committed already. Absent columns are null."""
         if earlier := self.labelled(label):
             return earlier
-        number = next((commit.number for commit in self._newest_first()), 0) + 1
-        name = "-".join(filter(None, (f"commit={number:09d}", kind, label)))
-        commit = Commit(number, kind, label, f"{self.path}/{name}")
+        commit = self._next(kind, label)
         writer = conform(rows, self.schema).write.partitionBy(*self.partition_by)
         if self.file_format == "csv":
             writer = writer.options(**csv_files.WRITE_OPTIONS)
@@ -72,6 +71,24 @@ class CommitFolders:
         writer.save(commit.path, self.file_format)
         return commit
 
+    def adopt(self, source: str) -> None:
+        """Commit the files at ``source`` where they lie, by noting their location."""
+        if not folders.exists(self.spark, source):
+            raise FileNotFoundError(source)
+        folder = self._next(ADOPTED).path
+        folders.write_text(self.spark, f"{folder}/_source", folders.qualified(self.spark, source))
+        folders.write_text(self.spark, f"{folder}/{_MARKER}", "")
+
+    def scan_adopted(self, commit: Commit) -> DataFrame:
+        """The rows that an :meth:`adopt` commit stands for."""
+        source = folders.read_text(self.spark, f"{commit.path}/_source")
+        return self.spark.read.load(source, self.file_format, self.schema)
+
+    def superseded(self) -> list[Commit]:
+        """The commits from before the last full one, which new readers no longer open."""
+        oldest = min((commit.number for commit in self.current()), default=0)
+        return [commit for commit in self._newest_first() if commit.number < oldest]
+
     def scan(self, paths: Sequence[str]) -> DataFrame:
         """The rows under ``paths``, with a ``commit`` column that sorts oldest first."""
         if not paths:
@@ -82,13 +99,18 @@ class CommitFolders:
         layout = StructType(list(self.schema)).add("commit", "string")
         return reader.load(list(paths), self.file_format, layout).select(layout.names)
 
+    def _next(self, kind: str, label: str | None = None) -> Commit:
+        number = next((commit.number for commit in self._newest_first()), 0) + 1
+        name = "-".join(filter(None, (f"commit={number:09d}", kind, label)))
+        return Commit(number, kind, label, f"{self.path}/{name}")
+
     def _newest_first(self) -> Iterator[Commit]:
         for name in reversed(folders.list_names(self.spark, self.path)):
             if parts := _FOLDER_NAME.fullmatch(name):
                 yield Commit(int(parts[1]), parts[2], parts[3], f"{self.path}/{name}")
 
     def _is_whole(self, commit: Commit) -> bool:
-        return folders.exists(self.spark, f"{commit.path}/_SUCCESS")
+        return folders.exists(self.spark, f"{commit.path}/{_MARKER}")
 
 
 class VersionedTable:
@@ -125,6 +147,14 @@ class VersionedTable:
         if not self.exists():
             self.replace(self.read() if rows is None else rows)
 
+    def adopt(self, source: str) -> None:
+        """Like :meth:`create`, from the Parquet files at ``source`` and without copying them.
+
+        Those files are never written to. They must stay as they are until the table is compacted.
+        """
+        if not self.exists():
+            self.commits.adopt(source)
+
     def replace(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Make ``rows`` the whole table."""
         return self._write(rows, FULL, label)
@@ -149,6 +179,8 @@ class VersionedTable:
             return self.commits.scan([commit.path for commit in commits if commit.kind in kinds])
 
         rows = scan(FULL, APPEND)
+        if commits and commits[0].kind == ADOPTED:
+            rows = rows.unionByName(self.commits.scan_adopted(commits[0]), allowMissingColumns=True)
         if put_count := sum(commit.kind == PUT for commit in commits):
             puts = scan(PUT)
             latest = puts if put_count == 1 else latest_per_key(puts, self.key, ["commit"])

@@ -16,7 +16,7 @@ BALANCES = record(acc_no=LONG, line_count=LONG, balance=MONEY_TOTAL, last_put_at
 
 
 def ledger_balances(puts: DataFrame, books: Books) -> StreamJob:
-    """Apply puts to the books' ledger, of which this must be the only writer, and keep ``balances``.
+    """Apply puts to the books' ledger, as its only writer, and keep table ``balances`` current.
 
     A put applies only if it is later than the one that its line came from. The ledger is summed
     once; after that a batch adds its lines and takes back the ones they overwrite.

@@ -1,12 +1,12 @@
 """Starting, resuming and replaying a streaming job."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tallybook.session import temporary_settings
 from tallybook.sources.scratch import scratch_scope
 
 # State is never evicted, so unless the session says otherwise it is kept on disk, not on the heap.
@@ -36,7 +36,9 @@ class StreamJob:
         """Work off what has arrived and stop, or keep going ``every`` so often (``"1 minute"``)."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.updates.writeStream.outputMode("update").trigger(**trigger)
-        with _state_defaults(self.updates.sparkSession):
+        spark = self.updates.sparkSession
+        state = {name: spark.conf.get(name, usual) for name, usual in STATE_DEFAULTS.items()}
+        with temporary_settings(spark, state):
             return writer.foreachBatch(self._handle).start(checkpointLocation=self.checkpoint)
 
     def catch_up(self) -> DataFrame:
@@ -49,15 +51,3 @@ class StreamJob:
         query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         with scratch_scope(spark):
             self.store(batch, f"{query_id}-{batch_id}")
-
-
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    unset = [name for name in STATE_DEFAULTS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, STATE_DEFAULTS[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

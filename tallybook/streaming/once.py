@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallybook.operators.hot_keys import HotKeys
 from tallybook.sources.scratch import materialize
 from tallybook.sources.versioned import VersionedTable
 
@@ -28,18 +29,22 @@ def live_table(
 def append_unseen(seen: VersionedTable, batch: DataFrame, near: str, label: str) -> DataFrame:
     """Append the batch's distinct rows that ``seen`` lacks, and return them.
 
-    Rows are stored in order of the non-null column ``near``, and only those that share a value of
-    it with the batch are read back.
+    Rows that share the non-null column ``near`` are stored together, unless they are too many for
+    one task, and only those that share a value of it with the batch are read back.
     """
     earlier = seen.read(batch.select(near).distinct(), before=label)
-    unseen = (
-        earlier.withColumn("_is_new", F.lit(False))
-        .unionByName(batch.withColumn("_is_new", F.lit(True)))
-        .groupBy(seen.schema.names)
-        .agg(F.bool_and("_is_new").alias("_is_new"))
-        .where("_is_new")
+    rows = earlier.withColumn("_is_new", F.lit(False)).unionByName(
+        batch.withColumn("_is_new", F.lit(True))
+    )
+
+    def unseen(part: DataFrame) -> DataFrame:
+        distinct = part.groupBy(seen.schema.names).agg(F.bool_and("_is_new").alias("_is_new"))
+        return distinct.where("_is_new").sortWithinPartitions(near)
+
+    new_rows = HotKeys.estimate(rows, [near]).route(
+        rows, ordinary=lambda part: unseen(part.repartition(near)), hot=unseen
     )
-    return seen.append(unseen.sortWithinPartitions(near), label)
+    return seen.append(new_rows, label)
 
 
 def first_sightings(stream: DataFrame, columns: Sequence[str]) -> DataFrame:

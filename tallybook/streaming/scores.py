@@ -7,9 +7,7 @@ from tallybook.functions import scoring
 from tallybook.functions.scoring import BALL_ORDER, CENTURY
 from tallybook.operators.race import first_to_reach
 from tallybook.operators.ranking import rank_with_ties
-from tallybook.plans.cricket.centuries import KNOCK
-from tallybook.plans.cricket.leaderboards import bowling_spells
-from tallybook.plans.cricket.scorecard import knocks, with_match
+from tallybook.plans.cricket.scorecard import KNOCK, player_matches, with_match
 from tallybook.sources.schemas import DELIVERIES, INT, LONG, TEXT, record
 from tallybook.sources.versioned import VersionedTable
 from tallybook.streaming.job import StreamJob
@@ -39,10 +37,7 @@ def season_leaderboard(balls: DataFrame, matches: DataFrame, output_dir: str) ->
 
     def store(batch: DataFrame, label: str) -> None:
         new_balls = append_unseen(counted, batch, "match_id", label)
-        batting = knocks(new_balls).withColumnRenamed("batter", "player")
-        bowling = bowling_spells(new_balls).withColumnRenamed("bowler", "player")
-        figures = batting.unionByName(bowling, allowMissingColumns=True).fillna(0)
-        add_to_totals(totals, with_match(figures, matches), label)
+        add_to_totals(totals, with_match(player_matches(new_balls), matches), label)
 
     def ranked() -> DataFrame:
         table = rank_with_ties(totals.read(), ["season_year"], "runs")

@@ -4,14 +4,21 @@ import os
 
 import pytest
 
-from tallybook.operators import groups
-from tallybook.session import build_session, local_settings
+from tallybook.operators import groups, hot_keys, links
+from tallybook.session import build_session, local_settings, temporary_settings
 from tallybook.sources.schemas import TABLES
 from tests.awkward_tables import awkward_tables
 from tests.building import write_tables
 
 pytest.register_assert_rewrite("tests.comparing")
 
+TEST_SESSION = {
+    # A failed task gets a second attempt, as it would on a cluster.
+    "spark.master": "local[4,2]",
+    "spark.driver.memory": "4g",
+    # Test jobs end long before the JVM's optimizing compiler would pay off.
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+}
 # Spark would otherwise merge the tiny test partitions into one and broadcast every join.
 CLUSTER_LIKE = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
@@ -23,7 +30,7 @@ CLUSTER_LIKE = {
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("tests", {**local_settings(4), "spark.driver.memory": "4g"})
+    session = build_session("tests", local_settings(4) | TEST_SESSION)
     session.sparkContext.setLogLevel("OFF")
     return session
 
@@ -31,13 +38,11 @@ def spark():
 @pytest.fixture
 def like_a_cluster(spark, monkeypatch):
     """Make small inputs take the plans that large ones would."""
-    monkeypatch.setattr(groups, "SMALL_GROUP_ROWS", 5)
-    usual = {name: spark.conf.get(name) for name in CLUSTER_LIKE}
-    for name, value in CLUSTER_LIKE.items():
-        spark.conf.set(name, value)
-    yield
-    for name, value in usual.items():
-        spark.conf.set(name, value)
+    monkeypatch.setattr(hot_keys, "SMALL_GROUP_ROWS", 5)
+    monkeypatch.setattr(groups, "BROADCAST_BYTES", -1)
+    monkeypatch.setattr(links, "LEAST_LINKS_PER_TASK", 1)
+    with temporary_settings(spark, CLUSTER_LIKE):
+        yield
 
 
 @pytest.fixture(scope="session")

@@ -44,7 +44,8 @@ def land(tmp_path):
 
 
 def test_cricket_reports_are_printed(printed, exports):
-    assert "|1|Hitter,AB|108|17|0|18|GL|Oval|18-Apr-09|" in printed("century-report", *exports, 2009)
+    centuries = printed("century-report", *exports, 2009)
+    assert "|1|Hitter,AB|108|17|0|18|GL|Oval|18-Apr-09|" in centuries
     assert "|2009|1|Hitter,AB|1|1|1|108|" in printed("season-leaderboard", *exports, "2009")
     statement = "SELECT count(*) FROM ball_by_ball JOIN match_list USING (match_id)"
     assert "|18|" in printed("sql", *exports, statement)

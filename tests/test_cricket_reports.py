@@ -4,7 +4,15 @@ from pathlib import Path
 
 import pytest
 
-from tallybook.plans.cricket import centuries, leaderboards, players, queries, results
+from tallybook.plans.cricket import (
+    centuries,
+    leaderboards,
+    players,
+    queries,
+    results,
+    scorecard,
+    season_reports,
+)
 from tallybook.sources.versioned import read_published
 from tests.building import ball, frame, knock, match, write_tables
 from tests.comparing import rows_of
@@ -25,7 +33,10 @@ def both_century_reports(spark, scorecards):
     def run(balls):
         classic = centuries.classic_century_report(*scorecards(balls), codes, 2008)
         modern = centuries.fastest_centuries(*scorecards(balls), codes)
-        return rows_of(classic, "player", "balls_faced"), rows_of(modern, "player", "balls_to_century")
+        return (
+            rows_of(classic, "player", "balls_faced"),
+            rows_of(modern, "player", "balls_to_century"),
+        )
 
     return run
 
@@ -45,7 +56,10 @@ def test_only_the_classic_report_pairs_two_centuries_crosswise(both_century_repo
         pytest.param(knock("A", [6] * 17, extra_type=None), [], [17], id="no extra type"),
         pytest.param(knock("A", [6]) * 20, [17], [17], id="one ball sent twenty times"),
         pytest.param(
-            knock("A", [0], extra_type="penalty") + knock("A", [6] * 17, 1), [18], [17], id="penalty"
+            knock("A", [0], extra_type="penalty") + knock("A", [6] * 17, 1),
+            [18],
+            [17],
+            id="penalty",
         ),
     ],
 )
@@ -83,6 +97,19 @@ def test_the_two_averages_and_their_zero_divisors(scorecards):
     ]
 
 
+def test_a_maiden_is_a_full_over_in_which_the_bowler_concedes_nothing(scorecards):
+    quiet = knock("A", [0] * 5) + [ball(ball_no=6, extra_type="byes", extra_runs=4)]
+    spoilt = knock("A", [0] * 6, 6) + [ball(over_no=1, ball_no=7, extra_type="wides", extra_runs=1)]
+    unfinished = knock("A", [0] * 3, 12)
+    card = scorecard.bowling_scorecard(*scorecards(quiet + spoilt + unfinished))
+    assert rows_of(card, "legal_balls", "runs_conceded", "maidens", "economy") == [(15, 1, 1, 0.4)]
+
+
+def test_a_season_without_wickets_has_no_top_bowler(scorecards):
+    summary = season_reports.season_summary(*scorecards(knock("B", [4]) + knock("A", [2, 2], 1)))
+    assert rows_of(summary, "players", "runs", "top_batter", "top_bowler") == [(3, 8, "A", None)]
+
+
 def test_every_outcome_of_a_match(scorecards):
     totals = {1: (6, 4), 2: (4, 6), 3: (4, 4, 1, 2), 4: (4, 4, 1, 1), 5: (4, 4, 1), 6: (4,), 7: ()}
     balls = [

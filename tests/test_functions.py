@@ -15,12 +15,13 @@ def apply(spark, function, inputs, kind="string") -> dict:
 
 
 def test_short_dates_are_read_strictly(spark):
+    unreadable = ["5-Jan-23", "05-Jan-2023", "2023-01-05", "31-Apr-23", " 05-Jan-23", "", None]
     expected = {
         "05-Jan-23": day("2023-01-05"),
         "05-JAN-23": day("2023-01-05"),
         "05-Jan-99": day("2099-01-05"),
         "29-feb-24": day("2024-02-29"),
-    } | dict.fromkeys(["5-Jan-23", "05-Jan-2023", "2023-01-05", "31-Apr-23", " 05-Jan-23", "", None])
+    } | dict.fromkeys(unreadable)
     assert apply(spark, dates.parse_short_date, expected) == expected
 
 

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tallybook.plans.intake.quality import run_gate
+from tallybook.plans.intake.quality import check_transactions, resubmission, run_gate
 from tallybook.plans.ledger import audit, changes, queries
 from tallybook.plans.ledger.books import Books, load_master_puts
 from tallybook.plans.ledger.posting import number_standard_lines
@@ -149,6 +149,17 @@ def test_the_gate_counts_each_reject_under_its_first_reason(spark, tmp_path):
     assert all(name.endswith(".csv") for name in gate.rejects.inputFiles())
 
 
+def test_only_rows_that_a_rewritten_date_saves_are_resubmitted(spark):
+    texts = ["05-Jan-23", " 5-jan-23 ", "2023-02-28", "2023-02-30", "05-Jan-1999"]
+    rows = [sale("R", tdate=text) for text in texts]
+    rows.append(sale("X", tdate="5-Jan-23", trn_amount=None))
+    again = check_transactions(resubmission(frame(spark, "source_txn", rows)))
+    assert rows_of(again, "tdate", "sent_as", "reject_reason") == [
+        ("05-Jan-23", " 5-jan-23 ", None),
+        ("28-Feb-23", "2023-02-28", None),
+    ]
+
+
 def test_surplus_copies_are_reversed_only_once(spark, books):
     copies = [line(txn_id, source_system_txn_id="OLD41") for txn_id in (50, 60)]
     books.ledger.append(frame(spark, "ledger_txn", copies))

@@ -109,7 +109,8 @@ def test_styles_are_settled_clusters_that_explain_the_spread(spark, request, tab
 
 def test_fewer_kinds_of_batter_than_styles(spark):
     balls = knock("Blocker", [0] * 30) + knock("Twin", [0] * 40) + knock("Hitter", [6] * 30)
-    styles = cricket_models.batter_styles(frame(spark, "deliveries", balls + knock("New", [4] * 29)))
+    balls += knock("New", [4] * 29)
+    styles = cricket_models.batter_styles(frame(spark, "deliveries", balls))
     assert rows_of(styles, "batter", "style_no") == [("Blocker", 0), ("Hitter", 1), ("Twin", 0)]
 
 

@@ -5,14 +5,16 @@ import random
 import statistics
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tallybook.operators import groups, keyed, ordered, race
+from tallybook.operators import groups, hot_keys, keyed, ordered, race
 from tallybook.operators.components import connected_components
 from tallybook.operators.fixed_point import NotConverged, solve_fixed_point
-from tallybook.operators.groups import with_group_totals
-from tallybook.operators.quantiles import accumulate, median, percentile
+from tallybook.operators.groups import join_lookup, with_group_totals
+from tallybook.operators.links import hold_links
+from tallybook.operators.quantiles import accumulate, clamp, median, middle_range, percentile
 from tallybook.operators.ranking import leaders, rank_in_order, rank_with_ties
 from tests.comparing import rows_of, sort_rows
 
@@ -73,6 +75,46 @@ def test_group_totals_equal_a_plain_window(skewed):
     assert rows_of(with_group_totals(skewed, ["key"], total=F.sum("value"))) == rows_of(expected)
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+@pytest.mark.parametrize("limit", [0, 10**6], ids=["salted", "broadcast"])
+def test_lookup_equals_a_plain_join(spark, skewed, monkeypatch, limit, how):
+    monkeypatch.setattr(groups, "BROADCAST_BYTES", limit)
+    entries = [("hot", 1), ("hot", 2), ("6", 3), (None, 4), ("unused", 5)]
+    lookup = spark.createDataFrame(entries, "key string, entry int")
+    joined = join_lookup(skewed, lookup, ["key"], how)
+    assert rows_of(joined) == rows_of(skewed.join(lookup, "key", how))
+    assert how == "left_anti" or largest_task_share(joined) < 0.5
+
+
+def test_a_hot_key_finds_its_entry_in_a_column_of_another_width(spark):
+    rows = spark.range(3000).select(F.lit(7).alias("id"))
+    assert join_lookup(rows, spark.range(10), ["id"]).count() == 3000
+
+
+def test_a_lookup_is_judged_by_its_bytes_and_not_its_rows(spark, skewed, monkeypatch, capsys):
+    monkeypatch.setattr(groups, "BROADCAST_BYTES", 1000)
+    for text, is_broadcast in (("short", True), ("long" * 500, False)):
+        lookup = spark.createDataFrame([("hot", text)], "key string, text string")
+        join_lookup(skewed, lookup, ["key"]).explain()
+        assert ("BroadcastHashJoin" in capsys.readouterr().out) == is_broadcast
+
+
+def test_tasks_that_die_halfway_change_no_result(spark, skewed):
+    def die_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0 and TaskContext.get().partitionId() == 1:
+            raise OSError("executor lost")
+
+    shaky = skewed.mapInArrow(die_on_first_attempt, skewed.schema)
+    lookup = spark.createDataFrame([("hot", 1)], "key string, entry int")
+    for operator in (
+        lambda rows: ordered.number_rows(rows, ["step"], "no"),
+        lambda rows: ordered.over_groups(rows, ["key"], ["step"], no=ordered.row_number()),
+        lambda rows: join_lookup(rows, lookup, ["key"], "left"),
+    ):
+        assert rows_of(operator(shaky)) == rows_of(operator(skewed))
+
+
 def test_numbers_are_consecutive_and_follow_the_order(skewed):
     numbered = rows_of(ordered.number_rows(skewed, ["value"], "no", first=42), "no", "value")
     numbers, values = zip(*numbered)
@@ -103,7 +145,7 @@ def test_ranks_equal_plain_windows(skewed):
 @pytest.mark.parametrize("overshoot", [None, 2])
 @pytest.mark.parametrize("tasks", [1, 60, 1000], ids=["none hot", "some hot", "all hot"])
 def test_race_equals_walking_event_by_event(spark, monkeypatch, overshoot, tasks):
-    monkeypatch.setattr(groups, "shuffle_tasks", lambda session: tasks)
+    monkeypatch.setattr(hot_keys, "shuffle_tasks", lambda session: tasks)
     dice = random.Random(3)
     events = [
         (dice.randrange(60), dice.randrange(4), dice.choice([-4, -1, 0, 1, 3, 7]))
@@ -124,18 +166,28 @@ def test_race_equals_walking_event_by_event(spark, monkeypatch, overshoot, tasks
 
 
 def test_quantiles_are_exact(skewed):
-    groups = {}
+    values_of = {}
     for key, value in rows_of(skewed, "key", "value"):
-        groups.setdefault(key, []).append(value)
+        values_of.setdefault(key, []).append(value)
     expected = [
         (key, statistics.median(values), values[-(-95 * len(values) // 100) - 1])
-        for key, values in groups.items()
+        for key, values in values_of.items()
     ]
     histogram = accumulate(skewed.groupBy("key", "value").count(), ["key"], "value", "count")
     result = histogram.groupBy("key").agg(median("value"), percentile("value", 95))
     assert rows_of(result) == sort_rows(expected)
 
 
+@pytest.mark.parametrize("count", [1, 2, 5, 300_000])
+def test_clamping_keeps_the_median_and_leaves_few_values(spark, count):
+    values = spark.range(0, count, 1, 7).select(F.hash("id").cast("double").alias("value"))
+    [middle] = values.agg(middle_range("value")).first()
+    clamped = values.withColumn("middle", F.lit(middle)).select(clamp("value", "middle").alias("x"))
+    histogram = accumulate(clamped.groupBy("x").count(), [], "x", "count")
+    assert rows_of(histogram.agg(median("x"))) == rows_of(values.agg(F.median("value")))
+    assert histogram.count() <= 2 + count / 400
+
+
 def test_upsert_replaces_every_row_of_a_key_and_is_idempotent(spark):
     base = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (2, "c")], "id int, text string")
     writes = [(1, "x", 1), (1, None, 2), (3, "y", 1)]
@@ -172,6 +224,17 @@ def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
     assert rows_of(result) == sorted(pair for pair in expected if pair[0] != pair[1])
 
 
+def test_held_links_spread_a_hot_end_and_leave_the_session_as_it_was(spark, skewed):
+    stored = skewed.dropna(subset=["key"])
+    values = spark.createDataFrame([("hot", 1.0), ("6", 2.0)], "key string, rating double")
+    expected, settings = rows_of(stored.join(values, "key")), spark.conf.getAll
+    with hold_links(stored, "key") as [by_key]:
+        assert rows_of(by_key.join(values)) == expected
+        assert largest_task_share(by_key.join(values)) < 0.5
+    assert spark.conf.getAll == settings
+    assert not by_key.rows.storageLevel.useMemory
+
+
 def test_fixed_point_of_a_very_slow_contraction(spark):
     start = spark.range(3).withColumn("value", F.lit(0.0))
     solved = solve_fixed_point(

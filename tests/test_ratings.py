@@ -12,6 +12,8 @@ TABLES = pytest.mark.parametrize("data_dir", ["awkward_dir", "medium_dir"], indi
 
 @pytest.fixture
 def data_dir(request):
+    if request.param == "awkward_dir":
+        request.getfixturevalue("like_a_cluster")
     return request.getfixturevalue(request.param)
 
 
@@ -95,7 +97,8 @@ def test_adjusted_rates_solve_the_ridge_regression(spark, data_dir):
 def test_duel_scores_are_the_pagerank(spark, data_dir):
     balls = balls_in(data_dir)
     names = pd.Index(sorted({*balls.batter, *balls.bowler}))
-    batter, bowler, size = names.get_indexer(balls.batter), names.get_indexer(balls.bowler), len(names)
+    batter, bowler = names.get_indexer(balls.batter), names.get_indexer(balls.bowler)
+    size = len(names)
     duels = np.zeros((size, size))
     np.add.at(duels, (bowler, batter), balls.batter_runs.isin([4, 6]).to_numpy())
     np.add.at(duels, (batter, bowler), balls.bowler_wicket.to_numpy())
@@ -104,4 +107,5 @@ def test_duel_scores_are_the_pagerank(spark, data_dir):
     scores = np.linalg.solve(np.eye(size) - 0.85 * passed_on.T, np.full(size, 0.15 / size))
 
     figures = {"duels_won": duels.sum(axis=0), "duels_lost": duels.sum(axis=1), "score": scores}
-    assert_close(queries.player_duel_rank(spark, data_dir), ["player"], pd.DataFrame(figures, names))
+    result = queries.player_duel_rank(spark, data_dir)
+    assert_close(result, ["player"], pd.DataFrame(figures, names))

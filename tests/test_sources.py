@@ -67,6 +67,26 @@ def test_creating_a_table_again_keeps_it(table, items):
     assert rows_of(table.read()) == [(1, "a")]
 
 
+def test_adopted_files_are_used_in_place_until_compaction(table, items, tmp_path):
+    source = tmp_path / "old ledger é"
+    items((1, "a"), (2, "b")).select("id").write.parquet(str(source))
+    files = set(source.iterdir())
+    table.adopt(str(source))
+    table.adopt("elsewhere")
+    assert not list((tmp_path / "items").rglob("*.parquet"))
+
+    table.append(items((3, "c")))
+    table.put(items((2, "x")))
+    assert rows_of(table.read()) == [(1, None), (2, "x"), (3, "c")]
+    assert table.commits.superseded() == []
+
+    table.compact()
+    assert rows_of(table.read()) == [(1, None), (2, "x"), (3, "c")]
+    assert all("/items/" in name for name in table.read().inputFiles())
+    assert [commit.number for commit in table.commits.superseded()] == [3, 2, 1]
+    assert set(source.iterdir()) == files
+
+
 def test_a_labelled_write_happens_once_and_can_be_looked_behind(table, items):
     table.append(items((1, "a")), "batch-0")
     table.append(items((2, "b")), "batch-1")
