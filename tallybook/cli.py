@@ -67,11 +67,10 @@ def _setup_books(spark: SparkSession, args: Namespace) -> None:
         load_master_puts(books, spark.read.schema(schemas.MASTER_PUTS).parquet(args.puts))
 
 
-def _post_file(spark: SparkSession, args: Namespace) -> str | None:
+def _post_file(spark: SparkSession, args: Namespace) -> None:
     """Post one transaction file to the ledger."""
     job = PostingJob.for_books(Books(spark, args.books), args.output_dir or args.location)
-    run = job.post_file(args.location, args.key, args.format)
-    return run.dead_letter and f"The ledger write failed. Replay {run.dead_letter}"
+    job.post_file(args.location, args.key, args.format).raise_if_failed()
 
 
 def _replay(spark: SparkSession, args: Namespace) -> None:
@@ -143,14 +142,14 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> str | None:
-    """Run one command, and return a message if it failed."""
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command."""
     args = _parser().parse_args(argv)
     if args.action is None:
         for name, query in catalog.all_queries().items():
             print(f"{name:34}{inspect.getdoc(query)}")
-        return None
+        return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tallybook").setLevel(logging.INFO)
     spark = build_session(extra=local_settings(args.cores) if args.cores else None)
-    return args.action(spark, args)
+    args.action(spark, args)

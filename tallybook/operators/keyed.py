@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.operators.groups import join_lookup
+from tallybook.sources.scratch import materialize_measuring
 
 KEPT, REPLACED, INSERTED = "kept", "replaced", "inserted"
 # Up to about this many wanted values are handed to the scan one by one.
@@ -42,12 +43,21 @@ def rows_for_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     This is a semi-join, but it also gives the scan the wanted values of the first key column, or
     their range if there are many. A small batch then skips most files of a large table.
     """
-    column = keys.columns[0]
-    lowest, highest, values = keys.agg(
-        F.min(column), F.max(column), F.approx_count_distinct(column, rsd=0.2)
-    ).first()
-    if values <= PUSHED_VALUES:
-        nearby = F.col(column).isin(keys.agg(F.collect_set(column)).first()[0])
+    column, data_type = F.col(keys.schema[0].name), keys.schema[0].dataType
+    # Values come back as text, because Python would move a local time into the machine's zone.
+    keys, seen = materialize_measuring(
+        keys,
+        lowest=F.min(column).cast("string"),
+        highest=F.max(column).cast("string"),
+        values=F.approx_count_distinct(column, rsd=0.2),
+    )
+
+    def literal(text: str) -> Column:
+        return F.lit(text).cast(data_type)
+
+    if seen["values"] <= PUSHED_VALUES:
+        [wanted] = keys.agg(F.collect_set(column.cast("string"))).first()
+        nearby = column.isin(*map(literal, wanted))
     else:
-        nearby = F.col(column).between(lowest, highest)
+        nearby = column.between(literal(seen["lowest"]), literal(seen["highest"]))
     return join_lookup(rows.where(nearby), keys, keys.columns, "left_semi")

@@ -17,7 +17,14 @@ from tallybook.sources.scratch import materialize, materialize_measuring
 
 FIRST_SCORED_DAY = datetime.date(2020, 1, 1)
 OVERS_PER_INNINGS = 20
+WICKETS_PER_INNINGS = 10
 HALFWAY_OVER = 10
+USUAL_BALL_NUMBERS = range(1, 9)
+# Runs per over: a rate that no side keeps up, and about how much one over differs from the next.
+HOPELESS_RATE = 15
+RUNS_SPREAD_PER_OVER = 3
+# An innings with more rows than this was sent repeatedly, and weighs less in a fit.
+LONGEST_INNINGS = 150
 # Just enough shrinkage to keep a fit defined when there are few cases or they are all alike.
 RIDGE = 1e-4
 
@@ -51,38 +58,61 @@ def chase_win_probability(
 ) -> DataFrame:
     """The chance, after each over of a chase, that it succeeds; learned before ``split``.
 
-    The runs still to come spread with the square root of the overs left, so the logistic model
-    measures the runs needed, the wickets lost and the pace so far on that scale.
+    Balls that the feed repeats count towards both totals, but the players stop at the real target.
+    The logistic model is therefore told how much of the runs needed comes from repeats so far.
     """
-    last_over = F.max_by("runs_needed", "over_no").over(Window.partitionBy("match_id"))
-    chases = over_by_over_progress(deliveries).where(F.col("runs_needed").isNotNull())
-    cases = with_match(chases.withColumn("chase_won", last_over <= 0), matches).select(
+    match = Window.partitionBy("match_id")
+    side = F.when(F.col("innings") == 1, 1).when(F.col("innings") == 2, -1)
+    needed_at_end = F.max_by("runs_needed", F.when(side < 0, F.col("over_no"))).over(match)
+    overs = over_by_over_progress(deliveries, repeats=_repeated_runs()).select(
         "match_id",
-        "match_date",
         "over_no",
         "runs_needed",
         "run_rate",
         F.col("total_wickets").alias("wickets_down"),
-        "chase_won",
-        F.col("chase_won").cast("double").alias("label"),
+        F.sum(side * F.col("repeats")).over(match.orderBy("innings", "over_no")).alias("inflation"),
+        (needed_at_end <= 0).alias("chase_won"),
     )
-    overs_left = F.greatest(OVERS_PER_INNINGS - 1.0 - F.col("over_no"), F.lit(0.0))
-    spread, wickets = F.sqrt(overs_left + 0.5), F.col("wickets_down")
-    features = _features(
-        F.col("runs_needed") / spread,
-        spread,
-        wickets,
-        wickets * spread,
-        or_zero("run_rate") * spread,
+    cases = with_match(overs.dropna(subset=["runs_needed"]), matches).select(
+        *overs.columns, "match_date", F.col("chase_won").cast("double").alias("label")
     )
     model = GeneralizedLinearRegression(family="binomial", regParam=RIDGE, tol=1e-3)
-    scored = _learn_and_score(cases, features, model, split, untrained=F.lit(0.5))
+    scored = _learn_and_score(cases, _chase_features(), model, split, untrained=F.lit(0.5))
     chance = F.when(F.col("runs_needed") <= 0, 1.0).otherwise(F.col("prediction"))
     return scored.withColumn("win_probability", chance).select(
         "match_id", "over_no", "runs_needed", "wickets_down", "chase_won", "win_probability"
     )
 
 
+def _repeated_runs() -> Column:
+    """An aggregate of the runs in an over that come from second rows of the same ball."""
+    ball_no, runs = F.col("ball_no"), scoring.team_runs()
+    once = sum(or_zero(F.max(F.when(ball_no == number, runs))) for number in USUAL_BALL_NUMBERS)
+    return or_zero(F.sum(F.when(ball_no.isin(*USUAL_BALL_NUMBERS), runs))) - once
+
+
+def _chase_features() -> Column:
+    """The state of a chase. Each value is bounded, so that one freak match cannot bend the fit."""
+    overs_left = _within(OVERS_PER_INNINGS - 1.0 - F.col("over_no"), OVERS_PER_INNINGS) + 0.5
+    # What the remaining overs bring varies with the square root of their number.
+    spread = F.sqrt(overs_left)
+    asking_rate = _within((F.col("runs_needed") - F.col("inflation")) / overs_left, HOPELESS_RATE)
+    wickets = _within(F.col("wickets_down"), WICKETS_PER_INNINGS)
+    return _features(
+        asking_rate,
+        asking_rate * asking_rate,
+        spread,
+        wickets,
+        wickets * spread,
+        _within(F.col("run_rate"), HOPELESS_RATE) * spread,
+        F.tanh(F.col("inflation") / (RUNS_SPREAD_PER_OVER * spread)),
+    )
+
+
+def _within(value: Column, highest: int) -> Column:
+    return F.least(F.greatest(value, F.lit(0)), F.lit(highest))
+
+
 def innings_total_forecast(
     deliveries: DataFrame, matches: DataFrame, split: datetime.date = FIRST_SCORED_DAY
 ) -> DataFrame:
@@ -96,6 +126,7 @@ def innings_total_forecast(
             F.count_if(early & scoring.is_wicket()).alias("wickets_at_ten"),
             F.count_if(early & scoring.is_boundary()).alias("boundaries_at_ten"),
             F.sum(F.when(~early, scoring.team_runs())).alias("later_runs"),
+            (F.least(LONGEST_INNINGS / F.count("*"), F.lit(1.0)) ** 2).alias("weight"),
         )
         .dropna(subset=["runs_at_ten", "later_runs"])
     )
@@ -103,7 +134,7 @@ def innings_total_forecast(
     scored = _learn_and_score(
         with_match(innings, matches).select(*innings.columns, "match_date"),
         _features(so_far, "wickets_at_ten", "boundaries_at_ten"),
-        GeneralizedLinearRegression(labelCol="later_runs", regParam=RIDGE),
+        GeneralizedLinearRegression(labelCol="later_runs", weightCol="weight", regParam=RIDGE),
         split,
         untrained=so_far,
     )

@@ -15,12 +15,16 @@ FIRST_MIDDLE_OVER = 6
 FIRST_CLOSING_OVER = 15
 
 
-def over_by_over_progress(deliveries: DataFrame) -> DataFrame:
-    """The score after each over of any match, and in a second innings the runs still needed."""
+def over_by_over_progress(deliveries: DataFrame, **per_over: Column) -> DataFrame:
+    """The score after each over of any match, and in a second innings the runs still needed.
+
+    ``per_over`` adds further aggregates of the over's own balls.
+    """
     overs = deliveries.groupBy("match_id", "innings", "over_no").agg(
         F.sum(scoring.team_runs()).alias("over_runs"),
         F.count_if(scoring.is_wicket()).alias("wickets"),
         F.count_if(scoring.is_legal()).alias("balls"),
+        *(figure.alias(name) for name, figure in per_over.items()),
     )
     # The windows hold one row per over of a match, however often its balls were sent.
     match = Window.partitionBy("match_id")
@@ -37,6 +41,7 @@ def over_by_over_progress(deliveries: DataFrame) -> DataFrame:
         balls.alias("legal_balls"),
         scoring.run_rate(runs, balls).alias("run_rate"),
         F.when(F.col("innings") == 2, F.col("target") - runs).alias("runs_needed"),
+        *per_over,
     )
 
 

@@ -1,7 +1,7 @@
 WITH stands AS (
     SELECT match_id, innings, least(batter, non_striker) AS player_a,
         greatest(batter, non_striker) AS player_b, year(match_date)::INT AS season_year,
-        sum(batter_runs + coalesce(extra_runs, 0))::BIGINT AS runs,
+        sum(batter_runs::BIGINT + coalesce(extra_runs, 0))::BIGINT AS runs,
         sum(if(batter < non_striker, batter_runs, 0))::BIGINT AS runs_a,
         sum(if(batter > non_striker, batter_runs, 0))::BIGINT AS runs_b,
         count(*) FILTER (coalesce(extra_type, '') NOT IN ('wides', 'penalty')) AS balls_faced

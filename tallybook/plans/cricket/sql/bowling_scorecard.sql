@@ -1,7 +1,7 @@
 WITH overs AS (
     SELECT match_id, bowler, match_date, innings, over_no,
         count(*) FILTER (coalesce(extra_type, '') NOT IN ('wides', 'noballs', 'penalty')) AS balls,
-        sum(batter_runs + if(extra_type IN ('wides', 'noballs'), coalesce(extra_runs, 0), 0))
+        sum(batter_runs) + coalesce(sum(extra_runs) FILTER (extra_type IN ('wides', 'noballs')), 0)
             AS cost,
         count(*) FILTER (bowler_wicket) AS taken
     FROM deliveries JOIN cricket_matches USING (match_id)

@@ -4,7 +4,8 @@ WITH positions AS (
 ), per_innings AS (
     SELECT match_id, innings, sum(versions) AS versions,
         count(*) FILTER (versions > 1) AS conflicts,
-        greatest(max(over_no) + 1, 0) - count(DISTINCT over_no) FILTER (over_no >= 0) AS missing
+        greatest(max(over_no)::BIGINT + 1, 0) - count(DISTINCT over_no) FILTER (over_no >= 0)
+            AS missing
     FROM positions GROUP BY ALL
 ), faults AS (
     SELECT match_id, sum(versions) AS versions, sum(conflicts) AS conflicts, sum(missing) AS missing

@@ -1,6 +1,6 @@
 WITH totals AS (
     SELECT match_id, innings, min(batting_team) AS team,
-        sum(batter_runs + coalesce(extra_runs, 0))::BIGINT AS total
+        sum(batter_runs::BIGINT + coalesce(extra_runs, 0))::BIGINT AS total
     FROM deliveries GROUP BY ALL
 )
 SELECT m.match_id, i1.team AS first_team, i1.total AS first_total,

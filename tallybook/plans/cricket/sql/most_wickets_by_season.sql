@@ -2,7 +2,7 @@ WITH spells AS (
     SELECT year(match_date)::INT AS season_year, bowler, match_id,
         count(*) FILTER (bowler_wicket) AS taken,
         count(*) FILTER (coalesce(extra_type, '') NOT IN ('wides', 'noballs', 'penalty')) AS balls,
-        sum(batter_runs + if(extra_type IN ('wides', 'noballs'), coalesce(extra_runs, 0), 0))
+        sum(batter_runs) + coalesce(sum(extra_runs) FILTER (extra_type IN ('wides', 'noballs')), 0)
             AS cost
     FROM deliveries JOIN cricket_matches USING (match_id)
     GROUP BY ALL

@@ -1,6 +1,6 @@
 WITH overs AS (
     SELECT match_id, innings, over_no,
-        sum(batter_runs + coalesce(extra_runs, 0))::BIGINT AS over_runs,
+        sum(batter_runs::BIGINT + coalesce(extra_runs, 0))::BIGINT AS over_runs,
         count(*) FILTER (player_out <> 'NA') AS wickets,
         count(*) FILTER (coalesce(extra_type, '') NOT IN ('wides', 'noballs', 'penalty')) AS balls
     FROM deliveries GROUP BY ALL

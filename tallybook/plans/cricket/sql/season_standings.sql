@@ -1,6 +1,6 @@
 WITH totals AS (
     SELECT year(match_date)::INT AS season_year, match_id, innings, min(batting_team) AS team,
-        sum(batter_runs + coalesce(extra_runs, 0)) AS total,
+        sum(batter_runs::BIGINT + coalesce(extra_runs, 0)) AS total,
         count(*) FILTER (coalesce(extra_type, '') NOT IN ('wides', 'noballs', 'penalty')) AS balls
     FROM deliveries JOIN cricket_matches USING (match_id)
     WHERE innings IN (1, 2)

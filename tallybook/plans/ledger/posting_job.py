@@ -27,6 +27,10 @@ class IdsTaken(RuntimeError):
     """A dead letter's ids have since been given to other lines."""
 
 
+class BatchNotPosted(RuntimeError):
+    """The ledger write failed, and the batch waits in a dead letter."""
+
+
 @dataclass(frozen=True)
 class PostingRun:
     """What a run did. If the ledger failed, ``posted`` is empty and ``dead_letter`` is a path."""
@@ -35,6 +39,11 @@ class PostingRun:
     rejected: int = 0
     dead_letter: str | None = None
 
+    def raise_if_failed(self) -> None:
+        """Raise :class:`BatchNotPosted` if the batch still has to be replayed."""
+        if self.dead_letter:
+            raise BatchNotPosted(f"The ledger write failed. Replay {self.dead_letter}")
+
 
 @dataclass(frozen=True)
 class PostingJob:
@@ -81,7 +90,7 @@ class PostingJob:
         """
         saved = read_csv(self.accounts.sparkSession, dead_letter, DEAD_LETTER)
         in_range = F.col("txn_id").between(*saved.agg(F.min("txn_id"), F.max("txn_id")).first())
-        content, stored = F.struct(*LINE_ATTRIBUTES.names), F.col("stored")
+        content, stored = F.xxhash64(*LINE_ATTRIBUTES.names), F.col("stored")
         present = self.ledger.read().where(in_range).select("txn_id", content.alias("stored"))
         compared, counts = materialize_measuring(
             saved.join(present, "txn_id", "left").where(~stored.eqNullSafe(content)),

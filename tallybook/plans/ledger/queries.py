@@ -40,7 +40,9 @@ def ledger_posting_job(
     """Post all of ``source_txn`` as one file, setting rejects aside; returns the new lines."""
     books = open_books(spark, data_dir, output_dir)
     job = PostingJob(books.ledger, read_table(spark, data_dir, "accounts"), books.path)
-    return job.post_file(data_dir, "source_txn.parquet", PARQUET).posted.select(LEDGER.names)
+    run = job.post_file(data_dir, "source_txn.parquet", PARQUET)
+    run.raise_if_failed()
+    return run.posted.select(LEDGER.names)
 
 
 def ledger_post_new_only(

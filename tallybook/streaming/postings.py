@@ -21,12 +21,12 @@ from tallybook.sources.scratch import materialize
 from tallybook.sources.versioned import VersionedTable
 from tallybook.streaming.job import StreamJob
 
-FILE_LOG = record(file_key=TEXT, file_format=TEXT, posted=FLAG)
+FILE_LOG = record(file_key=TEXT, file_format=TEXT, posted=FLAG, announced=FLAG)
 
 
 def file_log(books: Books) -> VersionedTable:
-    """Every file that has been dealt with, and whether its format let it be posted."""
-    return VersionedTable(books.spark, f"{books.path}/file_log", FILE_LOG, ["file_key"])
+    """The files that each batch dealt with: whether they could be posted, and were announced."""
+    return VersionedTable(books.spark, f"{books.path}/file_log", FILE_LOG)
 
 
 def post_announced_files(
@@ -38,31 +38,38 @@ def post_announced_files(
     """
 
     def store(batch: DataFrame, label: str) -> None:
-        _post_files(books, announcements(batch), landed(), label)
+        _post_files(books, announcements(batch), landed(), label, announced=True)
 
     checkpoint = f"{books.path}/checkpoints/announced_files"
     return StreamJob(events, store, lambda: _lines_from_files(books), checkpoint)
 
 
 def post_landed_files(transactions: DataFrame, books: Books) -> StreamJob:
-    """Post a stream of whole files as they land, which needs no notifications at all."""
+    """Post a stream of transactions as they land, except files already posted on announcement."""
 
     def store(batch: DataFrame, label: str) -> None:
-        _post_files(books, batch, batch, label)
+        _post_files(books, batch, batch, label, announced=False)
 
     checkpoint = f"{books.path}/checkpoints/landed_files"
     return StreamJob(transactions, store, lambda: _lines_from_files(books), checkpoint)
 
 
-def _post_files(books: Books, named: DataFrame, transactions: DataFrame, label: str) -> None:
-    """Post those of the ``named`` files that the log lacks. The log is written last."""
+def _post_files(
+    books: Books, named: DataFrame, transactions: DataFrame, label: str, announced: bool
+) -> None:
+    """Post those of the ``named`` files that are not done yet. The log is written last."""
     log = file_log(books)
+    done = log.read(before=label)
+    if not announced:
+        # The stream brings every row once by itself, and may bring one file in several batches.
+        done = done.where("announced")
     new_files = materialize(
         named.select("file_key")
         .distinct()
-        .join(log.read(before=label), "file_key", "left_anti")
+        .join(done, "file_key", "left_anti")
         .withColumn("file_format", file_format("file_key"))
         .withColumn("posted", F.col("file_format") == PARQUET)
+        .withColumn("announced", F.lit(announced))
     )
     if not books.ledger.has(label):
         rows = rows_for_keys(transactions, new_files.where("posted").select("file_key"))

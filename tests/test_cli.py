@@ -27,7 +27,7 @@ def exports(tmp_path):
 @pytest.fixture
 def printed(capsys):
     def run(*argv) -> str:
-        assert main([str(argument) for argument in argv]) is None
+        main([str(argument) for argument in argv])
         return capsys.readouterr().out.replace(" ", "")
 
     return run

@@ -12,7 +12,7 @@ from tallybook.plans.intake.quality import check_transactions, resubmission, run
 from tallybook.plans.ledger import audit, changes, queries
 from tallybook.plans.ledger.books import Books, load_master_puts
 from tallybook.plans.ledger.posting import number_standard_lines
-from tallybook.plans.ledger.posting_job import IdsTaken, PostingJob
+from tallybook.plans.ledger.posting_job import BatchNotPosted, IdsTaken, PostingJob
 from tallybook.sources.reject_files import read_reject_files
 from tallybook.sources.schemas import LEDGER
 from tallybook.sources.tables import read_tables
@@ -108,6 +108,8 @@ def test_a_failed_write_keeps_the_rejects_and_replays_once(spark, job, failing_j
     expected = number_standard_lines(frame(spark, "source_txn", SALES), job.accounts, 41)
     run = failing_job.post_file(*land(SALES + INVALID))
     assert run.posted.isEmpty()
+    with pytest.raises(BatchNotPosted, match=run.dead_letter):
+        run.raise_if_failed()
     assert read_reject_files(spark, job.output_dir).count() == 2
 
     assert [job.replay(run.dead_letter), job.replay(run.dead_letter)] == [6, 0]

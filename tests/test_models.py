@@ -24,6 +24,26 @@ def test_chase_model_beats_the_best_constant(spark, medium_dir):
     assert error < 0.7 * cases.chase_won.var()
 
 
+def test_chase_model_allows_for_repeated_balls(spark, medium_dir):
+    deliveries, matches = read_tables(spark, medium_dir, "deliveries", "cricket_matches")
+    noisy = deliveries.union(deliveries.sample(0.05, seed=1))
+    cases = cricket_models.chase_win_probability(noisy, matches).toPandas()
+    error = ((cases.win_probability - cases.chase_won) ** 2).mean()
+    assert error < 0.75 * cases.chase_won.var()
+
+
+def test_an_endlessly_repeated_ball_hardly_moves_the_forecasts(spark, medium_dir):
+    deliveries, matches = read_tables(spark, medium_dir, "deliveries", "cricket_matches")
+    past = deliveries.join(matches.where("year(match_date) < 2020"), "match_id", "left_semi")
+    stuck = past.where("innings = 1 AND over_no = 15 AND batter_runs = 4").limit(1)
+    flood = stuck.withColumn("copy", F.expr("explode(sequence(1, 50000))")).drop("copy")
+    usual, flooded = (
+        [row[-1] for row in rows_of(cricket_models.innings_total_forecast(balls, matches))]
+        for balls in (deliveries, deliveries.union(flood))
+    )
+    assert flooded == pytest.approx(usual, abs=2)
+
+
 def test_total_forecast_beats_the_best_constant(spark, medium_dir):
     cases = cricket.innings_total_forecast(spark, medium_dir).toPandas()
     error = (cases.predicted_total - cases.final_total).abs().mean()

@@ -211,6 +211,13 @@ def test_rows_for_few_and_many_keys(spark, wanted):
     assert rows_of(keyed.rows_for_keys(spark.range(1000), keys)) == rows_of(keys)
 
 
+@pytest.mark.parametrize("wanted", [3, keyed.PUSHED_VALUES * 2])
+def test_rows_for_local_times_in_any_zone(spark, wanted):
+    hours = spark.range(1000).selectExpr("timestampadd(HOUR, id, TIMESTAMP_NTZ '2023-09-03') AS at")
+    keys = hours.orderBy("at").limit(wanted)
+    assert rows_of(keyed.rows_for_keys(hours, keys)) == rows_of(keys)
+
+
 def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
     dice = random.Random(5)
     nodes = dice.sample(range(-500, 5000), 1010)

@@ -105,14 +105,27 @@ def test_other_formats_and_invalid_rows_are_recorded(spark, feed, tmp_path):
     assert rows_of(posted, "txn_id", "source_system_txn_id") == [(1, "B"), (2, "B"), (3, "B")]
     books = Books(spark, f"{tmp_path}/out")
     assert rows_of(postings.file_log(books).read()) == [
-        ("a.avro", "avro", False),
-        ("b.PARQUET", "parquet", True),
+        ("a.avro", "avro", False, True),
+        ("b.PARQUET", "parquet", True, True),
     ]
     assert rows_of(read_reject_files(spark, books.path), "reject_path", "trn_ref_id") == [
         ("failed_transactions/failed_b", "X")
     ]
 
 
+def test_a_file_may_land_in_pieces_and_is_not_posted_both_ways(feed):
+    def sales_posted(query, **tables):
+        return [ref for _, ref in rows_of(feed(query, **tables), "txn_id", "source_system_txn_id")]
+
+    announced, landed = queries.stream_arrivals_to_ledger, queries.stream_landing_to_ledger
+    files = [sale("A", file_key="a.parquet"), sale("B", file_key="b.parquet")]
+    tables = {"source_txn": files, "accounts": [], "ledger_txn": []}
+    assert sales_posted(announced, arrival_events=[event(1, "a.parquet")], **tables) == [*"AAA"]
+    assert sales_posted(landed) == [*"AAABBB"]
+    assert sales_posted(landed, source_txn=[sale("C", file_key="b.parquet")]) == [*"AAABBBCCC"]
+    assert sales_posted(announced, arrival_events=[event(2, "b.parquet")]) == [*"AAABBBCCC"]
+
+
 def test_an_alert_is_raised_revised_and_withdrawn(feed):
     def alerts(balls):
         stored = feed(queries.stream_century_alerts, deliveries=balls)
