@@ -60,7 +60,8 @@ def run_gate(transactions: DataFrame, output_dir: str) -> GateResult:
     valid = publish(checked.where(reason.isNull()), f"{output_dir}/valid")
     turned_away = checked.where(reason.isNotNull()).observe(tally, *counts)
     rejects = publish(turned_away, f"{output_dir}/rejects", "csv")
-    log.info("Rejected transactions by reason: %s", tally.get)
+    if any(tally.get.values()):
+        log.warning("Rejected transactions by reason: %s", tally.get)
     return GateResult(valid, rejects, tally.get)
 
 

@@ -129,6 +129,8 @@ def load_master_puts(books: Books, puts: DataFrame) -> DataFrame:
             "put_id",
         )
         books.master(name).put(latest_per_key(items, [key], ["put_id"]))
-    log.info("%d master puts failed", counts["failed"])
     failed = parsed.where(F.col("failure").isNotNull()).select(*puts.columns, "failure")
-    return publish(failed, f"{books.path}/failed_master_puts")
+    failure_log = f"{books.path}/failed_master_puts"
+    if counts["failed"]:
+        log.warning("%d master puts failed; each is listed in %s", counts["failed"], failure_log)
+    return publish(failed, failure_log)

@@ -68,7 +68,8 @@ class PostingJob:
         typed = [F.col(field.name).try_cast(field.dataType) for field in TRANSACTIONS]
         transactions = sent.select(*typed, F.lit(key)).toDF(*TRANSACTIONS.names, "file_key")
         rejected = write_reject_files(transactions.where(~is_postable()), self.output_dir)
-        log.info("%s has %d distinct invalid rows", key, rejected)
+        if rejected:
+            log.warning("%s has %d distinct invalid rows", key, rejected)
         return replace(self.post(transactions), rejected=rejected)
 
     def post(self, transactions: DataFrame) -> PostingRun:

@@ -29,8 +29,9 @@ CLUSTER_LIKE = {
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = build_session("tests", local_settings(4) | TEST_SESSION)
+def spark(tmp_path_factory):
+    warehouse = {"spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse"))}
+    session = build_session("tests", local_settings(4) | TEST_SESSION | warehouse)
     session.sparkContext.setLogLevel("OFF")
     return session
 
