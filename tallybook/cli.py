@@ -16,7 +16,7 @@ from tallybook.plans.ledger.posting_job import PostingJob
 from tallybook.session import build_session, local_settings
 from tallybook.sources import schemas
 from tallybook.sources.csv_files import read_csv
-from tallybook.sources.landing import read_landing, stream_landing
+from tallybook.sources.landing import read_landing, stream_landing, stream_notifications
 from tallybook.sources.scorecards import open_scorecards
 from tallybook.streaming import postings
 
@@ -83,7 +83,7 @@ def _post_arrivals(spark: SparkSession, args: Namespace) -> None:
     """Post every new file of a landing folder exactly once."""
     books = Books(spark, args.books)
     if args.notifications:
-        events = spark.readStream.schema(schemas.ARRIVAL_EVENTS).parquet(args.notifications)
+        events = stream_notifications(spark, args.notifications, args.json)
         landed = functools.partial(read_landing, spark, args.landing)
         job = postings.post_announced_files(events, landed, books)
     else:
@@ -137,6 +137,7 @@ def _parser() -> argparse.ArgumentParser:
     command("replay", _replay, "books", "dead_letter")
     arrivals = command("post-arrivals", _post_arrivals, "books", "landing")
     arrivals.add_argument("--notifications", help="post only files announced in this folder")
+    arrivals.add_argument("--json", action="store_true", help="notifications are JSON lines")
     arrivals.add_argument("--every", help='keep running at this interval, such as "1 minute"')
     command("compact", _compact, "books")
     return parser

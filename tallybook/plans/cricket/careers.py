@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallybook.functions import scoring
-from tallybook.functions.numbers import or_zero, ratio
+from tallybook.functions.numbers import ratio
 from tallybook.functions.scoring import BALL_ORDER, CENTURY, FIFTY
 from tallybook.operators.ordered import earlier_max, over_groups, row_number, running_sum
 from tallybook.operators.race import racer_figures, run_races
@@ -16,6 +16,7 @@ from tallybook.sources.scratch import materialize
 
 CAREER_MILESTONES = (250, 500, 1000, 2000, 5000)
 FORM_KNOCKS = 5
+KNOCKS_PER_BLOCK = 10_000
 _MATCH_ORDER = ["match_date", "match_id"]
 
 
@@ -84,46 +85,60 @@ def career_milestone_race(
     )
 
 
-def form_and_streaks(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
-    """After every knock: the last five together, the run of fifties, and whether it was a best."""
+def form_and_streaks(
+    deliveries: DataFrame, matches: DataFrame, knocks_per_block: int = KNOCKS_PER_BLOCK
+) -> DataFrame:
+    """After every knock: the last five together, the run of fifties, and whether it was a best.
+
+    Numbered careers are cut into blocks, each of which also gets a copy of the four knocks before
+    it. No window then holds more than one block, however long the career.
+    """
     played = with_match(knocks(deliveries), matches)
-    failed = F.col("runs") < FIFTY
-    careers = materialize(
-        over_groups(
-            played.select("batter", *_MATCH_ORDER, "runs", "balls_faced"),
-            ["batter"],
-            _MATCH_ORDER,
-            knock_no=row_number(),
-            career_runs=running_sum("runs"),
-            career_balls=running_sum("balls_faced"),
-            earlier_best=earlier_max("runs"),
-            failures=running_sum(failed.cast("int")),
-        )
-    )
-    # The last five knocks are the career so far less the career five knocks ago.
-    five_ago = careers.select(
-        "batter",
-        (F.col("knock_no") + FORM_KNOCKS).alias("knock_no"),
-        F.col("career_runs").alias("old_runs"),
-        F.col("career_balls").alias("old_balls"),
+    careers = over_groups(
+        played.select("batter", *_MATCH_ORDER, "runs", "balls_faced"),
+        ["batter"],
+        _MATCH_ORDER,
+        knock_no=row_number(),
+        earlier_best=earlier_max("runs"),
     )
-    last_failure = careers.where(failed).select(
-        "batter", "failures", F.col("knock_no").alias("failed_at")
+    knock_no = F.col("knock_no")
+    own_block = F.floor(knock_no / knocks_per_block)
+    last_block = F.floor((knock_no + FORM_KNOCKS - 1) / knocks_per_block)
+    blocks = materialize(careers).withColumn("block", F.explode(F.sequence(own_block, last_block)))
+
+    recent = _in_block().rowsBetween(1 - FORM_KNOCKS, 0)
+    recent_runs, recent_balls = F.sum("runs").over(recent), F.sum("balls_faced").over(recent)
+    figures = {
+        "last5_runs": recent_runs,
+        "last5_balls": recent_balls,
+        "last5_strike_rate": scoring.strike_rate(recent_runs, recent_balls),
+        "fifty_streak": knock_no - F.col("last_failure"),
+        "personal_best": F.coalesce(F.col("runs") > F.col("earlier_best"), F.lit(True)),
+    }
+    return (
+        _with_last_failure(blocks)
+        .withColumns(figures)
+        .where(F.col("block") == own_block)
+        .select("batter", "match_id", "knock_no", "runs", *figures)
     )
-    careers = careers.join(five_ago, ["batter", "knock_no"], "left")
-    recent_runs = F.col("career_runs") - or_zero("old_runs")
-    recent_balls = F.col("career_balls") - or_zero("old_balls")
-    return careers.join(last_failure, ["batter", "failures"], "left").select(
-        "batter",
-        "match_id",
-        "knock_no",
-        "runs",
-        recent_runs.alias("last5_runs"),
-        recent_balls.alias("last5_balls"),
-        scoring.strike_rate(recent_runs, recent_balls).alias("last5_strike_rate"),
-        (F.col("knock_no") - or_zero("failed_at")).alias("fifty_streak"),
-        F.coalesce(F.col("runs") > F.col("earlier_best"), F.lit(True)).alias("personal_best"),
+
+
+def _in_block() -> WindowSpec:
+    return Window.partitionBy("batter", "block").orderBy("knock_no")
+
+
+def _with_last_failure(blocks: DataFrame) -> DataFrame:
+    """Add the number of the batter's latest knock below fifty so far, 0 if there is none."""
+    failure = F.max(F.when(F.col("runs") < FIFTY, F.col("knock_no")))
+    career = Window.partitionBy("batter").orderBy("block")
+    before = career.rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        blocks.groupBy("batter", "block")
+        .agg(failure.alias("carried"))
+        .withColumn("carried", F.max("carried").over(before))
     )
+    last_failure = F.coalesce(failure.over(_in_block()), "carried", F.lit(0))
+    return blocks.join(carried, ["batter", "block"]).withColumn("last_failure", last_failure)
 
 
 def season_leader_timeline(deliveries: DataFrame, matches: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from tallybook.operators.components import connected_components
 from tallybook.operators.groups import join_lookup, with_group_totals
 from tallybook.operators.ordered import number_rows, over_groups, running_sum
 from tallybook.plans.intake.quality import is_postable
-from tallybook.plans.ledger.posting import AMOUNT_COLUMNS, SHOP_SYSTEM_ID, last_txn_id
+from tallybook.plans.ledger.posting import AMOUNT_COLUMNS, SHOP_SYSTEM_ID
 from tallybook.sources.schemas import LEDGER, LINE_ATTRIBUTES, MONEY_TOTAL, TRANSACTIONS
 from tallybook.sources.scratch import materialize
 from tallybook.sources.versioned import VersionedTable
@@ -84,7 +84,7 @@ def reverse_double_postings(ledger: VersionedTable) -> DataFrame:
         .join(stored.where(is_reversal), "reverses_txn_id", "left_anti")
         .withColumn("txn_type", opposite)
     )
-    reversals = number_rows(due, ["reverses_txn_id"], "txn_id", first=last_txn_id(stored) + 1)
+    reversals = number_rows(due, ["reverses_txn_id"], "txn_id", first=ledger.highest_key() + 1)
     return ledger.append(reversals).select(*LEDGER.names, "reverses_txn_id", "original_txn_id")
 
 

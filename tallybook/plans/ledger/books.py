@@ -2,6 +2,7 @@
 
 import logging
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,7 +53,7 @@ class Books:
     spark: SparkSession
     path: str
 
-    @property
+    @cached_property
     def ledger(self) -> VersionedTable:
         """The ledger, keyed on ``txn_id``."""
         return VersionedTable(self.spark, f"{self.path}/ledger", STORED_LINE, ["txn_id"])

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallybook.functions.file_keys import PARQUET
 from tallybook.plans.intake.quality import is_postable
 from tallybook.plans.ledger.books import Books
-from tallybook.plans.ledger.posting import last_txn_id, number_standard_lines
+from tallybook.plans.ledger.posting import number_standard_lines
 from tallybook.sources.csv_files import read_csv, write_csv
 from tallybook.sources.reject_files import write_reject_files
 from tallybook.sources.schemas import LEDGER, LINE_ATTRIBUTES, TEXT, TRANSACTIONS, record
@@ -74,7 +74,7 @@ class PostingJob:
 
     def post(self, transactions: DataFrame) -> PostingRun:
         """Post the postable transactions under the ledger's next ids."""
-        after = last_txn_id(self.ledger.read())
+        after = self.ledger.highest_key()
         lines = number_standard_lines(transactions, self.accounts, after)
         try:
             return PostingRun(self.ledger.append(lines))

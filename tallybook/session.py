@@ -50,8 +50,11 @@ def shuffle_tasks(spark: SparkSession) -> int:
 
 
 def tasks_for(spark: SparkSession, rows: int, least_per_task: int) -> int:
-    """As many of the session's shuffle tasks as so many ``rows`` can keep busy."""
-    return min(shuffle_tasks(spark), rows // least_per_task + 1)
+    """As many of the session's shuffle tasks as so many ``rows`` can keep busy.
+
+    Even a few rows get two, so that small inputs take the same plan as large ones.
+    """
+    return min(shuffle_tasks(spark), max(rows // least_per_task, 2))
 
 
 @contextmanager

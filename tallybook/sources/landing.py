@@ -1,12 +1,12 @@
-"""The landing folder into which shops drop their transaction files."""
+"""The landing folder into which shops drop their transaction files, and the news of them."""
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tallybook.sources.folders import absolute_path
-from tallybook.sources.schemas import TRANSACTIONS
-from tallybook.sources.tables import STREAM_BATCH_BYTES
+from tallybook.sources.schemas import ARRIVAL_EVENTS, TRANSACTIONS, record
+from tallybook.sources.tables import STREAM_BATCH_BYTES, conform
 
 _PARQUET_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": "*.[pP][aA][rR][qQ][uU][eE][tT]"}
 
@@ -21,6 +21,18 @@ def stream_landing(spark: SparkSession, root: str) -> DataFrame:
     return _load(spark, spark.readStream.option("maxBytesPerTrigger", STREAM_BATCH_BYTES), root)
 
 
+def stream_notifications(spark: SparkSession, folder: str, as_json: bool = False) -> DataFrame:
+    """The notifications that arrive in ``folder``, as Parquet rows or as JSON lines.
+
+    A JSON line is the object store's own message, with its list of ``Records``. It has no id or
+    time here, and a line that cannot be read announces nothing.
+    """
+    if not as_json:
+        return spark.readStream.schema(ARRIVAL_EVENTS).parquet(folder)
+    messages = spark.readStream.schema(record(Records=ARRIVAL_EVENTS["records"].dataType))
+    return conform(messages.json(folder).toDF("records"), ARRIVAL_EVENTS)
+
+
 def _load(spark: SparkSession, reader: DataFrameReader | DataStreamReader, root: str) -> DataFrame:
     rows = reader.schema(TRANSACTIONS).options(**_PARQUET_FILES).parquet(root)
     encoded = F.parse_url("_metadata.file_path", F.lit("PATH"))

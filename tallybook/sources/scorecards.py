@@ -3,6 +3,7 @@
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallybook.sources import schemas
 from tallybook.sources.csv_files import read_csv_by_header
@@ -14,11 +15,15 @@ HEADER_ALIASES = {
     "date": "match_date",
     "overs": "over_no",
     "ballnumber": "ball_no",
+    "non-striker": "non_striker",
     "batsman_run": "batter_runs",
+    "extras_run": "extra_runs",
     "battingteam": "batting_team",
 }
 # Columns that the batting reports can do without.
-OPTIONAL_COLUMNS = ("innings", "non_striker", "bowler", "extra_runs", "bowler_wicket")
+OPTIONAL_COLUMNS = ("innings", "non_striker", "bowler", "extra_runs", "bowler_wicket", "kind")
+# The kinds of dismissal that are credited to the bowler, for exports without ``bowler_wicket``.
+BOWLERS_DISMISSALS = ("bowled", "caught", "caught and bowled", "hit wicket", "lbw", "stumped")
 
 # Franchise names and the short codes that reports show for them, unless other codes are given.
 FRANCHISE_CODES = {
@@ -57,7 +62,10 @@ def open_scorecards(
     Pass ``multiline`` if quoted values hold line breaks; large files can then not be split.
     """
     options = {"aliases": HEADER_ALIASES, "optional": OPTIONAL_COLUMNS, "multiline": multiline}
-    deliveries = read_csv_by_header(spark, deliveries_path, schemas.DELIVERIES, **options)
+    with_kind = schemas.record(schemas.DELIVERIES, kind=schemas.TEXT)
+    balls = read_csv_by_header(spark, deliveries_path, with_kind, **options)
+    is_bowlers = F.coalesce("bowler_wicket", F.col("kind").isin(*BOWLERS_DISMISSALS))
+    deliveries = balls.withColumn("bowler_wicket", is_bowlers).drop("kind")
     matches = read_csv_by_header(spark, matches_path, schemas.MATCHES, **options)
     deliveries.createOrReplaceTempView("ball_by_ball")
     matches.createOrReplaceTempView("match_list")

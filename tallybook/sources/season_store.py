@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tallybook.sources.commits import FULL, PUT, CommitFolders
 from tallybook.sources.folders import list_names
-from tallybook.sources.versioned import FULL, PUT, CommitFolders
 
 _SEASON_PREFIX = "season_year="
 

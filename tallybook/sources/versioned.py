@@ -1,116 +1,13 @@
-"""Stored tables that a stopped or repeated job cannot damage.
+"""Tables with keyed and repeatable writes, kept as plain Parquet or CSV folders."""
 
-Every write goes to a new numbered folder, and counts only once Spark has left its ``_SUCCESS``
-marker there. Nothing is overwritten or deleted, so readers keep seeing the previous state until
-the next one is whole. A write may carry a label; repeating a labelled write does nothing, which
-makes replayed micro-batches harmless. A table has one writer at a time.
-"""
-
-import re
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallybook.operators.keyed import latest_per_key, rows_for_keys
-from tallybook.sources import csv_files, folders
-from tallybook.sources.tables import conform, literal_table
-
-FULL, ADOPTED, APPEND, PUT = "full", "adopted", "append", "put"
-_FOLDER_NAME = re.compile(rf"commit=(\d+)-({FULL}|{ADOPTED}|{APPEND}|{PUT})(?:-(.+))?")
-_MARKER = "_SUCCESS"
-
-
-@dataclass(frozen=True)
-class Commit:
-    """The folder of one write."""
-
-    number: int
-    kind: str
-    label: str | None
-    path: str
-
-
-@dataclass(frozen=True)
-class CommitFolders:
-    """The numbered folders under ``path``, holding Parquet or CSV files of ``schema``."""
-
-    spark: SparkSession
-    path: str
-    schema: StructType
-    file_format: str = "parquet"
-    partition_by: Sequence[str] = ()
-
-    def current(self, before: str | None = None) -> list[Commit]:
-        """The last full commit and those after it, as they stood before label ``before``."""
-        limit = self.labelled(before)
-        commits: list[Commit] = []
-        for commit in self._newest_first():
-            if (limit is None or commit.number < limit.number) and self._is_whole(commit):
-                commits.insert(0, commit)
-                if commit.kind == FULL:
-                    break
-        return commits
-
-    def labelled(self, label: str | None) -> Commit | None:
-        """The finished commit that carries ``label``, if any."""
-        attempts = (commit for commit in self._newest_first() if commit.label == label)
-        return next(filter(self._is_whole, attempts), None) if label else None
-
-    def write(self, rows: DataFrame, kind: str, label: str | None = None) -> Commit:
-        """Commit ``rows``, unless ``label`` is committed already. Absent columns are null."""
-        if earlier := self.labelled(label):
-            return earlier
-        commit = self._next(kind, label)
-        writer = conform(rows, self.schema).write.partitionBy(*self.partition_by)
-        if self.file_format == "csv":
-            writer = writer.options(**csv_files.WRITE_OPTIONS)
-        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.save(commit.path, self.file_format)
-        return commit
-
-    def adopt(self, source: str) -> None:
-        """Commit the files at ``source`` where they lie, by noting their location."""
-        if not folders.exists(self.spark, source):
-            raise FileNotFoundError(source)
-        folder = self._next(ADOPTED).path
-        folders.write_text(self.spark, f"{folder}/_source", folders.qualified(self.spark, source))
-        folders.write_text(self.spark, f"{folder}/{_MARKER}", "")
-
-    def scan_adopted(self, commit: Commit) -> DataFrame:
-        """The rows that an :meth:`adopt` commit stands for."""
-        source = folders.read_text(self.spark, f"{commit.path}/_source")
-        return self.spark.read.load(source, self.file_format, self.schema)
-
-    def superseded(self) -> list[Commit]:
-        """The commits from before the last full one, which new readers no longer open."""
-        oldest = min((commit.number for commit in self.current()), default=0)
-        return [commit for commit in self._newest_first() if commit.number < oldest]
-
-    def scan(self, paths: Sequence[str]) -> DataFrame:
-        """The rows under ``paths``, with a ``commit`` column that sorts oldest first."""
-        if not paths:
-            return literal_table(self.spark, self.schema).withColumn("commit", F.lit(""))
-        reader = self.spark.read.option("basePath", self.path)
-        if self.file_format == "csv":
-            reader = reader.options(**csv_files.READ_OPTIONS)
-        layout = StructType(list(self.schema)).add("commit", "string")
-        return reader.load(list(paths), self.file_format, layout).select(layout.names)
-
-    def _next(self, kind: str, label: str | None = None) -> Commit:
-        number = next((commit.number for commit in self._newest_first()), 0) + 1
-        name = "-".join(filter(None, (f"commit={number:09d}", kind, label)))
-        return Commit(number, kind, label, f"{self.path}/{name}")
-
-    def _newest_first(self) -> Iterator[Commit]:
-        for name in reversed(folders.list_names(self.spark, self.path)):
-            if parts := _FOLDER_NAME.fullmatch(name):
-                yield Commit(int(parts[1]), parts[2], parts[3], f"{self.path}/{name}")
-
-    def _is_whole(self, commit: Commit) -> bool:
-        return folders.exists(self.spark, f"{commit.path}/{_MARKER}")
+from tallybook.sources.commits import APPEND, FULL, PUT, CommitFolders
 
 
 class VersionedTable:
@@ -133,6 +30,8 @@ class VersionedTable:
         self.key = list(key)
         self.compact_after = compact_after
         self.commits = CommitFolders(spark, path, schema, file_format)
+        self._highest_key: int | None = None
+        self._searched_up_to = 0
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
@@ -161,40 +60,51 @@ class VersionedTable:
 
     def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Add rows. In a keyed table their keys must be new."""
+        self._compact_if_due()
         return self._write(rows, APPEND, label)
 
     def put(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Add rows, one per key, each replacing the stored row of its key."""
         if not self.key:
             raise ValueError(f"{self.commits.path} has no key to put rows by")
-        if self.compact_after and len(self.commits.current()) >= self.compact_after:
-            self.compact()
+        self._compact_if_due()
         return self._write(rows, PUT, label)
 
     def read(self, keys: DataFrame | None = None, before: str | None = None) -> DataFrame:
         """The table's rows: all, or those matching ``keys``; now, or before a labelled write."""
         commits = self.commits.current(before)
-
-        def scan(*kinds: str) -> DataFrame:
-            return self.commits.scan([commit.path for commit in commits if commit.kind in kinds])
-
-        rows = scan(FULL, APPEND)
-        if commits and commits[0].kind == ADOPTED:
-            rows = rows.unionByName(self.commits.scan_adopted(commits[0]), allowMissingColumns=True)
-        if put_count := sum(commit.kind == PUT for commit in commits):
-            puts = scan(PUT)
-            latest = puts if put_count == 1 else latest_per_key(puts, self.key, ["commit"])
+        rows = self.commits.read([commit for commit in commits if commit.kind != PUT])
+        if put_commits := [commit for commit in commits if commit.kind == PUT]:
+            puts = self.commits.read(put_commits)
+            latest = puts if len(put_commits) == 1 else latest_per_key(puts, self.key, ["commit"])
             rows = rows.join(puts, self.key, "left_anti").unionByName(latest)
         if commits and keys is not None:
             rows = rows_for_keys(rows, keys)
         return rows.select(self.schema.names)
 
+    def highest_key(self) -> int:
+        """The highest value of a numeric key, 0 if there are no rows.
+
+        Commits never change, so a stream that asks in every batch searches only the new ones.
+        """
+        new = [commit for commit in self.commits.current() if commit.number > self._searched_up_to]
+        if new:
+            earlier = None if new[0].kind == FULL else self._highest_key
+            highest = F.greatest(F.max(self.key[0]), F.lit(earlier))
+            self._highest_key = self.commits.read(new).agg(highest).first()[0]
+            self._searched_up_to = new[-1].number
+        return self._highest_key or 0
+
     def compact(self) -> None:
         """Fold all commits into one; the folders before it are then no longer read."""
         self.replace(self.read())
 
+    def _compact_if_due(self) -> None:
+        if self.compact_after and len(self.commits.current()) >= self.compact_after:
+            self.compact()
+
     def _write(self, rows: DataFrame, kind: str, label: str | None) -> DataFrame:
-        return self.commits.scan([self.commits.write(rows, kind, label).path]).drop("commit")
+        return self.commits.read([self.commits.write(rows, kind, label)]).drop("commit")
 
 
 def publish(rows: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:

@@ -8,12 +8,12 @@ from tallybook.functions.money import money_sum
 from tallybook.functions.numbers import or_zero, ratio
 from tallybook.plans.intake.quality import POSTING_FAULTS, is_postable, posting_fault
 from tallybook.sources.schemas import LOCAL_TIME, LONG, TRANSACTIONS, record
-from tallybook.sources.versioned import VersionedTable
 from tallybook.streaming.job import StreamJob
 from tallybook.streaming.once import (
     add_to_totals,
     append_unseen,
     first_sightings,
+    history_table,
     live_table,
     stateful_sink,
 )
@@ -36,7 +36,7 @@ ARRIVAL_WINDOWS = record(
 def pass_on_once(transactions: DataFrame, output_dir: str) -> StreamJob:
     """Append each distinct transaction to ``unique_transactions``, whichever files repeat it."""
     path = f"{output_dir}/unique_transactions"
-    table = VersionedTable(transactions.sparkSession, path, TRANSACTIONS)
+    table = history_table(transactions.sparkSession, path, TRANSACTIONS)
     new_rows = first_sightings(transactions, TRANSACTIONS.names)
     checkpoint = f"{output_dir}/checkpoints/unique_transactions"
     return StreamJob(new_rows, stateful_sink(table), table.read, checkpoint)
@@ -80,7 +80,7 @@ def arrival_windows(events: DataFrame, output_dir: str) -> StreamJob:
         files(None).alias("broken_records"),
     )
     spark = events.sparkSession
-    seen = VersionedTable(spark, f"{output_dir}/counted_events", counted.schema)
+    seen = history_table(spark, f"{output_dir}/counted_events", counted.schema)
     windows = live_table(spark, f"{output_dir}/arrival_windows", ARRIVAL_WINDOWS, ["window_start"])
 
     def store(batch: DataFrame, label: str) -> None:

@@ -15,15 +15,22 @@ from tallybook.operators.hot_keys import HotKeys
 from tallybook.sources.scratch import materialize
 from tallybook.sources.versioned import VersionedTable
 
-# A table of current figures is folded into one folder after this many batches.
-BATCHES_PER_COMPACTION = 50
+# After how many batches a table is folded into one folder. A history is far larger than the
+# figures drawn from it, and needs no merging to be read, so it is rewritten less often.
+COMPACT_FIGURES_AFTER = 50
+COMPACT_HISTORY_AFTER = 1000
 
 
 def live_table(
     spark: SparkSession, path: str, schema: StructType, key: Sequence[str]
 ) -> VersionedTable:
     """A keyed table that every batch revises, and that stays quick to read however many come."""
-    return VersionedTable(spark, path, schema, key, compact_after=BATCHES_PER_COMPACTION)
+    return VersionedTable(spark, path, schema, key, compact_after=COMPACT_FIGURES_AFTER)
+
+
+def history_table(spark: SparkSession, path: str, schema: StructType) -> VersionedTable:
+    """A table to which every batch only adds."""
+    return VersionedTable(spark, path, schema, compact_after=COMPACT_HISTORY_AFTER)
 
 
 def append_unseen(seen: VersionedTable, batch: DataFrame, near: str, label: str) -> DataFrame:

@@ -10,23 +10,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.functions.file_keys import PARQUET, file_format
+from tallybook.operators.groups import join_lookup
 from tallybook.operators.keyed import rows_for_keys
 from tallybook.plans.intake.arrivals import announcements
 from tallybook.plans.intake.quality import is_postable
 from tallybook.plans.ledger.books import Books
-from tallybook.plans.ledger.posting import last_txn_id, number_standard_lines
+from tallybook.plans.ledger.posting import number_standard_lines
 from tallybook.sources.reject_files import write_reject_files
 from tallybook.sources.schemas import FLAG, LEDGER, TEXT, record
-from tallybook.sources.scratch import materialize
 from tallybook.sources.versioned import VersionedTable
 from tallybook.streaming.job import StreamJob
+from tallybook.streaming.once import history_table
 
 FILE_LOG = record(file_key=TEXT, file_format=TEXT, posted=FLAG, announced=FLAG)
 
 
 def file_log(books: Books) -> VersionedTable:
-    """The files that each batch dealt with: whether they could be posted, and were announced."""
-    return VersionedTable(books.spark, f"{books.path}/file_log", FILE_LOG)
+    """The files that each batch took on: whether they can be posted, and were announced."""
+    return history_table(books.spark, f"{books.path}/file_log", FILE_LOG)
 
 
 def post_announced_files(
@@ -36,47 +37,49 @@ def post_announced_files(
 
     ``landed`` gives the rows of all files that have landed so far, each with its ``file_key``.
     """
+    log = file_log(books)
 
     def store(batch: DataFrame, label: str) -> None:
-        _post_files(books, announcements(batch), landed(), label, announced=True)
+        named = announcements(batch).select("file_key").distinct()
+        new_files = named.join(log.read(named, before=label), "file_key", "left_anti")
+        due = _take_on(log, new_files.withColumn("announced", F.lit(True)), label)
+        _post(books, rows_for_keys(landed(), due), label)
 
     checkpoint = f"{books.path}/checkpoints/announced_files"
     return StreamJob(events, store, lambda: _lines_from_files(books), checkpoint)
 
 
 def post_landed_files(transactions: DataFrame, books: Books) -> StreamJob:
-    """Post a stream of transactions as they land, except files already posted on announcement."""
+    """Post a stream of transactions as they land, except files already posted on announcement.
+
+    The stream itself brings every row once, so one file's rows may come in several batches.
+    """
+    log = file_log(books)
 
     def store(batch: DataFrame, label: str) -> None:
-        _post_files(books, batch, batch, label, announced=False)
+        named = batch.select("file_key").distinct()
+        announced = log.read(named, before=label).where("announced")
+        new_files = named.join(announced, "file_key", "left_anti")
+        due = _take_on(log, new_files.withColumn("announced", F.lit(False)), label)
+        _post(books, join_lookup(batch, due, ["file_key"], "left_semi"), label)
 
     checkpoint = f"{books.path}/checkpoints/landed_files"
     return StreamJob(transactions, store, lambda: _lines_from_files(books), checkpoint)
 
 
-def _post_files(
-    books: Books, named: DataFrame, transactions: DataFrame, label: str, announced: bool
-) -> None:
-    """Post those of the ``named`` files that are not done yet. The log is written last."""
-    log = file_log(books)
-    done = log.read(before=label)
-    if not announced:
-        # The stream brings every row once by itself, and may bring one file in several batches.
-        done = done.where("announced")
-    new_files = materialize(
-        named.select("file_key")
-        .distinct()
-        .join(done, "file_key", "left_anti")
-        .withColumn("file_format", file_format("file_key"))
-        .withColumn("posted", F.col("file_format") == PARQUET)
-        .withColumn("announced", F.lit(announced))
-    )
-    if not books.ledger.has(label):
-        rows = rows_for_keys(transactions, new_files.where("posted").select("file_key"))
-        write_reject_files(rows.where(~is_postable()), books.path)
-        lines = number_standard_lines(rows, books.accounts(), last_txn_id(books.ledger.read()))
-        books.ledger.append(lines, label)
-    log.append(new_files, label)
+def _take_on(log: VersionedTable, files: DataFrame, label: str) -> DataFrame:
+    """Log a batch's files, which fixes them for any replay, and return the keys to be posted."""
+    kind = file_format("file_key")
+    entries = files.withColumns({"file_format": kind, "posted": kind == PARQUET})
+    return log.append(entries, label).where("posted").select("file_key")
+
+
+def _post(books: Books, transactions: DataFrame, label: str) -> None:
+    ledger = books.ledger
+    if not ledger.has(label):
+        write_reject_files(transactions.where(~is_postable()), books.path)
+        lines = number_standard_lines(transactions, books.accounts(), ledger.highest_key())
+        ledger.append(lines, label)
 
 
 def _lines_from_files(books: Books) -> DataFrame:

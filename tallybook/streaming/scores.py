@@ -9,9 +9,8 @@ from tallybook.operators.race import first_to_reach
 from tallybook.operators.ranking import rank_with_ties
 from tallybook.plans.cricket.scorecard import KNOCK, player_matches, with_match
 from tallybook.sources.schemas import DELIVERIES, INT, LONG, TEXT, record
-from tallybook.sources.versioned import VersionedTable
 from tallybook.streaming.job import StreamJob
-from tallybook.streaming.once import add_to_totals, append_unseen, live_table
+from tallybook.streaming.once import add_to_totals, append_unseen, history_table, live_table
 
 SEASON_TOTALS = record(
     season_year=INT, player=TEXT, runs=LONG, fours=LONG, sixes=LONG, wickets=LONG
@@ -30,7 +29,7 @@ CENTURY_ALERTS = record(
 def season_leaderboard(balls: DataFrame, matches: DataFrame, output_dir: str) -> StreamJob:
     """Keep table ``season_totals`` current: each player's runs, fours, sixes and wickets."""
     spark = balls.sparkSession
-    counted = VersionedTable(spark, f"{output_dir}/counted_balls", DELIVERIES)
+    counted = history_table(spark, f"{output_dir}/counted_balls", DELIVERIES)
     totals = live_table(
         spark, f"{output_dir}/season_totals", SEASON_TOTALS, ["season_year", "player"]
     )
@@ -53,7 +52,7 @@ def century_alerts(balls: DataFrame, output_dir: str) -> StreamJob:
     alert that no longer holds is overwritten with null figures.
     """
     spark = balls.sparkSession
-    faced = VersionedTable(spark, f"{output_dir}/faced_balls", DELIVERIES)
+    faced = history_table(spark, f"{output_dir}/faced_balls", DELIVERIES)
     alerts = live_table(spark, f"{output_dir}/century_alerts", CENTURY_ALERTS, KNOCK)
     figures = F.struct(*(name for name in CENTURY_ALERTS.names if name not in KNOCK))
 

@@ -18,6 +18,7 @@ TEAMS = ["Herons", "Otters", "otters", "Pikes, The", ""]
 EXTRAS = ["NA"] * 8 + [None, "", "wides", "Wides", "wides ", "noballs", "penalty", "byes"]
 RUNS = [0, 0, 1, 1, 2, 4, 4, 6, 6, 7, 13, -1, -5]
 TEXTS = [None, "", " ", "V1", "v1", " V1 ", 'a,"b"', "a\r\nb", "back\\slash", "\\N", "null", "#1"]
+TEXTS += ["\r", "a\x00b", '""']
 DATE_TEXTS = (
     ["05-Jan-23"] * 8
     + ["03-Sep-23", "29-Feb-24", "05-JAN-23", "31-dec-22", "05-Jan-99", "01-Mar-00"] * 2

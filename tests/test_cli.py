@@ -1,11 +1,13 @@
 """The command line, from files as a user would have them."""
 
+import json
+
 import pyarrow.parquet as pq
 import pytest
 
 from tallybook.cli import main
 from tallybook.plans.ledger.books import Books
-from tests.building import arrow_table, event, sale, write_tables
+from tests.building import announcement, arrow_table, event, sale, write_tables
 from tests.comparing import rows_of
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -16,8 +18,10 @@ def exports(tmp_path):
     """A made-up match in the layout of public exports: other headers, and more columns."""
     balls, matches = tmp_path / "balls.csv", tmp_path / "matches.csv"
     header = "ID,overs,ballnumber,batter,non-striker,extra_type,batsman_run,player_out,BattingTeam"
-    rows = [f'7,{n // 6},{n % 6 + 1},"Hitter, AB",Other,NA,6,NA,Herons' for n in range(18)]
-    balls.write_text("\r\n".join([header, *rows]))
+    rows = [f'7,{n // 6},{n % 6 + 1},"Hitter, AB",Other,NA,6,NA,Herons,Quick,NA' for n in range(18)]
+    rows.append("7,3,1,Other,Third,NA,0,Third,Herons,Quick,run out")
+    rows.append("7,3,2,Other,Fourth,NA,0,Other,Herons,Quick,lbw")
+    balls.write_text("\r\n".join([f"{header},bowler,kind", *rows]))
     matches.write_text(
         "ID,City,Date,Season,Team1,Team2,Venue\n7,Nowhere,2009-04-18,2009,Herons,Gujarat Lions,Oval"
     )
@@ -48,7 +52,7 @@ def test_cricket_reports_are_printed(printed, exports):
     assert "|1|Hitter,AB|108|17|0|18|GL|Oval|18-Apr-09|" in centuries
     assert "|2009|1|Hitter,AB|1|1|1|108|" in printed("season-leaderboard", *exports, "2009")
     statement = "SELECT count(*) FROM ball_by_ball JOIN match_list USING (match_id)"
-    assert "|18|" in printed("sql", *exports, statement)
+    assert "|20|" in printed("sql", *exports, statement)
 
 
 def test_season_reports_are_exported_by_year(printed, exports, tmp_path):
@@ -56,6 +60,8 @@ def test_season_reports_are_exported_by_year(printed, exports, tmp_path):
     assert folder.name == "season_year=2009"
     [sixes] = folder.glob("report=most_sixes/*.csv")
     assert sixes.read_text() == 'pos,player,match_id,figure\n1,"Hitter, AB",,18\n'
+    [wickets] = folder.glob("report=most_wickets/*.csv")
+    assert wickets.read_text() == "pos,player,match_id,figure\n1,Quick,,1\n"
 
 
 def test_queries_are_listed_and_run(spark, printed, small_dir, tmp_path):
@@ -91,3 +97,17 @@ def test_a_landing_folder_is_posted_file_by_file(spark, printed, land, tmp_path,
 
     ledger = Books(spark, str(books)).ledger.read()
     assert rows_of(ledger, "txn_id", "file_key") == [(n + 1, keys[n // 3]) for n in range(6)]
+
+
+def test_json_notifications_post_only_what_they_announce(spark, printed, land, tmp_path):
+    books, inbox = tmp_path / "books", tmp_path / "inbox"
+    land("announced.parquet", sale("R1"))
+    land("silent.parquet", sale("R2"))
+    inbox.mkdir()
+    # The first message is cut off on purpose, for the test.
+    message = json.dumps({"Records": [announcement("announced.parquet")]})
+    (inbox / "messages.json").write_text(f"{message[:30]}\n{message}\n")
+
+    printed("setup-books", books)
+    printed("post-arrivals", books, tmp_path / "landing", "--notifications", inbox, "--json")
+    assert rows_of(Books(spark, str(books)).ledger.read(), "source_system_txn_id") == [("R1",)] * 3

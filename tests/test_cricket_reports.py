@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 
 from tallybook.plans.cricket import (
+    careers,
     centuries,
     leaderboards,
     players,
@@ -110,6 +111,17 @@ def test_a_season_without_wickets_has_no_top_bowler(scorecards):
     assert rows_of(summary, "players", "runs", "top_batter", "top_bowler") == [(3, 8, "A", None)]
 
 
+@pytest.mark.parametrize("knocks_per_block", [1, 3, 100])
+def test_form_and_streaks_carry_across_blocks(scorecards, knocks_per_block):
+    scores = [50, 10, 60, 70, 80, 50, 50, 50, 50, 90, 0]
+    balls = [ball(match_id=number, batter_runs=runs) for number, runs in enumerate(scores)]
+    tables = scorecards(balls, map(match, range(len(scores))))
+    form = careers.form_and_streaks(*tables, knocks_per_block)
+    _, recent, streaks = zip(*rows_of(form, "knock_no", "last5_runs", "fifty_streak"))
+    assert recent == (50, 60, 120, 190, 270, 270, 310, 300, 280, 290, 240)
+    assert streaks == (1, 0, 1, 2, 3, 4, 5, 6, 7, 8, 0)
+
+
 def test_every_outcome_of_a_match(scorecards):
     totals = {1: (6, 4), 2: (4, 6), 3: (4, 4, 1, 2), 4: (4, 4, 1, 1), 5: (4, 4, 1), 6: (4,), 7: ()}
     balls = [

@@ -43,7 +43,7 @@ def job(books, tmp_path):
 @pytest.fixture
 def failing_job(job, books):
     """A job whose ledger stores some lines of a batch and then goes away."""
-    ledger = books.ledger
+    ledger = Books(books.spark, books.path).ledger
 
     def append_some(rows):
         books.ledger.append(rows.where("txn_id < 45"))

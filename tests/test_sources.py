@@ -87,6 +87,29 @@ def test_adopted_files_are_used_in_place_until_compaction(table, items, tmp_path
     assert set(source.iterdir()) == files
 
 
+def test_the_highest_key_follows_every_kind_of_write(spark, table, items):
+    other_job = VersionedTable(spark, table.commits.path, ITEMS, ["id"])
+    assert table.highest_key() == 0
+    for write, rows, highest in (
+        (table.append, [(-5, "a")], -5),
+        (other_job.put, [(9, "b")], 9),
+        (table.append, [], 9),
+        (table.put, [(2, "c")], 9),
+        (other_job.replace, [(4, "d")], 4),
+    ):
+        write(items(*rows))
+        assert table.highest_key() == highest
+
+
+def test_a_table_that_compacts_itself_can_still_replay_a_batch(spark, items, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), ITEMS, compact_after=2)
+    for batch in (0, 1, 1, 2, 2):
+        table.append(items((batch, "a")), f"batch-{batch}")
+        assert rows_of(table.read(before=f"batch-{batch}"), "id") == [(n,) for n in range(batch)]
+    assert rows_of(table.read(), "id") == [(0,), (1,), (2,)]
+    assert len(table.commits.current()) <= 2
+
+
 def test_a_labelled_write_happens_once_and_can_be_looked_behind(table, items):
     table.append(items((1, "a")), "batch-0")
     table.append(items((2, "b")), "batch-1")

@@ -7,8 +7,8 @@ from pyspark.errors import StreamingQueryException
 
 from tallybook.catalog import equivalent_sql
 from tallybook.plans.ledger.books import Books
+from tallybook.sources.commits import CommitFolders
 from tallybook.sources.reject_files import read_reject_files
-from tallybook.sources.versioned import CommitFolders
 from tallybook.streaming import postings, queries
 from tests.awkward_tables import awkward_tables
 from tests.building import event, knock, line, moment, put, sale, write_tables
