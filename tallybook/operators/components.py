@@ -6,6 +6,8 @@ and Beyond" (2014), whose number grows with the logarithm of a chain's length. A
 are never gathered: each step is a minimum per node and a salted join back.
 """
 
+import itertools
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -14,6 +16,9 @@ from pyspark.sql import functions as F
 from tallybook.operators.groups import with_group_totals
 from tallybook.sources.scratch import materialize
 
+# A million links, with Spark's usual batch size: all that a task holds in memory at a time.
+ARROW_BATCHES_PER_CHUNK = 100
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component``, its lowest connected node, for two columns of linked nodes.
@@ -21,18 +26,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     The lowest node of a component stands for itself and gets no row.
     """
     links = edges.toDF("node", "parent").where(F.col("node") != F.col("parent"))
-    links = materialize(_merge_within_batches(links).distinct())
+    # A merged chunk names each node once, so even a hub sends only one link per chunk here.
+    by_node = _merge_within_chunks(links).repartition("node")
+    links = materialize(_merge_within_chunks(by_node).distinct())
     while not _are_stars(links):
         links = materialize(_small_star(materialize(_large_star(links))))
     return links.withColumnRenamed("parent", "component")
 
 
-def _merge_within_batches(links: DataFrame) -> DataFrame:
-    """Replace each Arrow batch of links by links to the lowest node that the batch connects."""
+def _merge_within_chunks(links: DataFrame) -> DataFrame:
+    """Replace each chunk of links by links to the lowest node that the chunk connects."""
 
     def merge(batches):
-        for batch in batches:
-            ends = np.concatenate([column.to_numpy() for column in batch.columns])
+        while chunk := list(itertools.islice(batches, ARROW_BATCHES_PER_CHUNK)):
+            ends = np.concatenate([end.to_numpy() for end in pa.Table.from_batches(chunk).columns])
             nodes, indices = np.unique(ends, return_inverse=True)
             left, right = np.split(indices, 2)
             root = np.arange(len(nodes))

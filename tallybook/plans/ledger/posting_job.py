@@ -93,8 +93,10 @@ class PostingJob:
         in_range = F.col("txn_id").between(*saved.agg(F.min("txn_id"), F.max("txn_id")).first())
         content, stored = F.xxhash64(*LINE_ATTRIBUTES.names), F.col("stored")
         present = self.ledger.read().where(in_range).select("txn_id", content.alias("stored"))
+        # Ledger files compress so well that Spark would take a large batch to be broadcastable.
+        paired = saved.join(present.hint("merge"), "txn_id", "left")
         compared, counts = materialize_measuring(
-            saved.join(present, "txn_id", "left").where(~stored.eqNullSafe(content)),
+            paired.where(~stored.eqNullSafe(content)),
             clashes=F.count(stored),
             lines=F.count("*"),
         )

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tallybook.functions.file_keys import REJECT_FOLDER, reject_path
 from tallybook.operators.groups import with_group_totals
-from tallybook.session import tasks_for
+from tallybook.session import shuffle_tasks, tasks_for, temporary_settings
 from tallybook.sources import csv_files, folders
 from tallybook.sources.schemas import LANDED_TRANSACTIONS
 from tallybook.sources.scratch import materialize_measuring
@@ -31,6 +31,7 @@ ROWS_PER_FILE = 50_000
 LEAST_ROWS_PER_TASK = 2_000
 # File systems refuse names much longer than this.
 _LONGEST_PATH_BYTES = 255
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 _Batches = Iterator[pa.RecordBatch]
 
@@ -60,12 +61,14 @@ def write_reject_files(rejects: DataFrame, root: str, rows_per_file: int = ROWS_
 
 def read_reject_files(spark: SparkSession, root: str) -> DataFrame:
     """Every reject stored under ``root``, with its ``reject_path``."""
-    path = f"{root}/{REJECT_FOLDER}"
+    path, tasks = f"{root}/{REJECT_FOLDER}", shuffle_tasks(spark)
     if folders.exists(spark, path):
-        rows = csv_files.read_csv(spark, path, LANDED_TRANSACTIONS, recursiveFileLookup="true")
+        # Left to itself, Spark would start a task for each of these many small folders.
+        with temporary_settings(spark, {_LISTING_TASKS: str(tasks)}):
+            rows = csv_files.read_csv(spark, path, LANDED_TRANSACTIONS, recursiveFileLookup="true")
     else:
         rows = literal_table(spark, LANDED_TRANSACTIONS)
-    return rows.withColumn("reject_path", reject_path("file_key"))
+    return rows.coalesce(tasks).withColumn("reject_path", reject_path("file_key"))
 
 
 def _folder() -> Column:
