@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.operators.groups import with_group_totals
-from tallybook.sources.scratch import materialize
+from tallybook.sources.scratch import materialize, release
 
 # A million links, with Spark's usual batch size: all that a task holds in memory at a time.
 ARROW_BATCHES_PER_CHUNK = 100
@@ -30,7 +30,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     by_node = _merge_within_chunks(links).repartition("node")
     links = materialize(_merge_within_chunks(by_node).distinct())
     while not _are_stars(links):
-        links = materialize(_small_star(materialize(_large_star(links))))
+        for step in (_large_star, _small_star):
+            earlier, links = links, materialize(step(links))
+            release(earlier)
     return links.withColumnRenamed("parent", "component")
 
 

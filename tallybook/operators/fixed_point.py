@@ -2,7 +2,7 @@
 
 Plain repetition can need hundreds of passes over the data. Anderson acceleration (Walker and Ni,
 "Anderson Acceleration for Fixed-Point Iterations", 2011) starts each step from the mix of recent
-results whose errors cancel best, and needs a few dozen at most. The vector and its history stay
+results whose errors cancel best, and usually needs a few dozen. The vector and its history stay
 distributed; only one inner product per remembered step leaves the cluster.
 """
 
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.functions.numbers import or_zero
-from tallybook.sources.scratch import materialize_measuring
+from tallybook.sources.scratch import materialize_measuring, release
 
 HISTORY = 12
 # A mix is dropped in favour of a plain step if its error is this many times the smallest so far.
@@ -33,7 +33,7 @@ def solve_fixed_point(
     sweep: Sweep,
     sweeps_per_step: int = 2,
     tolerance: float = 1e-8,
-    max_steps: int = 500,
+    max_steps: int = 2000,
 ) -> DataFrame:
     """Improve ``start``, key columns and a double ``value``, until ``sweep`` no longer moves it.
 
@@ -52,7 +52,9 @@ def solve_fixed_point(
         error = math.sqrt(new_products[0])
         if len(weights) > 1 and not error <= SETBACK * smallest:
             weights, products = np.ones(1), products[:1, :1]
+            release(advanced)
             continue
+        release(state)
         state, smallest = advanced, min(smallest, error)
         products = _extend(products, new_products)
         weights = _best_mix(products)

@@ -11,6 +11,8 @@ from tallybook.operators.ordered import earlier_max, over_groups
 from tallybook.plans.cricket.scorecard import knocks, sums, with_match
 from tallybook.sources.scratch import materialize
 
+IGNORED_MARKS = ".'’"
+
 
 def _tidy(spelling: Column | str) -> Column:
     """The name with single blanks, and with ``Surname, AB`` turned into ``AB Surname``."""
@@ -49,17 +51,17 @@ def _spellings(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
             F.min("match_date").alias("first_match"),
             F.max("match_date").alias("last_match"),
         )
-        .withColumn("name_key", F.lower(_tidy("spelling")))
+        .withColumn("name_key", F.lower(F.translate(_tidy("spelling"), IGNORED_MARKS, "")))
     )
 
 
 def resolve_names(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
     """Map each spelling, within each team, to one person: a ``player_id`` and a display name.
 
-    Spellings that differ only in case, blanks or surname-first order are one name. A name that
-    plays for one team after another is one person who moved. If its spells with two teams overlap
-    in time, it is a ``shared_name``, and stands for a different person in each team. The team of
-    a bowler in an unlisted match is unknown, and null.
+    Spellings that differ only in case, blanks, dots, apostrophes or surname-first order are one
+    name. A name that plays for one team after another is one person who moved. If its spells with
+    two teams overlap in time, it is a ``shared_name``, and stands for a different person in each
+    team. The team of a bowler in an unlisted match is unknown, and null.
     """
     spellings = materialize(_spellings(deliveries, matches))
     spells = spellings.groupBy("name_key", "team").agg(

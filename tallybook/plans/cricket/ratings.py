@@ -19,7 +19,14 @@ from tallybook.sources.scratch import materialize, materialize_measuring
 
 # A player's effect is shrunk as if they had also played this many perfectly average balls.
 AVERAGE_BALLS = 100
+# Likewise for a team, which is given one win and one loss against an average team.
+AVERAGE_GAMES = 2
+# Two teams that mostly play each other would swap places for ever if both moved the whole way.
+TEAM_STRIDE = 0.9
 DAMPING = 0.85
+# How close ratings come to the exact solution, and the least movement that doubles can still show.
+ACCURACY = 1e-6
+ROUNDING_NOISE = 1e-12
 
 
 def team_strengths(deliveries: DataFrame) -> DataFrame:
@@ -40,6 +47,7 @@ def team_strengths(deliveries: DataFrame) -> DataFrame:
     teams = pairings.groupBy("team").agg(*sums("games", "wins"))
     improved = _improved_log_strength().alias("value")
     busy_teams = HotKeys.estimate(pairings, ["team"])
+    tolerance = _tolerance(pairings, "team", "games", AVERAGE_GAMES)
 
     with hold_links(pairings, "rival") as [by_rival]:
 
@@ -47,7 +55,8 @@ def team_strengths(deliveries: DataFrame) -> DataFrame:
             rivals = by_rival.join(values.toDF("rival", "rival_value"))
             return busy_teams.join(rivals, values).groupBy("team").agg(improved)
 
-        solved = solve_fixed_point(teams.select("team", F.lit(0.0).alias("value")), sweep)
+        start = teams.select("team", F.lit(0.0).alias("value"))
+        solved = solve_fixed_point(start, sweep, tolerance=tolerance)
     return teams.join(solved, "team").select(*teams.columns, F.exp("value").alias("strength"))
 
 
@@ -55,12 +64,13 @@ def _improved_log_strength() -> Column:
     """Moves a team by the gap between its actual odds of winning and the odds it is rated at."""
     own, played = F.max("value"), F.col("games")
     edge = F.col("value") - F.col("rival_value")
-    actual_odds = (F.sum("wins") + 1) / (F.sum(played - F.col("wins")) + 1)
+    wins = F.sum("wins") + AVERAGE_GAMES / 2
+    actual_odds = wins / (F.sum(played) + AVERAGE_GAMES - wins)
     rated_odds = F.try_divide(
-        F.sum(played * _win_chance(edge)) + 2 * _win_chance(own),
-        F.sum(played * _win_chance(-edge)) + 2 * _win_chance(-own),
+        F.sum(played * _win_chance(edge)) + AVERAGE_GAMES * _win_chance(own),
+        F.sum(played * _win_chance(-edge)) + AVERAGE_GAMES * _win_chance(-own),
     )
-    return own + F.log(actual_odds) - F.log(rated_odds)
+    return own + TEAM_STRIDE * (F.log(actual_odds) - F.log(rated_odds))
 
 
 def _win_chance(advantage: Column) -> Column:
@@ -83,6 +93,7 @@ def adjusted_player_rates(deliveries: DataFrame) -> DataFrame:
     unexplained = F.col("runs") - F.col("balls") * adjusted
     effect = (F.sum(unexplained) / (F.sum("balls") + AVERAGE_BALLS)).alias("value")
     figures = [effect, *sums("balls", "runs")]
+    tolerance = _tolerance(pairings, "bowler", "balls", AVERAGE_BALLS)
 
     with hold_links(pairings, "batter", "bowler") as [by_batter, by_bowler]:
 
@@ -92,8 +103,11 @@ def adjusted_player_rates(deliveries: DataFrame) -> DataFrame:
         def fit_bowlers(batters: DataFrame) -> DataFrame:
             return by_batter.join(batters.select("batter", "value")).groupBy("bowler").agg(*figures)
 
+        def sweep(bowlers: DataFrame) -> DataFrame:
+            return fit_bowlers(fit_batters(bowlers))
+
         start = pairings.select("bowler", F.lit(0.0).alias("value")).distinct()
-        batters = fit_batters(solve_fixed_point(start, lambda x: fit_bowlers(fit_batters(x))))
+        batters = fit_batters(solve_fixed_point(start, sweep, tolerance=tolerance))
         bowlers = fit_bowlers(batters).withColumn("player_role", F.lit("bowler"))
         players = materialize(batters.withColumn("player_role", F.lit("batter")).union(bowlers))
 
@@ -143,3 +157,14 @@ def duel_rank(deliveries: DataFrame) -> DataFrame:
     return players.join(solved, "player").select(
         *players.columns, ratio("value", F.lit(total)).alias("score")
     )
+
+
+def _tolerance(pairings: DataFrame, party: str, played: str, imagined: int) -> float:
+    """The movement below which ratings are accurate.
+
+    Those who mostly play each other can drift together, held back only by the ``imagined`` average
+    games or balls. The more they really played, the larger the error that a small movement hides.
+    """
+    totals = pairings.groupBy(party).agg(*sums(played))
+    most_played = totals.agg(or_zero(F.max(played))).first()[0]
+    return max(ACCURACY * imagined / (imagined + most_played), ROUNDING_NOISE)

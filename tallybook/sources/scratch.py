@@ -13,12 +13,14 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tallybook.sources.folders import locate
 
 _own_folders: dict[str, str] = {}
+_table_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
@@ -58,8 +60,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _scope_folder.reset(token)
-        file_system, location = locate(spark, folder)
-        file_system.delete(location, True)
+        _remove(spark, folder)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -67,7 +68,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_path(spark)
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _table_paths[table] = path
+    return table
 
 
 def materialize_measuring(
@@ -77,3 +80,14 @@ def materialize_measuring(
     observation = Observation()
     named = [metric.alias(name) for name, metric in metrics.items()]
     return materialize(rows.observe(observation, *named)), observation.get
+
+
+def release(table: DataFrame) -> None:
+    """Free a materialized table that nothing will read again. Any other DataFrame is left alone."""
+    if path := _table_paths.pop(table, None):
+        _remove(table.sparkSession, path)
+
+
+def _remove(spark: SparkSession, own_path: str) -> None:
+    file_system, location = locate(spark, own_path)
+    file_system.delete(location, True)

@@ -145,6 +145,7 @@ def test_spellings_merge_movers_stay_one_and_namesakes_split(scorecards):
     spellings = ["AB van Dam", "AB van Dam", "ab van dam", " AB  van Dam ", "van Dam, AB"]
     balls = [ball(batter=name, batter_runs=1) for name in spellings] + [
         ball(match_id=2, batter="AB van Dam", batter_runs=1, batting_team="Herons CC"),
+        ball(batter="A.B. van Dam"),
         ball(match_id=1, batter="M Mover", batter_runs=2),
         ball(match_id=3, batter="M Mover", batter_runs=2, batting_team="Otters"),
         ball(match_id=1, batter="J Twin", batter_runs=3),

@@ -70,6 +70,7 @@ def test_exact_halves_go_away_from_zero(spark):
 
 
 def test_csv_lines_must_be_well_formed(spark):
+    # The broken lines are made up for the test.
     expected = {
         'a,"b,""c""", d': ["a", 'b,"c"', " d"],
         ',"",""""': [None, None, '"'],

@@ -1,10 +1,13 @@
 """The iterated ratings, against the same equations solved directly with dense matrices."""
 
+from functools import partial
+
 import numpy as np
 import pandas as pd
 import pytest
 
-from tallybook.plans.cricket import queries
+from tallybook.operators.fixed_point import solve_fixed_point
+from tallybook.plans.cricket import queries, ratings
 from tests.building import ball, write_tables
 
 TABLES = pytest.mark.parametrize("data_dir", ["awkward_dir", "medium_dir"], indirect=True)
@@ -17,16 +20,21 @@ def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
-@pytest.fixture
-def lopsided_dir(tmp_path):
-    """A ladder of teams that always beat the next, and two that only ever tie with each other."""
-    games = [(f"T{rung}", f"T{rung + 1}", 1) for rung in range(5) for _ in range(200)]
+def write_games(folder, games: list[tuple[str, str, int]]) -> str:
+    """Matches of one ball an innings, each given by its two teams and the first one's margin."""
     balls = [
         ball(match_id=match_id, innings=innings, batting_team=team, batter_runs=runs)
-        for match_id, (first, second, margin) in enumerate([*games, ("X", "Y", 0)])
-        for innings, team, runs in ((1, first, margin), (2, second, 0))
+        for match_id, (first, second, margin) in enumerate(games)
+        for innings, team, runs in ((1, first, 1 + margin), (2, second, 1))
     ]
-    return write_tables(tmp_path, deliveries=balls)
+    return write_tables(folder, deliveries=balls)
+
+
+@pytest.fixture
+def lopsided_dir(tmp_path):
+    """A ladder of teams that always beat the next, and two that only ever tie with each other."""
+    ladder = [(f"T{rung}", f"T{rung + 1}", 1) for rung in range(5) for _ in range(200)]
+    return write_games(tmp_path, [*ladder, ("X", "Y", 0)])
 
 
 def balls_in(data_dir: str) -> pd.DataFrame:
@@ -71,6 +79,18 @@ def test_team_strengths_solve_the_likelihood_equations(spark, data_dir):
     assert_close(queries.team_strength_ratings(spark, data_dir), ["team"], expected)
 
 
+def test_teams_that_only_play_each_other_settle_quickly(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ratings, "solve_fixed_point", partial(solve_fixed_point, max_steps=25))
+    derbies = [
+        (f"North {town}", f"South {town}", 1 if game % (2 + town % 7) else -1)
+        for town in range(30)
+        for game in range(200 + 60 * town)
+    ]
+    data_dir = write_games(tmp_path, derbies)
+    expected = exact_strengths(balls_in(data_dir))
+    assert_close(queries.team_strength_ratings(spark, data_dir), ["team"], expected)
+
+
 @TABLES
 def test_adjusted_rates_solve_the_ridge_regression(spark, data_dir):
     balls = balls_in(data_dir).query("extra_type not in ('wides', 'penalty')")

@@ -180,6 +180,16 @@ def test_scratch_lies_in_the_checkpoint_folder_and_a_scope_frees_only_its_own(sp
     assert rows_of(kept) == [(1, "a")]
 
 
+def test_only_materialized_tables_can_be_released(spark, items, tmp_path):
+    published = publish(items((1, "a")), str(tmp_path))
+    copy = scratch.materialize(published)
+    copied_file = copy.inputFiles()[0]
+    scratch.release(published)
+    scratch.release(copy)
+    assert not exists(spark, copied_file)
+    assert rows_of(published) == [(1, "a")]
+
+
 def test_a_cluster_without_a_checkpoint_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
