@@ -1,5 +1,7 @@
 """Every query with an exact result returns what its DuckDB SQL returns."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tallybook.catalog import all_queries, equivalent_sql
@@ -7,26 +9,52 @@ from tests.comparing import assert_same_as_sql
 
 WITH_SQL = {name: query for name, query in all_queries().items() if equivalent_sql(query)}
 WITHOUT_SQL = {name: query for name, query in all_queries().items() if name not in WITH_SQL}
+QUERIES_AT_ONCE = 5
 
 
 def each(queries):
     return pytest.mark.parametrize("query", queries.values(), ids=list(queries))
 
 
+@pytest.fixture(scope="module")
+def outcomes():
+    return {}
+
+
+@pytest.fixture
+def compare_on(spark, request, outcomes, query):
+    """Compare the test's query with its SQL on a data folder, and give the number of rows.
+
+    Jobs this small leave most cores idle, so the first case of a test runs all its selected cases.
+    """
+
+    def compare(one_query, data_dir: str) -> int:
+        return assert_same_as_sql(one_query(spark, data_dir), equivalent_sql(one_query), data_dir)
+
+    def outcome(data_dir: str) -> int:
+        if data_dir not in outcomes:
+            cases = [item for item in request.session.items if item.function is request.function]
+            queries = [case.callspec.params["query"] for case in cases]
+            with ThreadPoolExecutor(QUERIES_AT_ONCE) as pool:
+                outcomes[data_dir] = {one: pool.submit(compare, one, data_dir) for one in queries}
+        return outcomes[data_dir][query].result()
+
+    return outcome
+
+
 @each(WITH_SQL)
-def test_on_ordinary_tables(spark, small_dir, query):
-    assert_same_as_sql(query(spark, small_dir), equivalent_sql(query), small_dir)
+def test_on_ordinary_tables(compare_on, small_dir):
+    compare_on(small_dir)
 
 
 @each(WITH_SQL)
-def test_on_awkward_tables(spark, like_a_cluster, awkward_dir, query):
-    compared = assert_same_as_sql(query(spark, awkward_dir), equivalent_sql(query), awkward_dir)
-    assert compared > 0
+def test_on_awkward_tables(compare_on, like_a_cluster, awkward_dir):
+    assert compare_on(awkward_dir) > 0
 
 
 @each(WITH_SQL)
-def test_on_empty_tables(spark, empty_dir, query):
-    assert_same_as_sql(query(spark, empty_dir), equivalent_sql(query), empty_dir)
+def test_on_empty_tables(compare_on, empty_dir):
+    compare_on(empty_dir)
 
 
 @each(WITHOUT_SQL)
