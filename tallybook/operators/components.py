@@ -36,6 +36,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return links.withColumnRenamed("parent", "component")
 
 
+def unite(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """``root``, each index's lowest connected index, once ``left`` is also linked to ``right``."""
+    root = root.copy()
+    while (apart := root[left] != root[right]).any():
+        left, right = root[left[apart]], root[right[apart]]
+        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
+
+
 def _merge_within_chunks(links: DataFrame) -> DataFrame:
     """Replace each chunk of links by links to the lowest node that the chunk connects."""
 
@@ -43,13 +54,7 @@ def _merge_within_chunks(links: DataFrame) -> DataFrame:
         while chunk := list(itertools.islice(batches, ARROW_BATCHES_PER_CHUNK)):
             ends = np.concatenate([end.to_numpy() for end in pa.Table.from_batches(chunk).columns])
             nodes, indices = np.unique(ends, return_inverse=True)
-            left, right = np.split(indices, 2)
-            root = np.arange(len(nodes))
-            while (root[left] != root[right]).any():
-                pairs = np.sort([root[left], root[right]], axis=0)
-                np.minimum.at(root, pairs[1], pairs[0])
-                while (root[root] != root).any():
-                    root = root[root]
+            root = unite(np.arange(len(nodes)), *np.split(indices, 2))
             moved = nodes[root] != nodes
             yield pa.record_batch([nodes[moved], nodes[root][moved]], names=["node", "parent"])
 

@@ -1,8 +1,10 @@
 """Folder operations on whichever file system Spark itself would use for a path."""
 
+import re
 from contextlib import closing
 
 from py4j.java_gateway import JavaObject
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
@@ -52,6 +54,11 @@ def absolute_uri(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().toASCIIString()
 
 
+def open_uri(uri: str) -> tuple[FileSystem, str]:
+    """The Arrow file system and path of an :func:`absolute_uri`, for use inside a task."""
+    return FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
+
+
 def absolute_path(spark: SparkSession, path: str) -> str:
     """``path`` from the root of its file system, without scheme or authority."""
     file_system, location = locate(spark, path)
