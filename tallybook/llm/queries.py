@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallybook.llm.grid_join import embedding_classes
 from tallybook.llm.language_model import score_with_language_model
-from tallybook.llm.mixing import mix_sources, tempered_weights
+from tallybook.llm.mixing import mix_sources, tempered_recipe
 from tallybook.llm.pieces import encode_pieces
 from tallybook.llm.quality import QualityModel, score_quality, train_quality_model
 from tallybook.llm.secret_scan import KINDS, PATTERN_KINDS, find_secrets
@@ -23,7 +23,7 @@ PIECE_MODEL, BYTE_TOKENIZER = "piece_bpe_32k.model", "byte_bpe_50k.json"
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's place in a mix whose sources weigh as the square roots of their sizes."""
     docs = read_documents(spark, sf_dir).select("doc_id", "source")
-    return mix_sources(docs, tempered_weights(docs))
+    return mix_sources(docs, tempered_recipe(docs))
 
 
 def sentencepiece_ids(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,10 +1,10 @@
 """Finding and redacting credentials, with built-in functions alone.
 
 Three patterns find the secrets that announce themselves. Every other long token goes through a
-battery of randomness tests, and counts as a secret unless they clear it. Short tokens give the tests
-less to go on, so the bar for clearing is set apart for each encoding and length class, over the
-whole corpus, by the Benjamini-Hochberg rule: of the tokens cleared in a class, no more than the
-share ``false_discovery_rate`` is expected to be random after all.
+battery of randomness tests, and counts as a secret unless they clear it. Short tokens give the
+tests less to go on, so the bar for clearing is set apart for each encoding and length class, over
+the whole corpus, by the Benjamini-Hochberg rule: of the tokens cleared in a class, about the share
+``false_discovery_rate`` at most is expected to be random after all.
 
 The texts are read twice and never shuffled; the first pass only fills a histogram of p-values.
 """

@@ -19,7 +19,7 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def matches_of(text: Column, pattern: str) -> Column:
-    """The leftmost non-overlapping, non-empty matches: an array of ``start``, ``end``, ``value``."""
+    """The leftmost non-overlapping matches, none empty, as spans with their ``value``."""
 
     def locate(values: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(values))
