@@ -7,7 +7,7 @@ Every stage takes ``(spark, docs, sf_dir)``, where ``docs`` is all that the stag
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallybook.llm.mixing import mixed_corpus, tempered_weights
+from tallybook.llm.mixing import mixed_corpus, tempered_recipe
 from tallybook.llm.pieces import encode_pieces
 from tallybook.llm.quality import drop_low_quality
 from tallybook.llm.queries import PIECE_MODEL, quality_model
@@ -44,7 +44,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Rows come in the order of the mix. What a source holds beyond its share is left out.
     """
-    return mixed_corpus(docs, tempered_weights(docs))
+    return mixed_corpus(docs, tempered_recipe(docs))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
