@@ -22,11 +22,14 @@ from tallybook.llm.carrying import with_fields
 from tallybook.llm.sentences import Sentences, word_features
 from tallybook.llm.training import Adam, labelled_sample, sigmoid
 
-# The model keeps at most so many features: those most associated with the label by a G-test.
-MOST_FEATURES, LEAST_ASSOCIATION = 2_000, 6.0
+# The model keeps at most so many features: those most associated with the label by a G-test,
+# among the ones that are several times as common in toxic texts as in others.
+MOST_FEATURES, LEAST_ASSOCIATION, LEAST_LIFT = 2_000, 6.0, 5
 STEPS, LEARNING_RATE = 300, 0.3
-# The cost of a unit of weight on a feature of the least association; stronger ones cost less.
-PENALTY = 1.5
+# The cost of weight on a feature of the least association; stronger ones cost less.
+PENALTY = 12.0
+# Each step hides this share of the sentences, so that one insult cannot explain the others away.
+DROPOUT = 0.5
 # The share of documents that are taken to be labelled toxic for no visible reason.
 LABEL_NOISE = 1e-3
 # The logit of a sentence without features. Millions of them stay far below any threshold.
@@ -74,16 +77,18 @@ class ToxicityModel:
         sentence, feature, owners = _occurrences(texts, features)
         costs = PENALTY * LEAST_ASSOCIATION / association
         weights = np.zeros(len(features))
-        optimizer = Adam(weights)
+        optimizer, random = Adam(weights), np.random.default_rng(0)
         for step in range(STEPS):
             # At first every sentence is a suspect; the harmless level is then lowered gradually.
             base = np.interp(step, [0, STEPS * 2 / 3], [HARMLESS / 3, HARMLESS])
             logits = base + np.bincount(sentence, weights[feature])
+            logits[random.random(len(logits)) < DROPOUT] = -np.inf
             hazards = LABEL_NOISE + np.bincount(owners, np.logaddexp(0, logits), len(labels))
             d_hazards = 1 + labels / np.expm1(-hazards)
             d_logits = d_hazards[owners] * sigmoid(logits)
             gradient = np.bincount(feature, d_logits[sentence], len(features))
-            optimizer.step(gradient + costs * (1 + weights) / -base, LEARNING_RATE)
+            rate = LEARNING_RATE * min(1, 4 * (1 - step / STEPS))
+            optimizer.step(gradient + costs * (1 + weights) / -base, rate)
             np.maximum(weights, 0, out=weights)
         return cls(features[weights > 0], weights[weights > 0])
 
@@ -142,7 +147,7 @@ def _screen(texts: pa.Array, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
     apart = log_likelihood(in_toxic, len(toxic)) + log_likelihood(in_clean, len(clean))
     association = 2 * (apart - log_likelihood(in_toxic + in_clean, len(texts)))
-    association[in_toxic * len(clean) <= in_clean * len(toxic)] = 0
+    association[in_toxic * len(clean) <= LEAST_LIFT * in_clean * len(toxic)] = 0
     best = np.argsort(-association, kind="stable")[:MOST_FEATURES]
     best = best[association[best] >= LEAST_ASSOCIATION]
     return features[best], association[best]
