@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # About so many bytes of text, or items of lists, are worked on at a time. No value is ever cut.
-SLICE_SIZE = 2**21
+SLICE_SIZE = 2**20
 
 
 def map_slices(compute: Callable[[pa.Array], pa.Array], values: Column, result_type: str) -> Column:
@@ -36,6 +36,8 @@ def slices(values: pa.Array) -> Iterator[pa.Array]:
     cuts = np.flatnonzero(np.diff(starts // SLICE_SIZE)) + 1
     for first, end in itertools.pairwise([0, *cuts, len(values)]):
         yield values.slice(first, end - first)
+    # Workers outlive their tasks, and Arrow's allocator would keep its peak for itself.
+    pa.default_memory_pool().release_unused()
 
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:

@@ -15,6 +15,8 @@ from tallybook.llm.batches import cut_bytes, flat_bytes
 # The cache of a worker process holds at most so many words, of at most so many characters.
 CACHED_WORDS = 500_000
 CACHED_LENGTH = 40
+# A tokenizer returns about a kilobyte for every word, so it gets only so many at a time.
+WORDS_PER_CALL = 4_096
 LEAST_THREADS = 2
 
 Encode = Callable[[list[str]], list[list[int]]]
@@ -73,10 +75,12 @@ class WordCache:
     def _look_up(self, words: list[str]) -> list[bytes]:
         packed = list(map(self._known.get, words))
         new = [place for place, ids in enumerate(packed) if ids is None]
-        for place, ids in zip(new, self._encode([words[place] for place in new])):
-            packed[place] = array("i", ids).tobytes()
-            if len(words[place]) <= CACHED_LENGTH:
-                self._known[words[place]] = packed[place]
+        for first in range(0, len(new), WORDS_PER_CALL):
+            some = new[first : first + WORDS_PER_CALL]
+            for place, ids in zip(some, self._encode([words[place] for place in some])):
+                packed[place] = array("i", ids).tobytes()
+                if len(words[place]) <= CACHED_LENGTH:
+                    self._known[words[place]] = packed[place]
         if len(self._known) > CACHED_WORDS:
             # Frequent words tend to be met first, so the latest arrivals make room.
             for _ in range(len(self._known) - CACHED_WORDS * 3 // 4):
