@@ -27,6 +27,13 @@ def reject_path(file_key: Column | str) -> Column:
     return F.concat(F.lit(f"{REJECT_FOLDER}/failed_"), stem)
 
 
+def scanned_path() -> Column:
+    """The plain path, from the root of its file system, of the file that a row is read from."""
+    encoded = F.parse_url("_metadata.file_path", F.lit("PATH"))
+    # A plus in a path is a plus, but URL decoding would turn it into a blank.
+    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+
+
 def announced_keys() -> Column:
     """The object key of each record in a notification; null where a record is broken."""
     return F.col("records.s3.object.key")

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DataType, IntegralType
+from pyspark.sql.types import BooleanType, DataType, DateType, IntegralType
 
 # One RFC 4180 field. Possessive quantifiers keep matching linear on very long lines.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"\r\n]*+)'
@@ -28,12 +28,24 @@ def unquote(field: Column) -> Column:
     return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
 
 
+def csv_line(texts: Column) -> Column:
+    """An array of texts as one CSV line; null is an empty field, and empty text is quoted."""
+
+    def field(text: Column) -> Column:
+        quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(text.rlike(r'[",\r\n]|\A\z'), quoted).otherwise(text)
+
+    return F.array_join(F.transform(texts, field), ",", "")
+
+
 def strict_cast(text: Column, data_type: DataType) -> Column:
-    """Cast that takes only signed digits as an integer and only true or false as a boolean."""
+    """Cast that takes only signed digits, true or false, and ``yyyy-MM-dd`` for those types."""
     if isinstance(data_type, IntegralType):
         text = F.when(text.rlike(r"\A[+-]?\d+\z"), text)
     elif isinstance(data_type, BooleanType):
         text = F.when(text.rlike(r"(?i)\A(?:true|false)\z"), text)
+    elif isinstance(data_type, DateType):
+        text = F.when(text.rlike(r"\A\d{4}-\d\d-\d\d\z"), text)
     return text.try_cast(data_type)
 
 

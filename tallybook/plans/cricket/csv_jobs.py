@@ -1,10 +1,12 @@
 """The jobs that start from the scorers' two CSV exports."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallybook.plans.cricket.centuries import classic_century_report
 from tallybook.plans.cricket.leaderboards import classic_batting_leaderboard
 from tallybook.plans.cricket.season_reports import HONOURS, HONOURS_READ, season_honours
+from tallybook.sources.csv_profile import open_inferred
 from tallybook.sources.scorecards import franchise_codes, open_scorecards
 from tallybook.sources.scratch import materialize
 from tallybook.sources.season_store import SeasonStore
@@ -24,7 +26,7 @@ def report_centuries(
     deliveries, matches = open_scorecards(spark, deliveries_path, matches_path, multiline)
     if team_codes is None:
         team_codes = franchise_codes(spark)
-    report = classic_century_report(deliveries, matches, team_codes, year)
+    report = materialize(classic_century_report(deliveries, matches, team_codes, year))
     report.orderBy("pos").show(PREVIEW_ROWS)
     return report
 
@@ -38,7 +40,7 @@ def report_season_batting(
 ) -> DataFrame:
     """Preview and return the classic batting leaderboard of one labelled season."""
     deliveries, matches = open_scorecards(spark, deliveries_path, matches_path, multiline)
-    report = classic_batting_leaderboard(deliveries, matches, season)
+    report = materialize(classic_batting_leaderboard(deliveries, matches, season))
     report.orderBy("season_year", "pos").show(PREVIEW_ROWS)
     return report
 
@@ -51,9 +53,26 @@ def export_season_reports(
     multiline: bool = False,
 ) -> SeasonStore:
     """Write every season's four rankings as CSV, in place of any earlier export to the folder."""
-    deliveries, matches = open_scorecards(spark, deliveries_path, matches_path, multiline)
+    paths = deliveries_path, matches_path
+    deliveries, matches = open_scorecards(spark, *paths, multiline, with_wickets=True)
     # The rankings take three narrow passes, which cost less than parsing the text a second time.
     deliveries = materialize(deliveries.select(*HONOURS_READ))
     store = SeasonStore(spark, output_dir, HONOURS, split_by=["report"])
     store.replace_all(season_honours(deliveries, matches))
     return store
+
+
+def profile_exports(
+    spark: SparkSession, deliveries_path: str, matches_path: str, multiline: bool = False
+) -> DataFrame:
+    """Describe every column of two exports of unknown layout: its type, nulls and range.
+
+    SQL then finds them, with those types, as ``deliveries`` and ``cricket_matches``.
+    """
+
+    def profile(name: str, path: str) -> DataFrame:
+        opened = open_inferred(spark, path, multiline)
+        opened.rows.createOrReplaceTempView(name)
+        return opened.profile.select(F.lit(name).alias("relation_name"), "*")
+
+    return profile("deliveries", deliveries_path).union(profile("cricket_matches", matches_path))

@@ -9,7 +9,7 @@ from collections.abc import Collection, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructType
 
-from tallybook.sources.tables import conform
+from tallybook.sources.tables import exactly
 
 # A file whose values may hold line breaks cannot be split, so its size is what one task reads.
 ROWS_PER_FILE = 1_000_000
@@ -35,7 +35,9 @@ def write_csv(rows: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) ->
     rows.write.options(**WRITE_OPTIONS, maxRecordsPerFile=rows_per_file).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str | list[str], schema: StructType, **options: str
+) -> DataFrame:
     """Read CSV files whose columns are those of ``schema``, in that order."""
     return spark.read.schema(schema).options(**{**READ_OPTIONS, **options}).csv(path)
 
@@ -52,7 +54,7 @@ def read_csv_by_header(
     """Read the columns of ``schema`` from CSV files that may order and name them differently.
 
     Headers match in any case or through ``aliases`` (lower-case header to column). Surplus columns
-    are never parsed, and absent ``optional`` ones are null. All files must share one header.
+    follow as text, and ``optional`` ones may be absent. All files must share one header.
 
     ``multiline`` admits line breaks inside quoted values, at the price of one task per file.
     """
@@ -68,4 +70,5 @@ def read_csv_by_header(
         layout.add(header, type_of.get(header, StringType()))
     rows = read_csv(spark, path, layout, enforceSchema="false", multiLine=str(multiline))
     found = [rows[header_of[name]].alias(name) for name in schema.names if name in header_of]
-    return conform(rows.select(found), schema)
+    surplus = [exactly(header) for header in headers if header not in type_of]
+    return rows.select(*found, *surplus)

@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop ``FileSystem`` and ``Path`` of ``path``."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -28,13 +28,23 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small new file; an existing file is an error."""
+def write_text(spark: SparkSession, path: str, text: str, overwrite: bool = False) -> None:
+    """Write a small file. Without ``overwrite``, an existing file is an error."""
     file_system, location = locate(spark, path)
-    with closing(file_system.create(location, False)) as stream:
+    with closing(file_system.create(location, overwrite)) as stream:
         stream.write(text.encode())
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file that the job has written its final name, in place of any file of that name."""
+    (file_system, origin), (_, location) = locate(spark, source), locate(spark, target)
+    file_system.mkdirs(location.getParent())
+    # Some file systems refuse to rename onto an existing file.
+    if not file_system.rename(origin, location):
+        copy = spark._jvm.org.apache.hadoop.fs.FileUtil.copy
+        copy(file_system, origin, file_system, location, False, True, file_system.getConf())
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The text of a small file."""
     file_system, location = locate(spark, path)

@@ -55,21 +55,29 @@ class Scorecards(NamedTuple):
 
 
 def open_scorecards(
-    spark: SparkSession, deliveries_path: str, matches_path: str, multiline: bool = False
+    spark: SparkSession,
+    deliveries_path: str,
+    matches_path: str,
+    multiline: bool = False,
+    with_wickets: bool = False,
 ) -> Scorecards:
-    """Read both exports, and offer them to SQL as ``ball_by_ball`` and ``match_list``.
+    """Read both exports, and offer all their columns to SQL as ``ball_by_ball`` and ``match_list``.
 
-    Pass ``multiline`` if quoted values hold line breaks; large files can then not be split.
+    Pass ``multiline`` if quoted values hold line breaks; large files can then not be split. Pass
+    ``with_wickets`` to refuse an export that does not say which bowler took them.
     """
     options = {"aliases": HEADER_ALIASES, "optional": OPTIONAL_COLUMNS, "multiline": multiline}
-    with_kind = schemas.record(schemas.DELIVERIES, kind=schemas.TEXT)
-    balls = read_csv_by_header(spark, deliveries_path, with_kind, **options)
+    declared = schemas.record(schemas.DELIVERIES, kind=schemas.TEXT)
+    balls = read_csv_by_header(spark, deliveries_path, declared, **options)
+    absent = {f.name: F.lit(None).cast(f.dataType) for f in declared if f.name not in balls.columns}
+    if with_wickets and ("bowler" in absent or {"bowler_wicket", "kind"} <= absent.keys()):
+        raise ValueError(f"{deliveries_path} needs the columns bowler, and bowler_wicket or kind")
     is_bowlers = F.coalesce("bowler_wicket", F.col("kind").isin(*BOWLERS_DISMISSALS))
-    deliveries = balls.withColumn("bowler_wicket", is_bowlers).drop("kind")
+    balls = balls.withColumns(absent).withColumn("bowler_wicket", is_bowlers)
     matches = read_csv_by_header(spark, matches_path, schemas.MATCHES, **options)
-    deliveries.createOrReplaceTempView("ball_by_ball")
+    balls.createOrReplaceTempView("ball_by_ball")
     matches.createOrReplaceTempView("match_list")
-    return Scorecards(deliveries, matches)
+    return Scorecards(balls.select(schemas.DELIVERIES.names), matches.select(schemas.MATCHES.names))
 
 
 def franchise_codes(spark: SparkSession) -> DataFrame:

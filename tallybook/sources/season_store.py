@@ -1,46 +1,59 @@
 """CSV reports kept in one folder per season."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallybook.sources.commits import FULL, PUT, CommitFolders
+from tallybook.sources import csv_files
+from tallybook.sources.fixed_files import replace_files
 from tallybook.sources.folders import list_names
+from tallybook.sources.tables import conform, literal_table
 
 _SEASON_PREFIX = "season_year="
 
 
+@dataclass(frozen=True)
 class SeasonStore:
-    """Reports under ``<path>/commit=<n>/season_year=<year>/``; a season's newest folder counts.
+    """Reports under ``<path>/season_year=<year>/``, where any CSV reader finds each row once.
 
     ``split_by`` names further columns that get a folder level of their own inside a season.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, split_by: Sequence[str] = ()
-    ):
-        self.commits = CommitFolders(spark, path, schema, "csv", ("season_year", *split_by))
+    spark: SparkSession
+    path: str
+    schema: StructType
+    split_by: Sequence[str] = ()
 
     def replace_all(self, reports: DataFrame) -> None:
-        """Make ``reports`` the only reports."""
-        self.commits.write(reports, FULL)
+        """Make ``reports`` the only reports; any others are left as bare headers."""
+        self._write(reports, keep_others=False)
 
     def replace_seasons(self, reports: DataFrame) -> None:
-        """Replace the seasons found in ``reports``; the files of other seasons stay untouched."""
-        self.commits.write(reports, PUT)
+        """Replace the folders that ``reports`` has rows for; all other files stay untouched."""
+        self._write(reports, keep_others=True)
 
     def season_folders(self) -> dict[int, str]:
-        """The folder that holds each season's current reports."""
+        """The folder of each season."""
         return {
-            int(name.removeprefix(_SEASON_PREFIX)): f"{commit.path}/{name}"
-            for commit in self.commits.current()
-            for name in list_names(self.commits.spark, commit.path)
+            int(name.removeprefix(_SEASON_PREFIX)): f"{self.path}/{name}"
+            for name in list_names(self.spark, self.path)
             if name.startswith(_SEASON_PREFIX)
         }
 
     def read(self, season_year: int | None = None) -> DataFrame:
-        """All current reports, or those of one season without opening the others."""
+        """All reports, or those of one season without opening the others."""
         seasons = self.season_folders()
         wanted = [folder for year, folder in seasons.items() if season_year in (None, year)]
-        return self.commits.scan(wanted).drop("commit")
+        if not wanted:
+            return literal_table(self.spark, self.schema)
+        rows = csv_files.read_csv(self.spark, wanted, self.schema, basePath=self.path)
+        return rows.select(self.schema.names)
+
+    def _write(self, reports: DataFrame, keep_others: bool) -> None:
+        levels = ["season_year", *self.split_by]
+        writer = conform(reports, self.schema).write.partitionBy(levels)
+        header = ",".join(name for name in self.schema.names if name not in levels) + "\n"
+        write = writer.options(**csv_files.WRITE_OPTIONS).csv
+        replace_files(self.spark, self.path, write, "csv", header, keep_others)

@@ -3,7 +3,7 @@
 from collections.abc import Iterable
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -42,6 +42,17 @@ def literal_table(spark: SparkSession, schema: StructType, rows: Iterable[tuple]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def in_session(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """``rows`` as a DataFrame that runs under the settings of ``spark``."""
+    # A union belongs to the session of its left side, and the optimizer drops an empty one.
+    return literal_table(spark, rows.schema).union(rows)
+
+
+def exactly(name: str) -> Column:
+    """The column of this very name, even if it holds dots or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Exactly the columns of ``schema``, in its order and types; absent ones are null."""
     present = set(rows.columns)
