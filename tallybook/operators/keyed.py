@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.operators.groups import join_lookup
+from tallybook.operators.hot_keys import Transform
 from tallybook.sources.scratch import materialize_measuring
 
 KEPT, REPLACED, INSERTED = "kept", "replaced", "inserted"
-# Up to about this many wanted values are handed to the scan one by one.
-PUSHED_VALUES = 200
+# Up to about this many wanted values of a column are handed to the scan one by one.
+PUSHED_VALUES = 20_000
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], order_by: Sequence[str]) -> DataFrame:
@@ -38,26 +39,25 @@ def upsert(
 
 
 def rows_for_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The ``rows`` that agree with one of the distinct rows of ``keys`` in all its columns.
+    """The ``rows`` that agree with one of the distinct rows of ``keys`` in all its columns."""
+    return key_filter(keys)(rows)
 
-    This is a semi-join, but it also gives the scan the wanted values of the first key column, or
-    their range if there are many. A small batch then skips most files of a large table.
+
+def key_filter(keys: DataFrame) -> Transform:
+    """A semi-join with ``keys`` that also tells the scan their range and, if it can, their values.
+
+    Parquet skips each row group whose dictionary holds none of the values. A batch then reads only
+    the parts of a history that hold its own keys, however scattered these are.
     """
-    column, data_type = F.col(keys.schema[0].name), keys.schema[0].dataType
-    # Values come back as text, because Python would move a local time into the machine's zone.
-    keys, seen = materialize_measuring(
-        keys,
-        lowest=F.min(column).cast("string"),
-        highest=F.max(column).cast("string"),
-        values=F.approx_count_distinct(column, rsd=0.2),
-    )
-
-    def literal(text: str) -> Column:
-        return F.lit(text).cast(data_type)
-
-    if seen["values"] <= PUSHED_VALUES:
-        [wanted] = keys.agg(F.collect_set(column.cast("string"))).first()
-        nearby = column.isin(*map(literal, wanted))
-    else:
-        nearby = column.between(literal(seen["lowest"]), literal(seen["highest"]))
-    return join_lookup(rows.where(nearby), keys, keys.columns, "left_semi")
+    distinct = {name: F.approx_count_distinct(name, rsd=0.2) for name in keys.columns}
+    keys, counts = materialize_measuring(keys, **distinct)
+    listed = [name for name in keys.columns if counts[name] <= PUSHED_VALUES]
+    first = keys.schema[0]
+    ends = [end(first.name).cast("string") for end in (F.min, F.max)]
+    # The values stay in the JVM: Python would be slow, and move local times into its own zone.
+    wanted = keys.agg(*ends, *map(F.collect_set, listed))._jdf.first()
+    lowest, highest = (F.lit(wanted.getString(place)).cast(first.dataType) for place in (0, 1))
+    nearby = F.col(first.name).between(lowest, highest)
+    for place, name in enumerate(listed, start=len(ends)):
+        nearby &= Column(F.col(name)._jc.isInCollection(wanted.getList(place)))
+    return lambda rows: join_lookup(rows.where(nearby), keys, keys.columns, "left_semi")

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallybook.operators.keyed import latest_per_key, rows_for_keys
+from tallybook.operators.keyed import key_filter, latest_per_key
+from tallybook.sources import folders
 from tallybook.sources.commits import APPEND, FULL, PUT, CommitFolders
 
 
@@ -30,6 +31,7 @@ class VersionedTable:
         self.key = list(key)
         self.compact_after = compact_after
         self.commits = CommitFolders(spark, path, schema, file_format)
+        self._reserved = f"{path}/_reserved"
         self._highest_key: int | None = None
         self._searched_up_to = 0
 
@@ -73,17 +75,28 @@ class VersionedTable:
     def read(self, keys: DataFrame | None = None, before: str | None = None) -> DataFrame:
         """The table's rows: all, or those matching ``keys``; now, or before a labelled write."""
         commits = self.commits.current(before)
-        rows = self.commits.read([commit for commit in commits if commit.kind != PUT])
+        wanted = key_filter(keys) if commits and keys is not None else lambda rows: rows
+        rows = wanted(self.commits.read([commit for commit in commits if commit.kind != PUT]))
         if put_commits := [commit for commit in commits if commit.kind == PUT]:
-            puts = self.commits.read(put_commits)
+            puts = wanted(self.commits.read(put_commits))
             latest = puts if len(put_commits) == 1 else latest_per_key(puts, self.key, ["commit"])
             rows = rows.join(puts, self.key, "left_anti").unionByName(latest)
-        if commits and keys is not None:
-            rows = rows_for_keys(rows, keys)
         return rows.select(self.schema.names)
 
+    def written(self, label: str) -> DataFrame:
+        """The rows of the committed write that has this label."""
+        return self.commits.read([self.commits.labelled(label)]).drop("commit")
+
+    def version(self, before: str | None = None) -> int:
+        """A number that changes with every commit; now, or before a labelled write."""
+        return max((commit.number for commit in self.commits.current(before)), default=0)
+
+    def reserve(self, key: int) -> None:
+        """Count numeric keys up to ``key`` as taken, for rows that will be stored later."""
+        folders.write_text(self.commits.spark, f"{self._reserved}/{key}", "", overwrite=True)
+
     def highest_key(self) -> int:
-        """The highest value of a numeric key, 0 if there are no rows.
+        """The highest stored or reserved value of a numeric key, 0 if there is none.
 
         Commits never change, so a stream that asks in every batch searches only the new ones.
         """
@@ -93,7 +106,8 @@ class VersionedTable:
             highest = F.greatest(F.max(self.key[0]), F.lit(earlier))
             self._highest_key = self.commits.read(new).agg(highest).first()[0]
             self._searched_up_to = new[-1].number
-        return self._highest_key or 0
+        reserved = folders.list_names(self.commits.spark, self._reserved)
+        return max([self._highest_key or 0, *map(int, reserved)])
 
     def compact(self) -> None:
         """Fold all commits into one; the folders before it are then no longer read."""

@@ -16,14 +16,22 @@ BALANCES = record(acc_no=LONG, line_count=LONG, balance=MONEY_TOTAL, last_put_at
 
 
 def ledger_balances(puts: DataFrame, books: Books) -> StreamJob:
-    """Apply puts to the books' ledger, as its only writer, and keep table ``balances`` current.
+    """Apply puts to the books' ledger, and keep table ``balances`` current.
 
-    A put applies only if it is later than the one that its line came from. The ledger is summed
-    once; after that a batch adds its lines and takes back the ones they overwrite.
+    A put applies only if it is later than the one that its line came from. A batch adds its lines
+    and takes back the ones they overwrite. The balances carry the version of the ledger that they
+    reflect, and the ledger is summed anew only if another job has written to it since.
     """
     ledger = books.ledger
     balances = VersionedTable(books.spark, f"{books.path}/balances", BALANCES)
-    balances.create(_totals(_additions(ledger.read())))
+
+    def version(before: str | None = None) -> str:
+        return f"ledger-{ledger.version(before)}"
+
+    def current() -> DataFrame:
+        if not balances.has(version()):
+            balances.replace(_totals(_additions(ledger.read())), version())
+        return balances.read()
 
     def store(batch: DataFrame, label: str) -> None:
         offered = materialize(winning_puts(batch))
@@ -33,13 +41,15 @@ def ledger_balances(puts: DataFrame, books: Books) -> StreamJob:
         applied = materialize(offered.join(stored, "txn_id", "left").where(is_later))
         ledger.put(applied, label)
 
-        overwritten = applied.where(F.col("old").isNotNull()).select("old.*")
-        movements = _additions(applied).unionByName(_withdrawals(overwritten))
-        opening = balances.read(before=label)
-        totals = _totals(movements.unionByName(opening, allowMissingColumns=True))
-        balances.replace(_with_exact_last_put(totals, ledger.read()), label)
+        follows_on = ledger.commits.labelled(label).number == ledger.version()
+        if follows_on and balances.has(version(label)) and not balances.has(version()):
+            overwritten = applied.where(F.col("old").isNotNull()).select("old.*")
+            movements = _additions(applied).unionByName(_withdrawals(overwritten))
+            totals = _totals(movements.unionByName(balances.read(), allowMissingColumns=True))
+            balances.replace(_with_exact_last_put(totals, ledger), version())
+        current()
 
-    return StreamJob(puts, store, balances.read, f"{books.path}/checkpoints/balances")
+    return StreamJob(puts, store, current, f"{books.path}/checkpoints/balances")
 
 
 def _additions(lines: DataFrame) -> DataFrame:
@@ -72,11 +82,14 @@ def _totals(movements: DataFrame) -> DataFrame:
     return totals.where(F.col("line_count") > 0)
 
 
-def _with_exact_last_put(totals: DataFrame, ledger: DataFrame) -> DataFrame:
+def _with_exact_last_put(totals: DataFrame, ledger: VersionedTable) -> DataFrame:
     """A maximum cannot be taken back, so look it up again if an account lost its newest line."""
     totals, counts = materialize_measuring(totals, stale=F.count_if("lost_last_put"))
     if not counts["stale"]:
         return totals
-    from_puts = ledger.where(F.col("put_at").isNotNull())
-    latest = from_puts.groupBy("acc_no").agg(F.max("put_at").alias("last_put_at"))
-    return join_null_safe(totals.drop("last_put_at"), latest, ["acc_no"], "left")
+    from_puts = ledger.read().where(F.col("put_at").isNotNull())
+    stale = totals.where("lost_last_put").select("acc_no")
+    of_stale = join_null_safe(from_puts, stale, ["acc_no"], "left_semi")
+    latest = of_stale.groupBy("acc_no").agg(F.max("put_at").alias("found"))
+    exact = F.when(F.col("lost_last_put"), F.col("found")).otherwise(F.col("last_put_at"))
+    return join_null_safe(totals, latest, ["acc_no"], "left").withColumn("last_put_at", exact)

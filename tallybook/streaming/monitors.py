@@ -1,5 +1,7 @@
 """Watching transactions and notifications as they arrive."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +13,6 @@ from tallybook.sources.schemas import LOCAL_TIME, LONG, TRANSACTIONS, record
 from tallybook.streaming.job import StreamJob
 from tallybook.streaming.once import (
     add_to_totals,
-    append_unseen,
     first_sightings,
     history_table,
     live_table,
@@ -80,10 +81,7 @@ def arrival_windows(events: DataFrame, output_dir: str) -> StreamJob:
         files(None).alias("broken_records"),
     )
     spark = events.sparkSession
-    seen = history_table(spark, f"{output_dir}/counted_events", counted.schema)
     windows = live_table(spark, f"{output_dir}/arrival_windows", ARRIVAL_WINDOWS, ["window_start"])
-
-    def store(batch: DataFrame, label: str) -> None:
-        add_to_totals(windows, append_unseen(seen, batch, "event_id", label), label)
-
-    return StreamJob(counted, store, windows.read, f"{output_dir}/checkpoints/arrival_windows")
+    store = stateful_sink(windows, partial(add_to_totals, windows))
+    new_events = first_sightings(counted, counted.columns)
+    return StreamJob(new_events, store, windows.read, f"{output_dir}/checkpoints/arrival_windows")

@@ -20,6 +20,8 @@ from tallybook.sources.versioned import VersionedTable
 COMPACT_FIGURES_AFTER = 50
 COMPACT_HISTORY_AFTER = 1000
 
+Store = Callable[[DataFrame, str], object]
+
 
 def live_table(
     spark: SparkSession, path: str, schema: StructType, key: Sequence[str]
@@ -69,9 +71,9 @@ def first_sightings(stream: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def stateful_sink(table: VersionedTable) -> Callable[[DataFrame, str], None]:
-    """Store each batch of a stateful stream in ``table``, by key if it has one."""
-    write = table.put if table.key else table.append
+def stateful_sink(table: VersionedTable, write: Store | None = None) -> Store:
+    """Store each batch of a stateful stream in ``table``: by ``write``, by key or by appending."""
+    write = write or (table.put if table.key else table.append)
 
     def store(batch: DataFrame, label: str) -> None:
         if table.has(label):
