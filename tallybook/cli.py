@@ -12,11 +12,12 @@ from pyspark.sql import SparkSession
 from tallybook import catalog
 from tallybook.plans.cricket import csv_jobs
 from tallybook.plans.ledger.books import Books, load_master_puts
+from tallybook.plans.ledger.file_posting import post_landing_folder
 from tallybook.plans.ledger.posting_job import PostingJob
 from tallybook.session import build_session, local_settings
 from tallybook.sources import schemas
 from tallybook.sources.csv_files import read_csv
-from tallybook.sources.landing import read_landing, stream_landing, stream_notifications
+from tallybook.sources.landing import open_files, stream_notifications
 from tallybook.sources.scorecards import open_scorecards
 from tallybook.streaming import postings
 
@@ -59,6 +60,12 @@ def _sql(spark: SparkSession, args: Namespace) -> None:
     spark.sql(args.statement).show()
 
 
+def _profile(spark: SparkSession, args: Namespace) -> None:
+    """Print the type, nulls and range of every column of the two CSV exports."""
+    profile = csv_jobs.profile_exports(spark, args.deliveries, args.matches, args.multiline)
+    profile.orderBy("relation_name", "column_no").show(profile.count())
+
+
 def _setup_books(spark: SparkSession, args: Namespace) -> None:
     """Create the keyed tables with their starter items, and load further items."""
     books = Books(spark, args.books)
@@ -73,6 +80,12 @@ def _post_file(spark: SparkSession, args: Namespace) -> None:
     job.post_file(args.location, args.key, args.format).raise_if_failed()
 
 
+def _post_folder(spark: SparkSession, args: Namespace) -> None:
+    """Post all unposted files of a landing folder, and print what became of them."""
+    files = post_landing_folder(Books(spark, args.books), args.landing)
+    files.groupBy("status").count().orderBy("status").show()
+
+
 def _replay(spark: SparkSession, args: Namespace) -> None:
     """Store the lines of a dead letter that the ledger still lacks."""
     job = PostingJob.for_books(Books(spark, args.books), args.books)
@@ -84,10 +97,10 @@ def _post_arrivals(spark: SparkSession, args: Namespace) -> None:
     books = Books(spark, args.books)
     if args.notifications:
         events = stream_notifications(spark, args.notifications, args.json)
-        landed = functools.partial(read_landing, spark, args.landing)
-        job = postings.post_announced_files(events, landed, books)
+        fetch = functools.partial(open_files, args.landing)
+        job = postings.post_announced_files(events, fetch, books)
     else:
-        job = postings.post_landed_files(stream_landing(spark, args.landing), books)
+        job = postings.post_landed_files(args.landing, books)
     job.start(args.every).awaitTermination()
 
 
@@ -129,11 +142,13 @@ def _parser() -> argparse.ArgumentParser:
     csv_command("season-leaderboard", _season_leaderboard, "season")
     csv_command("export-seasons", _export_seasons, "output_dir")
     csv_command("sql", _sql, "statement")
+    csv_command("profile", _profile)
 
     setup = command("setup-books", _setup_books, "books")
     setup.add_argument("--puts", help="Parquet table of typed master items")
     post = command("post-file", _post_file, "books", "location", "key", "format")
     post.add_argument("--output-dir", help="where rejects and dead letters go (default: location)")
+    command("post-folder", _post_folder, "books", "landing")
     command("replay", _replay, "books", "dead_letter")
     arrivals = command("post-arrivals", _post_arrivals, "books", "landing")
     arrivals.add_argument("--notifications", help="post only files announced in this folder")

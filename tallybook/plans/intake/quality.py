@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallybook.functions.dates import format_short_date, parse_short_date, repair_date
+from tallybook.operators.groups import join_lookup
 from tallybook.sources.versioned import publish
 
 POSTING_FAULTS = ("missing_date", "missing_amount", "amount_not_positive")
@@ -75,12 +76,15 @@ def repair_dates(transactions: DataFrame) -> DataFrame:
     )
 
 
-def resubmission(transactions: DataFrame) -> DataFrame:
+def resubmission(transactions: DataFrame, posted: DataFrame) -> DataFrame:
     """The rows that the gate turned away only for the form of their date, rewritten to pass it.
 
-    ``sent_as`` keeps the old text. A day that two year digits cannot express stays rejected.
+    The posting jobs accept such rows undated, so sales whose ``trn_ref_id`` is among the distinct
+    ``posted`` ones are left out; sending them again would count them twice. ``sent_as`` keeps the
+    old text. A day that two year digits cannot express stays rejected.
     """
     misdated = check_transactions(transactions).where(F.col("reject_reason") == BAD_DATE)
+    misdated = join_lookup(misdated, posted, ["trn_ref_id"], "left_anti")
     meant = repair_date("tdate")["repaired_date"]
     return (
         misdated.withColumns({"sent_as": F.col("tdate"), "meant": meant})

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallybook.functions.file_keys import PARQUET, file_format
 from tallybook.plans.intake import arrivals, profiling, quality
-from tallybook.plans.ledger.posting import STANDARD_POSTINGS, last_txn_id
+from tallybook.plans.ledger.posting import STANDARD_POSTINGS, last_txn_id, posted_references
+from tallybook.plans.ledger.queries import open_books
 from tallybook.sources.reject_files import read_reject_files, write_reject_files
 from tallybook.sources.schemas import TRANSACTIONS
 from tallybook.sources.scratch import scratch_path
@@ -66,9 +67,11 @@ def txn_date_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 def txn_resubmission(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the rejects that a repaired date makes valid, ready to be sent in again."""
-    repaired = quality.resubmission(read_table(spark, data_dir, "source_txn"))
-    return publish(repaired, f"{output_dir or scratch_path(spark)}/resubmission")
+    """Store the unposted rejects that a repaired date makes valid, ready to be sent in again."""
+    books = open_books(spark, data_dir, output_dir)
+    posted = posted_references(books.ledger.read())
+    repaired = quality.resubmission(read_table(spark, data_dir, "source_txn"), posted)
+    return publish(repaired, f"{books.path}/resubmission")
 
 
 def txn_vat_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

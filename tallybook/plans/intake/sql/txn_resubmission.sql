@@ -13,4 +13,5 @@ WITH readings AS (
 SELECT trn_ref_id, code, strftime(meant, '%d-%b-%y') AS tdate, trn_amount, vat, excise_duty,
     file_key, readings.tdate AS sent_as
 FROM readings
+ANTI JOIN ledger_txn ON source_system_id = 2 AND source_system_txn_id = trn_ref_id
 WHERE year(meant) BETWEEN 2000 AND 2099

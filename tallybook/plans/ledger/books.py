@@ -1,4 +1,4 @@
-"""The three keyed tables of a set of books, and the loading of their master data."""
+"""The keyed tables of a set of books, and the loading of their master data."""
 
 import logging
 from dataclasses import dataclass
@@ -6,11 +6,12 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallybook.functions.raw_text import typed_item
 from tallybook.operators.keyed import latest_per_key
 from tallybook.sources import schemas
-from tallybook.sources.schemas import LOCAL_TIME, LONG, TEXT, record
+from tallybook.sources.schemas import FLAG, LOCAL_TIME, LONG, TEXT, record
 from tallybook.sources.scratch import materialize_measuring
 from tallybook.sources.tables import literal_table
 from tallybook.sources.versioned import VersionedTable, publish
@@ -24,6 +25,10 @@ STORED_LINE = record(
     reverses_txn_id=LONG,
     original_txn_id=LONG,
 )
+# A file is taken ``whole``, or else piece by piece from a stream of its rows.
+FILE_LOG = record(file_key=TEXT, file_format=TEXT, status=TEXT, error=TEXT, whole=FLAG)
+# The ledger and the file log are each folded into one folder after so many writes.
+COMPACT_AFTER = 500
 # Master tables by the name that puts use for them. The first column is the key.
 MASTERS = {"accounts": schemas.ACCOUNTS, "source_systems": schemas.SOURCE_SYSTEMS}
 
@@ -56,7 +61,12 @@ class Books:
     @cached_property
     def ledger(self) -> VersionedTable:
         """The ledger, keyed on ``txn_id``."""
-        return VersionedTable(self.spark, f"{self.path}/ledger", STORED_LINE, ["txn_id"])
+        return self._growing("ledger", STORED_LINE)
+
+    @cached_property
+    def file_log(self) -> VersionedTable:
+        """What last became of each landed or announced file, keyed on ``file_key``."""
+        return self._growing("file_log", FILE_LOG)
 
     def master(self, name: str) -> VersionedTable:
         """A master table, whose items carry the ``put_id`` that last wrote them."""
@@ -95,6 +105,10 @@ class Books:
 
         return listed("accounts").unionByName(listed("source_systems"), allowMissingColumns=True)
 
+    def _growing(self, name: str, schema: StructType) -> VersionedTable:
+        path, key = f"{self.path}/{name}", schema.names[:1]
+        return VersionedTable(self.spark, path, schema, key, compact_after=COMPACT_AFTER)
+
 
 def parse_master_puts(puts: DataFrame) -> DataFrame:
     """Add the decoded ``item``, its ``item_key``, and the ``failure`` of a put that cannot work."""

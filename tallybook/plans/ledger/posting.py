@@ -30,6 +30,12 @@ def last_txn_id(ledger: DataFrame) -> int:
     return ledger.agg(F.max("txn_id")).first()[0] or 0
 
 
+def posted_references(ledger: DataFrame) -> DataFrame:
+    """The distinct ``trn_ref_id`` of the shop's sales that have any line in the ledger."""
+    of_shop = ledger.where(F.col("source_system_id") == SHOP_SYSTEM_ID)
+    return of_shop.select(F.col("source_system_txn_id").alias("trn_ref_id")).distinct()
+
+
 def number_standard_lines(transactions: DataFrame, accounts: DataFrame, after: int) -> DataFrame:
     """Three lines per postable transaction, with its ``file_key``, under ids above ``after``.
 
@@ -39,7 +45,7 @@ def number_standard_lines(transactions: DataFrame, accounts: DataFrame, after: i
     sales = postable_sales(transactions).select(_SALE_ORDER)
     numbered = number_rows(sales, _SALE_ORDER, "sale_no", first=0)
     first_id = after + 1 + F.col("sale_no") * len(STANDARD_POSTINGS)
-    return _lines(numbered, _postings(_account_numbers(accounts)), first_id)
+    return _lines(numbered, _postings(account_numbers(accounts)), first_id)
 
 
 def unposted_lines(transactions: DataFrame, accounts: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -47,7 +53,7 @@ def unposted_lines(transactions: DataFrame, accounts: DataFrame, ledger: DataFra
 
     Of several postable rows with one reference, the first by file and then by content counts.
     """
-    numbers = _account_numbers(accounts)
+    numbers = account_numbers(accounts)
     first = F.min(F.struct("file_key", "tdate", *AMOUNT_COLUMNS, "code")).alias("first")
     originals = transactions.where(is_postable()).groupBy("trn_ref_id").agg(first)
     is_held = [F.bool_or(F.col("acc_no").eqNullSafe(number)) for number in numbers.values()]
@@ -67,7 +73,7 @@ def unposted_lines(transactions: DataFrame, accounts: DataFrame, ledger: DataFra
     return _lines(numbered, due, last_txn_id(ledger) + 1 + F.col("lines_so_far") - F.col("lines"))
 
 
-def _account_numbers(accounts: DataFrame) -> dict[str, int | None]:
+def account_numbers(accounts: DataFrame) -> dict[str, int | None]:
     """The account of each standard posting: the highest of its name, None if there is none."""
     highest = [
         F.max(F.when(F.col("acc_name") == name, F.col("acc_no"))).alias(amount)
@@ -76,12 +82,12 @@ def _account_numbers(accounts: DataFrame) -> dict[str, int | None]:
     return accounts.agg(*highest).first().asDict()
 
 
-def _postings(account_numbers: dict[str, int | None]) -> Column:
+def _postings(numbers: dict[str, int | None]) -> Column:
     """A sale's standard postings, as an array of account and amount."""
     return F.array(
         *(
             F.struct(F.lit(number).cast("long").alias("acc_no"), F.col(amount).alias("txn_amt"))
-            for amount, number in account_numbers.items()
+            for amount, number in numbers.items()
         )
     )
 

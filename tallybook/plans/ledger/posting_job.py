@@ -1,9 +1,12 @@
 """The posting run: set rejects aside, post the rest, and save the batch if the ledger fails."""
 
 import logging
+import re
 import uuid
+from contextlib import suppress
 from dataclasses import dataclass, replace
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +15,8 @@ from tallybook.plans.intake.quality import is_postable
 from tallybook.plans.ledger.books import Books
 from tallybook.plans.ledger.posting import number_standard_lines
 from tallybook.sources.csv_files import read_csv, write_csv
-from tallybook.sources.reject_files import write_reject_files
+from tallybook.sources.folders import list_names
+from tallybook.sources.reject_files import as_sent, write_reject_files
 from tallybook.sources.schemas import LEDGER, LINE_ATTRIBUTES, TEXT, TRANSACTIONS, record
 from tallybook.sources.scratch import materialize_measuring
 from tallybook.sources.tables import literal_table
@@ -63,25 +67,34 @@ class PostingJob:
         if file_format != PARQUET:
             log.warning("%s is not posted: its format is %s", key, file_format)
             return PostingRun(self._no_lines())
-        sent = self.accounts.sparkSession.read.parquet(f"{location}/{key}")
+        spark = self.accounts.sparkSession
+        sent = spark.read.parquet(f"{location}/{key}")
         # Shops differ in their number types; a value that is no amount, like NaN, becomes null.
         typed = [F.col(field.name).try_cast(field.dataType) for field in TRANSACTIONS]
-        transactions = sent.select(*typed, F.lit(key)).toDF(*TRANSACTIONS.names, "file_key")
-        rejected = write_reject_files(transactions.where(~is_postable()), self.output_dir)
+        transactions = sent.select(*typed, F.lit(key), as_sent(sent))
+        transactions = transactions.toDF(*TRANSACTIONS.names, "file_key", "sent")
+        this_file = literal_table(spark, record(file_key=TEXT), [(key,)])
+        invalid = transactions.where(~is_postable())
+        rejected = write_reject_files(invalid, self.output_dir, checked=this_file)
         if rejected:
             log.warning("%s has %d distinct invalid rows", key, rejected)
         return replace(self.post(transactions), rejected=rejected)
 
     def post(self, transactions: DataFrame) -> PostingRun:
-        """Post the postable transactions under the ledger's next ids."""
+        """Post the postable transactions under the next ids that no line or dead letter has."""
+        self._reserve_dead_letters()
         after = self.ledger.highest_key()
         lines = number_standard_lines(transactions, self.accounts, after)
         try:
             return PostingRun(self.ledger.append(lines))
         except Exception:
-            path = f"{self.output_dir}/dead_letters/from_{after + 1}_{uuid.uuid4().hex}"
+            name = f"from_{after + 1}_to_{after + lines.count()}_{uuid.uuid4().hex}"
+            path = f"{self.output_dir}/dead_letters/{name}"
             log.exception("The ledger write failed; saving the batch to %s", path)
             write_csv(lines.select(DEAD_LETTER.names), path)
+            # The ledger's folder may still be out of reach; the next run then makes up for this.
+            with suppress(Py4JJavaError):
+                self._reserve_dead_letters()
             return PostingRun(self._no_lines(), dead_letter=path)
 
     def replay(self, dead_letter: str) -> int:
@@ -106,5 +119,10 @@ class PostingJob:
             self.ledger.append(compared)
         return counts["lines"]
 
+    def _reserve_dead_letters(self) -> None:
+        names = list_names(self.accounts.sparkSession, f"{self.output_dir}/dead_letters")
+        if last_ids := re.findall(r"from_\d+_to_(\d+)_", "/".join(names)):
+            self.ledger.reserve(max(map(int, last_ids)))
+
     def _no_lines(self) -> DataFrame:
         return literal_table(self.accounts.sparkSession, self.ledger.schema)

@@ -4,16 +4,20 @@ Jobs that store something do so under ``output_dir``, or in scratch space if non
 data folder is never written to: the stored ledger builds on ``ledger_txn`` where it lies.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybook.functions.file_keys import PARQUET
 from tallybook.plans.ledger import audit, changes, estimates, models, numbering, posting, statements
-from tallybook.plans.ledger.books import Books, load_master_puts
+from tallybook.plans.ledger.adjustments import post_adjustments
+from tallybook.plans.ledger.books import MASTERS, Books, load_master_puts
 from tallybook.plans.ledger.posting_job import PostingJob
 from tallybook.sources.schemas import LEDGER
 from tallybook.sources.scratch import scratch_path
 from tallybook.sources.tables import read_table, read_tables, table_path
+from tallybook.sources.typed_items import export_items, list_attributes
 from tallybook.sources.versioned import publish
 
 
@@ -66,6 +70,29 @@ def ledger_post_by_rules(
     return posted.union(publish(lines.where(~is_posted), f"{output_dir}/held_back"))
 
 
+def ledger_adjustment_postings(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Post the differences between posted sales and the amounts last sent; returns those lines."""
+    inputs = read_tables(spark, data_dir, "source_txn", "arrival_events", "accounts")
+    return post_adjustments(open_books(spark, data_dir, output_dir).ledger, *inputs)
+
+
+def keyed_store_export(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Export the ledger and both masters as typed items; returns every attribute, read back."""
+    output_dir = output_dir or scratch_path(spark)
+
+    def export(name: str) -> DataFrame:
+        table, folder = read_table(spark, data_dir, name), f"{output_dir}/items/{name}"
+        export_items(table, folder)
+        attributes = list_attributes(spark, folder, key=table.columns[0])
+        return attributes.select(F.lit(name).alias("target_table"), "*")
+
+    return reduce(DataFrame.union, map(export, ["ledger_txn", *MASTERS]))
+
+
 def voucher_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The voucher code of every sale reference, and collisions between them."""
     return posting.voucher_codes(read_table(spark, data_dir, "source_txn"))

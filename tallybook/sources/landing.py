@@ -1,24 +1,65 @@
-"""The landing folder into which shops drop their transaction files, and the news of them."""
+"""The landing folder into which shops drop their transaction files, and the news of them.
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+Shops differ in their columns and types, and some files are broken. Spark's reader would force one
+schema on all and fail as a whole, so tasks open each file by its path and with its own schema, one
+row group at a time. A huge file is thus shared among tasks, and a bad one fails alone.
+"""
+
+from collections.abc import Iterator
+from functools import partial
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSelector, FileSystem
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType
+
+from tallybook.functions.file_keys import PARQUET, file_format, scanned_path
+from tallybook.operators.groups import join_lookup
+from tallybook.operators.keyed import rows_for_keys
+from tallybook.session import shuffle_tasks
+from tallybook.sources import folders
+from tallybook.sources.schemas import ARRIVAL_EVENTS, INT, TEXT, TRANSACTIONS, record
+from tallybook.sources.scratch import materialize, materialize_measuring
+from tallybook.sources.tables import STREAM_BATCH_BYTES, conform, literal_table
+
+# What became of a file. A pending one was announced but cannot be seen yet.
+POSTED, PENDING, UNREADABLE = "posted", "pending", "unreadable"
+UNSUPPORTED_FORMAT, MISSING_COLUMN = "unsupported_format", "missing_column"
+
+_FOOTERS = record(file_key=TEXT, status=TEXT, error=TEXT, row_groups=INT)
+_RAW_ROWS = record(file_key=TEXT, error=TEXT, names=ArrayType(TEXT), values=ArrayType(TEXT))
+_ROWS_PER_BATCH = 10_000
+_NOT_PARQUET = "Only Parquet files are posted."
+
+_Batches = Iterator[pa.RecordBatch]
 
-from tallybook.sources.folders import absolute_path
-from tallybook.sources.schemas import ARRIVAL_EVENTS, TRANSACTIONS, record
-from tallybook.sources.tables import STREAM_BATCH_BYTES, conform
 
-_PARQUET_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": "*.[pP][aA][rR][qQ][uU][eE][tT]"}
+class Delivery(NamedTuple):
+    """The ``status`` and ``error`` of each ``file_key``, and the rows of the files to be posted."""
 
+    files: DataFrame
+    rows: DataFrame
 
-def read_landing(spark: SparkSession, root: str) -> DataFrame:
-    """The rows of all Parquet files below ``root``, with their path from there as ``file_key``."""
-    return _load(spark, spark.read, root)
+
+def list_landing(spark: SparkSession, root: str) -> DataFrame:
+    """The ``file_key``, or path from ``root``, of every file there. Tasks walk the subfolders."""
+    entries = literal_table(spark, record(name=TEXT), zip(folders.list_names(spark, root)))
+    walk = partial(_walk, folders.absolute_uri(spark, root))
+    return entries.repartition(shuffle_tasks(spark)).mapInArrow(walk, "file_key string")
 
 
 def stream_landing(spark: SparkSession, root: str) -> DataFrame:
-    """Like :func:`read_landing`, as a stream of the files that have not been seen yet."""
-    return _load(spark, spark.readStream.option("maxBytesPerTrigger", STREAM_BATCH_BYTES), root)
+    """Like :func:`list_landing`, as a stream of the visible files that have not been seen yet."""
+    listing = "path string, modificationTime timestamp, length long, content binary"
+    options = {"recursiveFileLookup": "true", "maxBytesPerTrigger": STREAM_BATCH_BYTES}
+    files = spark.readStream.load(root, "binaryFile", listing, **options)
+    prefix = folders.absolute_path(spark, root).rstrip("/") + "/"
+    return files.select(F.substr(scanned_path(), F.lit(len(prefix) + 1)).alias("file_key"))
 
 
 def stream_notifications(spark: SparkSession, folder: str, as_json: bool = False) -> DataFrame:
@@ -33,10 +74,115 @@ def stream_notifications(spark: SparkSession, folder: str, as_json: bool = False
     return conform(messages.json(folder).toDF("records"), ARRIVAL_EVENTS)
 
 
-def _load(spark: SparkSession, reader: DataFrameReader | DataStreamReader, root: str) -> DataFrame:
-    rows = reader.schema(TRANSACTIONS).options(**_PARQUET_FILES).parquet(root)
-    encoded = F.parse_url("_metadata.file_path", F.lit("PATH"))
-    # A plus in a path is a plus, but URL decoding would turn it into a blank.
-    path = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    prefix = absolute_path(spark, root).rstrip("/") + "/"
-    return rows.withColumn("file_key", F.substr(path, F.lit(len(prefix) + 1)))
+def open_files(root: str, keys: DataFrame) -> Delivery:
+    """Read the files under ``root`` that have the given distinct keys.
+
+    Columns are found in any case and order, and a value that is no amount becomes null. Each row
+    also keeps all its columns as they came, in ``sent``.
+    """
+    spark = keys.sparkSession
+    uri, tasks = folders.absolute_uri(spark, root), shuffle_tasks(spark)
+    named = keys.select("file_key", (file_format("file_key") == PARQUET).alias("is_parquet"))
+    footers = materialize(named.repartition(tasks).mapInArrow(partial(_inspect, uri), _FOOTERS))
+    row_group = F.explode(F.sequence(F.lit(0), F.col("row_groups") - 1)).alias("row_group")
+    pieces = footers.where(F.col("row_groups") > 0).select("file_key", row_group)
+    raw = pieces.repartition(tasks).mapInArrow(partial(_read, uri), _RAW_ROWS)
+    raw, seen = materialize_measuring(raw, errors=F.count("error"))
+    files = footers.drop("row_groups")
+    if seen["errors"]:
+        broken = raw.dropna(subset=["error"]).groupBy("file_key")
+        broken = materialize(broken.agg(F.lit(UNREADABLE).alias("status"), F.min("error")))
+        files = files.join(broken, "file_key", "left_anti").union(broken)
+        raw = join_lookup(raw, broken.select("file_key"), ["file_key"], "left_anti")
+
+    lowered = F.transform("names", lambda name: F.lower(name))
+    typed = [
+        F.element_at("values", F.array_position(lowered, field.name).cast("int"))
+        .try_cast(field.dataType)
+        .alias(field.name)
+        for field in TRANSACTIONS
+    ]
+    sent = F.struct("names", "values").alias("sent")
+    return Delivery(files, raw.select(*typed, "file_key", sent))
+
+
+def find_files(transactions: DataFrame, keys: DataFrame) -> Delivery:
+    """Like :func:`open_files`, for a table that holds the rows of all files with their keys."""
+    is_parquet = file_format("file_key") == PARQUET
+    rows = materialize(rows_for_keys(transactions, keys.where(is_parquet)))
+    found = rows.select("file_key", F.lit(POSTED).alias("status")).distinct()
+    status = F.when(is_parquet, F.coalesce("status", F.lit(PENDING))).otherwise(UNSUPPORTED_FORMAT)
+    files = keys.join(found, "file_key", "left")
+    error = F.when(~is_parquet, _NOT_PARQUET)
+    return Delivery(files.withColumns({"status": status, "error": error}), rows)
+
+
+def _walk(uri: str, batches: _Batches) -> _Batches:
+    file_system, root = folders.open_uri(uri)
+    for batch in batches:
+        names, keys = batch["name"].to_pylist(), []
+        for entry in file_system.get_file_info([f"{root}/{name}" for name in names]):
+            below = FileSelector(entry.path, allow_not_found=True, recursive=True)
+            found = [entry] if entry.is_file else file_system.get_file_info(below)
+            keys += [file.path.removeprefix(f"{root}/") for file in found if file.is_file]
+        yield pa.record_batch({"file_key": pa.array(keys, pa.string())})
+
+
+def _inspect(uri: str, batches: _Batches) -> _Batches:
+    file_system, root = folders.open_uri(uri)
+    for batch in batches:
+        footers = [file | _footer(file_system, root, **file) for file in batch.to_pylist()]
+        yield pa.RecordBatch.from_pylist(footers, to_arrow_schema(_FOOTERS))
+
+
+def _footer(file_system: FileSystem, root: str, file_key: str, is_parquet: bool) -> dict:
+    if not is_parquet:
+        return {"status": UNSUPPORTED_FORMAT, "error": _NOT_PARQUET}
+    if ".." in file_key.split("/"):
+        return {"status": UNREADABLE, "error": "The key leads out of the landing folder."}
+    try:
+        with file_system.open_input_file(f"{root}/{file_key}") as stream:
+            file = pq.ParquetFile(stream)
+            present = {name.lower() for name in file.schema_arrow.names}
+    except FileNotFoundError:
+        return {"status": PENDING}
+    except (pa.ArrowException, OSError) as error:
+        return {"status": UNREADABLE, "error": str(error)}
+    if missing := [name for name in TRANSACTIONS.names if name not in present]:
+        return {"status": MISSING_COLUMN, "error": f"The file lacks {', '.join(missing)}."}
+    return {"status": POSTED, "row_groups": file.num_row_groups}
+
+
+def _read(uri: str, batches: _Batches) -> _Batches:
+    file_system, root = folders.open_uri(uri)
+    schema = to_arrow_schema(_RAW_ROWS)
+    for batch in batches:
+        for key, row_group in zip(*batch.to_pydict().values()):
+            try:
+                with file_system.open_input_file(f"{root}/{key}") as stream:
+                    file = pq.ParquetFile(stream)
+                    for rows in file.iter_batches(_ROWS_PER_BATCH, [row_group], use_threads=False):
+                        yield pa.record_batch(_raw_columns(key, rows), schema=schema)
+            except (pa.ArrowException, OSError) as error:
+                yield pa.RecordBatch.from_pylist([{"file_key": key, "error": str(error)}], schema)
+
+
+def _raw_columns(key: str, rows: pa.RecordBatch) -> list[pa.Array]:
+    count, width = rows.shape
+    row, column = np.divmod(np.arange(count * width), width)
+    offsets = pa.array(np.arange(count + 1) * width, pa.int32())
+    cells = pa.concat_arrays([_as_text(values) for values in rows.columns])
+    return [
+        pa.repeat(key, count),
+        pa.nulls(count, pa.string()),
+        pa.ListArray.from_arrays(offsets, pa.array(rows.schema.names).take(column)),
+        pa.ListArray.from_arrays(offsets, cells.take(column * count + row)),
+    ]
+
+
+def _as_text(values: pa.Array) -> pa.Array:
+    try:
+        return values.cast(pa.string())
+    except (pa.ArrowNotImplementedError, pa.ArrowInvalid):
+        texts = [None if value is None else str(value) for value in values.to_pylist()]
+        return pa.array(texts, pa.string())

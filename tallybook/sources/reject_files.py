@@ -2,98 +2,200 @@
 
 Spark's own writer can only make folders called ``column=value``, so here Spark renders and
 shuffles the CSV lines and each task streams its share to the right files. A file's name depends
-only on the landed file it reports on. A rerun or a retried task therefore writes the same files
-again, and landed files that share a folder never touch each other's rejects.
+only on the landed file it reports on and a part number. A retried task therefore writes the same
+files again, and landed files that share a folder never touch each other's rejects.
+
+A folder name that no file system accepts, being over 255 bytes or holding a NUL, is replaced by
+``unnameable_<MD5 of the name>``. A warning says so, and the readers give the true folder.
 """
 
 import itertools
+import logging
 import operator
 import posixpath
-import re
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tallybook.functions.file_keys import REJECT_FOLDER, reject_path
+from tallybook.functions.file_keys import REJECT_FOLDER, reject_path, scanned_path
+from tallybook.functions.raw_text import csv_line
 from tallybook.operators.groups import with_group_totals
 from tallybook.session import shuffle_tasks, tasks_for, temporary_settings
 from tallybook.sources import csv_files, folders
-from tallybook.sources.schemas import LANDED_TRANSACTIONS
-from tallybook.sources.scratch import materialize_measuring
-from tallybook.sources.tables import literal_table
+from tallybook.sources.schemas import LANDED_TRANSACTIONS, TEXT, record
+from tallybook.sources.scratch import materialize_measuring, release
+from tallybook.sources.tables import exactly, literal_table
 
 ROWS_PER_FILE = 50_000
 # Most files have a handful of rejects, so a task's work is in creating files, not in their bytes.
 LEAST_ROWS_PER_TASK = 2_000
-# File systems refuse names much longer than this.
-_LONGEST_PATH_BYTES = 255
+LONGEST_NAME_BYTES = 255
+UNNAMEABLE = f"{REJECT_FOLDER}/unnameable_"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 _Batches = Iterator[pa.RecordBatch]
 
-
-def write_reject_files(rejects: DataFrame, root: str, rows_per_file: int = ROWS_PER_FILE) -> int:
-    """Write the distinct ``rejects`` of each ``file_key`` under ``root``; return their number."""
-    spark, columns = rejects.sparkSession, LANDED_TRANSACTIONS.names
-    rejects, found = materialize_measuring(rejects.select(columns).distinct(), rows=F.count("*"))
-    if not found["rows"]:
-        return 0
-
-    part = F.lit(0)
-    if found["rows"] > rows_per_file:
-        # The rejects of one huge file are split into parts, which different tasks can write.
-        rejects = with_group_totals(rejects, ["file_key"], file_rows=F.count("*"))
-        part = F.pmod(F.xxhash64(*columns), F.ceil(F.col("file_rows") / rows_per_file))
-    lines = rejects.select(
-        F.format_string("%s/%s-%05d.csv", _folder(), F.md5("file_key"), part).alias("target"),
-        F.to_csv(F.struct(*columns), csv_files.WRITE_OPTIONS).alias("line"),
+log = logging.getLogger(__name__)
+
+
+def as_sent(rows: DataFrame) -> Column:
+    """A struct of the ``names`` of all columns of ``rows`` and their ``values`` as text."""
+    values = [exactly(name).cast("string") for name in rows.columns]
+    return F.struct(F.lit(rows.columns).alias("names"), F.array(values).alias("values"))
+
+
+def write_reject_files(
+    rejects: DataFrame,
+    root: str,
+    rows_per_file: int = ROWS_PER_FILE,
+    checked: DataFrame | None = None,
+    piece: str = "",
+) -> int:
+    """Write the distinct ``rejects`` of each ``file_key`` under ``root``; return their number.
+
+    What is written is the column ``sent`` from :func:`as_sent`, or without it all columns, and the
+    file's key if that is not among them. It replaces all earlier rejects of these files, and of
+    the ``checked`` keys, which may have none now. Parts that are no longer needed are emptied.
+    If files come in pieces, only rejects written under the same name of a ``piece`` are replaced.
+    """
+    spark, uri = rejects.sparkSession, folders.absolute_uri(rejects.sparkSession, root)
+    sent = F.col("sent") if "sent" in rejects.columns else as_sent(rejects)
+    rejects, found = materialize_measuring(
+        rejects.select("file_key", F.inline(F.array(sent))).distinct(),
+        rows=F.count("*"),
+        unnameable=F.count_if(_is_unnameable()),
     )
     tasks = tasks_for(spark, found["rows"], LEAST_ROWS_PER_TASK)
-    by_file = lines.repartition(tasks, "target").sortWithinPartitions("target", "line")
-    writer = _line_writer(folders.absolute_uri(spark, root), ",".join(columns))
-    by_file.mapInArrow(writer, "target string").write.format("noop").mode("append").save()
+    if folders.exists(spark, f"{root}/{REJECT_FOLDER}"):
+        stems = (rejects if checked is None else checked).select(_stem(piece)).distinct()
+        _run(stems.repartition(shuffle_tasks(spark)), partial(_empty_parts, uri))
+    if found["unnameable"]:
+        log.warning("%d rejects went to %s/%s*", found["unnameable"], root, UNNAMEABLE)
+    if found["rows"]:
+        parted = rejects.withColumn("part", F.lit(0))
+        if found["rows"] > rows_per_file:
+            # The rejects of one huge file are split into parts, which different tasks can write.
+            part = F.pmod(F.xxhash64("values"), F.ceil(F.col("file_rows") / rows_per_file))
+            parted = with_group_totals(rejects, ["file_key"], file_rows=F.count("*"))
+            parted = parted.withColumn("part", part)
+        lines = parted.select(
+            F.format_string("%s-%05d.csv", _stem(piece), "part").alias("target"),
+            _line("names", F.lit("file_key")).alias("header"),
+            _line("values", F.col("file_key")).alias("line"),
+        )
+        by_file = lines.repartition(tasks, "target").sortWithinPartitions("target", "line")
+        _run(by_file, partial(_write_parts, uri))
+    release(rejects)
     return found["rows"]
 
 
 def read_reject_files(spark: SparkSession, root: str) -> DataFrame:
-    """Every reject stored under ``root``, with its ``reject_path``."""
+    """The rejects under ``root`` of files in the usual layout, with their true ``reject_path``."""
+    return _scan(spark, root, LANDED_TRANSACTIONS).drop("csv_file")
+
+
+def read_rejects_as_sent(spark: SparkSession, root: str, widest: int) -> DataFrame:
+    """``reject_path``, ``file_key`` and ``sent`` of rejects from files of ``widest`` columns."""
+    cells = record(**{f"cell_{place}": TEXT for place in range(widest + 1)})
+    lines = _scan(spark, root, cells, header="false", mode="PERMISSIVE").withColumns(
+        {"values": F.array(cells.names), "number": F.monotonically_increasing_id()}
+    )
+    # One task reads a whole part, and parts are of bounded size.
+    in_part = Window.partitionBy("csv_file").orderBy("number")
+    names, values = F.col("names"), F.slice("values", 1, F.size("names")).alias("values")
+    return (
+        lines.withColumn("names", F.array_compact(F.first("values").over(in_part)))
+        .withColumn("number", F.row_number().over(in_part))
+        .where(F.col("number") > 1)
+        .select(
+            "reject_path",
+            F.get("values", F.array_position(names, "file_key").cast("int") - 1).alias("file_key"),
+            F.struct(names, values).alias("sent"),
+        )
+    )
+
+
+def _scan(spark: SparkSession, root: str, schema: StructType, **options: str) -> DataFrame:
     path, tasks = f"{root}/{REJECT_FOLDER}", shuffle_tasks(spark)
-    if folders.exists(spark, path):
-        # Left to itself, Spark would start a task for each of these many small folders.
-        with temporary_settings(spark, {_LISTING_TASKS: str(tasks)}):
-            rows = csv_files.read_csv(spark, path, LANDED_TRANSACTIONS, recursiveFileLookup="true")
-    else:
-        rows = literal_table(spark, LANDED_TRANSACTIONS)
-    return rows.coalesce(tasks).withColumn("reject_path", reject_path("file_key"))
-
-
-def _folder() -> Column:
-    path = reject_path("file_key")
-    shortened = F.concat_ws("_", F.substring(path, 1, 64), F.md5(path))
-    return F.when(F.octet_length(path) > _LONGEST_PATH_BYTES, shortened).otherwise(path)
-
-
-def _line_writer(root_uri: str, header: str) -> Callable[[_Batches], _Batches]:
-    """A task body that writes ``(target, line)`` rows, sorted by target, to their files."""
-    root_uri = re.sub(r"^s3[an]:", "s3:", root_uri)
-
-    def write(batches: _Batches) -> _Batches:
-        file_system, root = FileSystem.from_uri(root_uri)
-        rows = itertools.chain.from_iterable(batch.to_pylist() for batch in batches)
-        for target, file_rows in itertools.groupby(rows, operator.itemgetter("target")):
-            folder = posixpath.dirname(f"{root}/{target}")
-            file_system.create_dir(folder)
-            # Readers skip hidden files, so a task that dies here leaves no half-written rejects.
-            draft = f"{folder}/.{uuid.uuid4().hex}"
-            with file_system.open_output_stream(draft, buffer_size=2**16) as stream:
-                stream.write(f"{header}\n".encode())
-                for row in file_rows:
-                    stream.write(f"{row['line']}\n".encode())
-            file_system.move(draft, f"{root}/{target}")
+    if not folders.exists(spark, path):
+        return literal_table(spark, record(schema, reject_path=TEXT, csv_file=TEXT))
+    # Left to itself, Spark would start a task for each of these many small folders.
+    with temporary_settings(spark, {_LISTING_TASKS: str(tasks)}):
+        rows = csv_files.read_csv(spark, path, schema, recursiveFileLookup="true", **options)
+    folder = F.substring_index(F.substring_index(scanned_path(), "/", -3), "/", 2)
+    places = {"reject_path": folder, "csv_file": F.col("_metadata.file_name")}
+    return rows.withColumns(places).coalesce(tasks)
+
+
+def _is_unnameable() -> Column:
+    name = F.substring_index(reject_path("file_key"), "/", -1)
+    return (F.octet_length(name) > LONGEST_NAME_BYTES) | name.contains("\0")
+
+
+def _stem(piece: str) -> Column:
+    """The path of a file's parts, up to their number."""
+    wanted = reject_path("file_key")
+    stand_in = F.concat(F.lit(UNNAMEABLE), F.md5(F.substring_index(wanted, "/", -1)))
+    folder = F.when(_is_unnameable(), stand_in).otherwise(wanted)
+    return F.concat_ws("/", folder, F.md5(F.concat("file_key", F.lit(piece)))).alias("stem")
+
+
+def _line(cells: str, key: Column) -> Column:
+    has_key = F.array_contains("names", "file_key")
+    return csv_line(F.when(has_key, F.col(cells)).otherwise(F.array_append(cells, key)))
+
+
+def _run(rows: DataFrame, act: Callable[[_Batches], None]) -> None:
+    """Let ``act`` consume the batches of each task."""
+
+    def task(batches: _Batches) -> _Batches:
+        act(batches)
         yield from ()
 
-    return write
+    rows.mapInArrow(task, "nothing int").write.format("noop").mode("append").save()
+
+
+def _empty_parts(uri: str, batches: _Batches) -> None:
+    file_system, root = folders.open_uri(uri)
+    for stem in itertools.chain.from_iterable(batch["stem"].to_pylist() for batch in batches):
+        for part in itertools.count():
+            if not file_system.get_file_info(path := f"{root}/{stem}-{part:05d}.csv").is_file:
+                break
+            with file_system.open_input_stream(path) as old:
+                header = old.read(2**20).partition(b"\n")[0]
+            _replace(file_system, path, [header])
+
+
+def _write_parts(uri: str, batches: _Batches) -> None:
+    """Write ``(target, header, line)`` rows, sorted by target, to their files."""
+
+    def runs() -> Iterator[tuple[str, pa.Buffer, pa.Buffer]]:
+        for batch in batches:
+            starts = [0, *pc.run_end_encode(batch["target"]).run_ends.to_pylist()]
+            texts = pc.binary_join(pa.ListArray.from_arrays(starts, batch["line"]), "\n")
+            for start, text in zip(starts, texts):
+                target, header = batch["target"][start], batch["header"][start]
+                yield target.as_py(), header.as_buffer(), text.as_buffer()
+
+    file_system, root = folders.open_uri(uri)
+    for (target, header), found in itertools.groupby(runs(), operator.itemgetter(0, 1)):
+        _replace(file_system, f"{root}/{target}", [header, *(text for *_, text in found)])
+
+
+def _replace(file_system: FileSystem, path: str, lines: Iterable[bytes | pa.Buffer]) -> None:
+    folder = posixpath.dirname(path)
+    file_system.create_dir(folder)
+    # Readers skip hidden files, so a task that dies here leaves no half-written rejects.
+    draft = f"{folder}/.{uuid.uuid4().hex}"
+    with file_system.open_output_stream(draft, buffer_size=2**16) as stream:
+        for text in lines:
+            stream.write(text)
+            stream.write(b"\n")
+    file_system.move(draft, path)

@@ -1,7 +1,6 @@
 """Posting transaction files to the ledger as they arrive, each file exactly once.
 
-A batch's lines are one labelled write to the ledger. A batch that is replayed after a stop finds
-that write done, so it neither posts again nor changes any id.
+All three jobs keep the books' file log, so none posts what another has posted.
 """
 
 from collections.abc import Callable
@@ -9,79 +8,64 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallybook.functions.file_keys import PARQUET, file_format
-from tallybook.operators.groups import join_lookup
-from tallybook.operators.keyed import rows_for_keys
 from tallybook.plans.intake.arrivals import announcements
-from tallybook.plans.intake.quality import is_postable
 from tallybook.plans.ledger.books import Books
-from tallybook.plans.ledger.posting import number_standard_lines
-from tallybook.sources.reject_files import write_reject_files
-from tallybook.sources.schemas import FLAG, LEDGER, TEXT, record
+from tallybook.plans.ledger.file_posting import post_delivery, unposted
+from tallybook.sources.landing import PENDING, Delivery, find_files, open_files, stream_landing
+from tallybook.sources.schemas import LEDGER, TEXT, record
+from tallybook.sources.scratch import materialize
 from tallybook.sources.versioned import VersionedTable
 from tallybook.streaming.job import StreamJob
-from tallybook.streaming.once import history_table
-
-FILE_LOG = record(file_key=TEXT, file_format=TEXT, posted=FLAG, announced=FLAG)
-
-
-def file_log(books: Books) -> VersionedTable:
-    """The files that each batch took on: whether they can be posted, and were announced."""
-    return history_table(books.spark, f"{books.path}/file_log", FILE_LOG)
 
 
 def post_announced_files(
-    events: DataFrame, landed: Callable[[], DataFrame], books: Books
+    events: DataFrame, fetch: Callable[[DataFrame], Delivery], books: Books
 ) -> StreamJob:
-    """Post the files named in any record of the notifications.
+    """Post the files named in any record of the notifications; ``fetch`` reads them by key.
 
-    ``landed`` gives the rows of all files that have landed so far, each with its ``file_key``.
+    A file that is announced before it can be seen is logged as pending, and every later batch
+    looks for it again.
     """
-    log = file_log(books)
+    pending = VersionedTable(books.spark, f"{books.path}/pending_files", record(file_key=TEXT))
 
     def store(batch: DataFrame, label: str) -> None:
-        named = announcements(batch).select("file_key").distinct()
-        new_files = named.join(log.read(named, before=label), "file_key", "left_anti")
-        due = _take_on(log, new_files.withColumn("announced", F.lit(True)), label)
-        _post(books, rows_for_keys(landed(), due), label)
+        named = announcements(batch).select("file_key").union(pending.read(before=label))
+        keys = unposted(books, materialize(named.distinct()), label)
+        entries = post_delivery(books, fetch(keys), label, whole=True)
+        pending.replace(entries.where(F.col("status") == PENDING), label)
 
-    checkpoint = f"{books.path}/checkpoints/announced_files"
-    return StreamJob(events, store, lambda: _lines_from_files(books), checkpoint)
+    return _job(events, store, books, "announced_files")
 
 
-def post_landed_files(transactions: DataFrame, books: Books) -> StreamJob:
-    """Post a stream of transactions as they land, except files already posted on announcement.
-
-    The stream itself brings every row once, so one file's rows may come in several batches.
-    """
-    log = file_log(books)
+def post_landed_files(root: str, books: Books) -> StreamJob:
+    """Post each file that appears under ``root``, by its own schema, and log those that fail."""
 
     def store(batch: DataFrame, label: str) -> None:
-        named = batch.select("file_key").distinct()
-        announced = log.read(named, before=label).where("announced")
-        new_files = named.join(announced, "file_key", "left_anti")
-        due = _take_on(log, new_files.withColumn("announced", F.lit(False)), label)
-        _post(books, join_lookup(batch, due, ["file_key"], "left_semi"), label)
+        keys = unposted(books, materialize(batch), label)
+        post_delivery(books, open_files(root, keys), label, whole=True)
 
-    checkpoint = f"{books.path}/checkpoints/landed_files"
-    return StreamJob(transactions, store, lambda: _lines_from_files(books), checkpoint)
+    return _job(stream_landing(books.spark, root), store, books, "landing_folder")
 
 
-def _take_on(log: VersionedTable, files: DataFrame, label: str) -> DataFrame:
-    """Log a batch's files, which fixes them for any replay, and return the keys to be posted."""
-    kind = file_format("file_key")
-    entries = files.withColumns({"file_format": kind, "posted": kind == PARQUET})
-    return log.append(entries, label).where("posted").select("file_key")
+def post_landed_rows(transactions: DataFrame, books: Books) -> StreamJob:
+    """Post a stream of transactions, except those of files that were posted as a whole.
 
+    The stream itself brings every row once, so one file's rows may come in several batches.
+    """
+
+    def store(batch: DataFrame, label: str) -> None:
+        named = materialize(batch.select("file_key").distinct())
+        keys = unposted(books, named, label, in_pieces=True)
+        post_delivery(books, find_files(batch, keys), label, whole=False)
+
+    return _job(transactions, store, books, "landed_files")
 
-def _post(books: Books, transactions: DataFrame, label: str) -> None:
-    ledger = books.ledger
-    if not ledger.has(label):
-        write_reject_files(transactions.where(~is_postable()), books.path)
-        lines = number_standard_lines(transactions, books.accounts(), ledger.highest_key())
-        ledger.append(lines, label)
 
+def _job(
+    updates: DataFrame, store: Callable[[DataFrame, str], None], books: Books, name: str
+) -> StreamJob:
+    def lines_from_files() -> DataFrame:
+        lines = books.ledger.read().where(F.col("file_key").isNotNull())
+        return lines.select(*LEDGER.names, "file_key")
 
-def _lines_from_files(books: Books) -> DataFrame:
-    lines = books.ledger.read().where(F.col("file_key").isNotNull())
-    return lines.select(*LEDGER.names, "file_key")
+    return StreamJob(updates, store, lines_from_files, f"{books.path}/checkpoints/{name}")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallybook.plans.ledger.books import Books
 from tallybook.plans.ledger.queries import open_books
+from tallybook.sources.landing import find_files
 from tallybook.sources.scratch import scratch_path
 from tallybook.sources.tables import read_table, stream_table
 from tallybook.streaming import balances, monitors, postings, scores
@@ -25,7 +26,7 @@ def stream_arrivals_to_ledger(
     """Post each announced file exactly once; returns the lines posted from files."""
     job = postings.post_announced_files(
         stream_table(spark, data_dir, "arrival_events"),
-        lambda: read_table(spark, data_dir, "source_txn"),
+        lambda keys: find_files(read_table(spark, data_dir, "source_txn"), keys),
         _books_with_accounts(spark, data_dir, output_dir),
     )
     return job.catch_up()
@@ -36,7 +37,7 @@ def stream_landing_to_ledger(
 ) -> DataFrame:
     """Post each landed file exactly once, announced or not; returns the lines posted from files."""
     books = _books_with_accounts(spark, data_dir, output_dir)
-    return postings.post_landed_files(stream_table(spark, data_dir, "source_txn"), books).catch_up()
+    return postings.post_landed_rows(stream_table(spark, data_dir, "source_txn"), books).catch_up()
 
 
 def stream_ledger_balances(
