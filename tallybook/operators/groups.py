@@ -23,11 +23,16 @@ def join_lookup(
     The lookup is measured, and broadcast if it is small. Otherwise both sides are shuffled, with
     hot keys salted. Either side may be read twice, so materialize one that is expensive.
     """
-    if lookup.agg(_size_in_bytes(lookup)).first()[0] <= BROADCAST_BYTES:
+    if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
     return HotKeys.estimate(rows, keys).join(rows, lookup, how)
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Measure whether a table of plain values may be copied to every executor."""
+    return table.agg(_size_in_bytes(table)).first()[0] <= BROADCAST_BYTES
+
+
 def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], size: str) -> DataFrame:
     """Inner-join ``rows`` to ``groups``, which has one row per key and its row count in ``size``.
 

@@ -11,7 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from tallybook.operators.hot_keys import HotKeys
-from tallybook.session import tasks_for, temporary_settings
+from tallybook.session import side_session, tasks_for
+from tallybook.sources.tables import in_session
 
 # With fewer links than this, starting a task costs more than its share of a sweep.
 LEAST_LINKS_PER_TASK = 20_000
@@ -34,8 +35,9 @@ class Links:
 def hold_links(stored: DataFrame, *ends: str) -> Iterator[list[Links]]:
     """Keep a materialized table partitioned by each of the non-null ``ends`` during the block.
 
-    Meanwhile the session shuffles to that same fixed number of tasks, and broadcasts nothing, so
-    that the sums of one sweep arrive in the partitions where the next sweep needs them.
+    The links belong to a session of their own, and so does whatever is joined to them. It shuffles
+    to that same fixed number of tasks and broadcasts nothing unasked, so that the sums of one sweep
+    arrive in the partitions where the next sweep needs them.
     """
     spark = stored.sparkSession
     tasks = tasks_for(spark, stored.count(), LEAST_LINKS_PER_TASK)
@@ -45,13 +47,13 @@ def hold_links(stored: DataFrame, *ends: str) -> Iterator[list[Links]]:
         "spark.sql.adaptive.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
     }
-    with temporary_settings(spark, fixed_layout):
-        held = [_partitioned(stored, hot, tasks) for hot in hot_ends]
-        try:
-            yield held
-        finally:
-            for links in held:
-                links.rows.unpersist()
+    moved = in_session(side_session(spark, fixed_layout), stored)
+    held = [_partitioned(moved, hot, tasks) for hot in hot_ends]
+    try:
+        yield held
+    finally:
+        for links in held:
+            links.rows.unpersist()
 
 
 def _partitioned(stored: DataFrame, hot: HotKeys, tasks: int) -> Links:

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from tallybook.functions import scoring
 from tallybook.functions.numbers import or_zero, ratio
 from tallybook.operators.fixed_point import solve_fixed_point
-from tallybook.operators.groups import with_group_totals
+from tallybook.operators.groups import fits_broadcast, with_group_totals
 from tallybook.operators.hot_keys import HotKeys
 from tallybook.operators.links import hold_links
 from tallybook.plans.cricket.results import games
 from tallybook.plans.cricket.scorecard import sums
 from tallybook.sources.scratch import materialize, materialize_measuring
+from tallybook.sources.tables import in_session
 
 # A player's effect is shrunk as if they had also played this many perfectly average balls.
 AVERAGE_BALLS = 100
@@ -46,16 +47,19 @@ def team_strengths(deliveries: DataFrame) -> DataFrame:
     )
     teams = pairings.groupBy("team").agg(*sums("games", "wins"))
     improved = _improved_log_strength().alias("value")
-    busy_teams = HotKeys.estimate(pairings, ["team"])
+    start = teams.select("team", F.lit(0.0).alias("value"))
+    # A pairing needs the ratings of both its teams, but can lie with only one of them.
+    busy_teams = None if fits_broadcast(start) else HotKeys.estimate(pairings, ["team"])
     tolerance = _tolerance(pairings, "team", "games", AVERAGE_GAMES)
 
     with hold_links(pairings, "rival") as [by_rival]:
 
         def sweep(values: DataFrame) -> DataFrame:
             rivals = by_rival.join(values.toDF("rival", "rival_value"))
-            return busy_teams.join(rivals, values).groupBy("team").agg(improved)
+            if busy_teams:
+                return busy_teams.join(rivals, values).groupBy("team").agg(improved)
+            return rivals.join(F.broadcast(values), "team").groupBy("team").agg(improved)
 
-        start = teams.select("team", F.lit(0.0).alias("value"))
         solved = solve_fixed_point(start, sweep, tolerance=tolerance)
     return teams.join(solved, "team").select(*teams.columns, F.exp("value").alias("strength"))
 
@@ -111,7 +115,7 @@ def adjusted_player_rates(deliveries: DataFrame) -> DataFrame:
         bowlers = fit_bowlers(batters).withColumn("player_role", F.lit("bowler"))
         players = materialize(batters.withColumn("player_role", F.lit("batter")).union(bowlers))
 
-    return players.select(
+    return in_session(deliveries.sparkSession, players).select(
         F.col("batter").alias("player"),
         "player_role",
         "balls",

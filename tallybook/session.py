@@ -57,6 +57,16 @@ def tasks_for(spark: SparkSession, rows: int, least_per_task: int) -> int:
     return min(shuffle_tasks(spark), max(rows // least_per_task, 2))
 
 
+def side_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like ``spark`` but for ``settings``, which leaves ``spark`` itself as it is."""
+    side = spark.newSession()
+    inherited = side.conf.getAll
+    for name, value in {**spark.conf.getAll, **settings}.items():
+        if inherited.get(name) != value:
+            side.conf.set(name, value)
+    return side
+
+
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply ``settings`` to the session for the length of the block."""
