@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallybook.functions import scoring
-from tallybook.functions.numbers import or_zero, ratio
+from tallybook.functions.numbers import ratio
 from tallybook.plans.cricket.results import over_by_over_progress
 from tallybook.plans.cricket.scorecard import with_match
 from tallybook.sources.scratch import materialize, materialize_measuring
@@ -19,12 +19,9 @@ FIRST_SCORED_DAY = datetime.date(2020, 1, 1)
 OVERS_PER_INNINGS = 20
 WICKETS_PER_INNINGS = 10
 HALFWAY_OVER = 10
-USUAL_BALL_NUMBERS = range(1, 9)
 # Runs per over: a rate that no side keeps up, and about how much one over differs from the next.
 HOPELESS_RATE = 15
 RUNS_SPREAD_PER_OVER = 3
-# An innings with more rows than this was sent repeatedly, and weighs less in a fit.
-LONGEST_INNINGS = 150
 # Just enough shrinkage to keep a fit defined when there are few cases or they are all alike.
 RIDGE = 1e-4
 
@@ -32,6 +29,9 @@ STYLES = 4
 MIN_BALLS_FOR_STYLE = 30
 STYLE_SHARES = {"dot_share": 0, "four_share": 4, "six_share": 6}
 CLUSTERING_ATTEMPTS = 10
+FIRST_CLUSTERING_STEPS = 100
+
+_OVER = ["match_id", "innings", "over_no"]
 
 
 def _features(*values: Column | str) -> Column:
@@ -64,7 +64,8 @@ def chase_win_probability(
     match = Window.partitionBy("match_id")
     side = F.when(F.col("innings") == 1, 1).when(F.col("innings") == 2, -1)
     needed_at_end = F.max_by("runs_needed", F.when(side < 0, F.col("over_no"))).over(match)
-    overs = over_by_over_progress(deliveries, repeats=_repeated_runs()).select(
+    progress = over_by_over_progress(deliveries).join(_repeated_runs(deliveries), _OVER, "left")
+    overs = progress.fillna({"repeats": 0}).select(
         "match_id",
         "over_no",
         "runs_needed",
@@ -84,11 +85,21 @@ def chase_win_probability(
     )
 
 
-def _repeated_runs() -> Column:
-    """An aggregate of the runs in an over that come from second rows of the same ball."""
-    ball_no, runs = F.col("ball_no"), scoring.team_runs()
-    once = sum(or_zero(F.max(F.when(ball_no == number, runs))) for number in USUAL_BALL_NUMBERS)
-    return or_zero(F.sum(F.when(ball_no.isin(*USUAL_BALL_NUMBERS), runs))) - once
+def _distinct_balls(deliveries: DataFrame) -> DataFrame:
+    """One row per ball position: what it brought once, and what all its rows add up to."""
+    return deliveries.groupBy(*scoring.BALL_POSITION).agg(
+        F.max(scoring.team_runs()).alias("runs"),
+        F.bool_or(scoring.is_boundary()).alias("boundary"),
+        F.sum(scoring.team_runs()).alias("all_runs"),
+        F.count_if(scoring.is_wicket()).alias("all_wickets"),
+    )
+
+
+def _repeated_runs(deliveries: DataFrame) -> DataFrame:
+    """The overs with runs that come from further rows of the same ball, and those ``repeats``."""
+    surplus = F.col("all_runs") - F.col("runs")
+    repeated = _distinct_balls(deliveries).where(surplus != 0)
+    return repeated.groupBy(_OVER).agg(F.sum(surplus).alias("repeats"))
 
 
 def _chase_features() -> Column:
@@ -116,25 +127,30 @@ def _within(value: Column, highest: int) -> Column:
 def innings_total_forecast(
     deliveries: DataFrame, matches: DataFrame, split: datetime.date = FIRST_SCORED_DAY
 ) -> DataFrame:
-    """First-innings totals forecast from the first ten overs; learned before ``split``."""
-    early = F.col("over_no") < HALFWAY_OVER
+    """First-innings totals forecast from the first ten overs; learned before ``split``.
+
+    The model sees each ball once, however often it was sent; the reported figures count all rows.
+    """
+    early, runs, all_runs = F.col("over_no") < HALFWAY_OVER, F.col("runs"), F.col("all_runs")
     innings = (
-        deliveries.where(F.col("innings") == 1)
+        _distinct_balls(deliveries.where(F.col("innings") == 1))
         .groupBy("match_id")
         .agg(
-            F.sum(F.when(early, scoring.team_runs())).alias("runs_at_ten"),
-            F.count_if(early & scoring.is_wicket()).alias("wickets_at_ten"),
-            F.count_if(early & scoring.is_boundary()).alias("boundaries_at_ten"),
-            F.sum(F.when(~early, scoring.team_runs())).alias("later_runs"),
-            (F.least(LONGEST_INNINGS / F.count("*"), F.lit(1.0)) ** 2).alias("weight"),
+            F.sum(F.when(early, all_runs)).alias("runs_at_ten"),
+            F.sum(F.when(early, F.col("all_wickets"))).alias("wickets_at_ten"),
+            F.sum(all_runs).alias("final_total"),
+            F.sum(F.when(early, runs)).alias("early_runs"),
+            F.count_if(early & (F.col("all_wickets") > 0)).alias("early_wickets"),
+            F.count_if(early & F.col("boundary")).alias("early_boundaries"),
+            F.sum(F.when(~early, runs)).alias("later_runs"),
         )
         .dropna(subset=["runs_at_ten", "later_runs"])
     )
     so_far = F.col("runs_at_ten")
     scored = _learn_and_score(
         with_match(innings, matches).select(*innings.columns, "match_date"),
-        _features(so_far, "wickets_at_ten", "boundaries_at_ten"),
-        GeneralizedLinearRegression(labelCol="later_runs", weightCol="weight", regParam=RIDGE),
+        _features("early_runs", "early_wickets", "early_boundaries"),
+        GeneralizedLinearRegression(labelCol="later_runs", regParam=RIDGE),
         split,
         untrained=so_far,
     )
@@ -142,7 +158,7 @@ def innings_total_forecast(
         "match_id",
         "runs_at_ten",
         "wickets_at_ten",
-        (so_far + F.col("later_runs")).alias("final_total"),
+        "final_total",
         (so_far + F.greatest("prediction", F.lit(0.0))).alias("predicted_total"),
     )
 
@@ -172,9 +188,11 @@ def batter_styles(deliveries: DataFrame) -> DataFrame:
 
 
 def _fit_clusters(points: DataFrame, clusters: int) -> KMeansModel:
-    """K-means, started afresh in the rare case that a cluster ends up empty."""
-    for seed in range(CLUSTERING_ATTEMPTS):
-        model = KMeans(k=clusters, seed=seed, tol=1e-3, maxIter=100).fit(points)
-        if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
+    """K-means, started afresh and given longer if it has not settled or a cluster is empty."""
+    for attempt in range(CLUSTERING_ATTEMPTS):
+        steps = FIRST_CLUSTERING_STEPS * 2**attempt
+        model = KMeans(k=clusters, seed=attempt, tol=1e-3, maxIter=steps).fit(points)
+        used = sum(size > 0 for size in model.summary.clusterSizes)
+        if model.summary.numIter < steps and used == clusters:
             return model
-    raise RuntimeError(f"k-means did not find {clusters} clusters")
+    raise RuntimeError(f"k-means did not settle on {clusters} clusters")

@@ -8,10 +8,12 @@ from tallybook.functions.numbers import ratio
 from tallybook.functions.sketches import distinct_sketch
 from tallybook.operators.groups import join_groups, join_lookup
 from tallybook.operators.ordered import earlier_max, over_groups
-from tallybook.plans.cricket.scorecard import knocks, sums, with_match
+from tallybook.plans.cricket.scorecard import knocks, sums
 from tallybook.sources.scratch import materialize
 
 IGNORED_MARKS = ".'’"
+# A team's name is a misspelling of another if at most this share of it has to be edited.
+MOST_EDITED = 1 / 3
 
 
 def _tidy(spelling: Column | str) -> Column:
@@ -21,18 +23,29 @@ def _tidy(spelling: Column | str) -> Column:
 
 
 def _with_listed_team(rows: DataFrame, matches: DataFrame) -> DataFrame:
-    """Add the match, if listed, and correct ``batting_team`` to the side it is spelt most like."""
-    team, team1, team2 = F.col("batting_team"), F.col("team1"), F.col("team2")
-    listed = (
-        F.when(team1.isNull() | team.isin(team1, team2), team)
-        .when(F.levenshtein(team, team1) <= F.levenshtein(team, team2), team1)
-        .otherwise(team2)
-    )
+    """Add the match, if listed, and correct a ``batting_team`` that is a misspelling of a side."""
+    team = F.col("batting_team")
+
+    def likeness(side: str) -> Column:
+        edits = F.levenshtein(F.lower(_tidy(team)), F.lower(_tidy(side)))
+        share = ratio(edits, F.greatest(F.length(team), F.length(side)))
+        return F.struct(share.alias("edited"), F.col(side).alias("side"))
+
+    nearest = F.least(likeness("team1"), likeness("team2"))
+    is_misspelt = ~_is_a_side() & (nearest["edited"] <= MOST_EDITED)
+    listed = F.when(is_misspelt, nearest["side"]).otherwise(team)
     return rows.join(matches, "match_id", "left").withColumn("batting_team", listed)
 
 
-def _spellings(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
-    """One row per spelling and the team it played for, in any role."""
+def _is_a_side() -> Column:
+    return F.col("batting_team").isin(F.col("team1"), F.col("team2"))
+
+
+def _spells(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
+    """One row per spelling, team and season in which it played, in any role.
+
+    The season is null where the team is not known to have played the match.
+    """
     roles = F.stack(
         F.lit(3), F.lit(False), "batter", F.lit(False), "non_striker", F.lit(True), "bowler"
     )
@@ -42,10 +55,11 @@ def _spellings(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
         .groupBy("match_id", "batting_team", "fielding", "spelling")
         .agg(F.count("*").alias("mentions"))
     )
-    team = F.when(F.col("fielding"), scoring.opponent()).otherwise(F.col("batting_team"))
+    team = F.when(~F.col("fielding"), F.col("batting_team")).when(_is_a_side(), scoring.opponent())
+    season = F.when(_is_a_side(), F.col("season"))
     return (
         _with_listed_team(appearances, matches)
-        .groupBy("spelling", team.alias("team"))
+        .groupBy("spelling", team.alias("team"), season.alias("season"))
         .agg(
             *sums("mentions"),
             F.min("match_date").alias("first_match"),
@@ -59,22 +73,26 @@ def resolve_names(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
     """Map each spelling, within each team, to one person: a ``player_id`` and a display name.
 
     Spellings that differ only in case, blanks, dots, apostrophes or surname-first order are one
-    name. A name that plays for one team after another is one person who moved. If its spells with
-    two teams overlap in time, it is a ``shared_name``, and stands for a different person in each
-    team. The team of a bowler in an unlisted match is unknown, and null.
+    name. A name that plays for one team after another, or returns in a later season, is one person
+    who moved. If its spells with two teams overlap within a season, it is a ``shared_name``, and
+    stands for a different person in each team. The team of a bowler is unknown, and null, if the
+    match is unlisted or the batting team is neither of its sides.
     """
-    spellings = materialize(_spellings(deliveries, matches))
-    spells = spellings.groupBy("name_key", "team").agg(
-        F.min("first_match").alias("began"),
-        F.max("last_match").alias("ended"),
-        F.max(F.struct("mentions", "spelling")).alias("commonest"),
-        F.count("*").alias("spellings"),
+    seasons = materialize(_spells(deliveries, matches))
+    dates = F.min("first_match").alias("first_match"), F.max("last_match").alias("last_match")
+    spells = seasons.dropna(subset=["season"]).groupBy("name_key", "season", "team").agg(*dates)
+    spells = over_groups(
+        spells, ["name_key", "season"], ["first_match", "team"], busy=earlier_max("last_match")
     )
-    spells = over_groups(spells, ["name_key"], ["began", "team"], busy_until=earlier_max("ended"))
-    names = spells.groupBy("name_key").agg(
-        (F.count_if(F.col("began") <= F.col("busy_until")) > 0).alias("shared_name"),
-        _tidy(F.max("commonest")["spelling"]).alias("player"),
-        *sums("spellings"),
+    overlapping = spells.where(F.col("first_match") <= F.col("busy"))
+    shared = overlapping.select("name_key", F.lit(True).alias("shared_name")).distinct()
+    spellings = seasons.groupBy("name_key", "spelling", "team").agg(*sums("mentions"), *dates)
+    commonest = F.max(F.struct("mentions", "spelling"))["spelling"]
+    names = (
+        spellings.groupBy("name_key")
+        .agg(_tidy(commonest).alias("player"), F.count("*").alias("spellings"))
+        .join(shared, "name_key", "left")
+        .fillna({"shared_name": False})
     )
     own_team = F.when(F.col("shared_name"), F.col("team"))
     return join_groups(spellings, names, ["name_key"], "spellings").select(
@@ -117,18 +135,16 @@ def estimate_season_players(deliveries: DataFrame, matches: DataFrame) -> DataFr
     """Estimated numbers of names and of batter-bowler pairings, per season and up to it."""
     pairing = F.struct("batter", "bowler")
     names = [distinct_sketch(F.col(role)) for role in ("batter", "non_striker", "bowler")]
-    per_match = deliveries.groupBy("match_id").agg(
-        F.count("*").alias("ball_rows"),
-        F.hll_union(F.hll_union(names[0], names[1]), names[2]).alias("players"),
-        distinct_sketch(pairing).alias("pairings"),
-    )
+    years = matches.select("match_id", F.year("match_date").alias("season_year"))
+    # With only a sketch per year, each task's aggregate stays in memory and never sorts the balls.
+    balls = deliveries.select("match_id", "batter", "non_striker", "bowler")
     seasons = (
-        with_match(per_match, matches)
+        join_lookup(balls, years, ["match_id"])
         .groupBy("season_year")
         .agg(
-            *sums("ball_rows"),
-            F.hll_union_agg("players").alias("players"),
-            F.hll_union_agg("pairings").alias("pairings"),
+            F.count("*").alias("ball_rows"),
+            F.hll_union(F.hll_union(names[0], names[1]), names[2]).alias("players"),
+            distinct_sketch(pairing).alias("pairings"),
         )
     )
     # One row per year.

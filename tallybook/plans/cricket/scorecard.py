@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.functions import scoring
+from tallybook.functions.numbers import bit_set
 from tallybook.operators.groups import join_lookup
 
 KNOCK = ["match_id", "batter"]
@@ -47,13 +48,18 @@ def knocks(deliveries: DataFrame, also_by: Sequence[str] = ()) -> DataFrame:
     return deliveries.groupBy(*KNOCK, *also_by).agg(*batting_figures())
 
 
-def bowling_spells(deliveries: DataFrame, also_by: Sequence[str] = ()) -> DataFrame:
-    """One row per match and bowler."""
-    return deliveries.groupBy("match_id", "bowler", *also_by).agg(
+def bowling_figures() -> list[Column]:
+    """A bowler's aggregates over some balls."""
+    return [
         F.count_if("bowler_wicket").alias("wickets"),
         F.count_if(scoring.is_legal()).alias("legal_balls"),
         F.sum(scoring.runs_conceded()).alias("runs_conceded"),
-    )
+    ]
+
+
+def bowling_spells(deliveries: DataFrame) -> DataFrame:
+    """One row per match and bowler."""
+    return deliveries.groupBy("match_id", "bowler").agg(*bowling_figures())
 
 
 def player_matches(deliveries: DataFrame) -> DataFrame:
@@ -100,16 +106,22 @@ def innings_summary(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
 
 
 def bowling_scorecard(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
-    """Each bowler's figures in each match. A maiden is a full over that cost no run."""
-    is_maiden = (F.col("legal_balls") >= scoring.BALLS_PER_OVER) & (F.col("runs_conceded") == 0)
-    spells = (
-        bowling_spells(deliveries, also_by=["innings", "over_no"])
-        .groupBy("match_id", "bowler")
-        .agg(
-            *sums("legal_balls", "runs_conceded", "wickets"),
-            F.count_if(is_maiden).alias("maidens"),
-        )
+    """Each bowler's figures in each match.
+
+    A maiden is an over that cost no run and has six different legal balls; repeats do not fill it.
+    """
+    figures = sums("legal_balls", "runs_conceded", "wickets")
+    # Ball numbers are gathered as bits, 64 to a row, so that no single ball has to be shuffled.
+    bits = bit_set(F.when(scoring.is_legal(), F.col("ball_no"))).alias("bits")
+    overs = (
+        deliveries.groupBy("match_id", "bowler", "innings", "over_no", F.shiftright("ball_no", 6))
+        .agg(*bowling_figures(), bits)
+        .groupBy("match_id", "bowler", "innings", "over_no")
+        .agg(*figures, F.sum(F.bit_count("bits")).alias("bowled"))
     )
+    is_maiden = (F.col("bowled") >= scoring.BALLS_PER_OVER) & (F.col("runs_conceded") == 0)
+    maidens = F.count_if(is_maiden).alias("maidens")
+    spells = overs.groupBy("match_id", "bowler").agg(*figures, maidens)
     economy = scoring.run_rate(F.col("runs_conceded"), F.col("legal_balls"))
     return with_match(spells, matches).select(
         *spells.columns, economy.alias("economy"), "match_date", "season_year"

@@ -14,8 +14,9 @@ from tallybook.sources.scratch import materialize, materialize_measuring
 
 FIRST_FORECAST_DAY = datetime.date(2023, 12, 4)
 FORECAST_DAYS = 28
-LEVEL_WEEKS = 13
-PATTERN_WEEKS = 52
+# After so many weeks, a week counts half towards the level of income and towards its pattern.
+LEVEL_HALF_LIFE = 8
+PATTERN_HALF_LIFE = 52
 
 # An account or system that the masters lack counts like a one-in-a-thousand event.
 UNKNOWN_MASTER_BITS = 10.0
@@ -36,8 +37,8 @@ def income_forecast(
 ) -> DataFrame:
     """Each system's daily income from ``start`` on, as forecast from earlier days and as posted.
 
-    The forecast is the median week of the last quarter, spread over the weekdays as the weeks of
-    the last year were. A single freak day, such as a backfill, therefore hardly moves it.
+    The forecast is the median week, spread over the weekdays as the past weeks were. All weeks
+    count, older ones less. A single freak day, such as a backfill, hardly moves it.
     """
     daily = materialize(
         ledger.where(F.col("txn_type") == CREDIT)
@@ -55,8 +56,8 @@ def income_forecast(
         F.greatest(F.col("income").cast("double"), F.lit(0.0)).alias("takings"),
     )
     horizon = F.sequence(F.lit(start), F.date_add(F.lit(start), days - 1))
-    # One even week is mixed in, so that a weekday that has been idle so far is not ruled out.
-    share = (or_zero("shares") + 1 / 7) / (F.col("busy_weeks") + 1)
+    # Half an even week is mixed in, so that a weekday that has been idle so far is not ruled out.
+    share = (or_zero("shares") + 0.5 / 7) / (F.col("busy_weeks") + 0.5)
     return (
         _usual_weeks(past)
         .withColumn("txn_date", F.explode(horizon))
@@ -72,30 +73,39 @@ def income_forecast(
     )
 
 
+def _recency(half_life: int) -> Column:
+    return F.pow(0.5, F.col("weeks_ago") / half_life)
+
+
 def _usual_weeks(past: DataFrame) -> DataFrame:
-    """Per system, its median recent week, idle ones included, and the weeks that had takings."""
-    weeks_ago, takings = F.col("weeks_ago"), or_zero("takings")
-    known_weeks = F.sequence(F.lit(0), F.least(F.max(weeks_ago), F.lit(PATTERN_WEEKS - 1)))
-    calendar = past.groupBy(_SYSTEM).agg(F.explode(known_weeks).alias("weeks_ago"))
-    weeks = past.groupBy(_SYSTEM, weeks_ago).agg(F.sum("takings").alias("takings"))
+    """Per system, its weighted median week, idle ones included, and the weight of the busy ones."""
+    takings, weight = F.col("takings"), _recency(LEVEL_HALF_LIFE)
+    all_weeks = F.explode(F.sequence(F.lit(0), F.max("weeks_ago"))).alias("weeks_ago")
+    weeks = past.groupBy(_SYSTEM, "weeks_ago").agg(F.sum(takings).alias("takings"))
+    # One row per week, however busy the system.
+    system = Window.partitionBy(_SYSTEM)
+    is_upper_half = 2 * F.sum(weight).over(system.orderBy(takings)) >= F.sum(weight).over(system)
     return (
-        calendar.join(weeks, [_SYSTEM, "weeks_ago"], "left")
+        weeks.groupBy(_SYSTEM)
+        .agg(all_weeks)
+        .join(weeks, [_SYSTEM, "weeks_ago"], "left")
+        .fillna({"takings": 0.0})
+        .withColumn("upper_takings", F.when(is_upper_half, takings))
         .groupBy(_SYSTEM)
         .agg(
-            F.median(F.when(weeks_ago < LEVEL_WEEKS, takings)).alias("usual_week"),
-            F.count_if(takings > 0).alias("busy_weeks"),
+            F.min("upper_takings").alias("usual_week"),
+            or_zero(F.sum(F.when(takings > 0, _recency(PATTERN_HALF_LIFE)))).alias("busy_weeks"),
         )
     )
 
 
 def _weekday_shares(past: DataFrame) -> DataFrame:
-    """Per system and weekday, the sum of the shares that it had of its weeks' takings."""
+    """Per system and weekday, the weighted sum of the shares that it had of its weeks' takings."""
     week = Window.partitionBy(_SYSTEM, "weeks_ago")
     return (
-        past.where(F.col("weeks_ago") < PATTERN_WEEKS)
-        .withColumn("share", ratio("takings", F.sum("takings").over(week)))
+        past.withColumn("share", ratio("takings", F.sum("takings").over(week)))
         .groupBy(_SYSTEM, "weekday")
-        .agg(F.sum("share").alias("shares"))
+        .agg(F.sum(F.col("share") * _recency(PATTERN_HALF_LIFE)).alias("shares"))
     )
 
 
