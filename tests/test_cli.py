@@ -53,6 +53,8 @@ def test_cricket_reports_are_printed(printed, exports):
     assert "|2009|1|Hitter,AB|1|1|1|108|" in printed("season-leaderboard", *exports, "2009")
     statement = "SELECT count(*) FROM ball_by_ball JOIN match_list USING (match_id)"
     assert "|20|" in printed("sql", *exports, statement)
+    assert "|1|" in printed("sql", *exports, f"{statement} WHERE City = 'Nowhere' AND kind = 'lbw'")
+    assert "|cricket_matches|Date|3|date|1|0|1|2009-04-18|" in printed("profile", *exports)
 
 
 def test_season_reports_are_exported_by_year(printed, exports, tmp_path):
@@ -111,3 +113,4 @@ def test_json_notifications_post_only_what_they_announce(spark, printed, land, t
     printed("setup-books", books)
     printed("post-arrivals", books, tmp_path / "landing", "--notifications", inbox, "--json")
     assert rows_of(Books(spark, str(books)).ledger.read(), "source_system_txn_id") == [("R1",)] * 3
+    assert "|posted|1|" in printed("post-folder", books, tmp_path / "landing")

@@ -7,6 +7,7 @@ import pytest
 from tallybook.plans.cricket import (
     careers,
     centuries,
+    csv_jobs,
     leaderboards,
     players,
     queries,
@@ -14,6 +15,7 @@ from tallybook.plans.cricket import (
     scorecard,
     season_reports,
 )
+from tallybook.sources.csv_files import write_csv
 from tallybook.sources.versioned import read_published
 from tests.building import ball, frame, knock, match, write_tables
 from tests.comparing import rows_of
@@ -106,6 +108,12 @@ def test_a_maiden_is_a_full_over_in_which_the_bowler_concedes_nothing(scorecards
     assert rows_of(card, "legal_balls", "runs_conceded", "maidens", "economy") == [(15, 1, 1, 0.4)]
 
 
+def test_repeated_balls_make_no_maiden(scorecards):
+    far_apart = [ball(over_no=1, ball_no=1 + 64 * n) for n in range(6)]
+    card = scorecard.bowling_scorecard(*scorecards(knock("A", [0] * 3) * 2 + far_apart))
+    assert rows_of(card, "legal_balls", "maidens") == [(12, 1)]
+
+
 def test_a_season_without_wickets_has_no_top_bowler(scorecards):
     summary = season_reports.season_summary(*scorecards(knock("B", [4]) + knock("A", [2, 2], 1)))
     assert rows_of(summary, "players", "runs", "top_batter", "top_bowler") == [(3, 8, "A", None)]
@@ -152,7 +160,7 @@ def test_spellings_merge_movers_stay_one_and_namesakes_split(scorecards):
         ball(match_id=2, batter="J Twin", batter_runs=4, batting_team="Otters"),
         ball(match_id=3, batter="J Twin", batter_runs=6),
     ]
-    matches = [match(1, "2008-03-01"), match(2, "2008-04-01"), match(3, "2009-03-01")]
+    matches = [match(1, "2008-03-01"), match(2, "2008-04-01"), match(3, "2008-05-01")]
     careers = players.resolved_career_totals(*scorecards(balls, matches))
     assert rows_of(careers, "player", "told_apart_by", "innings", "runs") == [
         ("AB van Dam", None, 2, 6),
@@ -162,6 +170,16 @@ def test_spellings_merge_movers_stay_one_and_namesakes_split(scorecards):
     ]
 
 
+def test_a_player_who_returns_is_one_person_and_a_foreign_team_is_no_evidence(scorecards):
+    teams = {2008: "Herons", 2012: "Otters", 2016: "Herons"}
+    balls = [ball(match_id=year, batter="R Back", batting_team=teams[year]) for year in teams]
+    balls.append(ball(match_id=2008, batter="R Back", batting_team="Potters Bar Wanderers"))
+    matches = [match(year, f"{year}-04-01", season=str(year)) for year in teams]
+    people = players.resolve_names(*scorecards(balls, matches)).where("player = 'R Back'")
+    assert rows_of(people, "team") == [("Herons",), ("Otters",), ("Potters Bar Wanderers",)]
+    assert len(set(rows_of(people, "player_id"))) == 1
+
+
 def test_resolving_names_loses_no_run(spark, like_a_cluster, awkward_dir):
     careers = queries.resolved_career_totals(spark, awkward_dir).toPandas()
     scored = queries.batter_bowler_matchups(spark, awkward_dir).toPandas()
@@ -197,7 +215,7 @@ def test_a_merge_quarantines_broken_lines(spark, corrected_dir, tmp_path):
 
 def test_a_refresh_writes_only_the_corrected_season(spark, corrected_dir, tmp_path):
     def files_of(year: int) -> dict[Path, int]:
-        found = tmp_path.glob(f"batting_totals/*/season_year={year}/*.csv")
+        found = tmp_path.glob(f"batting_totals/season_year={year}/*.csv")
         return {path: path.stat().st_mtime_ns for path in found}
 
     queries.season_report_refresh(spark, corrected_dir, str(tmp_path))
@@ -206,3 +224,43 @@ def test_a_refresh_writes_only_the_corrected_season(spark, corrected_dir, tmp_pa
     assert len(untouched) == 1
     assert files_of(2008) == untouched
     assert rows_of(reports) == [(2008, "A", 1, 0, 0, False), (2009, "A", 6, 0, 1, True)]
+
+
+@pytest.fixture
+def exports(scorecards, tmp_path):
+    """CSV exports of three matches in two years."""
+    balls = knock("A", [6] * 17) + knock("B", [4] * 26, match_id=2)
+    balls += knock("A", [4, 6], match_id=3, bowler_wicket=True, player_out="A")
+    matches = [match(1), match(2, "2008-04-01"), match(3, "2009-04-01", season="2009")]
+    paths = [str(tmp_path / name) for name in ("balls", "matches")]
+    for rows, path in zip(scorecards(balls, matches), paths):
+        write_csv(rows, path)
+    return paths
+
+
+def test_the_classic_reports_from_csv_keep_to_their_season(spark, exports):
+    fastest = csv_jobs.report_centuries(spark, *exports, 2008)
+    assert rows_of(fastest, "pos", "player", "balls_faced") == [(1, "A", 17), (2, "B", 25)]
+    batting = csv_jobs.report_season_batting(spark, *exports, "2007/08")
+    assert rows_of(batting, "pos", "player", "runs") == [(1, "B", 104), (2, "A", 102)]
+
+
+def test_after_two_exports_a_plain_read_finds_all_four_reports_once(spark, exports, tmp_path):
+    for _ in range(2):
+        csv_jobs.export_season_reports(spark, *exports, f"{tmp_path}/reports")
+    reports = spark.read.csv(f"{tmp_path}/reports", header=True, inferSchema=True)
+    assert rows_of(reports, "season_year", "report", "pos", "player", "figure") == [
+        (2008, "fastest_centuries", 1, "A", 17),
+        (2008, "fastest_centuries", 2, "B", 25),
+        (2008, "most_fours", 1, "B", 26),
+        (2008, "most_sixes", 1, "A", 17),
+        (2009, "most_fours", 1, "A", 1),
+        (2009, "most_sixes", 1, "A", 1),
+        (2009, "most_wickets", 1, "C Seamer", 2),
+    ]
+
+
+def test_an_export_that_cannot_give_wickets_is_refused(spark, exports, tmp_path):
+    write_csv(frame(spark, "deliveries", [ball()]).drop("bowler_wicket"), f"{tmp_path}/bare")
+    with pytest.raises(ValueError, match="bowler_wicket or kind"):
+        csv_jobs.export_season_reports(spark, f"{tmp_path}/bare", exports[1], f"{tmp_path}/reports")

@@ -9,9 +9,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallybook.plans.intake.quality import check_transactions, resubmission, run_gate
+from tallybook.plans.intake.queries import txn_resubmission
 from tallybook.plans.ledger import audit, changes, queries
 from tallybook.plans.ledger.books import Books, load_master_puts
-from tallybook.plans.ledger.posting import number_standard_lines
+from tallybook.plans.ledger.posting import number_standard_lines, posted_references
 from tallybook.plans.ledger.posting_job import BatchNotPosted, IdsTaken, PostingJob
 from tallybook.sources.reject_files import read_reject_files
 from tallybook.sources.schemas import LEDGER
@@ -85,6 +86,12 @@ def test_a_clean_file_leaves_no_reject_folder(job, land, tmp_path):
     assert not (tmp_path / "out").exists()
 
 
+def test_a_corrected_file_withdraws_its_rejects(spark, job, land):
+    job.post_file(*land(SALES + INVALID))
+    job.post_file(*land(SALES))
+    assert read_reject_files(spark, job.output_dir).isEmpty()
+
+
 def test_other_formats_post_nothing(job):
     assert job.post_file("nowhere", "till.avro", "avro").posted.isEmpty()
     assert job.ledger.read().count() == 1
@@ -96,6 +103,8 @@ def test_floating_point_amounts_are_accepted_but_nan_is_rejected(job, tmp_path):
     run = job.post_file(str(tmp_path), "floats.parquet", "parquet")
     assert run.rejected == 1
     assert rows_of(run.posted, "txn_amt") == [(2,), (12,), (Decimal("19.99"),)]
+    [rejects] = (tmp_path / "out").rglob("*.csv")
+    assert "B,V1,05-Jan-23,NaN," in rejects.read_text()
 
 
 def test_ids_do_not_depend_on_row_order(spark, like_a_cluster, awkward_dir):
@@ -117,9 +126,18 @@ def test_a_failed_write_keeps_the_rejects_and_replays_once(spark, job, failing_j
     assert rows_of(posted, *LEDGER.names) == rows_of(expected, *LEDGER.names)
 
 
-def test_a_replay_never_overwrites_lines_posted_since(spark, job, failing_job):
+def test_a_dead_letter_keeps_its_ids_while_later_batches_are_posted(spark, books, job, failing_job):
+    run = failing_job.post(frame(spark, "source_txn", SALES))
+    assert Books(spark, books.path).ledger.highest_key() == 50
+    later = job.post(frame(spark, "source_txn", [sale("LATER")]))
+    assert rows_of(later.posted, "txn_id") == [(51,), (52,), (53,)]
+    assert job.replay(run.dead_letter) == 6
+    assert rows_of(job.ledger.read(), "txn_id") == [(n,) for n in range(41, 54)]
+
+
+def test_a_replay_never_overwrites_lines_written_since(spark, job, failing_job):
     run = failing_job.post(frame(spark, "source_txn", SALES))
-    job.post(frame(spark, "source_txn", [sale("LATER")]))
+    job.ledger.put(frame(spark, "ledger_txn", [line(47)]))
     before = rows_of(job.ledger.read())
     with pytest.raises(IdsTaken):
         job.replay(run.dead_letter)
@@ -155,13 +173,27 @@ def test_only_rows_that_a_rewritten_date_saves_are_resubmitted(spark):
     texts = ["05-Jan-23", " 5-jan-23 ", "2023-02-28", "2023-02-30", "05-Jan-1999"]
     rows = [sale("R", tdate=text) for text in texts]
     rows.append(sale("X", tdate="5-Jan-23", trn_amount=None))
-    again = check_transactions(resubmission(frame(spark, "source_txn", rows)))
+    nothing_posted = posted_references(frame(spark, "ledger_txn", []))
+    again = check_transactions(resubmission(frame(spark, "source_txn", rows), nothing_posted))
     assert rows_of(again, "tdate", "sent_as", "reject_reason") == [
         ("05-Jan-23", " 5-jan-23 ", None),
         ("28-Feb-23", "2023-02-28", None),
     ]
 
 
+def test_a_sale_that_was_posted_undated_is_not_offered_for_resubmission(spark, tmp_path):
+    tables = {"source_txn": [sale("R", tdate="2023-02-28")], "accounts": [], "ledger_txn": []}
+    folders = write_tables(tmp_path / "data", **tables), str(tmp_path / "books")
+    assert txn_resubmission(spark, *folders).count() == 1
+    queries.ledger_posting_job(spark, *folders)
+    assert txn_resubmission(spark, *folders).isEmpty()
+
+
+def test_adjusting_twice_adds_nothing(spark, awkward_dir, tmp_path):
+    assert not queries.ledger_adjustment_postings(spark, awkward_dir, str(tmp_path)).isEmpty()
+    assert queries.ledger_adjustment_postings(spark, awkward_dir, str(tmp_path)).isEmpty()
+
+
 def test_surplus_copies_are_reversed_only_once(spark, books):
     copies = [line(txn_id, source_system_txn_id="OLD41") for txn_id in (50, 60)]
     books.ledger.append(frame(spark, "ledger_txn", copies))

@@ -32,6 +32,15 @@ def test_chase_model_allows_for_repeated_balls(spark, medium_dir):
     assert error < 0.75 * cases.chase_won.var()
 
 
+def test_repeats_are_noticed_whatever_the_balls_are_numbered(spark, medium_dir):
+    deliveries, matches = read_tables(spark, medium_dir, "deliveries", "cricket_matches")
+    usual, renumbered = (
+        [row[-1] for row in rows_of(cricket_models.chase_win_probability(balls, matches))]
+        for balls in (deliveries, deliveries.withColumn("ball_no", F.col("ball_no") * 100))
+    )
+    assert renumbered == pytest.approx(usual)
+
+
 def test_an_endlessly_repeated_ball_hardly_moves_the_forecasts(spark, medium_dir):
     deliveries, matches = read_tables(spark, medium_dir, "deliveries", "cricket_matches")
     past = deliveries.join(matches.where("year(match_date) < 2020"), "match_id", "left_semi")
@@ -115,7 +124,9 @@ def test_one_or_no_training_match_still_gives_answers(spark, first_played):
 
 
 @pytest.mark.parametrize("tables", ["awkward_dir", "medium_dir"])
-def test_styles_are_settled_clusters_that_explain_the_spread(spark, request, tables):
+def test_styles_are_settled_clusters_that_explain_the_spread(spark, request, monkeypatch, tables):
+    # Too few to settle in, so the first attempts must be given up.
+    monkeypatch.setattr(cricket_models, "FIRST_CLUSTERING_STEPS", 2)
     batters = cricket.batter_style_clusters(spark, request.getfixturevalue(tables)).toPandas()
     shares = batters[list(cricket_models.STYLE_SHARES)]
     centres = shares.groupby(batters.style_no).mean()
@@ -164,6 +175,16 @@ def test_income_forecast_learns_the_week_and_ignores_freak_and_future_days(spark
     assert forecast[4, day("2023-12-04")] == (0, 0)
 
 
+def test_weeks_of_earlier_years_still_shape_the_income_forecast(spark):
+    saturdays = [day("2023-12-02") - datetime.timedelta(weeks=n) for n in range(30)]
+    old_mondays = [day("2021-12-06") - datetime.timedelta(weeks=n) for n in range(30)]
+    lines = [line(n, txn_date=date) for n, date in enumerate(saturdays + old_mondays)]
+    tables = frame(spark, "ledger_txn", lines), frame(spark, "accounts", INCOME_ACCOUNT)
+    week = rows_of(ledger_models.income_forecast(*tables))[:6]
+    monday, tuesday, *_, saturday = (row[-1] for row in week)
+    assert 10 * tuesday < monday < saturday / 3
+
+
 def test_planted_oddities_score_highest_and_say_why(spark):
     usual = [line(n, txn_amt=Decimal(80 + n % 60)) for n in range(500)]
     planted = {

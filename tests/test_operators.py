@@ -205,14 +205,16 @@ def test_upsert_replaces_every_row_of_a_key_and_is_idempotent(spark):
     assert rows_of(again, "id", "text") == rows_of(merged, "id", "text")
 
 
-@pytest.mark.parametrize("wanted", [0, 3, keyed.PUSHED_VALUES + 50])
-def test_rows_for_few_and_many_keys(spark, wanted):
+@pytest.mark.parametrize("wanted", [0, 3, 250])
+def test_rows_for_few_and_many_keys(spark, monkeypatch, wanted):
+    monkeypatch.setattr(keyed, "PUSHED_VALUES", 100)
     keys = spark.range(0, 3 * wanted, 3)
     assert rows_of(keyed.rows_for_keys(spark.range(1000), keys)) == rows_of(keys)
 
 
-@pytest.mark.parametrize("wanted", [3, keyed.PUSHED_VALUES * 2])
-def test_rows_for_local_times_in_any_zone(spark, wanted):
+@pytest.mark.parametrize("wanted", [3, 400])
+def test_rows_for_local_times_in_any_zone(spark, monkeypatch, wanted):
+    monkeypatch.setattr(keyed, "PUSHED_VALUES", 100)
     hours = spark.range(1000).selectExpr("timestampadd(HOUR, id, TIMESTAMP_NTZ '2023-09-03') AS at")
     keys = hours.orderBy("at").limit(wanted)
     assert rows_of(keyed.rows_for_keys(hours, keys)) == rows_of(keys)
@@ -236,6 +238,7 @@ def test_held_links_spread_a_hot_end_and_leave_the_session_as_it_was(spark, skew
     values = spark.createDataFrame([("hot", 1.0), ("6", 2.0)], "key string, rating double")
     expected, settings = rows_of(stored.join(values, "key")), spark.conf.getAll
     with hold_links(stored, "key") as [by_key]:
+        assert spark.conf.getAll == settings
         assert rows_of(by_key.join(values)) == expected
         assert largest_task_share(by_key.join(values)) < 0.5
     assert spark.conf.getAll == settings

@@ -6,7 +6,7 @@ import pytest
 
 from tallybook.operators.keyed import rows_for_keys, upsert
 from tallybook.operators.links import hold_links
-from tallybook.plans.cricket import queries, scorecard
+from tallybook.plans.cricket import queries, ratings, scorecard
 from tallybook.plans.ledger.posting import lines_by_rules
 from tallybook.session import temporary_settings
 from tallybook.sources.tables import read_table, read_tables
@@ -67,3 +67,22 @@ def test_held_links_are_neither_shuffled_nor_sorted_again(spark, plan_of):
         above_the_links = plan_of(by_source.join(values)).partition("InMemoryTableScan")[0]
     assert "SortMergeJoin" in above_the_links
     assert not re.search(r"Exchange|Sort \[", above_the_links)
+
+
+def test_season_sketches_are_built_without_shuffling_by_match(spark, small_dir, plan_of):
+    plan = plan_of(queries.approx_season_players(spark, small_dir))
+    assert re.findall(r"hashpartitioning\((\w+)", plan) == ["season_year"]
+
+
+def test_a_sweep_of_team_ratings_shuffles_only_partial_sums(spark, small_dir, plan_of, monkeypatch):
+    plans = []
+
+    def one_sweep(start, sweep, **options):
+        plans.append(plan_of(sweep(start)))
+        return start
+
+    monkeypatch.setattr(ratings, "solve_fixed_point", one_sweep)
+    queries.team_strength_ratings(spark, small_dir)
+    above_the_pairings = plans[0].partition("InMemoryTableScan")[0]
+    [shuffled] = re.findall(r"Exchange.*\n(.*)", above_the_pairings)
+    assert "partial_sum" in shuffled

@@ -10,15 +10,17 @@ from pyspark.sql import functions as F
 
 from tallybook.sources import scratch
 from tallybook.sources.csv_files import read_csv, write_csv
+from tallybook.sources.csv_profile import open_inferred
 from tallybook.sources.folders import exists
 from tallybook.sources.reject_files import read_reject_files, write_reject_files
 from tallybook.sources.schemas import INT, TEXT, record
 from tallybook.sources.scorecards import open_scorecards
 from tallybook.sources.season_store import SeasonStore
-from tallybook.sources.tables import literal_table
+from tallybook.sources.tables import literal_table, read_table
+from tallybook.sources.typed_items import export_items, restore_items
 from tallybook.sources.versioned import VersionedTable, publish, read_published
 from tests.awkward_tables import TEXTS
-from tests.building import frame, sale
+from tests.building import day, frame, sale
 from tests.comparing import rows_of
 
 ITEMS = record(id=INT, text=TEXT)
@@ -143,8 +145,11 @@ def test_seasons_are_replaced_singly_or_all_together(spark, tmp_path):
     assert rows_of(store.read()) == [(2008, "A", 1), (2009, "C", 3)]
     assert all("season_year=2008" in name for name in store.read(2008).inputFiles())
 
+    (notes := tmp_path / "season_year=2008" / "_notes.txt").write_text("not a report")
     store.replace_all(literal_table(spark, schema, [(2010, "D", 4)]))
     assert rows_of(store.read()) == [(2010, "D", 4)]
+    assert rows_of(spark.read.csv(str(tmp_path), header=True)) == [("D", "4", 2010)]
+    assert notes.read_text() == "not a report"
 
 
 def test_rejects_are_plain_csv_in_the_named_folder(spark, tmp_path):
@@ -169,6 +174,50 @@ def test_reruns_and_files_of_the_same_name_lose_and_double_nothing(spark, tmp_pa
     assert len(list((tmp_path / "failed_transactions" / "failed_daily").iterdir())) == 5
 
 
+def test_a_rerun_with_fewer_rejects_leaves_none_of_the_old_parts(spark, tmp_path):
+    rows = [sale(f"R{n}", tdate=None) for n in range(60)]
+    for some in (rows, rows[:40]):
+        write_reject_files(frame(spark, "source_txn", some), str(tmp_path), rows_per_file=50)
+        assert read_reject_files(spark, str(tmp_path)).count() == len(some)
+
+
+def test_every_reject_path_exists_and_is_exact_where_it_can_be(spark, tmp_path):
+    stems = ["é" * 124, "x" * 249, "nul\0", "50% + [a]:b"]
+    rows = [sale(f"R{n}", tdate=None, file_key=f"{stem}.parquet") for n, stem in enumerate(stems)]
+    write_reject_files(frame(spark, "source_txn", rows), str(tmp_path))
+    _, paths = zip(*rows_of(read_reject_files(spark, str(tmp_path)), "trn_ref_id", "reject_path"))
+    assert all((tmp_path / path).is_dir() for path in paths)
+    exact = [path == f"failed_transactions/failed_{stem}" for path, stem in zip(paths, stems)]
+    assert exact == [True, False, False, True]
+
+
+def test_typed_items_restore_the_table_and_a_rerun_replaces_them(spark, awkward_dir, tmp_path):
+    ledger = read_table(spark, awkward_dir, "ledger_txn")
+    for rows in (ledger.repartition(3), ledger.where("txn_id % 2 = 0")):
+        export_items(rows, str(tmp_path))
+        assert rows_of(restore_items(spark, str(tmp_path), ledger.schema)) == rows_of(rows)
+
+
+def test_a_column_gets_a_type_only_if_all_its_values_fit(spark, tmp_path):
+    path = tmp_path / "unknown.csv"
+    path.write_text(
+        "n.o,flag,day,season,huge,blank\n"
+        '+7,TRUE,2008-02-29,2009,1,""\n'
+        "007,false,,2007/08,9223372036854775808,\n"
+        "10,true,2008-01-01,2009,1,\n"
+    )
+    opened = open_inferred(spark, str(path))
+    assert rows_of(opened.profile.drop("row_count")) == [
+        ("blank", 6, "empty", 3, 0, None, None),
+        ("day", 3, "date", 1, 2, "2008-01-01", "2008-02-29"),
+        ("flag", 2, "boolean", 0, 2, "false", "true"),
+        ("huge", 5, "text", 0, 2, "1", "9223372036854775808"),
+        ("n.o", 1, "integer", 0, 2, "7", "10"),
+        ("season", 4, "text", 0, 2, "2007/08", "2009"),
+    ]
+    assert rows_of(opened.rows)[-1] == (10, True, day("2008-01-01"), "2009", "1", None)
+
+
 def test_scratch_lies_in_the_checkpoint_folder_and_a_scope_frees_only_its_own(spark, items):
     kept = scratch.materialize(items((1, "a")))
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()

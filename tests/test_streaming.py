@@ -7,11 +7,15 @@ from pyspark.errors import StreamingQueryException
 
 from tallybook.catalog import equivalent_sql
 from tallybook.plans.ledger.books import Books
+from tallybook.plans.ledger.queries import ledger_posting_job
+from tallybook.session import temporary_settings
 from tallybook.sources.commits import CommitFolders
 from tallybook.sources.reject_files import read_reject_files
-from tallybook.streaming import postings, queries
+from tallybook.sources.schemas import DELIVERIES
+from tallybook.streaming import queries
+from tallybook.streaming.once import history_table
 from tests.awkward_tables import awkward_tables
-from tests.building import event, knock, line, moment, put, sale, write_tables
+from tests.building import event, frame, knock, line, moment, put, sale, write_tables
 from tests.comparing import assert_same_as_sql, rows_of, run_sql
 
 
@@ -104,9 +108,9 @@ def test_other_formats_and_invalid_rows_are_recorded(spark, feed, tmp_path):
     )
     assert rows_of(posted, "txn_id", "source_system_txn_id") == [(1, "B"), (2, "B"), (3, "B")]
     books = Books(spark, f"{tmp_path}/out")
-    assert rows_of(postings.file_log(books).read()) == [
-        ("a.avro", "avro", False, True),
-        ("b.PARQUET", "parquet", True, True),
+    assert rows_of(books.file_log.read(), "file_key", "file_format", "status", "whole") == [
+        ("a.avro", "avro", "unsupported_format", True),
+        ("b.PARQUET", "parquet", "posted", True),
     ]
     assert rows_of(read_reject_files(spark, books.path), "reject_path", "trn_ref_id") == [
         ("failed_transactions/failed_b", "X")
@@ -148,3 +152,57 @@ def test_a_line_that_moves_takes_its_amount_and_time_along(feed):
         (None, 1, 10, moment("2024-01-03")),
         (1, 2, 20, moment("2024-01-01")),
     ]
+
+
+def test_rows_that_appear_after_their_announcement_are_posted_by_a_later_batch(feed):
+    query, tables = queries.stream_arrivals_to_ledger, {"accounts": [], "ledger_txn": []}
+    assert feed(query, arrival_events=[event(1, "a.parquet")], source_txn=[], **tables).isEmpty()
+    late = [sale("A", file_key="a.parquet")]
+    assert feed(query, arrival_events=[event(2, "b.parquet")], source_txn=late).count() == 3
+    assert feed(queries.stream_landing_to_ledger).count() == 3
+
+
+def test_the_rejects_of_a_file_that_lands_in_pieces_add_up(spark, feed, tmp_path):
+    for ref in ("X", "Y"):
+        tables = {"source_txn": [sale(ref, tdate=None)], "accounts": [], "ledger_txn": []}
+        feed(queries.stream_landing_to_ledger, **tables)
+    assert rows_of(read_reject_files(spark, f"{tmp_path}/out"), "trn_ref_id") == [("X",), ("Y",)]
+
+
+def test_balances_take_in_lines_that_other_jobs_posted_between_runs(feed):
+    def totals(**tables):
+        return rows_of(feed(queries.stream_ledger_balances, **tables), "line_count", "balance")
+
+    assert totals(ledger_txn=[line(1)], ledger_puts=[put(1, "2024-01-01", 1)]) == [(1, 10)]
+    feed(ledger_posting_job, source_txn=[sale("A")], accounts=[])
+    assert totals() == [(1, 10), (3, 114)]
+    feed(ledger_posting_job)
+    assert totals(ledger_puts=[put(2, "2024-01-02", 2)]) == [(2, 20), (5, 128)]
+
+
+@pytest.mark.parametrize(
+    ("query", "history"),
+    [
+        (queries.stream_season_leaderboard, "counted_balls"),
+        (queries.stream_century_alerts, "faced_balls"),
+    ],
+)
+def test_what_a_batch_reads_does_not_grow_with_the_history(spark, feed, tmp_path, query, history):
+    def balls_of(batch: int) -> list[dict]:
+        """300 matches whose ids lie among all others, and a repeat from the batch before."""
+        matches = [*range(batch, 3_000, 10), batch + 9]
+        return [ball for match_id in matches for ball in knock("A", [1] * 6, match_id=match_id)]
+
+    def rows_scanned_for(balls: list[dict]) -> int:
+        keys = frame(spark, "deliveries", balls).select("match_id").distinct()
+        with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+            earlier = history_table(spark, f"{tmp_path}/out/{history}", DELIVERIES).read(keys)
+            assert len(earlier.collect()) == 6
+        scan = earlier._jdf.queryExecution().executedPlan().collectLeaves().head()
+        return scan.metrics().apply("numOutputRows").value()
+
+    scanned = []
+    for batch in range(4):
+        feed(query, deliveries=balls_of(batch), cricket_matches=[])
+        scanned.append(rows_scanned_for(balls_of(batch + 1)))
+    assert 0 < max(scanned) <= len(balls_of(0))
