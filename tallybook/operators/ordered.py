@@ -1,7 +1,7 @@
 """Ordered window functions over groups of any size.
 
 A Spark window sorts each group in one task, which fails for a whole table or a busy account.
-Here the rows are cut into slices of consecutive rows by range partitioning. Each slice computes
+Here the rows are cut into slices of consecutive rows at sampled bounds. Each slice computes
 its own window, and then takes in a carry from the one-row summaries of the neighbouring slices.
 """
 
@@ -12,9 +12,13 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallybook.functions.numbers import as_column, or_zero
+from tallybook.operators import hot_keys
 from tallybook.operators.groups import join_null_safe
+from tallybook.session import shuffle_tasks
 from tallybook.sources.scratch import materialize, materialize_measuring
 
+SAMPLED_PER_SLICE = 100
+
 _SLICE = "_slice"
 
 
@@ -116,14 +120,15 @@ def over_groups(
 ) -> DataFrame:
     """Add ``measures`` over each group of ``keys``, or over all rows if there are no keys.
 
-    ``order_by`` must tell the rows of a group apart. Null is a key like any other.
+    ``order_by`` is ascending, nulls first, and must tell the rows of a group apart. Null is a key
+    like any other. The slices are fixed beforehand, so the rows are shuffled only once.
     """
-    ranged = rows.repartitionByRange(*keys, *order_by).withColumn(_SLICE, F.spark_partition_id())
-    # Range bounds are sampled anew in every execution; the summaries must see the same slices.
-    sliced, seen = materialize_measuring(ranged, last_slice=F.max(_SLICE))
+    stored, seen = materialize_measuring(rows, count=F.count("*"))
+    tasks = min(shuffle_tasks(rows.sparkSession), seen["count"] // hot_keys.SMALL_GROUP_ROWS)
+    if tasks < 2:
+        return over_small_groups(stored, keys, order_by, **measures)
+    sliced = _with_slices(stored, [*keys, *order_by], tasks, seen["count"])
     slice_keys = [*keys, _SLICE]
-    if not seen["last_slice"]:
-        return over_small_groups(sliced, slice_keys, order_by, **measures).drop(_SLICE)
 
     summaries = sliced.groupBy(slice_keys).agg(
         *(m.summary(order_by).alias(name) for name, m in measures.items())
@@ -138,7 +143,7 @@ def over_groups(
     carries = F.broadcast(carries.where(F.col("_slices") > 1))
 
     within = Window.partitionBy(*slice_keys).orderBy(*order_by)
-    one_task_per_slice = sliced.repartitionById(seen["last_slice"] + 1, _SLICE)
+    one_task_per_slice = sliced.repartitionById(tasks, _SLICE)
     return join_null_safe(one_task_per_slice, carries, slice_keys, "left").select(
         *rows.columns,
         *(
@@ -148,6 +153,27 @@ def over_groups(
     )
 
 
+def _with_slices(
+    rows: DataFrame, order_by: Sequence[Column | str], slices: int, count: int
+) -> DataFrame:
+    """Add each row's slice, between bounds that are sampled once and then hold for every reader."""
+    place = F.struct(*(as_column(part).alias(f"part_{n}") for n, part in enumerate(order_by)))
+    sample = rows.sample(min(SAMPLED_PER_SLICE * slices / count, 1.0), seed=0)
+    sampled = sample.agg(F.sort_array(F.collect_list(place)).alias("places"))
+    evenly_spaced = F.transform(
+        F.sequence(F.lit(1), F.lit(slices - 1)),
+        lambda number: F.get("places", (number / slices * F.size("places")).cast("int")),
+    )
+    bounds = materialize(sampled.select(evenly_spaced.alias("bounds"))).scalar()
+    # A binary search, unrolled so that it is compiled together with the scan.
+    found = rows.withColumn(_SLICE, F.lit(0))
+    for bit in reversed(range((slices - 1).bit_length())):
+        further = F.col(_SLICE) + 2**bit
+        is_past = F.get(bounds, further - 1) <= place
+        found = found.withColumn(_SLICE, F.when(is_past, further).otherwise(F.col(_SLICE)))
+    return found
+
+
 def number_rows(
     rows: DataFrame, order_by: Sequence[Column | str], name: str, first: int = 1
 ) -> DataFrame:

@@ -16,7 +16,7 @@ from tallybook.sources.scratch import materialize
 def rank_in_order(
     rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str]
 ) -> DataFrame:
-    """Add ``pos``, numbering each group from 1 in an order that has no ties."""
+    """Add ``pos``, numbering each group from 1 in an ascending order that has no ties."""
     return over_groups(rows, keys, order_by, pos=row_number())
 
 

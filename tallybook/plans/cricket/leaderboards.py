@@ -29,7 +29,7 @@ def _ranked_batting(dated_knocks: DataFrame) -> DataFrame:
         F.count_if((runs >= FIFTY) & (runs < CENTURY)).alias("fifties"),
         *sums("runs", "balls_faced", "fours", "sixes", "dismissals"),
     )
-    return rank_in_order(seasons, ["season_year"], [runs.desc(), "player"]).withColumns(
+    return rank_in_order(seasons, ["season_year"], [-runs, "player"]).withColumns(
         {
             "not_outs": F.col("innings") - F.col("dismissals"),
             "strike_rate": two_decimal_ratio(100 * runs, "balls_faced"),

@@ -133,7 +133,7 @@ def test_ranks_equal_plain_windows(skewed):
     by_key = Window.partitionBy("key")
     tied = skewed.withColumn("pos", F.rank().over(by_key.orderBy(F.desc("value"))))
     rising = skewed.withColumn("pos", F.rank().over(by_key.orderBy("value")))
-    order = [F.desc("value"), "step"]
+    order = [-F.col("value"), "step"]
     untied = skewed.withColumn("pos", F.row_number().over(by_key.orderBy(order)))
 
     assert rows_of(rank_with_ties(skewed, ["key"], "value")) == rows_of(tied)

@@ -3,11 +3,13 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tallybook.operators.keyed import rows_for_keys, upsert
 from tallybook.operators.links import hold_links
 from tallybook.plans.cricket import queries, ratings, scorecard
 from tallybook.plans.ledger.posting import lines_by_rules
+from tallybook.plans.ledger.statements import account_statement
 from tallybook.session import temporary_settings
 from tallybook.sources.tables import read_table, read_tables
 
@@ -86,3 +88,18 @@ def test_a_sweep_of_team_ratings_shuffles_only_partial_sums(spark, small_dir, pl
     above_the_pairings = plans[0].partition("InMemoryTableScan")[0]
     [shuffled] = re.findall(r"Exchange.*\n(.*)", above_the_pairings)
     assert "partial_sum" in shuffled
+
+
+def test_a_running_balance_shuffles_its_rows_once(
+    spark, like_a_cluster, small_dir, plan_of, monkeypatch
+):
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, path):
+        plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    plans.append(plan_of(account_statement(read_table(spark, small_dir, "ledger_txn"))))
+    shuffled = re.findall(r"- Exchange.*\n(.*)", "".join(plans))
+    assert sum("Aggregate" not in source for source in shuffled) == 1
