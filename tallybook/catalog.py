@@ -3,6 +3,7 @@
 import inspect
 from collections.abc import Callable
 from pathlib import Path
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -15,10 +16,15 @@ Query = Callable[..., DataFrame]
 
 
 def all_queries() -> dict[str, Query]:
-    """Every public function of the ``queries`` modules that returns a DataFrame."""
+    """The cricket, intake, ledger and streaming queries."""
+    return queries_in(cricket, intake, ledger, streaming)
+
+
+def queries_in(*modules: ModuleType) -> dict[str, Query]:
+    """Every public function of the modules that returns a DataFrame."""
     return {
         name: function
-        for module in (cricket, intake, ledger, streaming)
+        for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__
         and not name.startswith("_")

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -28,6 +29,8 @@ def local_settings(cores: int) -> dict[str, str]:
     """Settings for a single machine, where Spark's cluster-sized defaults only add overhead."""
     return {
         "spark.master": f"local[{cores}]",
+        # Tasks import this package, wherever the process was started.
+        "spark.executorEnv.PYTHONPATH": str(Path(__file__).resolve().parents[1]),
         "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
