@@ -202,13 +202,16 @@ def _link(rows: pa.Table, min_cosine: float, epsilon: float) -> pa.Table:
 
     links, root = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
     for one, other in close_tiles(places, first_block, last_block, epsilon):
-        close = points[slice(*one)] @ points[slice(*other)].T >= min_cosine
-        found = np.flatnonzero(np.triu(close, 1) if one == other else close)
-        if len(found):
-            left, right = one[0] + found // close.shape[1], other[0] + found % close.shape[1]
-            np.add.at(links, left, copies[right])
-            np.add.at(links, right, copies[left])
-            root = unite(root, left, right)
+        left, right = slice(*one), slice(*other)
+        close = points[left] @ points[right].T >= min_cosine
+        if one == other:
+            close = np.triu(close, 1)
+        if close.any():
+            links[left] += close @ copies[right]
+            links[right] += copies[left] @ close
+            # In a dense group, nearly all links join what is connected already.
+            joining = np.nonzero(close & (root[left, None] != root[right]))
+            root = unite(root, one[0] + joining[0], other[0] + joining[1])
     return pa.table({"node": nodes, "links": links, "root": nodes[root]}).filter(links > 0)
 
 

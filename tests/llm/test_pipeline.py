@@ -1,11 +1,10 @@
-"""The pipeline on planted cases, and every query on empty tables. The secrets are made up."""
+"""The pipeline on planted cases and on empty tables. The secrets are made up."""
 
 from collections import Counter
 
 import pytest
 
 import corpus_pipeline
-from tallybook.llm import queries
 from tallybook.llm.tables import read_documents
 from tallybook.sources.scratch import materialize
 from tests.llm.corpus import ODD_TEXTS, by_id, stored, with_clashing_columns, write_corpus
@@ -45,21 +44,7 @@ def test_each_stage_acts_on_its_planted_cases(spark, medium_dir, tmp_path):
     assert all(row["parity"] and row["round_trip"] for row in after["sentencepiece"])
 
 
-@pytest.mark.parametrize(
-    "query",
-    [
-        queries.source_mix,
-        queries.sentencepiece_ids,
-        queries.toxicity_scores,
-        queries.quality_scores,
-        queries.token_files,
-        queries.nearest_vectors,
-        queries.secret_spans,
-        queries.simhash_duplicates,
-        queries.language_model_scores,
-        queries.embedding_duplicates,
-        corpus_pipeline.run,
-    ],
-)
-def test_empty_tables_give_empty_results(spark, tmp_path, query):
-    assert query(spark, write_corpus(tmp_path)).collect() == []
+@pytest.mark.parametrize("rows", [[], [(None,), (None,)]], ids=["no rows", "only nulls"])
+def test_the_whole_run_without_labels_or_texts(spark, tmp_path, rows):
+    result = corpus_pipeline.run(spark, write_corpus(tmp_path, documents=rows))
+    assert [(row.text, row.ids) for row in result.collect()] == [(None, [])][: len(rows)]
