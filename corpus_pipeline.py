@@ -4,6 +4,8 @@ Every stage takes ``(spark, docs, sf_dir)``, where ``docs`` is all that the stag
 ``sf_dir`` is the data folder. All but the last return the columns that they were given.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from tallybook.llm.secret_scan import redact_secrets
 from tallybook.llm.simhash import drop_near_duplicates
 from tallybook.llm.tables import read_documents
 from tallybook.llm.word_cache import tokenizer_file
+from tallybook.session import build_session, local_settings
 from tallybook.sources.scratch import materialize, release
 
 
@@ -68,3 +71,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         earlier, docs = docs, materialize(stage(spark, docs, sf_dir))
         release(earlier)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder of documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new Parquet folder")
+    parser.add_argument("--cores", type=int, help="run on this machine, with so many cores")
+    args = parser.parse_args()
+    spark = build_session(extra=local_settings(args.cores) if args.cores else None)
+    run(spark, args.data_dir).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
