@@ -25,8 +25,13 @@ def map_slices(compute: Callable[[pa.Array], pa.Array], values: Column, result_t
 
 
 def map_texts(compute: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
-    """:func:`map_slices` over the column ``text``, in which null counts as empty."""
-    return map_slices(compute, F.coalesce("text", F.lit("")), result_type)
+    """:func:`map_slices` over :func:`plain_text`."""
+    return map_slices(compute, plain_text(), result_type)
+
+
+def plain_text() -> Column:
+    """The column ``text``, with null read as empty and bytes that are not UTF-8 as U+FFFD."""
+    return F.make_valid_utf8(F.coalesce("text", F.lit("")))
 
 
 def slices(values: pa.Array) -> Iterator[pa.Array]:

@@ -6,7 +6,6 @@ class of characters (runs), or by neighbours that resemble each other (serial co
 """
 
 import math
-from collections.abc import Callable
 from string import ascii_lowercase, ascii_uppercase, digits
 from typing import NamedTuple
 
@@ -15,6 +14,9 @@ from pyspark.sql import functions as F
 
 from tallybook.llm.spans import let
 
+# However long a token is, only so many of its symbols are held as an array at a time.
+PAIRS_PER_STEP = 4_096
+
 
 class Encoding(NamedTuple):
     """An alphabet in two classes, between which the runs test counts the changes."""
@@ -46,51 +48,59 @@ def assess(token: Column) -> Column:
 
     def battery(encoding: Column) -> Column:
         alphabet = F.concat(encoding["low"], encoding["high"])
-        size = F.length(alphabet)
-
-        def evidence(symbols: Column) -> Column:
-            return -(
-                _log_upper_tail(chi_squared_score(symbols, size))
-                + _log_both_tails(runs_score(symbols, size, F.length(encoding["low"])))
-                + _log_both_tails(serial_correlation_score(symbols, size))
-            )
-
-        symbols = F.transform(F.split(token, ""), lambda symbol: F.position(symbol, alphabet) - 1)
+        evidence = -(
+            _log_upper_tail(chi_squared_score(token, alphabet))
+            + _log_both_tails(runs_score(token, encoding["low"], encoding["high"]))
+            + _log_both_tails(let(alphabet, lambda fixed: serial_correlation_score(token, fixed)))
+        )
         # The upper tail of the chi-squared distribution with six degrees of freedom, at 2 s.
-        p_value = let(let(symbols, evidence), lambda s: F.exp(-s) * (1 + s + s * s / 2))
+        p_value = let(evidence, lambda s: F.exp(-s) * (1 + s + s * s / 2))
         result = F.struct(encoding["name"].alias("encoding"), p_value.alias("p_value"))
         return F.when(encoding.isNotNull(), result)
 
     return let(_encoding_of(token), battery)
 
 
-def chi_squared_score(symbols: Column, size: Column) -> Column:
-    """How unevenly the numbers 0 to ``size - 1`` occur, as a Wilson-Hilferty normal score."""
-    length, freedom = F.size(symbols), size - 1
+def chi_squared_score(token: Column, alphabet: Column) -> Column:
+    """How unevenly the alphabet's symbols occur, as a Wilson-Hilferty normal score."""
+    length, size = F.octet_length(token), F.length(alphabet)
+    squared_counts = F.aggregate(
+        F.split(alphabet, ""),
+        F.lit(0.0),
+        lambda total, symbol: total + F.pow(length - F.octet_length(F.replace(token, symbol)), 2),
+    )
+    statistic, variance = squared_counts * size / length - length, 2 / (9 * (size - 1))
+    return (F.cbrt(statistic / (size - 1)) - 1 + variance) / F.sqrt(variance)
+
+
+def runs_score(token: Column, low: Column, high: Column) -> Column:
+    """The normal score of the number of runs of ``low`` symbols and of ``high`` ones."""
+    one_run = F.format_string("[%s]+|[%s]+", low, high)
+    changes = F.octet_length(F.regexp_replace(token, one_run, ".")) - 1
+    share = F.length(low) / (F.length(low) + F.length(high))
+    pairs, chance = F.octet_length(token) - 1, 2 * share * (1 - share)
+    variance = pairs * chance * (1 - chance) + (pairs - 1) * chance * (1 - 2 * chance)
+    return (changes - pairs * chance) / F.sqrt(variance)
 
-    def squared_counts(ordered: Column) -> Column:
-        places = F.sequence(F.lit(0), length)
-        edges = F.filter(places, lambda at: ~F.get(ordered, at).eqNullSafe(F.get(ordered, at - 1)))
-        return let(edges, lambda found: _sum_over_neighbours(found, lambda a, b: F.pow(b - a, 2)))
 
-    statistic = let(F.sort_array(symbols), squared_counts) * size / length - length
-    variance = 2 / (9 * freedom)
-    return (F.cbrt(statistic / freedom) - 1 + variance) / F.sqrt(variance)
+def serial_correlation_score(token: Column, alphabet: Column) -> Column:
+    """The normal score of the correlation between the places of neighbours in the alphabet."""
+    size, pairs = F.octet_length(alphabet), F.octet_length(token) - 1
 
+    def products(values: Column) -> Column:
+        terms = F.zip_with(values, F.slice(values, 2, PAIRS_PER_STEP), lambda a, b: a * b)
+        return F.aggregate(F.array_compact(terms), F.lit(0.0), lambda total, term: total + term)
 
-def runs_score(symbols: Column, size: Column, low: Column) -> Column:
-    """The normal score of the number of runs below and from ``low``."""
-    changes = _sum_over_neighbours(symbols, lambda a, b: ((a < low) != (b < low)).cast("double"))
-    pairs, chance = F.size(symbols) - 1, 2 * low * (size - low) / (size * size)
-    variance = pairs * chance * (1 - chance) + (pairs - 1) * chance * (1 - 2 * chance)
-    return (changes - pairs * chance) / F.sqrt(variance)
+    def summed(raw: Column) -> Column:
+        def add_step(total: Column, first: Column) -> Column:
+            symbols = F.split(F.substring(raw, first, PAIRS_PER_STEP + 1).cast("string"), "")
+            centred = F.transform(symbols, lambda s: F.position(s, alphabet) - (size + 1) / 2)
+            return total + let(centred, products)
 
+        return F.aggregate(F.sequence(F.lit(1), pairs, F.lit(PAIRS_PER_STEP)), F.lit(0.0), add_step)
 
-def serial_correlation_score(symbols: Column, size: Column) -> Column:
-    """The normal score of the correlation between each symbol and the next."""
-    mean, variance = (size - 1) / 2, (size * size - 1) / 12
-    products = let(mean, lambda m: _sum_over_neighbours(symbols, lambda a, b: (a - m) * (b - m)))
-    return products / variance / F.sqrt(F.size(symbols) - 1)
+    # Unlike a text, bytes can be cut anywhere without being walked from their start.
+    return let(token.cast("binary"), summed) / ((size * size - 1) / 12) / F.sqrt(pairs)
 
 
 def _encoding_of(token: Column) -> Column:
@@ -103,12 +113,6 @@ def _encoding_of(token: Column) -> Column:
     return F.coalesce(*map(if_fitting, ENCODINGS))
 
 
-def _sum_over_neighbours(items: Column, term: Callable[[Column, Column], Column]) -> Column:
-    pairs = F.size(items) - 1
-    terms = F.zip_with(F.slice(items, 1, pairs), F.slice(items, 2, pairs), term)
-    return F.aggregate(terms, F.lit(0.0), lambda total, value: total + value)
-
-
 def _log_tail_beyond(distance: Column) -> Column:
     # The approximation of Borjesson and Sundberg (1979), within 0.3% however far out.
     scale = 0.661 * distance + 0.339 * F.sqrt(distance * distance + 5.51)

@@ -52,9 +52,8 @@ def write_token_files(
     id_type = "<u2" if highest_id < 2**16 else "<u4"
 
     order = [F.asc_nulls_last("doc_id"), "digest"]
-    text = F.coalesce("text", F.lit(""))
     ordered = (
-        docs.select(F.col("doc_id").cast("long"), text.alias("text"))
+        docs.select(F.col("doc_id").cast("long"), batches.plain_text().alias("text"))
         # The input partition lets range bounds fall inside a run of identical rows.
         .withColumns({"digest": F.xxhash64("text"), "origin": F.spark_partition_id()})
         .repartitionByRange(*order, "origin")

@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallybook.llm.batches import plain_text
 from tallybook.sources.scratch import materialize, release
 
 
@@ -67,7 +68,7 @@ def labelled_sample(
         .orderBy(F.xxhash64("doc_id"))
         .limit(max_docs)
     )
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    texts = docs.select("doc_id", plain_text().alias("text"))
     pool = materialize(
         texts.join(F.broadcast(drawn), "doc_id")
         .where(F.octet_length("text") <= max_bytes)

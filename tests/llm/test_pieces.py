@@ -122,6 +122,11 @@ def test_odd_and_long_documents_survive_the_round_trip(spark, library):
     assert all(row["parity"] and row["fields"] == row["a.b c"] == "theirs" for row in rows)
 
 
+def test_bytes_that_are_not_utf8_are_read_as_replacement_characters(spark, library):
+    damaged = spark.sql("SELECT string(X'61ff') AS text")
+    assert encode_pieces(damaged, MODEL_FILE).first()["ids"] == library.encode("a\ufffd")
+
+
 def test_missing_and_impossible_ids_decode_as_unknown(spark):
     rows = spark.createDataFrame(enumerate([None, [None], [-1, 10**6]]), "n int, ids array<int>")
     assert [row["text"] for row in by_id(decode_pieces(rows, MODEL_FILE))] == ["", " ⁇ ", " ⁇  ⁇ "]
