@@ -23,6 +23,7 @@ from tallybook.operators.groups import join_lookup
 from tallybook.operators.keyed import rows_for_keys
 from tallybook.session import shuffle_tasks
 from tallybook.sources import folders
+from tallybook.sources.reject_files import as_sent
 from tallybook.sources.schemas import ARRIVAL_EVENTS, INT, TEXT, TRANSACTIONS, record
 from tallybook.sources.scratch import materialize, materialize_measuring
 from tallybook.sources.tables import STREAM_BATCH_BYTES, conform, literal_table
@@ -110,6 +111,7 @@ def find_files(transactions: DataFrame, keys: DataFrame) -> Delivery:
     """Like :func:`open_files`, for a table that holds the rows of all files with their keys."""
     is_parquet = file_format("file_key") == PARQUET
     rows = materialize(rows_for_keys(transactions, keys.where(is_parquet)))
+    rows = rows.withColumn("sent", as_sent(transactions))
     found = rows.select("file_key", F.lit(POSTED).alias("status")).distinct()
     status = F.when(is_parquet, F.coalesce("status", F.lit(PENDING))).otherwise(UNSUPPORTED_FORMAT)
     files = keys.join(found, "file_key", "left")

@@ -97,8 +97,11 @@ def write_reject_files(
 
 
 def read_reject_files(spark: SparkSession, root: str) -> DataFrame:
-    """The rejects under ``root`` of files in the usual layout, with their true ``reject_path``."""
-    return _scan(spark, root, LANDED_TRANSACTIONS).drop("csv_file")
+    """The typed rejects under ``root``, with their true ``reject_path``.
+
+    Rejects in any but the usual layout are an error here; see :func:`read_rejects_as_sent`.
+    """
+    return _scan(spark, root, LANDED_TRANSACTIONS, enforceSchema="false").drop("csv_file")
 
 
 def read_rejects_as_sent(spark: SparkSession, root: str, widest: int) -> DataFrame:
