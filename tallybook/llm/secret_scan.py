@@ -33,9 +33,10 @@ LEVEL_FACTOR, LAST_LEVEL = 2**0.25, 255
 def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.01) -> DataFrame:
     """Add ``secrets``: the ``kind``, ``start`` and ``end`` of each one in the whole ``text``.
 
-    Offsets count code points from 0 and exclude the end. The span of an assignment is its value.
-    Kinds may overlap; spans are ordered by start and then as in ``KINDS``. A null or empty text
-    has none. Repeated rows each count for the bar, and other columns are passed through.
+    Offsets count code points from 0 and exclude the end. An assignment's span begins with the name
+    that is assigned to, so each span also has the ``value_start`` of the secret itself. Kinds may
+    overlap; spans are ordered by start and then as in ``KINDS``. A null or empty text has none.
+    Repeated rows each count for the bar, and other columns are passed through.
     """
     bars = clearing_levels(docs, false_discovery_rate)
     return docs.withColumn("secrets", _secrets_in(F.coalesce("text", F.lit("")), bars))
@@ -46,7 +47,8 @@ def redact_secrets(
 ) -> DataFrame:
     """``docs`` with ``replacement`` for every secret in ``text``. Other texts, null too, stay."""
     found = find_secrets(carry(docs, text=F.col("text")), false_discovery_rate)
-    clean = replace_spans(F.col("text"), F.col("secrets"), replacement)
+    starts, ends = F.col("secrets.value_start"), F.col("secrets.end")
+    clean = replace_spans(F.col("text"), starts, ends, replacement)
     return restore(found.withColumn(CARRIED, F.col(CARRIED).withField("text", clean)))
 
 
@@ -85,24 +87,26 @@ def _secrets_in(text: Column, bars: dict[str, int]) -> Column:
         bar = F.try_element_at(bar_of.cast("map<string,int>"), grade["token_class"])
         return grade["level"] < F.coalesce(bar, F.lit(LAST_LEVEL + 1))
 
-    def assigned_value(match: Column) -> Column:
-        length = F.length(F.regexp_extract(match["value"], ASSIGNMENT, 2))
-        return match.withField("start", match["end"] - length)
+    def with_assigned_value(match: Column) -> Column:
+        return match.withField("value", F.regexp_extract(match["value"], ASSIGNMENT, 2))
 
     # A short value still uses up its text, so it is dropped only after matching.
-    values = F.transform(matches_of(text, ASSIGNMENT), assigned_value)
+    assignments = F.transform(matches_of(text, ASSIGNMENT), with_assigned_value)
     by_kind = [
-        F.filter(values, lambda span: span["end"] - span["start"] >= SHORTEST_ASSIGNED),
+        F.filter(assignments, lambda span: F.length(span["value"]) >= SHORTEST_ASSIGNED),
         matches_of(text, ACCESS_KEY),
         matches_of(text, HEX_RUN),
         F.filter(matches_of(text, LONG_TOKEN), lambda span: let(_grade(span["value"]), is_random)),
     ]
 
     def sortable(spans: Column, kind: Column) -> Column:
-        return F.transform(spans, lambda span: F.array(span["start"], kind, span["end"]))
+        return F.transform(
+            spans, lambda s: F.array(s["start"], kind, s["end"], s["end"] - F.length(s["value"]))
+        )
 
     def named(span: Column) -> Column:
-        kind = F.lit(list(KINDS))[span[1]]
-        return F.struct(kind.alias("kind"), span[0].alias("start"), span[2].alias("end"))
+        kind = F.lit(list(KINDS))[span[1]].alias("kind")
+        start, end = span[0].alias("start"), span[2].alias("end")
+        return F.struct(kind, start, end, span[3].alias("value_start"))
 
     return F.transform(F.sort_array(F.flatten(F.transform(F.array(*by_kind), sortable))), named)

@@ -36,12 +36,13 @@ def matches_of(text: Column, pattern: str) -> Column:
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), locate)
 
 
-def replace_spans(text: Column, spans: Column, replacement: str) -> Column:
+def replace_spans(text: Column, starts: Column, ends: Column, replacement: str) -> Column:
     """``text`` with ``replacement`` for each stretch that touching or overlapping spans cover."""
     # With starts and ends sorted apart, text is uncovered from an end to the next later start.
-    starts = F.array_append(F.sort_array(spans["start"]), F.length(text) + 1)
-    ends = F.array_prepend(F.sort_array(spans["end"]), 0)
-    between = F.arrays_zip(ends.alias("start"), starts.alias("end"))
+    between = F.arrays_zip(
+        F.array_prepend(F.sort_array(ends), 0).alias("start"),
+        F.array_append(F.sort_array(starts), F.length(text) + 1).alias("end"),
+    )
     gaps = F.filter(between, lambda gap, place: (place == 0) | (gap["start"] < gap["end"]))
 
     def cut(whole: Column, start: Column, end: Column) -> Column:
@@ -57,7 +58,7 @@ def replace_spans(text: Column, spans: Column, replacement: str) -> Column:
         )
 
     kept = F.flatten(F.transform(_blocks(gaps), texts_of))
-    return F.when(F.size(spans) > 0, F.array_join(kept, replacement)).otherwise(text)
+    return F.when(F.size(starts) > 0, F.array_join(kept, replacement)).otherwise(text)
 
 
 def _blocks(items: Column) -> Column:
