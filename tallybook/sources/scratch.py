@@ -9,7 +9,7 @@ Each process works in a uniquely named folder of its own there. Only such folder
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -65,12 +65,14 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, now, and return them as a table without lineage."""
-    spark = rows.sparkSession
+    return _store(rows, scratch_path(rows.sparkSession))
+
+
+def materialize_alone(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``build`` returns, and free the intermediate tables that it needed."""
     path = scratch_path(spark)
-    rows.write.parquet(path)
-    table = spark.read.schema(rows.schema).parquet(path)
-    _table_paths[table] = path
-    return table
+    with scratch_scope(spark):
+        return _store(build(), path)
 
 
 def materialize_measuring(
@@ -88,6 +90,13 @@ def release(table: DataFrame) -> None:
         _remove(table.sparkSession, path)
 
 
+def _store(rows: DataFrame, own_path: str) -> DataFrame:
+    rows.write.parquet(own_path)
+    table = rows.sparkSession.read.schema(rows.schema).parquet(own_path)
+    _table_paths[table] = own_path
+    return table
+
+
 def _remove(spark: SparkSession, own_path: str) -> None:
     file_system, location = locate(spark, own_path)
     file_system.delete(location, True)

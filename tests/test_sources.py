@@ -229,6 +229,17 @@ def test_scratch_lies_in_the_checkpoint_folder_and_a_scope_frees_only_its_own(sp
     assert rows_of(kept) == [(1, "a")]
 
 
+def test_a_result_stored_alone_outlives_its_intermediate_tables(spark, items):
+    passing = []
+
+    def build():
+        passing.append(scratch.materialize(items((1, "a"))))
+        return passing[0]
+
+    assert rows_of(scratch.materialize_alone(spark, build)) == [(1, "a")]
+    assert not exists(spark, passing[0].inputFiles()[0])
+
+
 def test_only_materialized_tables_can_be_released(spark, items, tmp_path):
     published = publish(items((1, "a")), str(tmp_path))
     copy = scratch.materialize(published)
