@@ -5,6 +5,7 @@ Every stage takes ``(spark, docs, sf_dir)``, where ``docs`` is all that the stag
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from tallybook.llm.simhash import drop_near_duplicates
 from tallybook.llm.tables import read_documents
 from tallybook.llm.word_cache import tokenizer_file
 from tallybook.session import build_session, local_settings
-from tallybook.sources.scratch import materialize, release
+from tallybook.sources.scratch import materialize_alone, release
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,7 +69,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents, storing each result as Parquet for the next."""
     docs = read_documents(spark, sf_dir)
     for _, stage in STAGES:
-        earlier, docs = docs, materialize(stage(spark, docs, sf_dir))
+        earlier, docs = docs, materialize_alone(spark, partial(stage, spark, docs, sf_dir))
         release(earlier)
     return docs
 
