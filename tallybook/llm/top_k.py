@@ -8,6 +8,7 @@ it and send back little.
 
 import math
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,6 +21,8 @@ from tallybook.sources.scratch import materialize, materialize_measuring
 
 # The inner product of two vectors with at most this squared length fits in a long.
 LARGEST_SQUARE = 9e18
+# So many queries of a block walk a tree together.
+QUERIES_PER_WALK = 4_096
 HITS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64()})
 
 
@@ -38,7 +41,7 @@ def top_k_by_inner_product(
     vectors: DataFrame,
     k: int,
     shard_rows: int = 16_384,
-    block_rows: int = 4_096,
+    block_rows: int = 32_768,
     leaf_rows: int = 256,
 ) -> DataFrame:
     """``query_id``, ``rank`` from 1, ``vec_id`` and ``score`` of each query's ``k`` best vectors.
@@ -60,9 +63,11 @@ def top_k_by_inner_product(
             return HITS.empty_table()
         width = longest(shard["embedding"])
         tree = KdTree(shard["vec_id"].to_numpy(), as_matrix(shard["embedding"], width), leaf_rows)
-        points, floors = as_matrix(asking["embedding"], width), asking["floor"].to_numpy()
-        hits = tree.search(asking["query_id"].to_numpy(), points, floors, k)
-        return pa.table(list(hits), schema=HITS)
+        hits = []
+        for some in asking.combine_chunks().to_batches(QUERIES_PER_WALK):
+            points, floors = as_matrix(some["embedding"], width), some["floor"].to_numpy()
+            hits.append(tree.search(some["query_id"].to_numpy(), points, floors, k))
+        return pa.table(list(np.concatenate(hits, axis=1)), schema=HITS)
 
     def search(asking: DataFrame, block_count: int) -> DataFrame:
         # A fixed width keeps Spark from merging these small but laborious partitions.
