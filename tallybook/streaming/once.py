@@ -35,13 +35,14 @@ def history_table(spark: SparkSession, path: str, schema: StructType) -> Version
     return VersionedTable(spark, path, schema, compact_after=COMPACT_HISTORY_AFTER)
 
 
-def append_unseen(seen: VersionedTable, batch: DataFrame, near: str, label: str) -> DataFrame:
-    """Append the batch's distinct rows that ``seen`` lacks, and return them.
+def append_unseen(
+    seen: VersionedTable, batch: DataFrame, earlier: DataFrame, near: str, label: str
+) -> DataFrame:
+    """Append the batch's distinct rows that are not among the ``earlier`` ones, and return them.
 
     Rows that share the non-null column ``near`` are stored together, unless they are too many for
-    one task, and only those that share a value of it with the batch are read back.
+    one task, so that later batches can read just those that concern them.
     """
-    earlier = seen.read(batch.select(near).distinct(), before=label)
     rows = earlier.withColumn("_is_new", F.lit(False)).unionByName(
         batch.withColumn("_is_new", F.lit(True))
     )

@@ -9,6 +9,7 @@ from tallybook.operators.race import first_to_reach
 from tallybook.operators.ranking import rank_with_ties
 from tallybook.plans.cricket.scorecard import KNOCK, player_matches, with_match
 from tallybook.sources.schemas import DELIVERIES, INT, LONG, TEXT, record
+from tallybook.sources.scratch import materialize
 from tallybook.streaming.job import StreamJob
 from tallybook.streaming.once import add_to_totals, append_unseen, history_table, live_table
 
@@ -35,7 +36,8 @@ def season_leaderboard(balls: DataFrame, matches: DataFrame, output_dir: str) ->
     )
 
     def store(batch: DataFrame, label: str) -> None:
-        new_balls = append_unseen(counted, batch, "match_id", label)
+        earlier = counted.read(batch.select("match_id").distinct(), before=label)
+        new_balls = append_unseen(counted, batch, earlier, "match_id", label)
         add_to_totals(totals, with_match(player_matches(new_balls), matches), label)
 
     def ranked() -> DataFrame:
@@ -48,7 +50,7 @@ def season_leaderboard(balls: DataFrame, matches: DataFrame, output_dir: str) ->
 def century_alerts(balls: DataFrame, output_dir: str) -> StreamJob:
     """Announce centuries in table ``century_alerts``, and revise them when balls come late.
 
-    A batch rescores only the knocks that it adds to, and writes only the alerts that changed. An
+    A batch rescores only the knocks that it touches, and writes only the alerts that changed. An
     alert that no longer holds is overwritten with null figures.
     """
     spark = balls.sparkSession
@@ -57,9 +59,11 @@ def century_alerts(balls: DataFrame, output_dir: str) -> StreamJob:
     figures = F.struct(*(name for name in CENTURY_ALERTS.names if name not in KNOCK))
 
     def store(batch: DataFrame, label: str) -> None:
-        new_balls = append_unseen(faced, batch.where(scoring.is_faced()), "match_id", label)
-        touched = new_balls.select(KNOCK).distinct()
-        whole_knocks = new_balls.unionByName(faced.read(touched, before=label))
+        batch = batch.where(scoring.is_faced())
+        old_balls = materialize(faced.read(batch.select(KNOCK).distinct(), before=label))
+        new_balls = append_unseen(faced, batch, old_balls, "match_id", label)
+        whole_knocks = new_balls.unionByName(old_balls)
+        touched = whole_knocks.select(KNOCK).distinct()
         now = _centuries(whole_knocks).select(*KNOCK, figures.alias("now"))
         earlier = alerts.read(touched, before=label).select(*KNOCK, figures.alias("earlier"))
         changed = now.join(earlier, KNOCK, "full").where(~F.equal_null("now", "earlier"))
