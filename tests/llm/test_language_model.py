@@ -96,6 +96,11 @@ def test_the_chances_of_all_next_ids_add_up_to_one(random_model, length):
     assert chances.sum() == pytest.approx(1)
 
 
+def test_scores_stay_finite_however_large_the_weights_grow(random_model):
+    extreme = random_model.with_weights((1_000 * random_model.weights.flat).astype(np.float32))
+    assert -math.inf < log10_probability(extreme, range(700)) < 0
+
+
 def test_texts_of_one_batch_do_not_see_each_other(random_model):
     ids, offsets = np.random.default_rng(0).integers(0, 700, 9_000), np.array([0, 1, 1, 40, 9_000])
     alone = [log10_probability(random_model, ids[a:b]) for a, b in zip(offsets, offsets[1:])]
