@@ -60,6 +60,11 @@ class Sentences:
         """The number of sentences."""
         return len(self.cuts) - 1
 
+    def mentions(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct pairs of a sentence and a word in it that the mask ``wanted`` marks."""
+        chosen, size = wanted[self.words], max(len(wanted), 1)
+        return np.divmod(np.unique(self.sentence_of_word[chosen] * size + self.words[chosen]), size)
+
     def locate(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, pa.Array]:
         """Start and end within their texts in code points, and wording, of trimmed sentences."""
         sentences = batches.cut_bytes(self.data, self.cuts).view(pa.large_string())

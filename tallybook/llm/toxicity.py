@@ -1,7 +1,7 @@
 """Toxicity by multiple-instance learning: a document is toxic if any of its sentences is.
 
-A logistic model scores each sentence from its words and their beginnings and endings, and the
-document's probability is the noisy-or ``1 - prod(1 - p)`` of its sentences. Only documents are
+A logistic model scores each sentence from its distinct words and their beginnings and endings, and
+the document's probability is the noisy-or ``1 - prod(1 - p)`` of its sentences. Only documents are
 labelled, yet the likelihood puts the blame on the sentences that explain the labels, so the same
 scores locate the offence. Features can only raise a score, so harmless words cannot hide an insult.
 
@@ -96,8 +96,9 @@ class ToxicityModel:
         """A struct of ``score`` and ``offending`` sentences for each non-null text."""
         split = Sentences.of(texts)
         known = _places_among(self.features, word_features(split.vocabulary))
-        word_weights = np.append(self.weights, 0)[known].sum(axis=1)[split.words]
-        logits = HARMLESS + np.bincount(split.sentence_of_word, word_weights, split.count)
+        word_weights = np.append(self.weights, 0)[known].sum(axis=1)
+        sentences, words = split.mentions(word_weights > 0)
+        logits = HARMLESS + np.bincount(sentences, word_weights[words], split.count)
         owners = batches.owners_of(split.offsets)
         scores = -np.expm1(-np.bincount(owners, np.logaddexp(0, logits), len(texts)).astype(float))
 
@@ -158,8 +159,10 @@ def _occurrences(texts: pa.Array, features: np.ndarray) -> tuple[np.ndarray, ...
     found, earlier_texts, earlier_sentences = [], 0, 0
     for part in batches.slices(texts):
         split = Sentences.of(part)
-        places = _places_among(features, word_features(split.vocabulary))[split.words]
-        sentence = split.sentence_of_word[np.nonzero(places >= 0)[0]]
+        known = _places_among(features, word_features(split.vocabulary))
+        sentences, words = split.mentions((known >= 0).any(axis=1))
+        places = known[words]
+        sentence = sentences[np.nonzero(places >= 0)[0]]
         owner = batches.owners_of(split.offsets)[sentence]
         found.append([earlier_sentences + sentence, places[places >= 0], earlier_texts + owner])
         earlier_texts += len(part)
