@@ -27,7 +27,7 @@ from tallybook.llm.training import Adam, labelled_sample, sigmoid
 MOST_FEATURES, LEAST_ASSOCIATION, LEAST_LIFT = 2_000, 6.0, 5
 STEPS, LEARNING_RATE = 300, 0.3
 # The cost of weight on a feature of the least association; stronger ones cost less.
-PENALTY = 4.0
+PENALTY = 12.0
 # Each step hides this share of the sentences, so that one insult cannot explain the others away.
 DROPOUT = 0.5
 # The share of documents that are taken to be labelled toxic for no visible reason.
