@@ -88,7 +88,7 @@ def lower_case_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The runs between ASCII white space with A to Z lowered, and each text's offset in them."""
     words, offsets = flat_items(pc.ascii_split_whitespace(pc.ascii_lower(texts)))
     is_word = pc.binary_length(words).to_numpy() > 0
-    return words.filter(is_word), offsets_of(is_word)[offsets]
+    return words.filter(is_word), offsets - np.flatnonzero(~is_word).searchsorted(offsets)
 
 
 def sum_over_tasks(

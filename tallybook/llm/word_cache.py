@@ -1,26 +1,33 @@
 """Encoding each distinct word once, for tokenizers whose pieces never reach across a space."""
 
 import os
-from array import array
 from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import TaskContext
 from tokenizers import Tokenizer
 
-from tallybook.llm.batches import cut_bytes, flat_bytes
+from tallybook.llm.batches import cut_bytes, flat_bytes, flat_items, offsets_of
 
-# The cache of a worker process holds at most so many words, of at most so many characters.
-CACHED_WORDS = 500_000
-CACHED_LENGTH = 40
+# The cache of a worker process holds at most so many words, of at most so many bytes and ids each.
+CACHED_WORDS = 2**20
+CACHED_BYTES, CACHED_IDS = 24, 13
 # A tokenizer returns about a kilobyte for every word, so it gets only so many at a time.
 WORDS_PER_CALL = 4_096
 LEAST_THREADS = 2
 
 Encode = Callable[[list[str]], list[list[int]]]
 
+_ENTRY = np.dtype([("key", "u8", CACHED_BYTES // 8), ("size", "i4"), ("ids", "i4", CACHED_IDS)])
+# Row n keeps the first n bytes of a key, or the first n ids of an entry.
+_KEY_MASKS = (255 * np.tri(CACHED_BYTES + 1, CACHED_BYTES, -1, np.uint8)).view(np.uint64)
+_ID_MASKS = np.tri(CACHED_IDS + 1, CACHED_IDS, -1, bool)
+# Odd 64-bit constants, from the golden ratio and SplitMix64, that scatter keys over the slots.
+_SCATTER = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
     """A vocabulary file in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
@@ -59,30 +66,55 @@ def cut_before_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 class WordCache:
-    """Hands ``encode`` only the words whose ids it does not remember."""
+    """Hands ``encode`` only the words whose ids it does not remember.
+
+    Each word has one slot, chosen by its hash, and takes it over from whatever word was there. A
+    slot holds the word's own bytes, so a hit is exact, and a whole array is looked up at once.
+    """
 
     def __init__(self, encode: Encode):
         self._encode = encode
-        self._known: dict[str, bytes] = {}
+        self._entries = np.zeros(CACHED_WORDS, _ENTRY)
 
     def ids_of(self, words: pa.Array, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``words`` end to end, and ``offsets`` in words as offsets in ids."""
         coded = words.dictionary_encode()
-        packed = self._look_up(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
-        data, word_offsets = flat_bytes(pa.array(packed, pa.large_binary()).take(coded.indices))
+        data, word_offsets = flat_bytes(self._look_up(coded.dictionary).take(coded.indices))
         return data.view(np.int32), word_offsets[offsets] // 4
 
-    def _look_up(self, words: list[str]) -> list[bytes]:
-        packed = list(map(self._known.get, words))
-        new = [place for place, ids in enumerate(packed) if ids is None]
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of each of some distinct words, as bytes."""
+        keys, has_key = _keys_of(words)
+        slots = (((keys @ _SCATTER) >> 32) * len(self._entries) >> 32).astype(np.intp)
+        entries = self._entries.take(slots)
+        new = np.flatnonzero(~has_key | (entries["key"] != keys).any(axis=1))
+        remembered = entries["ids"][_ID_MASKS.take(entries["size"], axis=0)]
+        packed = [cut_bytes(remembered, 4 * offsets_of(entries["size"]))]
         for first in range(0, len(new), WORDS_PER_CALL):
             some = new[first : first + WORDS_PER_CALL]
-            for place, ids in zip(some, self._encode([words[place] for place in some])):
-                packed[place] = array("i", ids).tobytes()
-                if len(words[place]) <= CACHED_LENGTH:
-                    self._known[words[place]] = packed[place]
-        if len(self._known) > CACHED_WORDS:
-            # Frequent words tend to be met first, so the latest arrivals make room.
-            for _ in range(len(self._known) - CACHED_WORDS * 3 // 4):
-                self._known.popitem()
-        return packed
+            encoded = self._encode(words.take(some).to_numpy(zero_copy_only=False).tolist())
+            id_lists = pa.array(encoded, pa.list_(pa.int32()))
+            ids, offsets = flat_items(id_lists)
+            packed.append(cut_bytes(ids.to_numpy(), 4 * offsets))
+            fits = has_key[some] & (np.diff(offsets) <= CACHED_IDS)
+            self._remember(slots[some[fits]], keys[some[fits]], id_lists.filter(fits))
+        places = np.arange(len(words))
+        places[new] = len(words) + np.arange(len(new))
+        return pa.concat_arrays(packed).take(places)
+
+    def _remember(self, slots: np.ndarray, keys: np.ndarray, id_lists: pa.Array) -> None:
+        ids, offsets = flat_items(id_lists)
+        entries = np.zeros(len(slots), _ENTRY)
+        entries["key"], entries["size"] = keys, np.diff(offsets)
+        entries["ids"][_ID_MASKS.take(entries["size"], axis=0)] = ids.to_numpy()
+        slots, winners = np.unique(slots, return_index=True)
+        self._entries.put(slots, entries.take(winners))
+
+
+def _keys_of(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The first bytes of each word as a row of numbers, and whether they tell it from any other."""
+    data, offsets = flat_bytes(words)
+    # No byte of UTF-8 is 0xFF, so no inverted one can be taken for padding or for an unused slot.
+    padded, sizes = np.concatenate([~data, np.zeros(CACHED_BYTES, np.uint8)]), np.diff(offsets)
+    keys = sliding_window_view(padded, CACHED_BYTES)[offsets[:-1]].view(np.uint64)
+    return keys & _KEY_MASKS.take(sizes, axis=0, mode="clip"), (sizes > 0) & (sizes <= CACHED_BYTES)
