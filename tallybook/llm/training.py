@@ -1,5 +1,6 @@
 """What the NumPy models share: flat weights, an optimizer and a bounded labelled sample."""
 
+import itertools
 import math
 from collections.abc import Mapping
 
@@ -18,8 +19,8 @@ class Weights:
     def __init__(self, shapes: Mapping[str, tuple[int, ...]], flat: np.ndarray | None = None):
         sizes = [math.prod(shape) for shape in shapes.values()]
         self.shapes, self.flat = shapes, np.zeros(sum(sizes), np.float32) if flat is None else flat
-        for (name, shape), part in zip(shapes.items(), np.split(self.flat, np.cumsum(sizes))):
-            setattr(self, name, part.reshape(shape))
+        for (name, shape), size, end in zip(shapes.items(), sizes, itertools.accumulate(sizes)):
+            setattr(self, name, self.flat[end - size : end].reshape(shape))
 
     def zeros(self) -> "Weights":
         """Zeros of the same shapes, to hold a gradient."""
