@@ -29,6 +29,9 @@ def encode_pieces(docs: DataFrame, model_file: str | Path) -> DataFrame:
     ``parity`` says that the SentencePiece library gives the same ids, and ``round_trip`` that they
     decode to the very same text, which a normalizing model or a literal space mark prevents. Null
     and empty texts have no ids and pass both. Other columns, null or not, are passed through.
+
+    Where a model has normalization rules, the backend applies them differently to some characters
+    of several code points, such as decomposed Hangul. ``parity`` is false for those texts.
     """
     model = Path(model_file).read_bytes()
     PieceModel.parse(model)

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from tallybook.llm import piece_model as spec
 from tallybook.llm import queries, word_cache
@@ -39,7 +39,9 @@ def field(number: int, value) -> bytes:
     return varint(8 * number + 2) + varint(len(value)) + value
 
 
-def unigram_model(byte_fallback: bool, squeeze: bool, algorithm: int = spec.UNIGRAM) -> bytes:
+def unigram_model(
+    byte_fallback: bool, squeeze: bool, algorithm: int = spec.UNIGRAM, normalizer: bytes = b""
+) -> bytes:
     """A model written out by hand, with made-up pieces and scores."""
     dice = random.Random(1)
     texts = "▁ a b c < > s ab bc abc ▁a ▁ab ca cab ▁c bb".split()
@@ -54,7 +56,7 @@ def unigram_model(byte_fallback: bool, squeeze: bool, algorithm: int = spec.UNIG
     return (
         b"".join(field(spec.MODEL_PIECE, entry) for entry in entries)
         + field(spec.MODEL_TRAINER, trainer)
-        + field(spec.MODEL_NORMALIZER, field(spec.NORMALIZER_SQUEEZE, squeeze))
+        + field(spec.MODEL_NORMALIZER, normalizer + field(spec.NORMALIZER_SQUEEZE, squeeze))
     )
 
 
@@ -89,6 +91,21 @@ def test_a_unigram_model_is_rebuilt_from_its_scores(byte_fallback, squeeze):
     assert codec.decode(ids).to_pylist() == [library.decode(one) or "" for one in ids.to_pylist()]
 
 
+@pytest.mark.parametrize("rules", ["nmt_nfkc", "nmt_nfkc_cf"])
+def test_normalization_rules_apply_and_parity_tells_where_they_differ(rules):
+    normalizer = SentencePieceNormalizer(rule_name=rules).serialized_normalizer_spec()
+    model, dice = unigram_model(True, True, normalizer=normalizer), random.Random(3)
+    codec, library = PieceCodec(model), SentencePieceProcessor(model_proto=model)
+    parts = ["a", "B", "abc", " ", "  ", "é", "ﬁ", "Ａ", "½", "\u3000", "\t", "\r\n", "\x01"]
+    texts = ["".join(dice.choices(parts, k=dice.randrange(6))) for _ in range(400)]
+    assert codec.encode(pa.array(texts)).to_pylist() == library.encode(texts)
+
+    combined = pa.array(["abc", "\uff76\uff9e", "\uff21\u0301", "\u1100\u1161\u11a8"])
+    ids = codec.encode(combined)
+    same = [one == other for one, other in zip(ids.tolist(), library.encode(combined.tolist()))]
+    assert list(codec.agrees_with_library(combined, ids)) == same
+
+
 def test_parity_marks_exactly_the_texts_that_differ(monkeypatch):
     def spoil(tokenizer, texts):
         encoded = word_cache.encode_in_threads(tokenizer, texts)
