@@ -14,7 +14,7 @@ pytestmark = pytest.mark.usefixtures("spark")
 
 
 @pytest.fixture
-def exports(tmp_path):
+def exports(spark, tmp_path):
     """A made-up match in the layout of public exports: other headers, and more columns."""
     balls, matches = tmp_path / "balls.csv", tmp_path / "matches.csv"
     header = "ID,overs,ballnumber,batter,non-striker,extra_type,batsman_run,player_out,BattingTeam"
@@ -25,7 +25,10 @@ def exports(tmp_path):
     matches.write_text(
         "ID,City,Date,Season,Team1,Team2,Venue\n7,Nowhere,2009-04-18,2009,Herons,Gujarat Lions,Oval"
     )
-    return [str(balls), str(matches)]
+    yield [str(balls), str(matches)]
+    # Views of these files would hide the tables that later tests store under the same names.
+    for view in ("deliveries", "cricket_matches"):
+        spark.catalog.dropTempView(view)
 
 
 @pytest.fixture
