@@ -3,15 +3,18 @@
 import numpy as np
 
 NO_SCORE = np.iinfo(np.int64).min
-# Doubles hold sums of whole numbers below this exactly, and multiply much faster than longs.
-EXACT_IN_DOUBLES = 2.0**52
+# Floats hold sums of whole numbers below these exactly, and multiply much faster than longs.
+EXACT_BELOW = {np.float32: 2.0**23, np.float64: 2.0**52, np.int64: np.inf}
+# A bound is raised by this share of the largest possible score, so that rounding loses no hit.
+ROUNDING = 1e-9
 
 
 class KdTree:
     """Median splits along the widest side, with a tight bounding box around every node.
 
     The tree is complete and stored like a heap: the children of node ``n`` are ``2n`` and
-    ``2n + 1``, and the second half of the nodes are the leaves.
+    ``2n + 1``, and the second half of the nodes are the leaves. A node also knows its smallest id,
+    so a box that could only tie with what a query has, as among copies, is skipped too.
     """
 
     def __init__(self, ids: np.ndarray, points: np.ndarray, leaf_rows: int):
@@ -19,15 +22,23 @@ class KdTree:
         while len(points) > leaves * max(leaf_rows, 2):
             leaves *= 2
         self._low, self._high = np.zeros((2, 2 * leaves, points.shape[1]))
-        self._rows = {1: np.arange(len(points))}
+        self._first_ids = np.zeros(2 * leaves, np.int64)
+        self._leaf_ids = np.zeros((leaves, -(-len(points) // leaves)), np.int64)
+        self._leaf_points = []
+        unsplit = {1: np.arange(len(points))}
         for node in range(1, 2 * leaves):
-            inside = points[self._rows[node]]
+            rows = unsplit.pop(node)
+            inside = points[rows]
             self._low[node], self._high[node] = inside.min(axis=0), inside.max(axis=0)
+            self._first_ids[node] = ids[rows].min()
             if node < leaves:
-                side, middle = (self._high[node] - self._low[node]).argmax(), len(inside) // 2
-                rows = self._rows.pop(node)[np.argpartition(inside[:, side], middle)]
-                self._rows[2 * node], self._rows[2 * node + 1] = rows[:middle], rows[middle:]
-        self._ids, self._points, self._leaves = ids, points, leaves
+                side, middle = (self._high[node] - self._low[node]).argmax(), len(rows) // 2
+                rows = rows[np.argpartition(inside[:, side], middle)]
+                unsplit[2 * node], unsplit[2 * node + 1] = rows[:middle], rows[middle:]
+            else:
+                rows = rows[ids[rows].argsort()]
+                self._leaf_ids[node - leaves, : len(rows)] = ids[rows]
+                self._leaf_points.append(points[rows])
         self.leaves_scanned = 0
 
     def search(
@@ -39,53 +50,89 @@ class KdTree:
         walks the tree best-first on its own, and stops when no open box can reach its k-th score.
         All take their steps together, so that a step is a few matrix operations.
         """
-        rising, falling = np.maximum(queries, 0.0), np.minimum(queries, 0.0)
         largest = np.abs(queries) @ np.maximum(-self._low[1], self._high[1])
-        kind = np.float64 if largest.max() < EXACT_IN_DOUBLES else np.int64
-        queries, points, rounding = queries.astype(kind), self._points.astype(kind), largest * 1e-9
+        corners = np.maximum(queries, 0.0) @ self._high.T + np.minimum(queries, 0.0) @ self._low.T
+        bounds = np.floor(corners + ROUNDING * largest[:, None])
+        kind = next(kind for kind, limit in EXACT_BELOW.items() if largest.max() < limit)
+        queries = queries.astype(kind)
+        columns = [points.T.astype(kind, order="C") for points in self._leaf_points]
 
-        scores = np.full((len(queries), k), NO_SCORE)
-        ids = np.zeros_like(scores)
-        bounds = np.full((len(queries), 2 * self._leaves), -np.inf)
-        bounds[:, 1] = rising @ self._high[1] + falling @ self._low[1]
+        best = _Shortlists(query_ids, floors, k)
+        open_bounds = np.full_like(bounds, -np.inf)
+        open_bounds[:, 1] = bounds[:, 1]
         active = np.arange(len(queries))
         while len(active):
-            nodes = bounds[active].argmax(axis=1)
-            needed = np.maximum(scores[:, -1], floors)
-            promising = bounds[active, nodes] + rounding[active] >= needed[active]
-            active, nodes = active[promising], nodes[promising]
-            bounds[active, nodes] = -np.inf
-
-            inner = nodes < self._leaves
-            opening = active[inner]
+            nodes = open_bounds[active].argmax(axis=1)
+            unfinished = open_bounds[active, nodes] >= best.needed(active)
+            active, nodes = active[unfinished], nodes[unfinished]
+            open_bounds[active, nodes] = -np.inf
+
+            promising = best.would_take(active, bounds[active, nodes], self._first_ids[nodes])
+            inner, outer = promising & (nodes < len(columns)), promising & (nodes >= len(columns))
             for child in (2 * nodes[inner], 2 * nodes[inner] + 1):
-                corners = rising[opening] * self._high[child] + falling[opening] * self._low[child]
-                bounds[opening, child] = corners.sum(axis=1)
-
-            found = []
-            for leaf in np.unique(nodes[~inner]):
-                asking, rows = active[nodes == leaf], self._rows[leaf]
-                products = queries[asking] @ points[rows].T
-                asker, row = np.divmod(np.flatnonzero(products >= needed[asking, None]), len(rows))
-                exact = products[asker, row].astype(np.int64)
-                found.append([asking[asker], self._ids[rows[row]], exact])
-                self.leaves_scanned += len(asking)
-            if found:
-                hits = np.concatenate(found, axis=1)
-                _keep_best(ids, scores, *hits[:, query_ids[hits[0]] != hits[1]])
-
-        filled = scores != NO_SCORE
-        return query_ids[np.nonzero(filled)[0]], ids[filled], scores[filled]
-
-
-def _keep_best(
-    ids: np.ndarray, scores: np.ndarray, askers: np.ndarray, new_ids: np.ndarray, new: np.ndarray
-) -> None:
-    """Merge new hits into the rows of ``ids`` and ``scores``, which are sorted best first."""
-    k, changed = ids.shape[1], np.unique(askers)
-    askers = np.concatenate([askers, changed.repeat(k)])
-    new_ids = np.concatenate([new_ids, ids[changed].ravel()])
-    new = np.concatenate([new, scores[changed].ravel()])
-    order = np.lexsort([new_ids, ~new, askers])
-    best = order[np.searchsorted(askers[order], changed)[:, None] + np.arange(k)]
-    ids[changed], scores[changed] = new_ids[best], new[best]
+                open_bounds[active[inner], child] = bounds[active[inner], child]
+            self._scan(queries, columns, active[outer], nodes[outer] - len(columns), best)
+        return best.hits()
+
+    def _scan(
+        self,
+        queries: np.ndarray,
+        columns: list[np.ndarray],
+        asking: np.ndarray,
+        leaves: np.ndarray,
+        best: "_Shortlists",
+    ) -> None:
+        """Offer each asking query the points of its leaf, best first, until it refuses one."""
+        self.leaves_scanned += len(asking)
+        by_leaf = leaves.argsort()
+        asking, leaves = asking[by_leaf], leaves[by_leaf]
+        factors = queries[asking]
+        products = np.full((len(asking), self._leaf_ids.shape[1]), NO_SCORE, queries.dtype)
+        for leaf, first, count in zip(*np.unique(leaves, return_index=True, return_counts=True)):
+            rows, points = slice(first, first + count), columns[leaf]
+            np.matmul(factors[rows], points, out=products[rows, : points.shape[1]])
+        while len(asking):
+            # A leaf is in the order of its ids, so the first of equal scores is the better.
+            highest = np.arange(len(asking)), products.argmax(axis=1)
+            scores, ids = products[highest].astype(np.int64), self._leaf_ids[leaves, highest[1]]
+            products[highest] = NO_SCORE
+            taken = best.would_take(asking, scores, ids)
+            asking, leaves, products = asking[taken], leaves[taken], products[taken]
+            best.insert(asking, scores[taken], ids[taken])
+
+
+class _Shortlists:
+    """The ``k`` best points that each query has met so far, best first."""
+
+    def __init__(self, query_ids: np.ndarray, floors: np.ndarray, k: int):
+        self._query_ids, self._floors = query_ids, floors
+        self._scores, self._ids = np.full((2, len(query_ids), k), NO_SCORE)
+
+    def needed(self, asking: np.ndarray) -> np.ndarray:
+        """The score below which each of these queries has no use for a point."""
+        return np.maximum(self._scores[asking, -1], self._floors[asking])
+
+    def would_take(self, asking: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        """Whether such a point reaches its query's floor and beats the last of its list."""
+        beats_last = _beats(scores, ids, self._scores[asking, -1], self._ids[asking, -1])
+        return beats_last & (scores >= self._floors[asking])
+
+    def insert(self, asking: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> None:
+        """Put one point in its place in each of these lists, unless it has the query's own id."""
+        foreign = ids != self._query_ids[asking]
+        asking, scores, ids = asking[foreign], scores[foreign, None], ids[foreign, None]
+        beaten = _beats(scores, ids, self._scores[asking], self._ids[asking]).cumsum(axis=1)
+        for lists, new in ((self._scores, scores), (self._ids, ids)):
+            old = lists[asking]
+            lists[asking] = np.choose(np.minimum(beaten, 2), [old, new, np.roll(old, 1, axis=1)])
+
+    def hits(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Query id, point id and score of every filled place."""
+        filled = self._scores != NO_SCORE
+        return self._query_ids[np.nonzero(filled)[0]], self._ids[filled], self._scores[filled]
+
+
+def _beats(
+    scores: np.ndarray, ids: np.ndarray, other_scores: np.ndarray, other_ids: np.ndarray
+) -> np.ndarray:
+    return (scores > other_scores) | ((scores == other_scores) & (ids < other_ids))

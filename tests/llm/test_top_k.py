@@ -64,3 +64,26 @@ def test_boxes_prune_and_a_floor_prunes_more():
 
     assert len(tree.search(names, asking, best[:, 0] + 1, 3)[0]) == 0
     assert tree.leaves_scanned < unaided
+
+
+@pytest.mark.parametrize("size", [2, 3_000, 2**22, 2**30])
+@pytest.mark.parametrize("k", [1, 4, 70])
+def test_a_tree_is_exact_in_every_number_type(size, k):
+    dice = np.random.default_rng(size)
+    # Components near one size give scores that differ only in their last digits.
+    points = size * dice.integers(-1, 2, (61, 4)) + dice.integers(-1, 2, (61, 4))
+    ids = dice.integers(-20, 20, 61)
+    _, asking = np.unique(ids, return_index=True)
+    floors = np.full(len(asking), NO_SCORE)
+    found = KdTree(ids, points, leaf_rows=5).search(ids[asking], points[asking], floors, k)
+    vectors = list(zip(ids.tolist(), points.tolist()))
+    expected = brute_force([vectors[n] for n in asking], vectors, k)
+    assert list(zip(*found)) == [(query_id, n, score) for query_id, _, n, score in expected]
+
+
+def test_boxes_of_copies_that_could_only_tie_are_skipped():
+    ids, copies = np.random.default_rng(2).permutation(4_096), np.full((4_096, 3), 7)
+    tree = KdTree(ids, copies, leaf_rows=16)
+    _, found, _ = tree.search(np.array([1]), copies[:1], np.array([NO_SCORE]), 3)
+    assert found.tolist() == [0, 2, 3]
+    assert tree.leaves_scanned < 256 / 8
