@@ -200,18 +200,24 @@ def _link(rows: pa.Table, min_cosine: float, epsilon: float) -> pa.Table:
     first_block = (0, int(np.searchsorted(blocks, blocks[0], side="right")))
     last_block = (int(np.searchsorted(blocks, blocks[-1])), len(blocks))
 
+    # Most tiles hold no link. Single precision, with room for its worst error, shows that sooner.
+    rough = points.astype(np.float32)
+    rough_bar = min_cosine - (points.shape[1] + 2) * float(np.finfo(np.float32).eps)
+
     links, root = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
     for one, other in close_tiles(places, first_block, last_block, epsilon):
         left, right = slice(*one), slice(*other)
+        if (rough[left] @ rough[right].T).max() < rough_bar:
+            continue
         close = points[left] @ points[right].T >= min_cosine
         if one == other:
             close = np.triu(close, 1)
-        if close.any():
-            links[left] += close @ copies[right]
-            links[right] += copies[left] @ close
-            # In a dense group, nearly all links join what is connected already.
-            joining = np.nonzero(close & (root[left, None] != root[right]))
-            root = unite(root, one[0] + joining[0], other[0] + joining[1])
+        links[left] += close @ copies[right]
+        links[right] += copies[left] @ close
+        # In a dense group, nearly all links join what is connected already.
+        joining = np.flatnonzero(close & (root[left, None] != root[right]))
+        row, column = np.unravel_index(joining, close.shape)
+        root = unite(root, one[0] + row, other[0] + column)
     return pa.table({"node": nodes, "links": links, "root": nodes[root]}).filter(links > 0)
 
 

@@ -53,3 +53,15 @@ def test_distant_blocks_and_tiles_are_never_compared(spark):
 
     places, everything = np.arange(4_096.0)[:, None], (0, 4_096)
     assert len(list(grid_join.close_tiles(places, everything, everything, 1.5))) == 16 + 15
+
+
+def test_cosines_too_close_to_the_bar_for_single_precision(spark):
+    dice, rows = np.random.default_rng(2), []
+    for label in range(40):
+        one, across = np.linalg.qr(dice.normal(size=(64, 2))).Q.T
+        cosine = 0.93 + (1e-11 if label % 2 else -1e-11)
+        other = cosine * one + math.sqrt(1 - cosine**2) * across
+        rows += [(2 * label, one.tolist(), label), (2 * label + 1, other.tolist(), label)]
+    embeddings = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    result = grid_join.embedding_classes(embeddings, 0.93, block_rows=1)
+    assert rows_of(result, "vec_id", "n_links") == [(n, label % 2) for n, _, label in rows]
