@@ -21,6 +21,9 @@ SAMPLED_PER_SLICE = 100
 
 _SLICE = "_slice"
 
+# Either of over_small_groups and over_groups.
+Windowing = Callable[..., DataFrame]
+
 
 @dataclass(frozen=True)
 class Measure:
@@ -153,6 +156,15 @@ def over_groups(
     )
 
 
+def by_group_size(
+    rows: DataFrame, keys: Sequence[str], compute: Callable[[DataFrame, Windowing], DataFrame]
+) -> DataFrame:
+    """Unite ``compute`` of the ordinary groups with plain windows and of hot ones with slices."""
+    return hot_keys.HotKeys.estimate(rows, keys).route(
+        rows, lambda part: compute(part, over_small_groups), lambda part: compute(part, over_groups)
+    )
+
+
 def _with_slices(
     rows: DataFrame, order_by: Sequence[Column | str], slices: int, count: int
 ) -> DataFrame:

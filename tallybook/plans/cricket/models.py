@@ -6,12 +6,13 @@ from pyspark.ml import Estimator
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.functions import scoring
 from tallybook.functions.numbers import ratio
-from tallybook.plans.cricket.results import over_by_over_progress
+from tallybook.operators.ordered import Windowing, by_group_size, group_sum, running_sum
+from tallybook.plans.cricket.results import running_scores
 from tallybook.plans.cricket.scorecard import with_match
 from tallybook.sources.scratch import materialize, materialize_measuring
 
@@ -61,20 +62,8 @@ def chase_win_probability(
     Balls that the feed repeats count towards both totals, but the players stop at the real target.
     The logistic model is therefore told how much of the runs needed comes from repeats so far.
     """
-    match = Window.partitionBy("match_id")
-    side = F.when(F.col("innings") == 1, 1).when(F.col("innings") == 2, -1)
-    needed_at_end = F.max_by("runs_needed", F.when(side < 0, F.col("over_no"))).over(match)
-    progress = over_by_over_progress(deliveries).join(_repeated_runs(deliveries), _OVER, "left")
-    overs = progress.fillna({"repeats": 0}).select(
-        "match_id",
-        "over_no",
-        "runs_needed",
-        "run_rate",
-        F.col("total_wickets").alias("wickets_down"),
-        F.sum(side * F.col("repeats")).over(match.orderBy("innings", "over_no")).alias("inflation"),
-        (needed_at_end <= 0).alias("chase_won"),
-    )
-    cases = with_match(overs.dropna(subset=["runs_needed"]), matches).select(
+    overs = by_group_size(deliveries, ["match_id"], _chase_states)
+    cases = with_match(overs, matches).select(
         *overs.columns, "match_date", F.col("chase_won").cast("double").alias("label")
     )
     model = GeneralizedLinearRegression(family="binomial", regParam=RIDGE, tol=1e-3)
@@ -85,6 +74,28 @@ def chase_win_probability(
     )
 
 
+def _chase_states(deliveries: DataFrame, windowing: Windowing) -> DataFrame:
+    """How each chase stood after every over, and whether it was won in the end."""
+    side = F.when(F.col("innings") == 1, 1).when(F.col("innings") == 2, -1).otherwise(0)
+    progress = running_scores(deliveries, windowing).join(_repeated_runs(deliveries), _OVER, "left")
+    overs = windowing(
+        progress.fillna({"repeats": 0}),
+        ["match_id"],
+        ["innings", "over_no"],
+        inflation=running_sum(side * F.col("repeats")),
+        margin=group_sum(side * F.col("over_runs")),
+    )
+    return overs.dropna(subset=["runs_needed"]).select(
+        "match_id",
+        "over_no",
+        "runs_needed",
+        "run_rate",
+        F.col("total_wickets").alias("wickets_down"),
+        "inflation",
+        (F.col("margin") < 0).alias("chase_won"),
+    )
+
+
 def _distinct_balls(deliveries: DataFrame) -> DataFrame:
     """One row per ball position: what it brought once, and what all its rows add up to."""
     return deliveries.groupBy(*scoring.BALL_POSITION).agg(

@@ -1,10 +1,11 @@
 """How innings went, who won, and how grounds play."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.functions import scoring
 from tallybook.functions.numbers import ratio
+from tallybook.operators.ordered import Windowing, by_group_size, running_sum
 from tallybook.operators.ranking import rank_with_ties
 from tallybook.plans.cricket.scorecard import innings_totals, sums, with_match
 from tallybook.sources.scratch import materialize
@@ -17,26 +18,43 @@ FIRST_CLOSING_OVER = 15
 
 def over_by_over_progress(deliveries: DataFrame) -> DataFrame:
     """The score after each over of any match, and in a second innings the runs still needed."""
+    return by_group_size(deliveries, ["match_id"], running_scores)
+
+
+def running_scores(deliveries: DataFrame, windowing: Windowing) -> DataFrame:
+    """:func:`over_by_over_progress` of matches whose size suits ``windowing``."""
     overs = deliveries.groupBy("match_id", "innings", "over_no").agg(
         F.sum(scoring.team_runs()).alias("over_runs"),
         F.count_if(scoring.is_wicket()).alias("wickets"),
         F.count_if(scoring.is_legal()).alias("balls"),
     )
-    # The windows hold one row per over of a match, however often its balls were sent.
-    match = Window.partitionBy("match_id")
-    so_far = Window.partitionBy("match_id", "innings").orderBy("over_no")
-    first_innings_runs = F.when(F.col("innings") == 1, F.col("over_runs"))
-    runs, balls = F.sum("over_runs").over(so_far), F.sum("balls").over(so_far)
-    return overs.withColumn("target", F.sum(first_innings_runs).over(match) + 1).select(
+    in_first = (F.col("innings") == 1).cast("int")
+    with_first_innings = windowing(
+        overs,
+        ["match_id"],
+        ["innings", "over_no"],
+        first_overs=running_sum(in_first),
+        first_runs=running_sum(in_first * F.col("over_runs")),
+    )
+    so_far = windowing(
+        with_first_innings,
+        ["match_id", "innings"],
+        ["over_no"],
+        total_runs=running_sum("over_runs"),
+        total_wickets=running_sum("wickets"),
+        legal_balls=running_sum("balls"),
+    )
+    is_chase = (F.col("innings") == 2) & (F.col("first_overs") > 0)
+    return so_far.select(
         "match_id",
         "innings",
         "over_no",
         "over_runs",
-        runs.alias("total_runs"),
-        F.sum("wickets").over(so_far).alias("total_wickets"),
-        balls.alias("legal_balls"),
-        scoring.run_rate(runs, balls).alias("run_rate"),
-        F.when(F.col("innings") == 2, F.col("target") - runs).alias("runs_needed"),
+        "total_runs",
+        "total_wickets",
+        "legal_balls",
+        scoring.run_rate(F.col("total_runs"), F.col("legal_balls")).alias("run_rate"),
+        F.when(is_chase, F.col("first_runs") + 1 - F.col("total_runs")).alias("runs_needed"),
     )
 
 

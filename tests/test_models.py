@@ -41,6 +41,17 @@ def test_repeats_are_noticed_whatever_the_balls_are_numbered(spark, medium_dir):
     assert renumbered == pytest.approx(usual)
 
 
+def test_a_match_of_countless_overs_is_followed_across_tasks(spark, like_a_cluster):
+    balls = knock("A Opener", [1] * 1_200) + knock("D Chaser", [2] * 606, innings=2)
+    balls += knock("A Opener", [4], match_id=2) + knock("D Chaser", [4], match_id=2, innings=2)
+    matches = frame(spark, "cricket_matches", [match(n, "2021-04-01") for n in (1, 2)])
+    cases = cricket_models.chase_win_probability(frame(spark, "deliveries", balls), matches)
+    assert rows_of(cases, "match_id", "over_no", "runs_needed", "chase_won") == [
+        *((1, over, 1_201 - 12 * (over + 1), True) for over in range(101)),
+        (2, 0, 1, False),
+    ]
+
+
 def test_an_endlessly_repeated_ball_hardly_moves_the_forecasts(spark, medium_dir):
     deliveries, matches = read_tables(spark, medium_dir, "deliveries", "cricket_matches")
     past = deliveries.join(matches.where("year(match_date) < 2020"), "match_id", "left_semi")

@@ -257,3 +257,16 @@ def test_values_that_never_settle_are_an_error(spark):
     start = spark.range(2).withColumn("value", F.lit(0.0))
     with pytest.raises(NotConverged):
         solve_fixed_point(start, lambda x: x.selectExpr("id", "value + 1 AS value"), max_steps=3)
+
+
+def test_only_hot_groups_take_sliced_windows(skewed):
+    keys_of = {}
+
+    def numbered(part, windowing):
+        keys_of[windowing] = {key for (key,) in rows_of(part, "key")}
+        return windowing(part, ["key"], ["step"], number=ordered.row_number())
+
+    result = ordered.by_group_size(skewed, ["key"], numbered)
+    assert "hot" in keys_of[ordered.over_groups] and "0" in keys_of[ordered.over_small_groups]
+    assert rows_of(result) == rows_of(numbered(skewed, ordered.over_small_groups))
+    assert largest_task_share(result) < 0.4
