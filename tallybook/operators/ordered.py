@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallybook.functions.numbers import as_column, or_zero
 from tallybook.operators import hot_keys
 from tallybook.operators.groups import join_null_safe
-from tallybook.session import shuffle_tasks
+from tallybook.session import shuffle_tasks, tasks_for
 from tallybook.sources.scratch import materialize, materialize_measuring
 
 SAMPLED_PER_SLICE = 100
@@ -165,6 +165,17 @@ def by_group_size(
     )
 
 
+def repartition_wide(rows: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
+    """Deal stored rows to tasks in consecutive ranges of an ascending order, nulls first.
+
+    ``repartitionByRange`` reads whole rows to sample its bounds. Here only the columns of the order
+    are read for that, and all others once. Rows that tie share a task.
+    """
+    count = max(rows.count(), 1)
+    tasks = tasks_for(rows.sparkSession, count, SAMPLED_PER_SLICE)
+    return _with_slices(rows, order_by, tasks, count).repartitionById(tasks, _SLICE).drop(_SLICE)
+
+
 def _with_slices(
     rows: DataFrame, order_by: Sequence[Column | str], slices: int, count: int
 ) -> DataFrame:
@@ -187,19 +198,18 @@ def _with_slices(
 
 
 def number_rows(
-    rows: DataFrame, order_by: Sequence[Column | str], name: str, first: int = 1
+    rows: DataFrame, order_by: Sequence[Column | str], name: str, first: int = 1, wide: bool = False
 ) -> DataFrame:
     """Add consecutive numbers from ``first``, in the given order, with a single shuffle.
 
     Rows that tie take their numbers in any order, so order by every column to make the result
-    repeatable. Any number of rows may tie.
+    repeatable. Any number of rows may tie. ``wide`` rows are moved by :func:`repartition_wide`.
     """
+    # The input partition lets range bounds fall inside a run of identical rows.
+    marked, cut_by = rows.withColumn("_origin", F.spark_partition_id()), [*order_by, "_origin"]
+    ranges = repartition_wide(marked, cut_by) if wide else marked.repartitionByRange(*cut_by)
     sliced = materialize(
-        # The input partition lets range bounds fall inside a run of identical rows.
-        rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*order_by, "_origin")
-        .sortWithinPartitions(*order_by)
-        .select(
+        ranges.sortWithinPartitions(*order_by).select(
             *rows.columns,
             F.spark_partition_id().alias(_SLICE),
             F.monotonically_increasing_id().alias("_counter"),

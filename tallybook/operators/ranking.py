@@ -38,8 +38,6 @@ def rank_with_ties(
 def leaders(rows: DataFrame, keys: Sequence[str], score: str, places: int) -> DataFrame:
     """The rows in each group's first ``places`` by highest ``score``, ties included, with ``pos``.
 
-    Spark applies the limit inside every task before the shuffle, so only candidates are moved.
+    Places are worked out from counts of the scores, so any number of rows may share one.
     """
-    best_first = Window.partitionBy(*keys).orderBy(F.desc(score))
-    ranked = rows.withColumn("pos", F.rank().over(best_first)).where(F.col("pos") <= places)
-    return ranked.withColumn("pos", F.col("pos").cast("long"))
+    return rank_with_ties(rows, keys, score).where(F.col("pos") <= places)

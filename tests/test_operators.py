@@ -115,16 +115,34 @@ def test_tasks_that_die_halfway_change_no_result(spark, skewed):
         assert rows_of(operator(shaky)) == rows_of(operator(skewed))
 
 
-def test_numbers_are_consecutive_and_follow_the_order(skewed):
-    numbered = rows_of(ordered.number_rows(skewed, ["value"], "no", first=42), "no", "value")
-    numbers, values = zip(*numbered)
+def test_wide_rows_are_computed_once_and_dealt_in_even_ranges(spark, skewed):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def costly_text(step):
+        computed.add(1)
+        return str(step)
+
+    dealt = ordered.repartition_wide(skewed.withColumn("text", costly_text("step")), ["step"])
+    tasks = [sorted(row.step for row in task) for task in dealt.rdd.glom().collect()]
+    assert sum(tasks, []) == list(range(3000))
+    assert max(map(len, tasks)) < 1200
+    assert computed.value == 3000
+    assert ordered.repartition_wide(skewed.where("step < 0"), ["step"]).collect() == []
+
+
+@pytest.mark.parametrize("wide", [False, True])
+def test_numbers_are_consecutive_and_follow_the_order(skewed, wide):
+    numbered = ordered.number_rows(skewed, ["value"], "no", first=42, wide=wide)
+    numbers, values = zip(*rows_of(numbered, "no", "value"))
     assert numbers == tuple(range(42, 3042))
     assert list(values) == sorted(values)
 
 
-def test_identical_rows_are_numbered_in_parallel(spark):
+@pytest.mark.parametrize("wide", [False, True])
+def test_identical_rows_are_numbered_in_parallel(spark, wide):
     copies = spark.range(0, 4000, 1, 16).select(F.lit("same").alias("text"))
-    numbered = ordered.number_rows(copies, ["text"], "no")
+    numbered = ordered.number_rows(copies, ["text"], "no", wide=wide)
     assert rows_of(numbered, "no") == [(number,) for number in range(1, 4001)]
     assert largest_task_share(numbered) < 0.4
 
@@ -142,6 +160,13 @@ def test_ranks_equal_plain_windows(skewed):
     assert rows_of(leaders(skewed, ["key"], "value", 3)) == rows_of(tied.where("pos <= 3"))
 
 
+def test_tied_leaders_do_not_meet_in_one_task(spark):
+    tied = spark.range(0, 3000, 1, 8).selectExpr("id", "2008 AS year", "1 AS sixes")
+    first = leaders(tied, ["year"], "sixes", places=1)
+    assert rows_of(first, "pos") == [(1,)] * 3000
+    assert largest_task_share(first) < 0.4
+
+
 @pytest.mark.parametrize("overshoot", [None, 2])
 @pytest.mark.parametrize("tasks", [1, 60, 1000], ids=["none hot", "some hot", "all hot"])
 def test_race_equals_walking_event_by_event(spark, monkeypatch, overshoot, tasks):
