@@ -7,7 +7,8 @@ thresholds that are cheapest for itself, so it skips a partition in which its bu
 looks further in the others. If all are crowded, it looks its few possible neighbours up by their
 whole value instead. No bucket is then paired off in full, however large it is.
 
-The statistics below only steer these choices. Every choice finds every pair.
+Candidates are estimated from histograms of sub-partitions, and from the exact sizes of all crowded
+buckets, which histograms would blur. That only steers the choices. Every choice finds every pair.
 """
 
 import itertools
@@ -18,19 +19,22 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tallybook.functions.numbers import or_zero
 from tallybook.llm.batches import sum_over_tasks
+from tallybook.operators.groups import join_lookup
 from tallybook.operators.hot_keys import HotKeys
+from tallybook.sources.scratch import materialize_measuring
+from tallybook.sources.tables import literal_table
 
 BITS = 64
 # Shuffling one probe costs about as much as verifying so many candidates.
 PROBE_COST = 20
-# Candidates are estimated from exact histograms of sub-partitions of up to so many bits, ...
+# A sub-partition has at most so many bits.
 HISTOGRAM_BITS = 11
-# ... and from the exact sizes of so many of the largest buckets, which histograms would blur.
-CROWDED_BUCKETS = 512
 PROBES_PER_BATCH = 2**18
 
 
@@ -41,13 +45,16 @@ def close_pairs(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     """
     fingerprints = fingerprints.toDF("fingerprint")
     partitions = profile_partitions(fingerprints, max_distance)
+    layout = [partition.bits for partition in partitions]
 
     def probe(batches):
         for batch in batches:
-            yield from probes_of(_unsigned(batch), partitions, max_distance)
+            crowds = batch["crowds"].flatten().to_numpy().reshape(-1, len(layout), max_distance + 1)
+            yield from probes_of(_unsigned(batch), crowds, partitions, max_distance)
 
-    probes = fingerprints.mapInArrow(probe, "part int, key long, fingerprint long")
-    index = _index(fingerprints, [*(partition.bits for partition in partitions), range(BITS)])
+    informed = with_crowds(fingerprints, layout, max_distance)
+    probes = informed.mapInArrow(probe, "part int, key long, fingerprint long")
+    index = _index(fingerprints, [*layout, range(BITS)])
     candidates = HotKeys.estimate(index, ["part", "key"]).join(index, probes)
     distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("other")))
     close = candidates.where((F.col("other") < F.col("fingerprint")) & (distance <= max_distance))
@@ -56,15 +63,13 @@ def close_pairs(fingerprints: DataFrame, max_distance: int) -> DataFrame:
 
 @dataclass(frozen=True)
 class Partition:
-    """Some of the bit positions, with what is known about how their values are distributed."""
+    """Some of the bit positions, with a histogram of the values of each sub-partition."""
 
     bits: tuple[int, ...]
     histograms: Sequence[np.ndarray]
-    crowded_keys: np.ndarray
-    crowded_sizes: np.ndarray
 
     def candidates(self, fingerprints: np.ndarray, max_distance: int) -> np.ndarray:
-        """For each fingerprint and threshold from 0, about how many lie within it in these bits."""
+        """For each fingerprint and distance from 0, about how many lie at it in these bits."""
         total = self.histograms[0].sum()
         at_distance = np.zeros((len(fingerprints), max_distance + 1))
         at_distance[:, 0] = total
@@ -76,10 +81,7 @@ class Partition:
                 share = histogram[cells[:, None] ^ ring].sum(axis=1) / max(total, 1)
                 reachable = before[:, : max_distance + 1 - flips]
                 at_distance[:, flips:] += reachable * share[values, None]
-        apart = np.bitwise_count((fingerprints & _mask(self.bits))[:, None] ^ self.crowded_keys)
-        rows, buckets = np.nonzero(apart <= max_distance)
-        np.add.at(at_distance, (rows, apart[rows, buckets]), self.crowded_sizes[buckets])
-        return at_distance.cumsum(axis=1)
+        return at_distance
 
 
 def profile_partitions(fingerprints: DataFrame, max_distance: int) -> list[Partition]:
@@ -95,18 +97,41 @@ def profile_partitions(fingerprints: DataFrame, max_distance: int) -> list[Parti
 
     counted = sum_over_tasks(fingerprints, count_cells, len(pieces) * cells).reshape(-1, cells)
     histogram_of = dict(zip(pieces, counted))
+    return [Partition(bits, [histogram_of[p] for p in _sub_partitions(bits)]) for bits in layout]
+
+
+def with_crowds(
+    fingerprints: DataFrame, layout: Sequence[tuple[int, ...]], max_distance: int
+) -> DataFrame:
+    """Add ``crowds``: by partition and then distance, how many lie there in crowded buckets.
+
+    A bucket is crowded if it has more members than there are keys within the distance. It tells
+    its size to all those keys, which therefore takes fewer rows than the index itself has.
+    """
+    balls = [_flips(bits, max_distance).view(np.int64).tolist() for bits in layout]
+    flips = literal_table(
+        fingerprints.sparkSession,
+        StructType.fromDDL("part int, flip long"),
+        [(part, flip) for part, ball in enumerate(balls) for flip in ball],
+    )
     buckets = _index(fingerprints, layout).groupBy("part", "key").count()
-    crowded = buckets.where(F.col("count") > PROBE_COST).orderBy(F.desc("count"), "part", "key")
-    part, key, size = np.array(crowded.take(CROWDED_BUCKETS), np.int64).reshape(-1, 3).T
-    return [
-        Partition(
-            bits,
-            [histogram_of[piece] for piece in _sub_partitions(bits)],
-            key[part == number].view(np.uint64),
-            size[part == number],
-        )
-        for number, bits in enumerate(layout)
-    ]
+    distances = list(range(max_distance + 1))
+    sizes, seen = materialize_measuring(
+        buckets.where(F.col("count") > max(map(len, balls)))
+        .join(F.broadcast(flips), "part")
+        .groupBy("part", F.col("key").bitwiseXOR(F.col("flip")).alias("key"))
+        .agg(*(_members_at(distance).alias(f"at_{distance}") for distance in distances)),
+        rows=F.count("*"),
+    )
+    if not seen["rows"]:
+        return fingerprints.withColumn("crowds", F.lit([0] * len(layout) * len(distances)))
+    rows, crowds = fingerprints, []
+    for part, bits in enumerate(layout):
+        names = [f"part_{part}_at_{distance}" for distance in distances]
+        of_part = sizes.where(F.col("part") == part).drop("part").toDF("key", *names)
+        rows = join_lookup(rows.withColumn("key", _key(bits)), of_part, ["key"], "left")
+        crowds += map(or_zero, names)
+    return rows.select("fingerprint", F.array(crowds).alias("crowds"))
 
 
 def partition_count(fingerprints: int, max_distance: int) -> int:
@@ -159,13 +184,17 @@ def allocate_thresholds(costs: np.ndarray) -> np.ndarray:
 
 
 def probes_of(
-    fingerprints: np.ndarray, partitions: Sequence[Partition], max_distance: int
+    fingerprints: np.ndarray, crowds: np.ndarray, partitions: Sequence[Partition], max_distance: int
 ) -> Iterator[pa.RecordBatch]:
-    """The buckets in which each fingerprint must look; the last ``part`` is the whole value."""
+    """The buckets in which each fingerprint must look; the last ``part`` is the whole value.
+
+    ``crowds`` comes from :func:`with_crowds`, and is indexed by row, partition and distance.
+    """
     costs = np.zeros((len(partitions) + 1, len(fingerprints), max_distance + 2))
-    for cost, partition in zip(costs, partitions):
+    for part, partition in enumerate(partitions):
         probes = np.array([_ball_size(len(partition.bits), t) for t in range(max_distance + 1)])
-        cost[:, 1:] = PROBE_COST * probes + partition.candidates(fingerprints, max_distance)
+        candidates = np.maximum(partition.candidates(fingerprints, max_distance), crowds[:, part])
+        costs[part, :, 1:] = PROBE_COST * probes + candidates.cumsum(axis=1)
     # The whole value overlaps the partitions, so it takes either the full distance or no part.
     costs[-1, :, 1:] = np.inf
     costs[-1, :, -1] = PROBE_COST * _ball_size(BITS, max_distance)
@@ -200,10 +229,16 @@ def _bit_correlation(fingerprints: DataFrame) -> tuple[int, np.ndarray]:
 
 
 def _index(fingerprints: DataFrame, layout: Sequence[Sequence[int]]) -> DataFrame:
-    value = F.col("fingerprint")
-    keys = [value.bitwiseAND(F.lit(int(_mask(bits).view(np.int64)))) for bits in layout]
-    entries = F.posexplode(F.array(keys)).alias("part", "key")
-    return fingerprints.select(entries, value.alias("other"))
+    entries = F.posexplode(F.array([_key(bits) for bits in layout])).alias("part", "key")
+    return fingerprints.select(entries, F.col("fingerprint").alias("other"))
+
+
+def _key(bits: Sequence[int]) -> Column:
+    return F.col("fingerprint").bitwiseAND(F.lit(int(_mask(bits).view(np.int64))))
+
+
+def _members_at(distance: int) -> Column:
+    return F.sum(F.when(F.bit_count("flip") == distance, F.col("count")))
 
 
 def _unsigned(batch: pa.RecordBatch) -> np.ndarray:

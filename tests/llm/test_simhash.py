@@ -4,6 +4,7 @@ import itertools
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from xxhash import xxh64_intdigest
 
@@ -36,6 +37,17 @@ def brute_pairs(values, distance):
     return {(signed[a], signed[b]) for a, b in zip(*np.nonzero(close))}
 
 
+def brute_crowds(values, layout, least):
+    """By value, partition and distance up to 2, the members of buckets of ``least`` or more."""
+    crowds = []
+    for bits in layout:
+        keys = values & np.uint64(sum(1 << bit for bit in bits))
+        buckets, own, sizes = np.unique(keys, return_inverse=True, return_counts=True)
+        apart = np.bitwise_count(buckets[:, None] ^ buckets[sizes >= least])
+        crowds.append([((apart == distance) @ sizes[sizes >= least])[own] for distance in range(3)])
+    return np.transpose(crowds, (2, 0, 1))
+
+
 def as_frame(spark, values):
     return spark.createDataFrame([(value,) for value in values.view(np.int64).tolist()], "f long")
 
@@ -58,14 +70,24 @@ def test_no_pair_is_lost_in_a_dense_cloud(spark, like_a_cluster, distance):
     assert set(rows_of(found)) == brute_pairs(values, distance)
 
 
+def test_every_crowded_bucket_is_known_however_many_there_are(spark):
+    # Of 1,024 buckets about half have more members than the 56 keys within two bits of each.
+    layout = [tuple(range(10)), tuple(range(54, 64))]
+    values = np.unique(np.random.default_rng(0).integers(0, 2**64, 57 * 1_024, dtype=np.uint64))
+    fingerprints = spark.createDataFrame(pa.table({"fingerprint": values.view(np.int64)}))
+    found = pigeonhole.with_crowds(fingerprints, layout, 2).toArrow()
+    order = found["fingerprint"].to_numpy().view(np.uint64).argsort()
+    crowds = found["crowds"].combine_chunks().flatten().to_numpy().reshape(-1, 2, 3)
+    assert np.array_equal(crowds[order], brute_crowds(values, layout, least=57))
+
+
 def test_crowded_buckets_change_the_thresholds_but_not_the_pairs(spark):
     values = clustered_fingerprints()
     partitions = pigeonhole.profile_partitions(as_frame(spark, values).toDF("fingerprint"), 2)
-    for partition in partitions:
-        partition.crowded_sizes[:] *= 10_000
+    crowds = brute_crowds(values, [partition.bits for partition in partitions], least=255)
     masks = [*(sum(1 << bit for bit in partition.bits) for partition in partitions), 2**64 - 1]
     found, plans = set(), set()
-    for batch in pigeonhole.probes_of(values, partitions, 2):
+    for batch in pigeonhole.probes_of(values, 10_000 * crowds, partitions, 2):
         part, keys, askers = (column.to_numpy() for column in batch.columns)
         plans.add(len(keys) // len(set(askers)))
         buckets = (values & np.uint64(masks[part[0]])).view(np.int64)
