@@ -21,7 +21,7 @@ PIECE_MODEL, BYTE_TOKENIZER = "piece_bpe_32k.model", "byte_bpe_50k.json"
 
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's place in a mix whose sources weigh as the square roots of their sizes."""
+    """Each document's place in a mix that damps the sources above the median size."""
     docs = read_documents(spark, sf_dir).select("doc_id", "source")
     return mix_sources(docs, tempered_recipe(docs))
 
