@@ -44,9 +44,10 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Interleave the sources, null among them, in proportion to the square roots of their sizes.
+    """Interleave the sources, null among them, damping those above the median size.
 
-    Rows come in the order of the mix. What a source holds beyond its share is left out.
+    A source of ``r`` times that size weighs ``sqrt(r)`` times as much, and what it holds beyond its
+    share is left out. Rows come in the order of the mix, so every stored file is mixed in itself.
     """
     return mixed_corpus(docs, tempered_recipe(docs))
 
