@@ -14,11 +14,15 @@ SLICE_SIZE = 2**20
 
 
 def map_slices(compute: Callable[[pa.Array], pa.Array], values: Column, result_type: str) -> Column:
-    """``compute`` applied to a column of texts or lists, one :func:`slices` part at a time."""
+    """``compute`` applied to a column of texts or lists, one :func:`slices` part at a time.
+
+    Each result is handed back at once, so neither Python nor the JVM holds that of a whole batch.
+    """
 
     @F.arrow_udf(result_type)
-    def sliced(batch: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(part) for part in slices(batch)])
+    def sliced(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            yield from map(compute, slices(batch))
 
     # Otherwise the optimizer copies the costly call into every filter on its result.
     return sliced.asNondeterministic()(values)
