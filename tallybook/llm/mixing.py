@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 
 from tallybook.llm.carrying import carry, restore
 from tallybook.operators.groups import join_null_safe
-from tallybook.operators.ordered import number_rows
+from tallybook.operators.ordered import number_rows, repartition_wide
 from tallybook.sources.tables import literal_table
 
 # The schedule's period is broadcast. Weights that need a longer one raise an error.
@@ -69,8 +69,12 @@ def mix_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:
 
 
 def mixed_corpus(docs: DataFrame, recipe: Recipe) -> DataFrame:
-    """The documents that :func:`mix_sources` takes, unchanged and in the order of the mix."""
-    return restore(_place(docs, recipe).where("in_mix").orderBy("position"))
+    """The documents that :func:`mix_sources` takes, unchanged and in the order of the mix.
+
+    Each partition, and so each file written from it, is one unbroken stretch of the mix.
+    """
+    stretches = repartition_wide(_place(docs, recipe).where("in_mix"), ["position"])
+    return restore(stretches.sortWithinPartitions("position"))
 
 
 def tempered_recipe(docs: DataFrame, exponent: float = 0.5, parts: int = 10_000) -> Recipe:
@@ -130,7 +134,7 @@ def _place(docs: DataFrame, recipe: Recipe) -> DataFrame:
     rows = carry(docs, source=F.col("source").cast("string"), draw=draw)
     rows = join_null_safe(rows, F.broadcast(lanes), ["source"], "left")
     # Numbering by ranges splits a source of any size over many tasks.
-    numbered = number_rows(rows, [F.asc_nulls_last("lane"), "draw"], "number", first=0)
+    numbered = number_rows(rows, [F.isnull("lane"), "lane", "draw"], "number", first=0, wide=True)
     elapsed = F.expr("block div quota") * len(turns)
     return (
         numbered.withColumn("rank", F.col("number") - F.col("earlier"))
