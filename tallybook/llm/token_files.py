@@ -29,6 +29,8 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 from tallybook.llm import batches
 from tallybook.llm.word_cache import WordCache, cut_before_spaces, encode_in_threads
+from tallybook.operators.hot_keys import HotKeys
+from tallybook.operators.ordered import repartition_wide
 from tallybook.sources import folders
 
 MANIFEST = "manifest.json"
@@ -51,14 +53,7 @@ def write_token_files(
     highest_id = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
     id_type = "<u2" if highest_id < 2**16 else "<u4"
 
-    order = [F.asc_nulls_last("doc_id"), "digest"]
-    ordered = (
-        docs.select(F.col("doc_id").cast("long"), batches.plain_text().alias("text"))
-        # The input partition lets range bounds fall inside a run of identical rows.
-        .withColumns({"digest": F.xxhash64("text"), "origin": F.spark_partition_id()})
-        .repartitionByRange(*order, "origin")
-        .sortWithinPartitions(*order)
-    )
+    ordered = _in_shards(docs)
     write = partial(_write_shard, folders.absolute_uri(spark, folder), definition, end_id, id_type)
     # Only one row per task is collected.
     written = ordered.mapInArrow(write, "task long, name string, documents long, tokens long")
@@ -134,6 +129,17 @@ def encoder_for(definition: str) -> TextEncoder:
     return TextEncoder(definition)
 
 
+def _in_shards(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text`` in the order of the files, with one partition for each shard."""
+    rows = docs.select(F.col("doc_id").cast("long"), batches.plain_text().alias("text"))
+    rows = rows.withColumns({"digest": F.xxhash64("text"), "origin": F.spark_partition_id()})
+    by_id = [F.isnull("doc_id"), "doc_id"]
+    # The bounds need no text, unless they must fall among the rows of one id, even identical ones.
+    within_id = ["digest", "origin"] if HotKeys.estimate(rows, ["doc_id"]).salts else []
+    shards = repartition_wide(rows, [*by_id, *within_id])
+    return shards.sortWithinPartitions(*by_id, "digest").select("doc_id", "text")
+
+
 def _write_shard(
     uri: str, definition: str, end_id: int, id_type: str, rows: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
+from xxhash import xxh64_digest
 
 from tallybook.llm import queries
 from tallybook.llm.token_files import TextEncoder, read_token_files, write_token_files
@@ -76,6 +77,18 @@ def test_repeats_are_kept_null_ids_come_last_and_large_ids_get_32_bits(spark, tm
     ]
 
 
+@pytest.mark.parametrize("hot_id", [7, None])
+def test_the_rows_of_one_id_are_spread_over_shards(spark, like_a_cluster, tmp_path, encode, hot_id):
+    texts = [f"text {number % 50}" for number in range(600)]
+    docs = frame(spark, "documents", [(hot_id, text) for text in texts] + [(3, "first")])
+    shards = write_token_files(docs, str(tmp_path), TOKENIZER_FILE, end_id=2)["shards"]
+    assert max(shard["documents"] for shard in shards) < 240
+
+    texts.sort(key=lambda text: int.from_bytes(xxh64_digest(text.encode(), 42), "big", signed=True))
+    read = rows_of(read_token_files(spark, str(tmp_path)), "start", "ids")
+    assert [ids for _, ids in read] == [[*encode(text), 2] for text in ["first", *texts]]
+
+
 def test_the_query_digests_the_whole_table(spark, small_dir, encode):
     expected, start = [], 0
     for doc_id, text, *_ in sorted(stored(small_dir, "documents")):
