@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from tallybook.operators import ranking
 from tallybook.operators.keyed import rows_for_keys, upsert
 from tallybook.operators.links import hold_links
 from tallybook.plans.cricket import queries, ratings, scorecard
@@ -24,8 +25,11 @@ def plan_of(spark, capsys):
     return explain
 
 
-def test_a_leaderboard_reads_only_the_columns_it_needs(spark, small_dir, plan_of):
-    plan = plan_of(queries.most_sixes_by_season(spark, small_dir))
+def test_a_leaderboard_reads_only_the_columns_it_needs(spark, small_dir, plan_of, monkeypatch):
+    stored = []
+    monkeypatch.setattr(ranking, "materialize", lambda rows: stored.append(rows) or rows)
+    queries.most_sixes_by_season(spark, small_dir)
+    [plan] = map(plan_of, stored)
     assert sorted(re.findall(r"ReadSchema: struct<(.*)>", plan)) == [
         "match_id:bigint,batter:string,batter_runs:int",
         "match_id:bigint,match_date:date",
