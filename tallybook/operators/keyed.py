@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallybook.operators.groups import join_lookup
-from tallybook.operators.hot_keys import Transform
-from tallybook.sources.scratch import materialize_measuring
+from tallybook.operators.groups import fits_broadcast, join_lookup
+from tallybook.operators.hot_keys import HotKeys, Transform
+from tallybook.operators.sieve import sift
+from tallybook.sources.scratch import materialize, materialize_measuring
 
 KEPT, REPLACED, INSERTED = "kept", "replaced", "inserted"
 # Up to about this many wanted values of a column are handed to the scan one by one.
@@ -28,10 +29,17 @@ def upsert(
 
     ``merge_action`` tells ``kept`` and ``replaced`` rows from new ones, which say ``inserted``.
     Columns that only ``updates`` has are null in kept rows. Unlike a full outer join, this leaves
-    ``base`` unshuffled whenever the updated keys are few enough to broadcast.
+    ``base`` unshuffled whenever the updated keys are few enough to broadcast. Otherwise it shuffles
+    only the rows that a sieve of those keys cannot rule out.
     """
     action = "merge_action"
-    marked = join_lookup(base, updates.select(*key, F.lit(REPLACED).alias(action)), key, "left")
+    updated = updates.select(*key, F.lit(REPLACED).alias(action))
+    if fits_broadcast(updated):
+        marked = base.join(F.broadcast(updated), list(key), "left")
+    else:
+        candidates, untouched = sift(base, updates.select(*key))
+        joined = materialize(HotKeys.estimate(candidates, key).join(candidates, updated, "left"))
+        marked = joined.unionByName(untouched, allowMissingColumns=True)
     kept = marked.where(F.col(action).isNull()).fillna({action: KEPT})
     replaced = marked.where(F.col(action).isNotNull()).select(*key, action).distinct()
     written = updates.join(replaced, list(key), "left").fillna({action: inserted})
