@@ -6,13 +6,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallybook.functions.numbers import or_zero
-from tallybook.operators.hot_keys import HotKeys, is_large
+from tallybook.operators.hot_keys import HotKeys, Transform, is_large
+from tallybook.session import fewest_tasks_for
 from tallybook.sources.scratch import materialize_measuring
 
 # A table that is measured at no more than this may be copied to every executor.
 BROADCAST_BYTES = 64 * 2**20
 # What a value takes in Spark's memory at most, apart from its text.
 BYTES_PER_VALUE = 24
+# The rows for a task that holds all of its rows in memory: enough to pay for it, few enough to fit.
+LEAST_ROWS_PER_TASK, MOST_ROWS_PER_TASK = 50_000, 500_000
 
 
 def join_lookup(
@@ -75,6 +78,20 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) ->
     return HotKeys.estimate(rows, keys).route(rows, in_a_window, by_broadcast)
 
 
+def merge_repeats(rows: DataFrame, keys: Sequence[str], merge: Transform) -> DataFrame:
+    """Apply ``merge``, which groups by ``keys`` and more, and leaves nearly as many rows as it got.
+
+    Such an aggregation holds a task's whole input in memory. The rows are therefore dealt out by
+    ``keys`` first, to a number of tasks that grows with them. The rows of hot keys are merged where
+    they lie instead, so that their copies never meet in one task. ``rows`` is read more than once.
+    """
+    hot = HotKeys.estimate(rows, keys)
+    tasks = fewest_tasks_for(
+        rows.sparkSession, hot.total_rows, LEAST_ROWS_PER_TASK, MOST_ROWS_PER_TASK
+    )
+    return hot.route(rows, ordinary=lambda part: merge(part.repartition(tasks, *keys)), hot=merge)
+
+
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -35,10 +35,14 @@ def is_large(size: str) -> Column:
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hot values of the columns in ``key_schema``: each one's hash, and its number of salts."""
+    """The hot values of the columns in ``key_schema``: each one's hash, and its number of salts.
+
+    ``total_rows`` is the number of rows of all keys, or 0 if together they make a small group.
+    """
 
     key_schema: StructType
     salts: Mapping[int, int]
+    total_rows: int = 0
 
     @classmethod
     def none(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
@@ -58,13 +62,14 @@ class HotKeys:
         sizes = groups.select(found._digest().alias("digest"), size.alias("rows"))
         counted = sizes.rollup("digest").agg(F.sum("rows").alias("rows"))
         rows_of = dict(counted.where(is_large("rows")).orderBy(F.desc("rows")).take(tasks + 1))
-        fair_share = rows_of.pop(None, 0) / tasks
+        total_rows = rows_of.pop(None, 0)
+        fair_share = total_rows / tasks
         salts = {
             digest: math.ceil(SALTS_PER_TASK * rows / fair_share)
             for digest, rows in rows_of.items()
             if rows > fair_share
         }
-        return replace(found, salts=salts)
+        return replace(found, salts=salts, total_rows=round(total_rows))
 
     def match(self) -> Column:
         """Whether the row's key is hot."""

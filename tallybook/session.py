@@ -1,5 +1,6 @@
 """The Spark session that the command line starts, and the settings the jobs are tuned for."""
 
+import math
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
@@ -60,6 +61,14 @@ def tasks_for(spark: SparkSession, rows: int, least_per_task: int) -> int:
     return min(shuffle_tasks(spark), max(rows // least_per_task, 2))
 
 
+def fewest_tasks_for(
+    spark: SparkSession, rows: int, least_per_task: int, most_per_task: int
+) -> int:
+    """One task for each core that so many ``rows`` can keep busy; more only to keep tasks small."""
+    cores = max(spark.sparkContext.defaultParallelism, 2)
+    return max(min(tasks_for(spark, rows, least_per_task), cores), math.ceil(rows / most_per_task))
+
+
 def side_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A session like ``spark`` but for ``settings``, which leaves ``spark`` itself as it is."""
     side = spark.newSession()

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallybook.operators.hot_keys import HotKeys
+from tallybook.operators.groups import merge_repeats
 from tallybook.sources.scratch import materialize
 from tallybook.sources.versioned import VersionedTable
 
@@ -51,10 +51,7 @@ def append_unseen(
         distinct = part.groupBy(seen.schema.names).agg(F.bool_and("_is_new").alias("_is_new"))
         return distinct.where("_is_new").sortWithinPartitions(near)
 
-    new_rows = HotKeys.estimate(rows, [near]).route(
-        rows, ordinary=lambda part: unseen(part.repartition(near)), hot=unseen
-    )
-    return seen.append(new_rows, label)
+    return seen.append(merge_repeats(rows, [near], unseen), label)
 
 
 def first_sightings(stream: DataFrame, columns: Sequence[str]) -> DataFrame:

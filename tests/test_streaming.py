@@ -2,10 +2,12 @@
 
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallybook.catalog import equivalent_sql
+from tallybook.operators import groups
 from tallybook.plans.ledger.books import Books
 from tallybook.plans.ledger.queries import ledger_posting_job
 from tallybook.session import temporary_settings
@@ -206,3 +208,14 @@ def test_what_a_batch_reads_does_not_grow_with_the_history(spark, feed, tmp_path
         feed(query, deliveries=balls_of(batch), cricket_matches=[])
         scanned.append(rows_scanned_for(balls_of(batch + 1)))
     assert 0 < max(scanned) <= len(balls_of(0))
+
+
+@pytest.mark.parametrize("matches", [400, 800])
+def test_a_larger_batch_takes_more_tasks_and_not_larger_ones(feed, tmp_path, monkeypatch, matches):
+    monkeypatch.setattr(groups, "MOST_ROWS_PER_TASK", 2_000)
+    balls = [ball for number in range(matches) for ball in knock("A", [2] * 50, match_id=number)]
+    assert feed(queries.stream_century_alerts, deliveries=balls).count() == matches
+    files = (tmp_path / "out/faced_balls").rglob("*.parquet")
+    rows_by_task = [pq.read_metadata(file).num_rows for file in files]
+    assert sum(rows_by_task) == len(balls)
+    assert max(rows_by_task) < 4_000
