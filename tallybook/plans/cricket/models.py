@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallybook.functions import scoring
 from tallybook.functions.numbers import ratio
+from tallybook.operators.groups import merge_repeats
 from tallybook.operators.ordered import Windowing, by_group_size, group_sum, running_sum
 from tallybook.plans.cricket.results import running_scores
 from tallybook.plans.cricket.scorecard import with_match
@@ -98,13 +99,23 @@ def _chase_states(deliveries: DataFrame, windowing: Windowing) -> DataFrame:
 
 def _distinct_balls(deliveries: DataFrame) -> DataFrame:
     """One row per ball position: what it brought once, and what all its rows add up to."""
-    return deliveries.groupBy(*scoring.BALL_POSITION).agg(
-        F.max(scoring.team_runs()).alias("runs"),
-        F.bool_or(scoring.is_boundary()).alias("boundary"),
-        F.sum(scoring.team_runs()).alias("all_runs"),
-        F.count_if(scoring.is_wicket()).alias("all_wickets"),
+    balls = deliveries.select(
+        *scoring.BALL_POSITION,
+        scoring.team_runs().alias("runs"),
+        scoring.is_boundary().alias("boundary"),
+        scoring.is_wicket().alias("wicket"),
     )
 
+    def by_position(part: DataFrame) -> DataFrame:
+        return part.groupBy(*scoring.BALL_POSITION).agg(
+            F.max("runs").alias("runs"),
+            F.bool_or("boundary").alias("boundary"),
+            F.sum("runs").alias("all_runs"),
+            F.count_if("wicket").alias("all_wickets"),
+        )
+
+    return merge_repeats(balls, ["match_id"], by_position)
+
 
 def _repeated_runs(deliveries: DataFrame) -> DataFrame:
     """The overs with runs that come from further rows of the same ball, and those ``repeats``."""

@@ -5,10 +5,10 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from tallybook.operators import ranking
+from tallybook.operators import groups, ranking
 from tallybook.operators.keyed import rows_for_keys, upsert
 from tallybook.operators.links import hold_links
-from tallybook.plans.cricket import queries, ratings, scorecard
+from tallybook.plans.cricket import models, queries, ratings, scorecard
 from tallybook.plans.ledger.posting import lines_by_rules
 from tallybook.plans.ledger.statements import account_statement
 from tallybook.session import temporary_settings
@@ -107,3 +107,16 @@ def test_a_running_balance_shuffles_its_rows_once(
     plans.append(plan_of(account_statement(read_table(spark, small_dir, "ledger_txn"))))
     shuffled = re.findall(r"- Exchange.*\n(.*)", "".join(plans))
     assert sum("Aggregate" not in source for source in shuffled) == 1
+
+
+def test_repeated_balls_are_merged_in_tasks_of_bounded_size(spark, plan_of, monkeypatch):
+    monkeypatch.setattr(groups, "MOST_ROWS_PER_TASK", 2_000)
+    balls = spark.range(40_000).selectExpr(
+        *("id div 50 AS match_id", "1 AS innings", "0 AS over_no", "id % 50 AS ball_no"),
+        *("1 AS batter_runs", "0 AS extra_runs", "'NA' AS player_out"),
+    )
+    merged = models._distinct_balls(balls.union(balls.where("ball_no = 0")))
+    assert "Aggregate" not in plan_of(merged).partition("Exchange")[2]
+    rows_by_task = merged.rdd.glom().map(len).collect()
+    assert sum(rows_by_task) == 40_000
+    assert max(rows_by_task) < 4_000
