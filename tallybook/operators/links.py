@@ -2,6 +2,9 @@
 
 The links are shuffled and sorted once and then cached, so a sweep moves only the values. The cache
 rests on a stored table, from which Spark rebuilds whatever a lost executor held.
+
+In a sweep, every task sends one partial sum for each far end among its links. Over many tasks that
+comes to nearly one sum per link, so the links are held in as few tasks as keep all cores busy.
 """
 
 from collections.abc import Iterator
@@ -11,11 +14,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from tallybook.operators.hot_keys import HotKeys
-from tallybook.session import side_session, tasks_for
+from tallybook.session import fewest_tasks_for, side_session
 from tallybook.sources.tables import in_session
 
 # With fewer links than this, starting a task costs more than its share of a sweep.
 LEAST_LINKS_PER_TASK = 20_000
+# A task can sort this many in a few hundred megabytes.
+MOST_LINKS_PER_TASK = 5_000_000
 
 
 @dataclass(frozen=True)
@@ -40,7 +45,7 @@ def hold_links(stored: DataFrame, *ends: str) -> Iterator[list[Links]]:
     arrive in the partitions where the next sweep needs them.
     """
     spark = stored.sparkSession
-    tasks = tasks_for(spark, stored.count(), LEAST_LINKS_PER_TASK)
+    tasks = fewest_tasks_for(spark, stored.count(), LEAST_LINKS_PER_TASK, MOST_LINKS_PER_TASK)
     hot_ends = [HotKeys.estimate(stored, [end]) for end in ends]
     fixed_layout = {
         "spark.sql.shuffle.partitions": str(tasks),

@@ -9,13 +9,14 @@ from pyspark import TaskContext
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tallybook.operators import groups, hot_keys, keyed, ordered, race
+from tallybook.operators import groups, hot_keys, keyed, links, ordered, race
 from tallybook.operators.components import connected_components
 from tallybook.operators.fixed_point import NotConverged, solve_fixed_point
 from tallybook.operators.groups import join_lookup, with_group_totals
 from tallybook.operators.links import hold_links
 from tallybook.operators.quantiles import accumulate, clamp, median, middle_range, percentile
 from tallybook.operators.ranking import leaders, rank_in_order, rank_with_ties
+from tallybook.session import temporary_settings
 from tests.comparing import rows_of, sort_rows
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
@@ -295,3 +296,16 @@ def test_only_hot_groups_take_sliced_windows(skewed):
     assert "hot" in keys_of[ordered.over_groups] and "0" in keys_of[ordered.over_small_groups]
     assert rows_of(result) == rows_of(numbered(skewed, ordered.over_small_groups))
     assert largest_task_share(result) < 0.4
+
+
+def test_links_take_a_task_per_core_and_more_only_to_stay_small(spark, monkeypatch):
+    stored = spark.range(10_000).selectExpr("id div 10 AS source", "id % 10 AS target")
+
+    def partial_sums() -> int:
+        with hold_links(stored, "source") as [by_source]:
+            return by_source.rows.select(F.spark_partition_id(), "target").distinct().count()
+
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": "32"}):
+        assert partial_sums() == 10 * spark.sparkContext.defaultParallelism
+        monkeypatch.setattr(links, "MOST_LINKS_PER_TASK", 1_000)
+        assert partial_sums() == 10 * 10
