@@ -8,6 +8,7 @@ import pytest
 
 from tallybook.operators.fixed_point import solve_fixed_point
 from tallybook.plans.cricket import queries, ratings
+from tallybook.session import temporary_settings
 from tests.building import ball, write_tables
 
 TABLES = pytest.mark.parametrize("data_dir", ["awkward_dir", "medium_dir"], indirect=True)
@@ -129,3 +130,17 @@ def test_duel_scores_are_the_pagerank(spark, data_dir):
     figures = {"duels_won": duels.sum(axis=0), "duels_lost": duels.sum(axis=1), "score": scores}
     result = queries.player_duel_rank(spark, data_dir)
     assert_close(result, ["player"], pd.DataFrame(figures, names))
+
+
+def test_duels_are_swept_by_one_task_per_core(spark, like_a_cluster, tmp_path, monkeypatch):
+    tasks = []
+
+    def one_sweep(start, sweep, **options):
+        tasks.append(sweep(start).rdd.getNumPartitions())
+        return start
+
+    monkeypatch.setattr(ratings, "solve_fixed_point", one_sweep)
+    fours = [ball(batter=f"A{n // 10}", bowler=f"B{n % 10}", batter_runs=4) for n in range(100)]
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": "16"}):
+        queries.player_duel_rank(spark, write_tables(tmp_path, deliveries=fours))
+    assert tasks == [spark.sparkContext.defaultParallelism]
