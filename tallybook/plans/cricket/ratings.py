@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallybook.functions import scoring
 from tallybook.functions.numbers import or_zero, ratio
 from tallybook.operators.fixed_point import solve_fixed_point
-from tallybook.operators.groups import fits_broadcast, with_group_totals
+from tallybook.operators.groups import fits_broadcast, join_groups
 from tallybook.operators.hot_keys import HotKeys
 from tallybook.operators.links import hold_links
 from tallybook.plans.cricket.results import games
@@ -129,40 +129,52 @@ def duel_rank(deliveries: DataFrame) -> DataFrame:
 
     A player who never lost a duel shares their score evenly among all. That only scales the
     result, so the sweeps leave it out and the scores are brought to a sum of 1 at the end.
+
+    Links and sweeps know the players by number, since names compress worse the more there are.
     """
-    meetings = deliveries.groupBy("batter", "bowler").agg(
-        F.count_if(scoring.is_boundary()).alias("boundaries"),
-        F.count_if("bowler_wicket").alias("wickets"),
-    )
     both_views = F.stack(
         F.lit(2),
-        *("batter", "bowler", "boundaries", "wickets"),
-        *("bowler", "batter", "wickets", "boundaries"),
+        *("batter", "bowler", scoring.is_boundary(), "bowler_wicket"),
+        *("bowler", "batter", "bowler_wicket", scoring.is_boundary()),
     )
-    duels = materialize(meetings).select(both_views.alias("player", "rival", "won", "lost"))
-    players = duels.groupBy("player").agg(
-        F.sum("won").alias("duels_won"), F.sum("lost").alias("duels_lost")
+    duels = deliveries.select(both_views.alias("player", "rival", "won", "lost"))
+    players = materialize(
+        duels.where(F.col("player").isNotNull())
+        .groupBy("player")
+        .agg(F.count_if("won").alias("duels_won"), F.count_if("lost").alias("duels_lost"))
+        .withColumn("player_id", F.monotonically_increasing_id())
     )
-    votes = with_group_totals(duels.where(F.col("won") > 0), ["rival"], cast=F.sum("won"))
-    shares = votes.select("player", "rival", ratio("won", "cast").alias("share"))
-    # An empty vote for themselves keeps players without a win in every sweep.
-    shares = materialize(shares.union(players.select("player", "player", F.lit(0.0))))
+    shares = materialize(_vote_shares(duels, players))
     score = (1 - DAMPING + DAMPING * F.sum(F.col("share") * F.col("value"))).alias("value")
 
-    with hold_links(shares, "rival") as [by_rival]:
+    with hold_links(shares, "rival_id") as [by_rival]:
 
         def sweep(scores: DataFrame) -> DataFrame:
-            return by_rival.join(scores.toDF("rival", "value")).groupBy("player").agg(score)
+            return by_rival.join(scores.toDF("rival_id", "value")).groupBy("player_id").agg(score)
 
-        start = players.select("player", F.lit(1.0).alias("value"))
+        start = players.select("player_id", F.lit(1.0).alias("value"))
         solved = solve_fixed_point(start, sweep, sweeps_per_step=4)
 
     total = solved.agg(or_zero(F.sum("value"))).first()[0]
-    return players.join(solved, "player").select(
-        *players.columns, ratio("value", F.lit(total)).alias("score")
+    return players.join(solved, "player_id").select(
+        "player", "duels_won", "duels_lost", ratio("value", F.lit(total)).alias("score")
     )
 
 
+def _vote_shares(duels: DataFrame, players: DataFrame) -> DataFrame:
+    """The share of a rival's lost duels that each player won, by the numbers of the two."""
+    winners = players.select("player", "player_id", "duels_won")
+    losers = players.select(
+        F.col("player").alias("rival"), F.col("player_id").alias("rival_id"), "duels_lost"
+    )
+    votes = duels.where("won").groupBy("player", "rival").agg(F.count("*").alias("votes"))
+    votes = join_groups(votes, winners, ["player"], "duels_won")
+    votes = join_groups(votes, losers, ["rival"], "duels_lost")
+    shares = votes.select("player_id", "rival_id", ratio("votes", "duels_lost").alias("share"))
+    # An empty vote for themselves keeps players without a win in every sweep.
+    return shares.union(players.select("player_id", "player_id", F.lit(0.0)))
+
+
 def _tolerance(pairings: DataFrame, party: str, played: str, imagined: int) -> float:
     """The movement below which ratings are accurate.
 

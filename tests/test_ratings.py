@@ -5,6 +5,7 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tallybook.operators.fixed_point import solve_fixed_point
 from tallybook.plans.cricket import queries, ratings
@@ -144,3 +145,32 @@ def test_duels_are_swept_by_one_task_per_core(spark, like_a_cluster, tmp_path, m
     with temporary_settings(spark, {"spark.sql.shuffle.partitions": "16"}):
         queries.player_duel_rank(spark, write_tables(tmp_path, deliveries=fours))
     assert tasks == [spark.sparkContext.defaultParallelism]
+
+
+def test_only_decided_duels_are_stored_once_and_without_names(spark, tmp_path, monkeypatch):
+    stored, write = [], DataFrameWriter.parquet
+
+    def write_and_note(writer, path):
+        write(writer, path)
+        stored.append(spark.read.parquet(path).toPandas())
+
+    balls = [
+        ball(batter=f"A{n // 20}", bowler=f"B{n % 20}", batter_runs=4 * (n % 2)) for n in range(400)
+    ]
+    data_dir = write_tables(tmp_path, deliveries=balls)
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_note)
+    players = queries.player_duel_rank(spark, data_dir).count()
+
+    pairings = [table for table in stored if len(table) > players]
+    assert [len(table) for table in pairings] == [200 + players]
+    assert all(map(pd.api.types.is_numeric_dtype, pairings[0].dtypes))
+
+
+def test_duels_with_oneself_or_a_nameless_rival_count(spark, like_a_cluster):
+    balls = spark.createDataFrame(
+        [("A", "A", 6, True), ("B", None, 4, None), ("C", "B", None, False)],
+        "batter string, bowler string, batter_runs int, bowler_wicket boolean",
+    )
+    scores = np.array([1, 0.15, 0.15]) / 1.3
+    figures = {"duels_won": [2, 1, 0], "duels_lost": [2, 0, 0], "score": scores}
+    assert_close(ratings.duel_rank(balls), ["player"], pd.DataFrame(figures, ["A", "B", "C"]))
